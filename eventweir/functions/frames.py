@@ -1,7 +1,6 @@
-"""Small conveniences for building and measuring DataFrames."""
+"""Small conveniences for building DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +24,16 @@ def rows_of(*records: Column) -> Column:
     return F.inline(F.array_compact(F.array(*records)))
 
 
+def once(fields: Column) -> Column:
+    """The fields of a struct as columns that are computed once per row, for costly parsing.
+
+    Behind a plain projection, Catalyst would push later filters down and repeat the work for
+    every column they mention. It cannot push them through a generator.
+    """
+    return F.inline(F.array(fields))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few constant rows as a relation whose size the optimizer knows."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,11 +1,18 @@
-"""Strict reading of JSON text: nothing is coerced, and each text is parsed once."""
+"""Strict reading of JSON text: nothing is coerced, and each text is parsed once.
+
+Spark's parsers stop after the first value and ignore the rest of a text. Each text is therefore
+parsed with its own hash appended, which is only found in place if nothing stood in between.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
+
+from eventweir.functions.frames import once, record
+from eventweir.schema import BIGINT, STRING, layout
 
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
@@ -34,42 +41,64 @@ class JsonValue:
         return self.cast("struct<>").isNotNull()
 
     def has_type(self, kind: DataType) -> Column:
-        """Whether the value is written as that type, so not quoted; null for a JSON null."""
-        found = F.nullif(F.schema_of_variant(self.cast("variant")), F.lit("VOID"))
+        """Whether the value is written as that type. A quoted number is no number."""
+        if isinstance(kind, StringType):
+            return self.typed(kind).isNotNull()
         if isinstance(kind, DecimalType):
-            return F.substring_index(found, "(", 1).isin(*NUMBER_KINDS)
-        return found == kind.simpleString().upper()
+            return variant_kind(self.cast("variant")).isin(*NUMBER_KINDS)
+        return F.schema_of_variant(self.cast("variant")) == kind.simpleString().upper()
 
     def typed(self, kind: DataType) -> Column:
         """The value if it is written as that type and fits it."""
+        if isinstance(kind, StringType):
+            # Only a JSON string converts to binary, which saves looking up the type.
+            return self.cast("binary").cast("string")
         return F.when(self.has_type(kind), self.cast(kind.simpleString()))
 
-    def json_text(self) -> Column:
-        """The value as compact JSON with sorted keys; null for a JSON null."""
-        return F.nullif(F.to_json(self.cast("variant")), F.lit("null"))
+
+def _sealed_variant(text: Column) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def _is_intact(document: Column, text: Column) -> Column:
+    return JsonValue(document, "$[1]").cast("bigint") == F.xxhash64(text)
 
 
 def decode_json(
     rows: DataFrame, text: Column, read: Callable[[JsonValue], Mapping[str, Column]]
 ) -> DataFrame:
-    """Add the columns that `read` takes from `text`; all null unless it is one JSON value.
+    """Add the columns that `read` takes from `text`; all null unless it is one JSON value."""
+    document = F.col("_document")
+    columns = read(JsonValue(document, "$[0]"))
+    parsed = rows.select("*", once(record(_document=_sealed_variant(text))))
+    values = F.when(_is_intact(document, text), record(**columns))
+    kept = [f"`{name}`" for name in rows.columns if name not in columns]
+    return parsed.select(*kept, once(values))
+
 
-    Spark's parser stops after the first value and ignores the rest of the text. Parsing
-    `[text, hash of text]` instead shows whether anything stood between the two.
+def decode_object(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add `fields`, null unless `text` is one JSON object, and whether any is `mistyped`.
 
-    Each step passes through a one-element generator. Otherwise Catalyst would push later filters
-    below the projection and parse the text again for every column they mention.
+    This is several times faster than `decode_json` where most of an object's members are needed.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_document", F.explode(F.array(F.try_parse_json(sealed))))
-
-    document = F.col("_document")
-    intact = JsonValue(document, "$[1]").cast("bigint") == seal
-    columns = read(JsonValue(document, "$[0]"))
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    return parsed.select(*kept, F.inline(F.array(F.when(intact, values))))
+    parsed = F.from_json(
+        F.concat(F.lit('{"_pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")),
+        layout(_pair=ArrayType(layout(schema, _seal=BIGINT)), _trouble=STRING),
+        {
+            "columnNameOfCorruptRecord": "_trouble",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
+    )
+    # The parser reports bad syntax and a bad type alike, so only then is the syntax checked apart.
+    mistyped = F.isnotnull("_trouble")
+    well_formed = F.when(mistyped, _is_intact(_sealed_variant(text), text)).otherwise(
+        F.get("_pair", 1)["_seal"] == seal
+    )
+    verdict = record(fields=F.when(well_formed, F.get("_pair", 0)), mistyped=mistyped)
+    return rows.select("*", once(parsed)).select(*rows.columns, once(verdict))
 
 
 def without_white_space(json_text: Column) -> Column:

@@ -23,9 +23,8 @@ def forecast_hourly_events(events: DataFrame) -> Evaluated:
     first_hour = F.unix_date(holdout_start(events, 7)).cast("long") * 24
     hour = F.col("hour")
     # Hours are counted from the start of the test week, so the history is negative.
-    counts = checkpointed(
-        events.groupBy("platform", *named(hour=period_number("event_ts", HOUR) - first_hour)).count()
-    )
+    timed = events.withColumn("hour", period_number("event_ts", HOUR) - first_hour)
+    counts = checkpointed(timed.groupBy("platform", "hour").count())
     series = (
         counts.groupBy("platform")
         .agg(F.min(hour).alias("oldest"))

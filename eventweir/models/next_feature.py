@@ -39,6 +39,7 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
     habits = training.groupBy("user_id", "feature_name").agg(*named(own_uses=F.count("*")))
     overall = moves.groupBy("feature_name").agg(*named(moves=F.sum("moves")))
     share = F.col("moves") / moves.agg(F.sum("moves")).scalar()
+    shares = overall.select("feature_name", share.alias("share"))
 
     most_common = F.min_by("feature_name", F.struct(-F.col("moves"), "feature_name"))
     usual = moves.groupBy("context").agg(most_common.alias("feature_name")).hint("rebalance")
@@ -52,7 +53,7 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
         situations.join(habits, "user_id")
         .unionByName(by_context, allowMissingColumns=True)
         .join(moves, ["context", "feature_name"], "left")
-        .join(overall.select("feature_name", share.alias("share")).hint("rebalance"), "feature_name")
+        .join(shares.hint("rebalance"), "feature_name")
         .groupBy("user_id", "context")
         .agg(F.min_by("feature_name", F.struct(-score, "feature_name")).alias("predicted_feature"))
     )

@@ -1,17 +1,25 @@
 """Users sorted into segments by the mix of catalog features they use."""
 
+import json
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import literal_rows, named
 from eventweir.operators.payloads import feature_uses
 from eventweir.sources.scratch import checkpointed
 
+# Refinement ends once a pass lowers the squared distances by less than this share.
+MIN_GAIN = 0.005
+MAX_PASSES = 20
+
+Centres = Sequence[Sequence[float]]
+
 
 class Segmentation(NamedTuple):
     """Each user's segment and distance from its middle, and each segment's size and mean mix."""
@@ -20,10 +28,6 @@ class Segmentation(NamedTuple):
     segments: DataFrame
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def _feature_mixes(events: DataFrame, features: Column) -> DataFrame:
     """Each user's `uses` of the features, and their shares in the same order as `mix`."""
     users = (
@@ -43,49 +47,62 @@ def _feature_mixes(events: DataFrame, features: Column) -> DataFrame:
     return users.withColumn("names", features).select("user_id", "uses", mix.alias("mix"))
 
 
-def _by_favourite(mixes: DataFrame, count: int) -> DataFrame:
+def _by_favourite(mixes: DataFrame, count: int) -> Column:
     """One segment for each of the most common favourite features, and one for all others."""
     favourite = F.array_position("mix", F.array_max("mix"))
     sizes = mixes.groupBy(favourite.alias("favourite")).count()
     leaders = [row.favourite for row in sizes.orderBy(F.desc("count"), "favourite").take(count - 1)]
-    segment = F.array_position(F.lit(leaders).cast("array<long>"), favourite)
-    return mixes.withColumn("segment", segment.cast("int"))
+    return F.array_position(F.lit(leaders).cast("array<long>"), favourite)
 
 
-def _centres(assigned: DataFrame) -> DataFrame:
-    centre = vector_to_array(Summarizer.mean(F.col("features")))
-    return assigned.groupBy("segment").agg(*named(users=F.count("*"), centre=centre))
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("mix", centre, lambda own, mean: (own - mean) * (own - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
-    distance = F.sqrt(_total(F.zip_with("mix", "centre", lambda own, mean: (own - mean) ** 2)))
-    return assigned.join(F.broadcast(centres), "segment").withColumn("distance", distance)
+def _by_nearest(centres: Centres) -> Column:
+    points = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    distances = F.transform(points, _squared_distance)
+    return F.array_position(distances, F.array_min(distances)) - 1
 
 
-def segment_users(
-    events: DataFrame, catalog: DataFrame, count: int = 5, seed: int = 42
-) -> Segmentation:
+def _describe(mixes: DataFrame, segment: Column) -> DataFrame:
+    """Each segment's size, mean mix and sum of squared distances from that mean."""
+    moments = Summarizer.metrics("mean", "variance").summary(array_to_vector("mix"))
+    variance = F.aggregate(vector_to_array(moments["variance"]), F.lit(0.0), lambda a, b: a + b)
+    return mixes.groupBy(segment.cast("int").alias("segment")).agg(
+        *named(
+            users=F.count("*"),
+            centre=vector_to_array(moments["mean"]),
+            spread=variance * (F.count("*") - 1),
+        )
+    )
+
+
+def segment_users(events: DataFrame, catalog: DataFrame, count: int = 5) -> Segmentation:
     """Cluster users by their shares of uses per catalog feature, with k-means.
 
-    K-means can settle in a poor local optimum. Its result is therefore kept only if it is
-    tighter than simply grouping users by their favourite feature.
+    The passes start from groups by favourite feature, not from random points. So the result is
+    repeatable and never worse than those groups, whereas MLlib's k-means, which cannot be given
+    a start, spends clusters on the outlying mixes of users with a handful of uses.
     """
     features = catalog.agg(F.sort_array(F.collect_set("feature_name"))).scalar()
     mixes = checkpointed(_feature_mixes(events, features))
-    mixes = mixes.withColumn("features", array_to_vector("mix"))
-
-    assigned = _by_favourite(mixes, count)
-    spread = _with_distance(assigned, _centres(assigned)).agg(F.sum(F.col("distance") ** 2))
-    simple_cost = spread.first()[0]
-    if simple_cost:
-        model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="segment").fit(mixes)
-        if model.summary.trainingCost < simple_cost:
-            assigned = model.transform(mixes)
 
-    centres = checkpointed(_centres(assigned))
+    segment, spread_before = _by_favourite(mixes, count), math.inf
+    segments = _describe(mixes, segment).collect()
+    for _ in range(MAX_PASSES):
+        spread = sum(row.spread for row in segments)
+        if not 0 < spread < spread_before * (1 - MIN_GAIN):
+            break
+        segment, spread_before = _by_nearest([row.centre for row in sorted(segments)]), spread
+        segments = _describe(mixes, segment).collect()
+
+    centres = literal_rows(events.sparkSession, segments, _describe(mixes, segment).schema)
+    users = mixes.withColumn("segment", segment.cast("int")).join(F.broadcast(centres), "segment")
+    distance = F.sqrt(_squared_distance(F.col("centre"))).alias("distance")
+    mean_mix = F.map_from_arrays(features, "centre").alias("mean_mix")
     return Segmentation(
-        users=_with_distance(assigned, centres).select("user_id", "uses", "segment", "distance"),
-        segments=centres.select(
-            "segment", "users", F.map_from_arrays(features, "centre").alias("mean_mix")
-        ),
+        users=users.select("user_id", "uses", "segment", distance),
+        segments=centres.select("segment", "users", mean_mix),
     )

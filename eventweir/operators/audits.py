@@ -1,15 +1,18 @@
 """Find events that break the event schema or the feature catalog, and say why."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from eventweir.functions.frames import named, record, rows_of
+from eventweir.functions.frames import named, record
 from eventweir.functions.json_values import NUMBER_KINDS, JsonValue, decode_json, variant_kind
 from eventweir.functions.text import is_filled, is_uuid
 from eventweir.operators.cleaning import standardize
 from eventweir.operators.payloads import events_named, is_named
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract, reason_list
-from eventweir.schema import GENERAL_ACTIONS, OBJECT_KEYS, OBJECT_TYPES, PAYLOAD_KEYS
+from eventweir.schema import GENERAL_ACTIONS, OBJECT_KEYS, OBJECT_TYPES, PAYLOAD_KEYS, STRING
 from eventweir.sources.raw_zone import decode_lines
 
 
@@ -50,27 +53,44 @@ def check_feature_actions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _per_expected_key(value: Callable[[str, DataType], Column]) -> Column:
+    """An array with one value for each payload key of the event's type."""
+    return F.coalesce(
+        *(
+            F.when(is_named(name), F.array(*(value(key, kind) for key, kind in keys.items())))
+            for name, keys in PAYLOAD_KEYS.items()
+            if keys
+        )
+    )
+
+
 def audit_payloads(events: DataFrame) -> DataFrame:
     """One row for each key that an event's type calls for and that is `missing` or mistyped."""
 
-    def key_states(payload: JsonValue) -> dict[str, Column]:
-        states = {
-            f"{name}_{key}": F.when(is_named(name), payload[key].has_type(kind))
-            for name, keys in PAYLOAD_KEYS.items()
-            for key, kind in keys.items()
-        }
-        return {**states, "has_object": payload["feature_name"].cast("string").isin(*OBJECT_TYPES)}
-
-    def finding(name: str, key: str) -> Column:
-        expected = is_named(name) & F.col("has_object") if key in OBJECT_KEYS else is_named(name)
-        well_typed = F.col(f"{name}_{key}")
-        problem = F.when(well_typed.isNull(), "missing").otherwise("wrong_type")
-        found = expected & ~well_typed.eqNullSafe(True)
-        return F.when(found, record(payload_key=key, event_name=name, problem=problem))
-
-    findings = [finding(name, key) for name, keys in PAYLOAD_KEYS.items() for key in keys]
-    checked = decode_json(events, F.col("properties_json"), key_states)
-    return checked.select("event_id", rows_of(*findings))
+    def problems(payload: JsonValue) -> Column:
+        has_object = payload["feature_name"].typed(STRING).isin(*OBJECT_TYPES)
+
+        def check(key: str, kind: DataType) -> Column:
+            is_faulty = ~payload[key].has_type(kind).eqNullSafe(True)
+            is_missing = payload[key].cast("string").isNull()
+            problem = F.when(is_missing, "missing").otherwise("wrong_type")
+            found = has_object & is_faulty if key in OBJECT_KEYS else is_faulty
+            return F.when(found, record(payload_key=key, problem=problem))
+
+        return _per_expected_key(check)
+
+    def unreadable(key: str, kind: DataType) -> Column:
+        return F.lit(None) if key in OBJECT_KEYS else record(payload_key=key, problem="missing")
+
+    checked = decode_json(
+        events, F.col("properties_json"), lambda payload: {"problems": problems(payload)}
+    )
+    findings = F.inline(F.coalesce("problems", _per_expected_key(unreadable)))
+    return (
+        checked.select("event_id", "event_name", findings)
+        .where("problem is not null")
+        .select("event_id", "payload_key", "event_name", "problem")
+    )
 
 
 def payload_schema_drift(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import named, once, record
 from eventweir.functions.text import normalized
 from eventweir.functions.times import SCHEMA_TIME, TimeFormat, parse_time, utc_date
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract, validate_events
@@ -30,7 +30,8 @@ def parse_event_time(
     events: DataFrame, formats: Sequence[TimeFormat] = (SCHEMA_TIME,)
 ) -> DataFrame:
     """Add `event_ts`, null where `event_time` fits no format. The text is kept as sent."""
-    return events.withColumn("event_ts", parse_time(F.col("event_time"), formats))
+    parsed = record(event_ts=parse_time(F.col("event_time"), formats))
+    return events.drop("event_ts").select("*", once(parsed))
 
 
 def derive_event_date(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from eventweir.functions.frames import named
 from eventweir.functions.hashing import stable_uuid
 from eventweir.functions.text import is_filled
 from eventweir.functions.times import period_number, shifted, utc_date, utc_text
-from eventweir.operators.payloads import object_reference, pack_properties
+from eventweir.operators.payloads import object_keys, pack_properties
 from eventweir.schema import ENVELOPE, SCHEMA_VERSION
 
 SESSION_GAP = timedelta(minutes=30)
@@ -52,7 +52,7 @@ def app_log_payloads(app_log: DataFrame) -> DataFrame:
         "feature_name": F.col("feature_name"),
         "action": F.col("action_name"),
         "duration_ms": F.col("duration_ms"),
-        **object_reference(F.col("feature_name"), F.col("object_no")),
+        **object_keys(F.col("feature_name"), F.col("object_no")),
         "amount": F.col("amount"),
         "currency": F.col("currency"),
         "plan": F.col("plan_name"),

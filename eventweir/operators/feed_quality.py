@@ -14,7 +14,7 @@ from eventweir.functions.times import utc_date
 from eventweir.operators.cleaning import first_deliveries, standardize, valid_events
 from eventweir.operators.periods import latest
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
-from eventweir.schema import BIGINT, STRING, layout
+from eventweir.schema import BIGINT, ENVELOPE, STRING, layout
 
 
 def rule_failure_rates(feed: DataFrame, contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
@@ -77,13 +77,15 @@ def late_arrival_profile(feed: DataFrame, contract: EventContract = DEFAULT_CONT
     return counts.withColumn("cumulative_share", share)
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def profile_feed_columns(
+    feed: DataFrame, columns: Sequence[str] = (*ENVELOPE.names, "properties")
+) -> DataFrame:
     """One row per column with its nulls, blanks, distinct values, longest and commonest value."""
-    cells = rows.select(*(F.col(name).cast("string") for name in columns))
+    cells = feed.select(*(F.col(name).cast("string") for name in columns))
     counts = cells.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
     # A weightless cell per column keeps the report complete when the table is empty.
     placeholders = literal_rows(
-        rows.sparkSession,
+        feed.sparkSession,
         [(name, None, 0) for name in columns],
         layout(column_name=STRING, value=STRING, count=BIGINT),
     )

@@ -57,7 +57,8 @@ def session_funnel(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> D
     rows = session_events(events).select(*SESSION_KEY, *EVENT_ORDER, "event_name", "platform")
     parts = split_by_size(rows, SESSION_KEY, EVENT_ORDER, max_group_rows=max_group_rows)
     reached = F.array(*(F.count_if(F.col("depth") >= n) for n in range(len(FUNNEL_STEPS) + 1)))
-    platforms = for_each_size(parts, _funnel_depths).groupBy("platform").agg(*named(reached=reached))
+    sessions = for_each_size(parts, _funnel_depths)
+    platforms = sessions.groupBy("platform").agg(reached.alias("reached"))
 
     reached = F.col("reached")
     steps = [

@@ -8,21 +8,32 @@ logarithm of a chain's length, and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import record
-from eventweir.operators.timeline import Measure, Timeline, group_count, group_min
+from eventweir.functions.frames import named, record
+from eventweir.operators.timeline import (
+    MAX_GROUP_ROWS,
+    Measure,
+    Timeline,
+    for_each_size,
+    group_count,
+    group_min,
+    split_by_size,
+)
 from eventweir.sources.scratch import checkpointed
 
 # Session ids that clients send when they have none.
 PLACEHOLDER_SESSION_IDS = ("undefined",)
 
-# Over how many tasks the links of one session or user may be spread.
+# Over how many tasks the links of one user are spread, if any user has too many for one.
 SALTS = 1024
 
 
-def _per_hub(rows: DataFrame, hub: str, member: str, **measures: Measure) -> DataFrame:
-    """Give every row a measure of all the rows of its hub, however many they are."""
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
-    return Timeline([hub], [member], slice_by="salt").annotate(salted, **measures).drop("salt")
+def _per_user(
+    links: DataFrame, user: str, other: str, salted: bool, **measures: Measure
+) -> DataFrame:
+    """Give every link a measure of all the links that share its end `user`."""
+    timeline = Timeline([user], [other], slice_by="salt" if salted else None)
+    links = links.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS)))
+    return timeline.annotate(links, **measures)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -31,51 +42,59 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link each user's greater neighbours to the least id around that user."""
     least = group_min(F.least("user", "neighbour"))
-    around = _per_hub(_both_ways(links), "user", "neighbour", least=least)
+    around = _per_user(_both_ways(links), "user", "neighbour", salted, least=least)
     return around.where("neighbour > user").selectExpr("neighbour as high", "least as low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link each user and their lesser neighbours to the least of those."""
-    below = _per_hub(links, "high", "low", least=group_min(F.col("low")))
+    below = _per_user(links, "high", "low", salted, least=group_min(F.col("low")))
     return below.selectExpr("if(low = least, high, low) as high", "least as low")
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """True if whoever is linked to a lesser id has no other link."""
-    users = _both_ways(links).groupBy("user").agg(F.min("neighbour"), F.max("neighbour"))
-    return users.toDF("user", "least", "most").where("least < user and least < most").isEmpty()
+def _inspect(links: DataFrame, max_group_rows: int) -> tuple[bool, bool]:
+    """Whether anybody linked to a lesser id has a second link, and whether salt is needed."""
+    users = (
+        _both_ways(links)
+        .groupBy("user")
+        .agg(*named(links=F.count("*"), least=F.min("neighbour")))
+    )
+    return users.selectExpr(
+        "count_if(least < user and links > 1) > 0", f"count_if(links > {max_group_rows}) > 0"
+    ).first()
+
+
+def connected_groups(links: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Rewire `high` > `low` links so that `low` is the least id of its group; add `group_size`."""
+    while True:
+        links = checkpointed(links.distinct())
+        unsettled, salted = _inspect(links, max_group_rows)
+        if not unsettled:
+            members = _per_user(links, "low", "high", salted, others=group_count(F.lit(True)))
+            return members.selectExpr("high", "low", "others + 1 as group_size")
+        links = _small_star(_large_star(links, salted), salted)
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Rewire `high` > `low` links until every id is linked straight to the least of its group."""
-    links = checkpointed(links.distinct())
-    while not _is_settled(links):
-        links = checkpointed(_small_star(_large_star(links).distinct()).distinct())
-    return links
+def _session_links(visits: DataFrame, timeline: Timeline) -> DataFrame:
+    """Linking a session's users to the least of them connects as much as all their pairs would."""
+    sessions = timeline.annotate(visits, low=group_min(F.col("user_id")))
+    return sessions.where("user_id > low").selectExpr("user_id as high", "low")
 
 
-def link_users_by_session(events: DataFrame) -> DataFrame:
+def link_users_by_session(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every user with the least id of their group, as `group_id`, and the group's size."""
-    visits = (
-        events.where(~F.col("session_id").isin(*PLACEHOLDER_SESSION_IDS))
-        .select("session_id", "user_id")
-        .distinct()
-    )
-    # Linking a session's users to the least of them connects as much as all their pairs would.
-    sessions = _per_hub(visits, "session_id", "user_id", low=group_min(F.col("user_id")))
-    links = connected_groups(sessions.where("user_id > low").selectExpr("user_id as high", "low"))
+    linking = events.where(~F.col("session_id").isin(*PLACEHOLDER_SESSION_IDS))
+    visits = linking.select("session_id", "user_id").distinct()
+    parts = split_by_size(visits, ["session_id"], ["user_id"], linking, max_group_rows)
+    groups = connected_groups(for_each_size(parts, _session_links), max_group_rows)
 
-    members = _per_hub(links, "low", "high", others=group_count(F.lit(True)))
-    linked = members.selectExpr(
-        "explode(array(high, low)) as user_id", "low as group_id", "others + 1 as group_size"
-    )
-    alone = events.selectExpr("user_id", "user_id as group_id", "1L as group_size")
+    linked = groups.selectExpr("explode(array(high, low)) as user_id", "low", "group_size")
+    alone = events.selectExpr("user_id", "user_id as low", "1L as group_size")
     return (
         alone.unionByName(linked)
         .groupBy("user_id")
-        .agg(F.min("group_id").alias("group_id"), F.max("group_size").alias("group_size"))
+        .agg(*named(group_id=F.min("low"), group_size=F.max("group_size")))
     )

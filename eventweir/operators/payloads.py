@@ -42,7 +42,7 @@ def feature_uses(events: DataFrame, *keys: str) -> DataFrame:
     return uses.where(F.isnotnull("feature_name"))
 
 
-def object_reference(feature_name: Column, object_no: Column) -> dict[str, Column]:
+def object_keys(feature_name: Column, object_no: Column) -> dict[str, Column]:
     """`object_type` and `object_id` for the features that act on objects, else nulls."""
     object_type = F.coalesce(
         *(F.when(feature_name == feature, kind) for feature, kind in OBJECT_TYPES.items())

@@ -30,16 +30,22 @@ def _unfold(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _leaves(lines: DataFrame) -> DataFrame:
-    """The distinct routes from the top of a line to a scalar or an empty container."""
-    nodes = decode_json(
+def _examples(lines: DataFrame) -> DataFrame:
+    """One parsed line for each combination of keys and types. Others like it add nothing."""
+    shapes = decode_json(
         lines,
         F.col("raw_line"),
-        lambda line: {"value": F.when(line.is_object(), line.cast("variant"))},
-    )
-    nodes = nodes.where("value is not null").select(
-        F.array().cast("array<string>").alias("steps"), "value"
+        lambda line: {
+            "shape": F.when(line.is_object(), F.xxhash64(F.schema_of_variant(line.cast("variant"))))
+        },
     )
+    alike = shapes.where("shape is not null").groupBy("shape")
+    return alike.agg(F.parse_json(F.min("raw_line")).alias("value"))
+
+
+def _leaves(lines: DataFrame) -> DataFrame:
+    """The distinct routes from the top of a line to a scalar or an empty container."""
+    nodes = _examples(lines).select(F.array().cast("array<string>").alias("steps"), "value")
     leaves = None
     while True:
         for _ in range(LEVELS_PER_PASS):
@@ -50,9 +56,15 @@ def _leaves(lines: DataFrame) -> DataFrame:
         leaves = found if leaves is None else leaves.unionByName(found)
         deeper = found.where(~F.col("nested").isin("{}", "[]"))
         if deeper.isEmpty():
-            return leaves.select("steps", "kind")
+            break
         nodes = deeper.select("steps", F.parse_json("nested").alias("value"))
 
+    # An empty array counts as holding a null, so that its elements have a path too.
+    return leaves.selectExpr(
+        "if(kind = 'ARRAY', array_append(steps, '[]'), steps) as steps",
+        "if(kind = 'ARRAY', 'VOID', kind) as kind",
+    )
+
 
 def _path(depth: Column) -> Column:
     """The first `depth` steps as text, without the leading dot."""
@@ -96,6 +108,7 @@ def infer_raw_schema(lines: DataFrame) -> DataFrame:
     mixed = paths.where("data_type = 'string'").select(F.col("field_path").alias("ancestor"))
     hidden = lineage.join(mixed, "ancestor", "left_semi")
     occupied = lineage.where("data_type != 'struct'").select(F.col("ancestor").alias("field_path"))
-    hollow = paths.where("data_type = 'struct'").join(occupied.distinct(), "field_path", "left_anti")
+    structs = paths.where("data_type = 'struct'")
+    hollow = structs.join(occupied.distinct(), "field_path", "left_anti")
     left_out = hidden.select("field_path").union(hollow.select("field_path"))
     return paths.join(left_out, "field_path", "left_anti").select("field_path", "data_type")

@@ -1,6 +1,7 @@
 """Feature sequences that recur across sessions, mined with PrefixSpan."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import PrefixSpan
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.frames import literal_rows
 from eventweir.operators.payloads import feature_uses, is_named
-from eventweir.operators.timeline import MAX_GROUP_ROWS, Timeline, previous, split_by_size
+from eventweir.operators.timeline import MAX_GROUP_ROWS, Groups, Timeline, previous, split_by_size
 from eventweir.schema import BIGINT, DOUBLE, EVENT_ORDER, INT, SESSION_KEY, STRING, layout
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import checkpointed, written
 
 PATTERNS = layout(pattern=STRING, pattern_length=INT, sessions=BIGINT, support=DOUBLE)
 
 
-def essential_uses(uses: DataFrame, keys: list[str], max_length: int) -> DataFrame:
+def essential_uses(uses: DataFrame, keys: Sequence[str], max_length: int) -> DataFrame:
     """Shorten each sequence without changing which patterns up to `max_length` it contains.
 
     A pattern can always be matched greedily, each feature at its next occurrence. A first
@@ -42,6 +43,13 @@ def _sequences(uses: DataFrame) -> DataFrame:
     return uses.groupBy(*SESSION_KEY).agg(in_order["itemset"].alias("sequence")).select("sequence")
 
 
+def _shortened(oversized: Groups, frequent: DataFrame, max_length: int) -> DataFrame:
+    """Shrink oversized sessions to a few uses, first within each slice and then as a whole."""
+    uses = oversized.rows.join(frequent, "feature_name", "left_semi")
+    in_slices = essential_uses(uses, [*SESSION_KEY, oversized.timeline.slice_by], max_length)
+    return essential_uses(in_slices, SESSION_KEY, max_length)
+
+
 def frequent_feature_sequences(
     events: DataFrame,
     min_support: float = 0.01,
@@ -58,21 +66,22 @@ def frequent_feature_sequences(
     ordinary, oversized = split_by_size(
         uses, SESSION_KEY, EVENT_ORDER, events.where(is_named("feature_use")), max_group_rows
     )
-    if oversized is None:
-        sequences = checkpointed(_sequences(uses))
-        total = sequences.count()
-    else:
-        # Rare features are in no frequent pattern. Without them, an oversized session shrinks to
-        # a few uses: first within each of its slices, then as a whole.
-        used = checkpointed(uses.select(*SESSION_KEY, "feature_name").distinct())
-        total = used.select(*SESSION_KEY).distinct().count()
-        common = used.groupBy("feature_name").count().where(F.col("count") >= threshold(total))
-        shortened = oversized.rows.join(checkpointed(common), "feature_name", "left_semi")
-        for keys in ([*SESSION_KEY, oversized.timeline.slice_by], list(SESSION_KEY)):
-            shortened = essential_uses(shortened, keys, max_length)
-        sequences = checkpointed(_sequences(ordinary.rows).union(_sequences(shortened)))
-
-    mined = total if oversized is None else sequences.count()
+    sequences = checkpointed(_sequences(ordinary.rows))
+    total = mined = sequences.count()
+    if oversized is not None:
+        # A rare feature is in no frequent pattern, and would keep a session from shrinking.
+        used = oversized.rows.select(*SESSION_KEY, "feature_name").distinct()
+        total += used.select(*SESSION_KEY).distinct().count()
+        counts = (
+            used.select("feature_name")
+            .union(sequences.select(F.explode(F.array_distinct(F.flatten("sequence")))))
+            .groupBy("feature_name")
+            .count()
+        )
+        frequent = written(counts.where(F.col("count") >= threshold(total)))
+        shortened = checkpointed(_sequences(_shortened(oversized, frequent, max_length)))
+        sequences, mined = sequences.union(shortened), mined + shortened.count()
+
     if mined < threshold(total):
         return literal_rows(events.sparkSession, [], PATTERNS)
     # PrefixSpan takes a share and converts it back to a count; half a session is a safe margin.

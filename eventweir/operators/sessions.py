@@ -125,8 +125,9 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
     start, end = F.unix_seconds("start_ts"), F.unix_seconds("end_ts")
 
     def change(second: Column, delay: int, opened: int, net: int) -> Column:
+        hour = F.floor(second / SECONDS_PER_HOUR)
         offset = F.pmod(second, F.lit(SECONDS_PER_HOUR)) + delay
-        return record(hour=F.floor(second / SECONDS_PER_HOUR), offset=offset, opened=opened, net=net)
+        return record(hour=hour, offset=offset, opened=opened, net=net)
 
     # A session closes after its last second, but still within the hour of that second.
     changes = F.array(change(start, 0, opened=1, net=1), change(end, 1, opened=0, net=-1))

@@ -9,10 +9,6 @@ from eventweir.functions.frames import named
 from eventweir.operators.payloads import extract_properties, feature_uses
 from eventweir.operators.periods import fill_gaps, latest
 from eventweir.operators.users import ACTIVITY_WINDOWS
-from eventweir.schema import BINARY, DATE, STRING, layout
-
-USER_SKETCHES = layout(event_date=DATE, platform=STRING, users=BINARY)
-AUDIENCE_SKETCHES = layout(audience=STRING, users=BINARY)
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -103,7 +99,7 @@ def overlaps_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles(events: DataFrame) -> DataFrame:
-    """The exact extremes and the estimated median and tail of durations per feature and platform."""
+    """Per feature and platform: the exact extremes of durations, and their median and tail."""
     uses = feature_uses(events, "duration_ms").where("duration_ms is not null")
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     estimates = F.percentile_approx("duration_ms", list(shares.values()), QUANTILE_ACCURACY)

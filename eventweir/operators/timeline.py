@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.frames import literal_rows
 from eventweir.schema import BIGINT, layout
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import written
 
 # The largest group that is sorted, or gathered into an array, in one piece.
 MAX_GROUP_ROWS = 50_000
 
+# Slices are kept to about this many rows, or fewer if the cluster has more tasks to fill.
+SLICE_ROWS = 5_000_000
+
 # Oversized groups are listed by hash bucket, so their list never has more entries than this.
 KEY_BUCKETS = 65_536
 
@@ -152,7 +155,7 @@ def split_by_size(
 
     No ordinary group exceeds `max_group_rows`. The oversized ones are sliced by range
     partitioning, which balances them even if all their rows share one instant. They are then
-    checkpointed, because sampling the ranges again would cut them elsewhere.
+    written down, because sampling the ranges again would cut them elsewhere.
 
     Sizes are counted right away, from the key columns only. Where `rows` is costly to compute,
     `sized_by` gives the cheaper rows it was derived from.
@@ -160,14 +163,19 @@ def split_by_size(
     key_hash = F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(key_hash.alias("key")).count()
     oversized_keys = sizes.where(F.col("count") > max_group_rows)
-    buckets = oversized_keys.select(F.pmod("key", F.lit(KEY_BUCKETS))).distinct().collect()
+    buckets = oversized_keys.groupBy(F.pmod("key", F.lit(KEY_BUCKETS))).sum("count").collect()
     if not buckets:
         return Groups(rows, Timeline(keys, order)), None
 
-    crowded = F.broadcast(literal_rows(rows.sparkSession, buckets, layout(_bucket=BIGINT)))
+    spark = rows.sparkSession
+    crowded = F.broadcast(literal_rows(spark, buckets, layout(_bucket=BIGINT, _rows=BIGINT)))
     in_bucket = F.pmod(key_hash, F.lit(KEY_BUCKETS)) == F.col("_bucket")
-    ranges = rows.join(crowded, in_bucket, "left_semi").repartitionByRange(*keys, *order)
-    sliced = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
+    slices = max(
+        sum(size for _, size in buckets) // SLICE_ROWS,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    ranges = rows.join(crowded, in_bucket, "left_semi").repartitionByRange(slices, *keys, *order)
+    sliced = written(ranges.withColumn("_slice", F.spark_partition_id()))
     return (
         Groups(rows.join(crowded, in_bucket, "left_anti"), Timeline(keys, order)),
         Groups(sliced, Timeline(keys, order, slice_by="_slice")),

@@ -5,7 +5,8 @@ rows of its date, and a run that was stopped is completed by running it again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import literal_rows, named
+from eventweir.functions.frames import literal_rows
 from eventweir.functions.text import is_filled
 from eventweir.operators.cleaning import (
     SURVIVOR_ORDER,
@@ -33,11 +34,15 @@ from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, STRING, layout
 from eventweir.sources import raw_zone
 from eventweir.sources.dated_table import clean_table
 from eventweir.sources.files import read_parquet_or_nothing
-from eventweir.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+MAX_REJECTED_SHARE = 0.05
+
 LEDGER = layout(landing_date=DATE, raw_rows=BIGINT, valid_rows=BIGINT, inserted_rows=BIGINT)
+GATE_DECISIONS = layout(
+    landing_date=DATE, raw_rows=BIGINT, rejected_rows=BIGINT, status=STRING, published_rows=BIGINT
+)
 
 
 class MergeCounts(NamedTuple):
@@ -68,30 +73,33 @@ def insert_new_events(events: DataFrame, clean_path: str, max_events: int | None
     return table.append(without_known_ids(events, table.read(), max_events))
 
 
-def _count_days(lines: DataFrame, contract: EventContract) -> DataFrame:
+def _count_days(lines: DataFrame, contract: EventContract) -> tuple[Counter, Counter]:
+    """The raw rows and the valid rows of each landing day."""
     events = standardize(raw_zone.decode_lines(lines), contract)
-    counts = named(
-        raw_rows=F.count_if(is_filled("raw_line")), valid_rows=F.count_if(contract.is_valid())
+    counts = F.count_if(is_filled("raw_line")), F.count_if(contract.is_valid())
+    days = events.groupBy("landing_date").agg(*counts).collect()
+    return (
+        Counter({day: raw_rows for day, raw_rows, _ in days}),
+        Counter({day: valid_rows for day, _, valid_rows in days}),
     )
-    return checkpointed(events.groupBy("landing_date").agg(*counts))
 
 
 def _insert_days(
-    lines: DataFrame, days: Sequence[date], valid_rows: int, clean_path: str, contract: EventContract
-) -> DataFrame:
-    """Insert each id from the earliest of the days that has it; return each day's `inserted_rows`.
+    lines: DataFrame, valid_rows: Mapping[date, int], clean_path: str, contract: EventContract
+) -> Counter:
+    """Insert each id from the earliest of the days that has it, and count each day's inserts.
 
     Rows keep their landing date and are counted in the table, so the answer is the same whether
     this run or a stopped one wrote them.
     """
-    on_days = F.col("landing_date").isin(list(days))
+    on_days = F.col("landing_date").isin(list(valid_rows))
     valid = valid_events(raw_zone.parse_lines(lines.where(on_days)), contract)
     events = dedupe_events(
         project_clean_columns(valid, "landing_date"), order_by=("landing_date", *SURVIVOR_ORDER)
     )
-    insert_new_events(events, clean_path, valid_rows)
+    insert_new_events(events, clean_path, sum(valid_rows.values()))
     stored = clean_table(lines.sparkSession, clean_path, landing_date=DATE).read()
-    return stored.where(on_days).groupBy("landing_date").agg(F.count("*").alias("inserted_rows"))
+    return Counter(dict(stored.where(on_days).groupBy("landing_date").count().collect()))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -119,17 +127,11 @@ def load_landing_days(
         return []
 
     lines = raw_zone.read_lines(spark, raw_path, days)
-    counts = _count_days(lines, contract)
-    valid_rows = counts.agg(F.zeroifnull(F.sum("valid_rows"))).first()[0]
-    inserted = _insert_days(lines, days, valid_rows, clean_path, contract)
-    entries = (
-        literal_rows(spark, [(day,) for day in days], layout(landing_date=DATE))
-        .join(counts, "landing_date", "left")
-        .join(inserted, "landing_date", "left")
-        .fillna(0)
-    )
+    raw_rows, valid_rows = _count_days(lines, contract)
+    inserted_rows = _insert_days(lines, valid_rows, clean_path, contract)
+    entries = [(day, raw_rows[day], valid_rows[day], inserted_rows[day]) for day in days]
     # One file per run, so that the run's days enter the ledger together.
-    entries.repartition(1).write.mode("append").parquet(ledger_path)
+    literal_rows(spark, entries, LEDGER).coalesce(1).write.mode("append").parquet(ledger_path)
     log.info("loaded %d landing days, %s to %s", len(days), days[0], days[-1])
     return days
 
@@ -138,7 +140,7 @@ def gate_landing_days(
     lines: DataFrame,
     clean_path: str,
     quarantine_path: str,
-    max_rejected_share: float = 0.05,
+    max_rejected_share: float = MAX_REJECTED_SHARE,
     contract: EventContract = DEFAULT_CONTRACT,
 ) -> DataFrame:
     """Publish the landing days with few invalid rows, hold back the others, and report on each.
@@ -146,25 +148,21 @@ def gate_landing_days(
     Many invalid rows point to a broken producer whose valid-looking rows are suspect too. Such a
     day is copied whole into the quarantine, a raw zone from which it can be loaded after review.
     """
-    rejected_rows = F.col("raw_rows") - F.col("valid_rows")
-    too_many = rejected_rows > F.col("raw_rows") * F.lit(Decimal(str(max_rejected_share)))
-    verdicts = _count_days(lines, contract).withColumns(
-        {"rejected_rows": rejected_rows, "status": F.when(too_many, "held").otherwise("published")}
-    )
-    days = verdicts.collect()
-    held = [day.landing_date for day in days if day.status == "held"]
-    passed = {day.landing_date: day.valid_rows for day in days if day.status == "published"}
+    raw_rows, valid_rows = _count_days(lines, contract)
+    rejected_rows, limit = raw_rows - valid_rows, Decimal(str(max_rejected_share))
+    held = [day for day in sorted(raw_rows) if rejected_rows[day] > raw_rows[day] * limit]
+    passed = {day: rows for day, rows in valid_rows.items() if day not in held}
 
     raw_zone.write_lines(lines.where(F.col("landing_date").isin(held)), quarantine_path)
-    published = _insert_days(lines, list(passed), sum(passed.values()), clean_path, contract)
-    log.info("published %d landing days and held %s", len(passed), sorted(map(str, held)))
-    return verdicts.join(published, "landing_date", "left").select(
-        "landing_date",
-        "raw_rows",
-        "rejected_rows",
-        "status",
-        F.zeroifnull("inserted_rows").alias("published_rows"),
-    )
+    published_rows = _insert_days(lines, passed, clean_path, contract)
+    log.info("published %d landing days and held %s", len(passed), [*map(str, held)])
+
+    status = dict.fromkeys(passed, "published") | dict.fromkeys(held, "held")
+    decisions = [
+        (day, raw_rows[day], rejected_rows[day], status[day], published_rows[day])
+        for day in sorted(raw_rows)
+    ]
+    return literal_rows(lines.sparkSession, decisions, GATE_DECISIONS)
 
 
 def merge_new_events(

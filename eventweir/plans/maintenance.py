@@ -11,7 +11,7 @@ from eventweir.schema import BIGINT, CLEAN_EVENTS, TIMESTAMP, layout
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import ROWS_PER_FILE, clean_table
 from eventweir.sources.files import Location
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import checkpointed, written
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,16 @@ def compact_clean_table(
         .agg(*named(rows=F.count("*"), files_before=F.count_distinct("file")))
     )
     scattered = {
-        day: rows for day, rows, files in before.collect() if files > math.ceil(rows / rows_per_file)
+        day: rows
+        for day, rows, files in before.collect()
+        if files > math.ceil(rows / rows_per_file)
     }
-    if scattered:
-        table.replace_dates(table.read_all_columns(scattered), scattered, scattered, rows_per_file)
+    table.replace_dates(
+        table.read_all_columns(scattered),
+        dates=scattered.keys(),
+        expected_rows=scattered,
+        rows_per_file=rows_per_file,
+    )
     log.info("compacted %d dates of %s", len(scattered), clean_path)
 
     after = (
@@ -72,33 +78,32 @@ def erase_user_events(requests: DataFrame, clean_path: str, receipts_path: str)
     spark = requests.sparkSession
     table = clean_table(spark, clean_path)
     table.finish_replacements()
-    # Checkpointed, this side is broadcast if it proves small and can be skew-joined if not.
-    cutoffs = checkpointed(
+    cutoffs = (
         requests.where("user_id is not null")
         .groupBy("user_id")
         .agg(F.max("requested_at").alias("requested_at"))
     )
-    doomed = checkpointed(
+    # Events meet their cutoff by user and date, so no task gets all of a busy user's events.
+    user_day = ["user_id", "event_date"]
+    affected = written(
         table.read()
+        .groupBy(user_day)
+        .agg(F.min("event_ts").alias("first_ts"))
         .join(cutoffs, "user_id")
-        .where("event_ts <= requested_at")
-        .groupBy("user_id", "event_date")
-        .count()
+        .where("first_ts <= requested_at")
+        .drop("first_ts")
     )
-    totals = doomed.groupBy("user_id").agg(F.sum("count").alias("erased_events"))
+    dates = [row.event_date for row in affected.select("event_date").distinct().collect()]
+    events = table.read_all_columns(dates).join(affected, user_day, "left")
+    is_erased = (F.col("event_ts") <= F.col("requested_at")).eqNullSafe(True)
+
+    totals = events.where(is_erased).groupBy("user_id").agg(F.count("*").alias("erased_events"))
+    receipts = cutoffs.join(totals, "user_id", "left").fillna({"erased_events": 0})
     run = _finished_runs(spark, receipts_path)
-    BatchLog(spark, receipts_path, RECEIPTS).write(
-        cutoffs.join(totals, "user_id", "left").fillna({"erased_events": 0}), run
-    )
+    BatchLog(spark, receipts_path, RECEIPTS).write(receipts, run)
 
-    confirmation = f"{receipts_path}/_finished/run={run}"
-    dates = [row.event_date for row in doomed.select("event_date").distinct().collect()]
-    if dates:
-        stored = table.read_all_columns(dates)
-        covered = (stored.user_id == cutoffs.user_id) & (stored.event_ts <= cutoffs.requested_at)
-        table.replace_dates(stored.join(cutoffs, covered, "left_anti"), dates, confirm=confirmation)
-    else:
-        Location(spark, confirmation).make_folder()
+    remaining = events.where(~is_erased).drop("requested_at")
+    table.replace_dates(remaining, dates, confirm=f"{receipts_path}/_finished/run={run}")
     log.info("erased events on %d dates of %s", len(dates), clean_path)
 
 

@@ -19,6 +19,7 @@ from eventweir.operators.cleaning import (
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
 from eventweir.schema import RAW_LINES, STRING, layout
 from eventweir.sources.dated_table import DatedTable, clean_table
+from eventweir.sources.partitions import Replacing, gathered, write_files
 from eventweir.sources.raw_zone import read_raw_events
 from eventweir.sources.scratch import checkpointed
 
@@ -46,9 +47,10 @@ def refresh_clean_table(
     raw = read_raw_events(spark, raw_path)
     log.info("raw schema:\n%s", raw.schema.treeString())
 
-    table, observed = clean_table(spark, clean_path), Observation()
-    tallied = table.balanced(tally_copies(raw, contract)).observe(observed, *stage_measures())
-    table.writer(project_clean_columns(tallied.where("event_id is not null"))).parquet(clean_path)
+    observed = Observation()
+    tallied = gathered(tally_copies(raw, contract), "event_date")
+    events = tallied.observe(observed, *stage_measures()).where("event_id is not null")
+    write_files(project_clean_columns(events), clean_path, Replacing.EVERYTHING, "event_date")
 
     counts = RefreshCounts(**observed.get)
     log.info("refreshed %s: %s", clean_path, counts)

@@ -105,7 +105,8 @@ class SummaryTable:
         stored = self.table.read()
         batch_id = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1
 
-        known = history.select("event_id").union(self.folded.read(before=batch_id).select("event_id"))
+        folded = self.folded.read(before=batch_id)
+        known = history.select("event_id").union(folded.select("event_id"))
         valid = valid_events(feed, contract).select("delivery_id", *self.folded.schema.names)
         self.folded.write(without_known_ids(first_deliveries(valid), known), batch_id)
 

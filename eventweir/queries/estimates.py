@@ -4,24 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.models import churn, forecast, next_feature, outliers, purchase, segments
 from eventweir.operators import sketches
-from eventweir.sources.dated_table import DatedTable
+from eventweir.plans import audiences
 from eventweir.sources.scratch import new_workspace
 from eventweir.sources.tables import event_history, feature_catalog
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per date and platform, and estimate active users from those alone."""
-    stored = DatedTable(spark, new_workspace(spark, "user-sketches"), sketches.USER_SKETCHES)
-    stored.overwrite_dates(sketches.daily_user_sketches(event_history(spark, data_dir)))
-    return sketches.active_users_from_sketches(stored.read())
+    path = new_workspace(spark, "user-sketches")
+    return audiences.approx_active_users(event_history(spark, data_dir), path)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per feature and platform, and estimate their overlaps from those alone."""
     path = new_workspace(spark, "audience-sketches")
-    sketches.audience_sketches(event_history(spark, data_dir)).write.parquet(path)
-    stored = spark.read.schema(sketches.AUDIENCE_SKETCHES).parquet(path)
-    return sketches.overlaps_from_sketches(stored)
+    return audiences.approx_audience_overlap(event_history(spark, data_dir), path)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,14 @@ FROM checked WHERE violations <> ''"""
 
 def check_feature_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature uses whose action the catalog does not permit."""
-    history, catalog = tables.event_history(spark, data_dir), tables.feature_catalog(spark, data_dir)
-    return audits.check_feature_actions(history, catalog)
+    history = tables.event_history(spark, data_dir)
+    return audits.check_feature_actions(history, tables.feature_catalog(spark, data_dir))
 
 
 FORBIDDEN_ACTIONS_SQL = f"""
 WITH {HISTORY}
 SELECT event_id, event_date, user_id, feature_name, action, listed
-FROM (SELECT *, coalesce(feature_name IN (SELECT feature_name FROM feature_catalog), false) AS listed
+FROM (SELECT *, (feature_name IN (SELECT feature_name FROM feature_catalog)) IS TRUE AS listed
       FROM typed WHERE event_name = 'feature_use') AS used
 WHERE NOT EXISTS (SELECT 1 FROM feature_catalog AS pair
                   WHERE pair.feature_name = used.feature_name AND pair.action_name = used.action)
@@ -89,7 +89,8 @@ members AS (
 SELECT event_name, payload_key, json_type, count(*) AS events, min(event_date) AS first_date,
        max(event_date) AS last_date, count(*) / any_value(total) AS share,
        count(*) OVER (PARTITION BY event_name, payload_key) > 1 AS mixed
-FROM members JOIN (SELECT event_name, count(*) AS total FROM history GROUP BY ALL) USING (event_name)
+FROM members
+JOIN (SELECT event_name, count(*) AS total FROM history GROUP BY ALL) USING (event_name)
 GROUP BY event_name, payload_key, json_type"""
 
 
@@ -155,8 +156,7 @@ FROM (SELECT platform, (received_at::DATE - event_date)::INTEGER AS lag_days, co
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each of the eight fields that the producer sends."""
-    feed = tables.event_feed(spark, data_dir)
-    return feed_quality.profile_columns(feed, [*ENVELOPE.names, "properties"])
+    return feed_quality.profile_feed_columns(tables.event_feed(spark, data_dir))
 
 
 FEED_PROFILE_SQL = " UNION ALL ".join(

@@ -30,7 +30,8 @@ SESSION_SUMMARIES_SQL = f"""
 WITH {_SESSIONS}
 SELECT user_id, session_id, start_ts, end_ts,
        date_diff('second', start_ts, end_ts) AS duration_seconds, platform, events, feature_uses,
-       purchases, regexp_full_match(story, 'login( feature_use)+( purchase)? logout') AS well_ordered
+       purchases,
+       regexp_full_match(story, 'login( feature_use)+( purchase)? logout') AS well_ordered
 FROM spans"""
 
 

@@ -33,7 +33,8 @@ def as_json(text: str) -> str:
 def member(document: str, key: str, *json_types: str) -> str:
     """The text of a top-level member, if it has one of the types."""
     kinds = ", ".join(f"'{kind}'" for kind in json_types or ["VARCHAR"])
-    return f"CASE WHEN json_type({document}, '$.{key}') IN ({kinds}) THEN {document} ->> '$.{key}' END"
+    path = f"'$.{key}'"
+    return f"CASE WHEN json_type({document}, {path}) IN ({kinds}) THEN {document} ->> {path} END"
 
 
 def integer_member(document: str, key: str) -> str:

@@ -36,7 +36,8 @@ def _replay_feed(spark: SparkSession, data_dir: str, job: Job) -> str:
 def _replay_history(spark: SparkSession, data_dir: str, job: Job, *columns: str) -> str:
     rows = tables.event_history(spark, data_dir).select("event_date", "event_ts", *columns)
     folder = new_workspace(spark, "stream")
-    replay(rows, F.unix_date("event_date"), lambda stream: job(stream, folder), f"{folder}/progress")
+    by_date = F.unix_date("event_date")
+    replay(rows, by_date, lambda stream: job(stream, folder), f"{folder}/progress")
     return folder
 
 

@@ -86,12 +86,14 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAKS_SQL = """
 WITH days AS (
-    SELECT *, event_date - lag(event_date) OVER (PARTITION BY user_id ORDER BY event_date) - 1 AS away
+    SELECT *,
+           event_date - lag(event_date) OVER (PARTITION BY user_id ORDER BY event_date) - 1 AS away
     FROM (SELECT DISTINCT user_id, event_date FROM event_history)),
 runs AS (
     SELECT user_id, count(*) AS size, min(event_date) AS since, max(away) AS away,
            max(event_date) = (SELECT max(event_date) FROM days) AS is_current
-    FROM (SELECT *, count(*) FILTER (away > 0) OVER (PARTITION BY user_id ORDER BY event_date) AS run
+    FROM (SELECT *, count(*) FILTER (away > 0)
+                    OVER (PARTITION BY user_id ORDER BY event_date) AS run
           FROM days)
     GROUP BY user_id, run)
 SELECT user_id, sum(size)::INTEGER AS active_days, max(size)::INTEGER AS longest_streak,
@@ -117,7 +119,8 @@ waits AS (
       AND signup_ts + INTERVAL 168 HOUR <= (SELECT max(event_ts) FROM history)
     GROUP BY user_id, method, s.platform)
 SELECT method, platform, count(*) AS signups, count(*) FILTER (to_use <= 86400) AS activated_users,
-       count(to_buy) AS buyers, buyers / signups AS conversion_rate, median(to_buy) AS median_seconds
+       count(to_buy) AS buyers, buyers / signups AS conversion_rate,
+       median(to_buy) AS median_seconds
 FROM waits GROUP BY method, platform"""
 
 

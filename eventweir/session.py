@@ -3,7 +3,8 @@
 Results do not depend on these settings, nor on the session's time zone: any session will do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -27,3 +29,17 @@ def get_session(app_name: str, overrides: Mapping[str, str] | None = None) -> Sp
     """Start or join a session. The master and cluster sizing come from the launcher."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one performance setting for the work started in the block, and then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventweir.functions.frames import literal_rows
 from eventweir.sources.files import Location
+from eventweir.sources.partitions import Replacing, write_files
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
         """Make these rows the whole batch. Returns their number."""
-        written = Observation()
-        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
-        writer = counted.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
-        return written.get["rows"]
+        folder, columns = self._folder(batch_id), self.schema.names
+        return write_files(rows.select(columns), folder, Replacing.EVERYTHING, *self.partition_by)
 
     def read(self, since: int = 0, before: float = float("inf")) -> DataFrame:
         """The rows of the batches from `since` up to, but without, `before`."""

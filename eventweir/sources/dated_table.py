@@ -8,13 +8,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from eventweir.functions.frames import literal_rows
 from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, layout
 from eventweir.sources.files import Location, NewFolder, read_parquet_or_nothing
+from eventweir.sources.partitions import Replacing, gathered, write_files
 
 log = logging.getLogger(__name__)
 
@@ -51,29 +52,22 @@ class DatedTable:
 
     def read_all_columns(self, dates: Collection[date]) -> DataFrame:
         """Some stored dates with every column their files hold, so that a rewrite loses none."""
+        if not dates:
+            return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
         return reader.parquet(*(self._folder(day) for day in dates))
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each date for writing; adaptive execution splits large dates over many tasks."""
-        return rows.hint("rebalance", self.date_column)
-
-    def writer(self, rows: DataFrame, replacing: str = "static") -> DataFrameWriter:
-        """A writer that replaces the whole table (static) or the dates written (dynamic)."""
-        writer = rows.write.partitionBy(self.date_column).mode("overwrite")
-        return writer.option("partitionOverwriteMode", replacing)
-
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table. Returns the number of rows written."""
-        return self._write(rows, "overwrite", "static")
+        return self._write(rows, Replacing.EVERYTHING)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows as new files, leaving all stored files alone. Returns their number."""
-        return self._write(rows, "append", "static")
+        return self._write(rows, Replacing.NOTHING)
 
     def overwrite_dates(self, rows: DataFrame) -> int:
         """Replace the dates that occur in `rows`, which must be computable without this table."""
-        return self._write(rows, "overwrite", "dynamic")
+        return self._write(rows, Replacing.WRITTEN_PARTITIONS)
 
     def replace_dates(
         self,
@@ -91,6 +85,7 @@ class DatedTable:
         folder `confirm`, by which a job can tell that it took place.
         """
         if not dates:
+            self._confirm(confirm)
             return
         staging = NewFolder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
         staged_path = (staging / "rows").path
@@ -104,7 +99,8 @@ class DatedTable:
             staging.remove()
             raise ValueError(f"rows dated {sorted(strays)} lie outside the dates to replace")
 
-        (staging / "ready").write_text(json.dumps({"dates": [*map(str, dates)], "confirm": confirm}))
+        order = {"dates": [str(day) for day in dates], "confirm": confirm}
+        (staging / "ready").write_text(json.dumps(order))
         self._publish(staging, staged, counts, rows_per_file)
         staging.remove()
 
@@ -122,15 +118,19 @@ class DatedTable:
     ) -> None:
         order = json.loads((staging / "ready").read_text())
         dates = {date.fromisoformat(day) for day in order["dates"]}
-        self.writer(self._in_files(staged, counts, rows_per_file), "dynamic").parquet(self.path)
+        files = self._in_files(staged, counts, rows_per_file)
+        write_files(files, self.path, Replacing.WRITTEN_PARTITIONS, self.date_column)
         for emptied in dates - counts.keys():
             if Location(self.spark, self._folder(emptied)).exists():
                 no_rows = staged.drop(self.date_column).where(F.lit(False))
-                no_rows.write.mode("overwrite").parquet(self._folder(emptied))
-        if order["confirm"]:
-            Location(self.spark, order["confirm"]).make_folder()
+                write_files(no_rows, self._folder(emptied), Replacing.EVERYTHING)
+        self._confirm(order["confirm"])
         (staging / "ready").move_to(staging / "done")
 
+    def _confirm(self, folder: str | None) -> None:
+        if folder is not None:
+            Location(self.spark, folder).make_folder()
+
     def _in_files(
         self, rows: DataFrame, counts: Mapping[date, int], rows_per_file: int
     ) -> DataFrame:
@@ -143,16 +143,13 @@ class DatedTable:
             layout(**{self.date_column: DATE}, _files=BIGINT),
         )
         file_number = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+        # One row per calendar date.
         sized = rows.join(F.broadcast(files_per_date), self.date_column)
         return sized.repartition(self.date_column, file_number).drop("_files")
 
-    def _write(self, rows: DataFrame, mode: str, replacing: str) -> int:
-        written = Observation()
-        counted = self.balanced(rows.select(self.schema.names)).observe(
-            written, F.count("*").alias("rows")
-        )
-        self.writer(counted, replacing).mode(mode).parquet(self.path)
-        return written.get["rows"]
+    def _write(self, rows: DataFrame, replacing: Replacing) -> int:
+        by_date = gathered(rows.select(self.schema.names), self.date_column)
+        return write_files(by_date, self.path, replacing, self.date_column)
 
     def _rows_per_date(self, rows: DataFrame) -> dict[date, int]:
         return dict(rows.groupBy(self.date_column).count().collect())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventweir.functions.frames import literal_rows
+from eventweir.sources.tables import read_table
 
 
 class Location:
@@ -81,4 +82,4 @@ def read_parquet_or_nothing(spark: SparkSession, path: str, schema: StructType)
     """The declared columns of a table, or no rows if no job has written it yet."""
     if not Location(spark, path).exists():
         return literal_rows(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return read_table(spark, path, schema)

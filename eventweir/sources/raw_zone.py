@@ -11,10 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.frames import literal_rows, named
-from eventweir.functions.json_values import JsonValue, decode_json, without_white_space
+from eventweir.functions.json_values import (
+    JsonValue,
+    decode_json,
+    decode_object,
+    without_white_space,
+)
 from eventweir.functions.text import is_filled
-from eventweir.schema import BIGINT, DATE, ENVELOPE, RAW_LINES, STRING, layout
+from eventweir.schema import DATE, ENVELOPE, RAW_LINES, STRING, layout
 from eventweir.sources.files import Location
+from eventweir.sources.partitions import Replacing, gathered, write_files
 
 FOLDER_COLUMN = "event_date"
 RAW_EVENT_COLUMNS = ("landing_date", *ENVELOPE.names, "properties_json", "corrupt_record")
@@ -35,34 +41,30 @@ def read_lines(spark: SparkSession, path: str, days: Sequence[date] | None = Non
     return lines.select(*named(landing_date=F.col(FOLDER_COLUMN), raw_line=F.col("value")))
 
 
-def _event_fields(line: JsonValue) -> dict[str, Column]:
-    """A text field takes any value as text; an integer field takes only a JSON integer."""
-    fields, mistyped = {}, F.lit(False)
-    for field in ENVELOPE:
-        value = line[field.name]
-        if field.dataType == BIGINT:
-            fields[field.name] = value.typed(BIGINT)
-            mistyped |= ~value.has_type(BIGINT)
-        else:
-            fields[field.name] = value.cast("string")
-    return {
-        **fields,
-        "properties_json": line["properties"].json_text(),
-        "well_formed": line.is_object(),
-        "mistyped": mistyped,
-    }
-
-
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the event's fields and `well_formed`, true if `raw_line` is exactly one JSON object.
 
-    `corrupt_record` repeats the line if it is not, or if an integer field holds something else.
+    A text field takes any value as text, and an integer field only a JSON integer. If one holds
+    something else, or the line is not well formed, `corrupt_record` repeats the line.
     """
-    decoded = decode_json(lines, F.col("raw_line"), _event_fields)
-    well_formed = F.coalesce("well_formed", F.lit(False))
-    corrupt_record = F.when(~well_formed | F.col("mistyped"), F.col("raw_line"))
-    flagged = decoded.withColumns({"well_formed": well_formed, "corrupt_record": corrupt_record})
-    return flagged.drop("mistyped")
+    line = F.col("raw_line")
+    parsed = decode_object(lines, line, layout(ENVELOPE, properties=STRING))
+
+    # Read as text, a payload that is itself a JSON string would lose its quotes. The few lines
+    # that may have one, plainly or behind an escaped key, are read a second time.
+    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | line.contains("\\u00")
+    reread = F.to_json(F.try_variant_get(F.try_parse_json(line), "$.properties", "variant"))
+    payload = F.col("fields.properties")
+    requoted = F.when(payload.isNotNull() & may_be_quoted, reread)
+    return parsed.select(
+        *lines.columns,
+        *(f"fields.{name}" for name in ENVELOPE.names),
+        *named(
+            properties_json=F.coalesce(requoted, payload),
+            well_formed=F.isnotnull("fields"),
+            corrupt_record=F.when(F.isnull("fields") | F.col("mistyped"), line),
+        ),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -82,14 +84,13 @@ def read_raw_events(
 
 
 def _write_days(lines: DataFrame, path: str) -> None:
-    writer = lines.select(F.col("landing_date").alias(FOLDER_COLUMN), "raw_line").write
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(FOLDER_COLUMN).text(path)
+    in_folders = lines.select(F.col("landing_date").alias(FOLDER_COLUMN), "raw_line")
+    write_files(in_folders, path, Replacing.WRITTEN_PARTITIONS, FOLDER_COLUMN, file_format="text")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Store lines as they are, replacing the days they belong to and no others."""
-    _write_days(lines.hint("rebalance", "landing_date"), path)
+    _write_days(gathered(lines, "landing_date"), path)
 
 
 def encode_lines(events: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def encode_lines(events: DataFrame) -> DataFrame:
     text = F.col("properties_json")
 
     def embedded(payload: JsonValue) -> dict[str, Column]:
-        decoded = F.when(text.contains("\\u"), payload.json_text())
+        decoded = F.when(text.contains("\\u"), F.to_json(payload.cast("variant")))
         return {"payload": F.coalesce(decoded, without_white_space(text))}
 
     envelope = F.to_json(F.struct(*ENVELOPE.names), {"ignoreNullFields": "false"})

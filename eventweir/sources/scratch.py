@@ -30,3 +30,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, which suits large results and join sides.
+
+    Later steps read only the columns they need. Spark also learns the true size, so it
+    broadcasts the table if that is small, and otherwise can split the skewed keys of a join.
+    """
+    path = new_workspace(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

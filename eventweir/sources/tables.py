@@ -6,35 +6,36 @@ from pyspark.sql.types import StructType
 from eventweir import schema
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, columns: StructType) -> DataFrame:
-    return spark.read.schema(columns).parquet(f"{data_dir}/{name}.parquet").select(columns.names)
+def read_table(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A Parquet table with its declared columns in order, wherever it keeps its partitions."""
+    return spark.read.schema(columns).parquet(path).select(columns.names)
 
 
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the raw zone with their landing dates."""
-    return _read(spark, data_dir, "event_lines", schema.RAW_LINES)
+    return read_table(spark, f"{data_dir}/event_lines.parquet", schema.RAW_LINES)
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A streaming producer's unchecked events, one row per delivery."""
-    return _read(spark, data_dir, "event_feed", schema.FEED)
+    return read_table(spark, f"{data_dir}/event_feed.parquet", schema.FEED)
 
 
 def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table as earlier loads left it."""
-    return _read(spark, data_dir, "event_history", schema.CLEAN_EVENTS)
+    return read_table(spark, f"{data_dir}/event_history.parquet", schema.CLEAN_EVENTS)
 
 
 def app_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An application's flat activity table."""
-    return _read(spark, data_dir, "app_log", schema.APP_LOG)
+    return read_table(spark, f"{data_dir}/app_log.parquet", schema.APP_LOG)
 
 
 def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' requests to have their events deleted."""
-    return _read(spark, data_dir, "erasure_requests", schema.ERASURE_REQUESTS)
+    return read_table(spark, f"{data_dir}/erasure_requests.parquet", schema.ERASURE_REQUESTS)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permitted actions of each listed feature."""
-    return _read(spark, data_dir, "feature_catalog", schema.FEATURE_CATALOG)
+    return read_table(spark, f"{data_dir}/feature_catalog.parquet", schema.FEATURE_CATALOG)

@@ -93,7 +93,7 @@ def visits_stream(
                 start_ts=F.min("event_ts"),
                 end_ts=F.max("event_ts"),
                 events=F.count("*"),
-                purchases=F.count_if(is_named("purchase")),
+                purchases=F.sum(is_named("purchase").cast("long")),
             )
         )
     )
@@ -111,9 +111,9 @@ def store_open_visits(spark: SparkSession, path: str, progress_path: str) -> Non
     if not commits:
         return
     state = spark.read.format("statestore").option("batchId", max(commits)).load(progress_path)
-    # The state holds the user, the window, and the aggregates in the order they were declared.
-    visits = state.select("value.*").drop("session_window").toDF(*VISITS.names)
-    BatchLog(spark, path, VISITS).write(visits, max(commits) + 1)
+    # The state names each aggregate after its function.
+    visits = state.select("value.*").select("user_id", "min", "max", "count", "sum")
+    BatchLog(spark, path, VISITS).write(visits.toDF(*VISITS.names), max(commits) + 1)
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:

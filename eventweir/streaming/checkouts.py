@@ -72,8 +72,8 @@ class CheckoutMonitor:
 
     def close_input(self) -> None:
         """Judge all checkouts whose deadline lies before the newest event that has arrived."""
-        if arrivals := self._marks("newest"):
-            self._judge_until(arrivals[-1])
+        if newest := self._marks("arrived"):
+            self._judge_until(max(newest.values()))
 
     def alerts(self) -> DataFrame:
         """The abandoned checkouts found so far."""
@@ -87,11 +87,13 @@ class CheckoutMonitor:
     def _signals(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/_signals", SIGNALS)
 
-    def _marks(self, name: str) -> list[int]:
-        return sorted(map(int, Location(self.spark, f"{self.path}/_marks").partition_values(name)))
+    def _mark(self, kind: str, batch_id: int, instant: int) -> None:
+        """Record up to which microsecond a batch of events or of alerts reaches."""
+        Location(self.spark, f"{self.path}/_marks/{kind}={batch_id}_{instant}").make_folder()
 
-    def _mark(self, name: str, instant: int) -> None:
-        Location(self.spark, f"{self.path}/_marks/{name}={instant}").make_folder()
+    def _marks(self, kind: str) -> dict[int, int]:
+        marks = Location(self.spark, f"{self.path}/_marks").partition_values(kind)
+        return dict(map(int, mark.split("_")) for mark in marks)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         events = extract_properties(batch, "feature_name", only="feature_use")
@@ -99,23 +101,28 @@ class CheckoutMonitor:
         self._signals.write(signals, batch_id)
         newest = batch.agg(F.max(F.unix_micros("event_ts"))).first()[0]
         if newest is not None:
-            self._mark("newest", newest)
+            self._mark("arrived", batch_id, newest)
             self._judge_until(newest - newest % micros(DAY))
 
     def _judge_until(self, frontier: int) -> None:
         """Raise the alerts whose deadline lies between the last frontier and this one."""
-        judged = self._marks("judged")
-        if judged and frontier <= judged[-1]:
+        judged, patience = self._marks("judged"), micros(self.patience)
+        if not judged:
+            signals = self._signals.read()
+        elif frontier > max(judged.values()):
+            signals = self._signals_since(max(judged.values()) - patience)
+        else:
             return
-        signals, patience = self._signals.read(), micros(self.patience)
-        if judged:
-            since = F.timestamp_micros(F.lit(judged[-1] - patience))
-            signals = signals.where(F.col("event_ts") >= since)
-        is_due = F.col("event_ts") < F.timestamp_micros(F.lit(frontier - patience))
+        is_due = F.unix_micros("event_ts") < frontier - patience
         abandoned = unsettled_checkouts(
             signals.where(is_named("feature_use") & is_due),
             signals.where(is_named("purchase")),
             self.patience,
         )
         self._alerts.write(abandoned.withColumnRenamed("event_ts", "checkout_ts"), len(judged))
-        self._mark("judged", frontier)
+        self._mark("judged", len(judged), frontier)
+
+    def _signals_since(self, instant: int) -> DataFrame:
+        """Batches that ended earlier are not opened, so judging does not slow down with age."""
+        first = min(batch for batch, newest in self._marks("arrived").items() if newest >= instant)
+        return self._signals.read(since=first).where(F.unix_micros("event_ts") >= instant)

@@ -35,6 +35,7 @@ from eventweir.schema import (
 )
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import DatedTable, clean_table
+from eventweir.sources.partitions import gathered
 
 log = logging.getLogger(__name__)
 
@@ -125,12 +126,13 @@ def quarantine_stream(
     """Route every delivery, unchanged, either to the quarantine or to the accepted deliveries."""
     checked = standardize(feed.withColumn("sent", F.struct(*FEED.names)), contract).select(
         "sent.*",
-        *named(failed_rules=reason_list(contract.failures()), received_date=utc_date("received_at")),
+        reason_list(contract.failures()).alias("failed_rules"),
+        utc_date("received_at").alias("received_date"),
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
         spark, is_valid = batch.sparkSession, F.col("failed_rules") == ""
-        invalid = batch.where(~is_valid).hint("rebalance", "received_date")
+        invalid = gathered(batch.where(~is_valid), "received_date")
         rejected = quarantined_deliveries(spark, quarantine_path).write(invalid, batch_id)
         accepted = accepted_deliveries(spark, accepted_path).write(batch.where(is_valid), batch_id)
         log.info("batch %d: %d accepted, %d quarantined", batch_id, accepted, rejected)
@@ -155,7 +157,7 @@ def _restating(
         counted = BatchLog(batch.sparkSession, f"{table.path}/_counted", columns)
         fresh = _unseen(batch, counted.read(before=batch_id), retry_days)
         # Files that each hold few dates can be skipped by their statistics later.
-        counted.write(fresh.hint("rebalance", "event_date"), batch_id)
+        counted.write(gathered(fresh, "event_date"), batch_id)
         touched = totals(counted.read(since=batch_id)).select("event_date").distinct().collect()
         if touched:
             dates = table.on_dates([row.event_date for row in touched])

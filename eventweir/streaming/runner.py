@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from eventweir.session import tuned
 from eventweir.sources.files import NewFolder
+from eventweir.sources.partitions import Replacing, gathered, write_files
 from eventweir.sources.scratch import new_workspace
 
 
@@ -47,11 +49,13 @@ def replay(
 
     folder = NewFolder(spark, new_workspace(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    parts = rows.withColumn("installment", installment).hint("rebalance", "installment")
-    parts.write.partitionBy("installment").parquet(waiting.path)
+    parts = gathered(rows.withColumn("installment", installment), "installment")
+    write_files(parts, waiting.path, Replacing.NOTHING, "installment")
     for number in range(installments):
         arrival = waiting / f"installment={number}"
         if arrival.exists():
             arrival.move_to(inbox / f"installment={number}")
-            run(job(read_stream(spark, inbox.path, rows.schema)), progress_path)
+            # The next installment releases old state anyway, so no batch is run just for that.
+            with tuned(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+                run(job(read_stream(spark, inbox.path, rows.schema)), progress_path)
     folder.remove()
