@@ -15,6 +15,7 @@ PATH_HELP = {
     "raw": "the raw zone, with one event_date=YYYY-MM-DD folder of JSON lines per day",
     "clean": "the clean Parquet table",
     "feed": "Parquet files of delivered events",
+    "arrivals": "a folder that gains Parquet files of clean events, date by date",
     "app_log": "Parquet files of an application's activity table",
     "catalog": "Parquet files of permitted feature actions",
     "requests": "Parquet files of erasure requests",
@@ -56,7 +57,7 @@ class Arguments(Namespace):
         return read_table(self.spark, self._path("catalog"), schema.FEATURE_CATALOG)
 
     def event_stream(self) -> DataFrame:
-        return runner.read_stream(self.spark, self.clean, schema.CLEAN_EVENTS)
+        return runner.read_stream(self.spark, self.arrivals, schema.CLEAN_EVENTS)
 
     def delivery_stream(self) -> DataFrame:
         return runner.read_stream(self.spark, self.feed, schema.FEED, self.max_files)

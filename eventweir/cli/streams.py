@@ -38,12 +38,14 @@ def stream_revenue(args: Arguments) -> None:
 
 def stream_live_users(args: Arguments) -> None:
     """Count the distinct users of the past hour, every quarter hour."""
-    run(activity.live_users_stream(args.event_stream(), args.output), args.progress, args.every)
+    job = activity.live_users_stream(args.event_stream(), args.output, args.disorder)
+    run(job, args.progress, args.every)
 
 
 def stream_visits(args: Arguments) -> None:
     """Group events into visits by inactivity."""
-    run(activity.visits_stream(args.event_stream(), args.output), args.progress, args.every)
+    job = activity.visits_stream(args.event_stream(), args.output, disorder=args.disorder)
+    run(job, args.progress, args.every)
     activity.store_open_visits(args.spark, args.output, args.progress)
 
 
@@ -63,6 +65,7 @@ _RUN = {"every": {"help": "keep running, such as '5 minutes'; by default, stop w
 _FEED = _RUN | {"max_files": {"type": int, "help": "the most input files in one batch"}}
 _RETRIES = {"retry_days": {"type": int, "help": "look for an id only this near its own date"}}
 _DELAY = {"allowed_delay": {"type": hours, "default": feed.ALLOWED_DELAY, "metavar": "HOURS"}}
+_DISORDER = {"disorder": {"type": hours, "default": activity.DISORDER, "metavar": "HOURS"}}
 _COMPLETE = {"complete": {"action": "store_true", "help": "the newest date has fully arrived"}}
 
 COMMANDS = [
@@ -70,7 +73,7 @@ COMMANDS = [
     Command(stream_quarantine, ["feed", "quarantine", "output", "progress"], _FEED),
     Command(stream_counts, ["feed", "output", "progress"], _FEED | _RETRIES | _DELAY),
     Command(stream_revenue, ["feed", "output", "progress"], _FEED | _RETRIES),
-    Command(stream_live_users, ["clean", "output", "progress"], _RUN),
-    Command(stream_visits, ["clean", "output", "progress"], _RUN),
-    Command(stream_checkouts, ["clean", "output", "progress"], _RUN | _COMPLETE),
+    Command(stream_live_users, ["arrivals", "output", "progress"], _RUN | _DISORDER),
+    Command(stream_visits, ["arrivals", "output", "progress"], _RUN | _DISORDER),
+    Command(stream_checkouts, ["arrivals", "output", "progress"], _RUN | _COMPLETE),
 ]

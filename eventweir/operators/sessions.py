@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.frames import named, record
-from eventweir.functions.times import HOUR, period_number, utc_date
+from eventweir.functions.times import utc_date
 from eventweir.operators.payloads import is_named
 from eventweir.operators.periods import fill_gaps
-from eventweir.operators.timeline import Timeline, count_before
+from eventweir.operators.timeline import (
+    MAX_GROUP_ROWS,
+    Timeline,
+    count_before,
+    for_each_size,
+    split_by_size,
+)
 from eventweir.schema import EVENT_ORDER, SESSION_KEY
+from eventweir.sources.scratch import written
 
 SECONDS_PER_HOUR = 3600
 
@@ -90,30 +97,31 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_sessions(events: DataFrame) -> DataFrame:
+def _count_overlaps(points: DataFrame, timeline: Timeline) -> DataFrame:
+    is_end = F.col("is_end")
+    counted = timeline.annotate(points, started=count_before(~is_end), ended=count_before(is_end))
+    return counted.groupBy(*SESSION_KEY).agg(
+        *named(
+            start_ts=F.min("at"),
+            end_ts=F.max("at"),
+            overlapping_sessions=F.max("started") - F.min("ended") - 1,
+        )
+    )
+
+
+def overlapping_sessions(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The sessions that run at the same time as others of their user, and with how many.
 
     No pairs are formed. A session overlaps those that start by its end, less those that ended
-    before its start, and both are running counts along the user's timeline, cut into hours.
+    before its start, and both are running counts along the user's timeline.
     """
     bounds = F.array(
         record(at=F.col("start_ts"), is_end=False), record(at=F.col("end_ts"), is_end=True)
     )
-    points = session_spans(events).select(*SESSION_KEY, F.inline(bounds))
-    timeline = Timeline(["user_id"], ["at", "is_end", "session_id"], slice_by="hour")
-    counted = timeline.annotate(
-        points.withColumn("hour", period_number("at", HOUR)),
-        started=count_before(~F.col("is_end")),
-        ended=count_before(F.col("is_end")),
-    )
-    sessions = counted.groupBy(*SESSION_KEY).agg(
-        *named(
-            start_ts=F.min("at"),
-            end_ts=F.max("at"),
-            overlapping_sessions=F.max("started") - F.min("ended") - 1,
-        )
-    )
-    return sessions.where("overlapping_sessions > 0")
+    points = written(session_spans(events)).select(*SESSION_KEY, F.inline(bounds))
+    order = ("at", "is_end", "session_id")
+    parts = split_by_size(points, ["user_id"], order, max_group_rows=max_group_rows)
+    return for_each_size(parts, _count_overlaps).where("overlapping_sessions > 0")
 
 
 def peak_concurrent_sessions(events: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def signup_conversion(
         .where(deadline <= latest(events, "event_ts"))
         .withColumn("event_date", F.explode(F.sequence(utc_date("signup_ts"), utc_date(deadline))))
     )
-    actions = events.where(is_named("feature_use", "purchase")).select(
+    # Every signup at least meets itself. That allows an inner join, whose hot keys Spark can split.
+    actions = events.where(is_named("signup", "feature_use", "purchase")).select(
         "user_id", "event_date", "event_name", "event_ts"
     )
 
@@ -183,7 +184,7 @@ def signup_conversion(
 
     elapsed = F.unix_seconds("event_ts") - F.unix_seconds("signup_ts")
     users = (
-        signup_days.join(actions, ["user_id", "event_date"], "left")
+        signup_days.join(actions, ["user_id", "event_date"])
         .groupBy("user_id", "method", "platform")
         .agg(
             *named(

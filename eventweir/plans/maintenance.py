@@ -37,9 +37,10 @@ def compact_clean_table(
         .groupBy("event_date")
         .agg(*named(rows=F.count("*"), files_before=F.count_distinct("file")))
     )
+    day_text = F.col("event_date").cast("string")
     scattered = {
         day: rows
-        for day, rows, files in before.collect()
+        for day, rows, files in before.withColumn("event_date", day_text).collect()
         if files > math.ceil(rows / rows_per_file)
     }
     table.replace_dates(
@@ -93,7 +94,7 @@ def erase_user_events(requests: DataFrame, clean_path: str, receipts_path: str)
         .where("first_ts <= requested_at")
         .drop("first_ts")
     )
-    dates = [row.event_date for row in affected.select("event_date").distinct().collect()]
+    dates = table.rows_per_date(affected).keys()
     events = table.read_all_columns(dates).join(affected, user_day, "left")
     is_erased = (F.col("event_ts") <= F.col("requested_at")).eqNullSafe(True)
 

@@ -90,9 +90,9 @@ def backfill_event_dates(
 def audit_raw_lines(
     lines: DataFrame, quarantine_path: str, contract: EventContract = DEFAULT_CONTRACT
 ) -> DataFrame:
-    """Return all violations, and replace the quarantine with the rejected lines and reasons."""
+    """Return all violations, and store the rejected lines with their reasons by landing day."""
     findings = checkpointed(audit_contract(lines, contract))
     quarantine = DatedTable(lines.sparkSession, quarantine_path, QUARANTINED_LINES, "landing_date")
-    rejected = quarantine.overwrite(findings.where("rejected"))
+    rejected = quarantine.overwrite_dates(findings.where("rejected"))
     log.info("quarantined %d lines in %s", rejected, quarantine_path)
     return findings

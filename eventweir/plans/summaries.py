@@ -113,7 +113,7 @@ class SummaryTable:
         keys = list(self.summary.keys)
         additions = checkpointed(self.summary.of_events(self.folded.read(batch_id), batch_id))
         touched = stored.join(additions, keys, "left_semi").unionByName(additions)
-        weeks = [row.week for row in touched.select("week").distinct().collect()]
+        weeks = self.table.rows_per_date(touched).keys()
         rows = stored.where(self.table.on_dates(weeks)).unionByName(additions)
         self.table.replace_dates(self.summary.combined(rows), weeks)
         log.info("batch %d changed %d weeks of %s", batch_id, len(weeks), self.table.path)

@@ -32,14 +32,16 @@ def get_session(app_name: str, overrides: Mapping[str, str] | None = None) -> Sp
 
 
 @contextmanager
-def tuned(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one performance setting for the work started in the block, and then restore it."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change performance settings for the work started in the block, and then restore them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from eventweir.functions.frames import literal_rows
 from eventweir.sources.files import Location
-from eventweir.sources.partitions import Replacing, write_files
+from eventweir.sources.partitions import Replacing, write_counted
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> int:
         """Make these rows the whole batch. Returns their number."""
         folder, columns = self._folder(batch_id), self.schema.names
-        return write_files(rows.select(columns), folder, Replacing.EVERYTHING, *self.partition_by)
+        return write_counted(rows.select(columns), folder, Replacing.EVERYTHING, *self.partition_by)
 
     def read(self, since: int = 0, before: float = float("inf")) -> DataFrame:
         """The rows of the batches from `since` up to, but without, `before`."""

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from eventweir.functions.frames import literal_rows
-from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, layout
+from eventweir.schema import BIGINT, CLEAN_EVENTS, STRING, layout
 from eventweir.sources.files import Location, NewFolder, read_parquet_or_nothing
-from eventweir.sources.partitions import Replacing, gathered, write_files
+from eventweir.sources.partitions import Replacing, gathered, write_counted, write_files
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+# Dates read from data stay text: a wrong clock can give one that Python's dates cannot hold.
+Day = date | str
+
 
 class RowCountMismatch(RuntimeError):
     """The rows staged for some dates are not as many as the rows they would replace."""
@@ -38,19 +41,20 @@ class DatedTable:
     schema: StructType
     date_column: str = "event_date"
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder, oldest first."""
-        return Location(self.spark, self.path).partition_dates(self.date_column)
+    def rows_per_date(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows belong to each date."""
+        counts = rows.groupBy(self.date_column).count()
+        return dict(counts.select(F.col(self.date_column).cast("string"), "count").collect())
 
-    def on_dates(self, dates: Collection[date]) -> Column:
+    def on_dates(self, dates: Collection[Day]) -> Column:
         """A filter that prunes a read to those dates."""
-        return F.col(self.date_column).isin(list(dates))
+        return F.col(self.date_column).isin([str(day) for day in dates])
 
     def read(self) -> DataFrame:
         """The declared columns of the files that exist now; no rows if there is no table yet."""
         return read_parquet_or_nothing(self.spark, self.path, self.schema)
 
-    def read_all_columns(self, dates: Collection[date]) -> DataFrame:
+    def read_all_columns(self, dates: Collection[Day]) -> DataFrame:
         """Some stored dates with every column their files hold, so that a rewrite loses none."""
         if not dates:
             return literal_rows(self.spark, [], self.schema)
@@ -72,8 +76,8 @@ class DatedTable:
     def replace_dates(
         self,
         rows: DataFrame,
-        dates: Collection[date],
-        expected_rows: Mapping[date, int] | None = None,
+        dates: Collection[Day],
+        expected_rows: Mapping[str, int] | None = None,
         rows_per_file: int = ROWS_PER_FILE,
         confirm: str | None = None,
     ) -> None:
@@ -84,6 +88,7 @@ class DatedTable:
         `finish_replacements` finds them. Whichever run completes the change then creates the
         folder `confirm`, by which a job can tell that it took place.
         """
+        dates = sorted(map(str, dates))
         if not dates:
             self._confirm(confirm)
             return
@@ -91,7 +96,7 @@ class DatedTable:
         staged_path = (staging / "rows").path
         rows.write.parquet(staged_path)
         staged = self.spark.read.schema(rows.schema).parquet(staged_path)
-        counts = self._rows_per_date(staged)
+        counts = self.rows_per_date(staged)
         if expected_rows is not None and counts != expected_rows:
             staging.remove()
             raise RowCountMismatch(f"staged {counts} for {self.path}, expected {expected_rows}")
@@ -99,8 +104,7 @@ class DatedTable:
             staging.remove()
             raise ValueError(f"rows dated {sorted(strays)} lie outside the dates to replace")
 
-        order = {"dates": [str(day) for day in dates], "confirm": confirm}
-        (staging / "ready").write_text(json.dumps(order))
+        (staging / "ready").write_text(json.dumps({"dates": dates, "confirm": confirm}))
         self._publish(staging, staged, counts, rows_per_file)
         staging.remove()
 
@@ -110,17 +114,16 @@ class DatedTable:
         for staging in (area / name for name in area.names()):
             if (staging / "ready").exists():
                 staged = self.spark.read.parquet((staging / "rows").path)
-                self._publish(staging, staged, self._rows_per_date(staged), ROWS_PER_FILE)
+                self._publish(staging, staged, self.rows_per_date(staged), ROWS_PER_FILE)
             log.warning("%s is left over from a stopped run and can be deleted", staging.path)
 
     def _publish(
-        self, staging: Location, staged: DataFrame, counts: Mapping[date, int], rows_per_file: int
+        self, staging: Location, staged: DataFrame, counts: Mapping[str, int], rows_per_file: int
     ) -> None:
         order = json.loads((staging / "ready").read_text())
-        dates = {date.fromisoformat(day) for day in order["dates"]}
         files = self._in_files(staged, counts, rows_per_file)
         write_files(files, self.path, Replacing.WRITTEN_PARTITIONS, self.date_column)
-        for emptied in dates - counts.keys():
+        for emptied in order["dates"] - counts.keys():
             if Location(self.spark, self._folder(emptied)).exists():
                 no_rows = staged.drop(self.date_column).where(F.lit(False))
                 write_files(no_rows, self._folder(emptied), Replacing.EVERYTHING)
@@ -132,7 +135,7 @@ class DatedTable:
             Location(self.spark, folder).make_folder()
 
     def _in_files(
-        self, rows: DataFrame, counts: Mapping[date, int], rows_per_file: int
+        self, rows: DataFrame, counts: Mapping[str, int], rows_per_file: int
     ) -> DataFrame:
         """Spread each date over no more tasks than it needs files."""
         if max(counts.values(), default=0) <= rows_per_file:
@@ -140,8 +143,8 @@ class DatedTable:
         files_per_date = literal_rows(
             self.spark,
             [(day, math.ceil(count / rows_per_file)) for day, count in counts.items()],
-            layout(**{self.date_column: DATE}, _files=BIGINT),
-        )
+            layout(day=STRING, _files=BIGINT),
+        ).select(F.col("day").cast("date").alias(self.date_column), "_files")
         file_number = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
         # One row per calendar date.
         sized = rows.join(F.broadcast(files_per_date), self.date_column)
@@ -149,12 +152,9 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, replacing: Replacing) -> int:
         by_date = gathered(rows.select(self.schema.names), self.date_column)
-        return write_files(by_date, self.path, replacing, self.date_column)
-
-    def _rows_per_date(self, rows: DataFrame) -> dict[date, int]:
-        return dict(rows.groupBy(self.date_column).count().collect())
+        return write_counted(by_date, self.path, replacing, self.date_column)
 
-    def _folder(self, day: date) -> str:
+    def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
 

@@ -23,16 +23,18 @@ def gathered(rows: DataFrame, column: str) -> DataFrame:
 
 def write_files(
     rows: DataFrame, path: str, replacing: Replacing, *columns: str, file_format: str = "parquet"
-) -> int:
-    """Write the rows as they are distributed, partitioned by `columns`. Returns their number."""
+) -> None:
+    """Write the rows as they are distributed and ordered, partitioned by `columns`."""
     mode, overwrite_mode = replacing.value
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*columns)
-    writer = writer.format(file_format).mode(mode).option("partitionOverwriteMode", overwrite_mode)
+    writer = rows.write.format(file_format).partitionBy(*columns).mode(mode)
     # A small load over many dates costs by the file, so it must not be merged into one task.
-    smallest_task = "1b" if columns else "1m"
-    with tuned(
-        rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task
-    ):
-        writer.save(path)
-    return written.get["rows"]
+    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if columns else {}
+    with tuned(rows.sparkSession, spread):
+        writer.option("partitionOverwriteMode", overwrite_mode).save(path)
+
+
+def write_counted(rows: DataFrame, path: str, replacing: Replacing, *columns: str) -> int:
+    """Write Parquet files, and return the number of rows without a second pass over them."""
+    observed = Observation()
+    write_files(rows.observe(observed, F.count("*").alias("rows")), path, replacing, *columns)
+    return observed.get["rows"]

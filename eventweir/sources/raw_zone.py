@@ -18,7 +18,7 @@ from eventweir.functions.json_values import (
     without_white_space,
 )
 from eventweir.functions.text import is_filled
-from eventweir.schema import DATE, ENVELOPE, RAW_LINES, STRING, layout
+from eventweir.schema import ENVELOPE, RAW_LINES, STRING, layout
 from eventweir.sources.files import Location
 from eventweir.sources.partitions import Replacing, gathered, write_files
 
@@ -36,9 +36,10 @@ def read_lines(spark: SparkSession, path: str, days: Sequence[date] | None = Non
     folders = [path] if days is None else [f"{path}/{FOLDER_COLUMN}={day}" for day in days]
     if not folders:
         return literal_rows(spark, [], RAW_LINES)
-    reader = spark.read.schema(layout(value=STRING, **{FOLDER_COLUMN: DATE}))
-    lines = reader.option("basePath", path).text(folders)
-    return lines.select(*named(landing_date=F.col(FOLDER_COLUMN), raw_line=F.col("value")))
+    lines = spark.read.option("basePath", path).text(folders)
+    # Spark discovers the folder column only if the zone has a folder with a file in it.
+    folder_date = F.col(FOLDER_COLUMN) if FOLDER_COLUMN in lines.columns else F.lit(None)
+    return lines.select(*named(landing_date=folder_date.cast("date"), raw_line=F.col("value")))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -121,6 +122,8 @@ def write_raw_jsonl(events: DataFrame, path: str) -> None:
     A day's files, taken in name order, hold its lines in `event_time` order. A large day is
     written by many tasks, and so is a flood of identical lines from many input partitions.
     """
-    order = ("landing_date", "event_time", "raw_line")
-    lines = encode_lines(events).select(*order, F.spark_partition_id().alias("source"))
-    _write_days(lines.repartitionByRange(*order, "source").sortWithinPartitions(*order), path)
+    order = ("landing_date", "event_time", "event_id")
+    ranges = events.withColumn("_source", F.spark_partition_id()).repartitionByRange(
+        *order, "_source"
+    )
+    _write_days(encode_lines(ranges).sortWithinPartitions(*order, "raw_line"), path)

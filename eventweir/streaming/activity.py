@@ -1,8 +1,11 @@
-"""Stateful jobs on clean events that arrive date by date, in any order within a date."""
+"""Stateful jobs on clean events that arrive date by date, in any order within a date.
 
-from datetime import timedelta
+Their source must only ever gain files. A date that is rewritten would arrive a second time.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,19 +21,14 @@ from eventweir.sources.files import Location
 # How far an event may lie behind the newest one. State older than this is released.
 DISORDER = timedelta(days=1)
 
-# Users are remembered in blocks of 2^10 consecutive ids, which bounds each row of state.
-ID_BLOCK_BITS = 10
+LIVE_STEP = timedelta(minutes=15)
 
 VISITS = layout(
     user_id=BIGINT, start_ts=TIMESTAMP, end_ts=TIMESTAMP, events=BIGINT, purchases=BIGINT
 )
-LIVE_BLOCKS = layout(
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
-    platform=STRING,
-    id_block=BIGINT,
-    events=BIGINT,
-    users=BIGINT,
+# Bit n of `seen` stands for the user with id `64 * id_block + n`.
+PRESENCE = layout(
+    step_start=TIMESTAMP, platform=STRING, id_block=BIGINT, events=BIGINT, seen=BIGINT
 )
 
 
@@ -39,37 +37,48 @@ def _interval(span: timedelta) -> str:
 
 
 def live_users_stream(
-    events: DataFrame,
-    path: str,
-    length: timedelta = timedelta(hours=1),
-    every: timedelta = timedelta(minutes=15),
-    disorder: timedelta = DISORDER,
+    events: DataFrame, path: str, disorder: timedelta = DISORDER
 ) -> DataStreamWriter:
-    """Count events and distinct users exactly in sliding windows, per platform.
+    """Record exactly who is active on each platform in each quarter hour.
 
-    Each batch stores the new counts of the id blocks it touched; `read_live_users` adds them up.
+    Users are bits in blocks of 64 ids, so every row of state has a fixed size and a busy user's
+    events are merged before the shuffle. Each batch stores the blocks it changed.
     """
-    window = F.window("event_ts", _interval(length), _interval(every))
+    step = F.window("event_ts", _interval(LIVE_STEP))
     blocks = (
         events.withWatermark("event_ts", _interval(disorder))
-        .groupBy(window, "platform", F.shiftright("user_id", ID_BLOCK_BITS).alias("id_block"))
-        .agg(*named(events=F.count("*"), users=F.size(F.collect_set("user_id")).cast("long")))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .groupBy(step, "platform", F.shiftright("user_id", 6).alias("id_block"))
+        .agg(*named(events=F.count("*"), seen=F.expr("bit_or(shiftleft(1L, int(user_id & 63)))")))
+        .withColumn("step_start", F.col("window.start"))
     )
-    updates = BatchLog(events.sparkSession, path, LIVE_BLOCKS)
+    updates = BatchLog(events.sparkSession, path, PRESENCE)
     return blocks.writeStream.outputMode("update").foreachBatch(updates.write)
 
 
-def read_live_users(spark: SparkSession, path: str) -> DataFrame:
-    """The current counts of every window. A block's counts only grow, so the greatest is newest."""
-    window = ("window_start", "window_end", "platform")
+def read_live_users(
+    spark: SparkSession, path: str, steps: int = 4, since: datetime | None = None
+) -> DataFrame:
+    """Events and distinct users in windows of `steps` quarter hours, starting at `since` or later.
+
+    A block's count only grows from batch to batch, so its greatest is its current one.
+    """
+    updates = BatchLog(spark, path, PRESENCE).read()
+    window = F.window("step_start", _interval(steps * LIVE_STEP), _interval(LIVE_STEP))
+
+    def is_recent(start: str) -> Column:
+        return F.lit(True) if since is None else F.col(start) >= since
+
     return (
-        BatchLog(spark, path, LIVE_BLOCKS)
-        .read()
-        .groupBy(*window, "id_block")
-        .agg(*named(events=F.max("events"), users=F.max("users")))
-        .groupBy(*window)
-        .agg(*named(events=F.sum("events"), users=F.sum("users")))
+        updates.where(is_recent("step_start"))
+        .groupBy("step_start", "platform", "id_block")
+        .agg(*named(events=F.max("events"), seen=F.bit_or("seen")))
+        .withColumn("window", window)
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .where(is_recent("window_start"))
+        .groupBy("window_start", "window_end", "platform", "id_block")
+        .agg(*named(events=F.sum("events"), seen=F.bit_or("seen")))
+        .groupBy("window_start", "window_end", "platform")
+        .agg(*named(events=F.sum("events"), users=F.sum(F.bit_count("seen"))))
     )
 
 

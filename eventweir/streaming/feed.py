@@ -88,12 +88,13 @@ def _unseen(batch: DataFrame, seen: DataFrame, retry_days: int | None) -> DataFr
     at. The cost of a batch then stops growing with the table, and exact retries, which share
     their date, are still all caught.
     """
-    rows_per_date = dict(batch.groupBy("event_date").count().collect())
+    rows_per_day = dict(batch.groupBy(F.unix_date("event_date")).count().collect())
     if retry_days is not None:
-        offsets = [timedelta(days=days) for days in range(-retry_days, retry_days + 1)]
-        nearby = {day + offset for day in rows_per_date for offset in offsets}
-        seen = seen.where(F.col("event_date").isin(list(nearby)))
-    return without_known_ids(first_deliveries(batch), seen, sum(rows_per_date.values()))
+        offsets = range(-retry_days, retry_days + 1)
+        nearby = {day + offset for day in rows_per_day for offset in offsets}
+        dates = [F.date_from_unix_date(F.lit(day)) for day in nearby]
+        seen = seen.where(F.col("event_date").isin(dates))
+    return without_known_ids(first_deliveries(batch), seen, sum(rows_per_day.values()))
 
 
 def clean_stream(
@@ -158,10 +159,8 @@ def _restating(
         fresh = _unseen(batch, counted.read(before=batch_id), retry_days)
         # Files that each hold few dates can be skipped by their statistics later.
         counted.write(gathered(fresh, "event_date"), batch_id)
-        touched = totals(counted.read(since=batch_id)).select("event_date").distinct().collect()
-        if touched:
-            dates = table.on_dates([row.event_date for row in touched])
-            table.overwrite_dates(totals(counted.read().where(dates)))
+        if touched := table.rows_per_date(totals(counted.read(since=batch_id))):
+            table.overwrite_dates(totals(counted.read().where(table.on_dates(touched))))
 
     return events.writeStream.foreachBatch(restate)
 

@@ -1,5 +1,6 @@
 """Read a folder as a stream, run a streaming job, or replay a stored table through one."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql.types import StructType
 
 from eventweir.session import tuned
 from eventweir.sources.files import NewFolder
-from eventweir.sources.partitions import Replacing, gathered, write_files
+from eventweir.sources.partitions import Replacing, write_files
 from eventweir.sources.scratch import new_workspace
 
+log = logging.getLogger(__name__)
+
+PROGRESS_CHECK_SECONDS = 30
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
@@ -24,9 +29,20 @@ def read_stream(
 
 
 def run(job: DataStreamWriter, progress_path: str, interval: str | None = None) -> None:
-    """Resume a job and work off what has arrived; with an `interval`, keep doing so."""
+    """Resume a job and work off what has arrived; with an `interval`, keep doing so.
+
+    Rows that a stateful job drops for lying behind its watermark are reported as a warning.
+    """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    job.option("checkpointLocation", progress_path).trigger(**trigger).start().awaitTermination()
+    query = job.option("checkpointLocation", progress_path).trigger(**trigger).start()
+    finished, last_checked = False, -1
+    while not finished:
+        finished = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > last_checked and batch.numInputRows:
+                last_checked = batch.batchId
+                if dropped := sum(s.numRowsDroppedByWatermark for s in batch.stateOperators):
+                    log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
 
 
 def replay(
@@ -49,13 +65,13 @@ def replay(
 
     folder = NewFolder(spark, new_workspace(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    parts = gathered(rows.withColumn("installment", installment), "installment")
+    parts = rows.withColumn("installment", installment)
     write_files(parts, waiting.path, Replacing.NOTHING, "installment")
     for number in range(installments):
         arrival = waiting / f"installment={number}"
         if arrival.exists():
             arrival.move_to(inbox / f"installment={number}")
             # The next installment releases old state anyway, so no batch is run just for that.
-            with tuned(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            with tuned(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
                 run(job(read_stream(spark, inbox.path, rows.schema)), progress_path)
     folder.remove()

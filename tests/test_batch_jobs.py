@@ -142,6 +142,16 @@ def test_compaction_keeps_every_row_and_column_in_few_files(spark, table, tmp_pa
     assert data_files(tmp_path / "clean") == compacted
 
 
+def test_dates_from_absurd_clocks_can_be_erased_like_any_other(spark, table, tmp_path):
+    times = ["0001-01-01T00:00:00+0200", "9999-12-31T23:59:59-05"]
+    sent = [delivery(n, f"clock {n}", event_time=time) for n, time in enumerate(times)]
+    assert loading.merge_new_events(frame(spark, FEED, sent), table.path).inserted == 2
+    requests = frame(spark, ERASURE_REQUESTS, [{"user_id": 7, "requested_at": at(0)}])
+    maintenance.erase_user_events(requests, table.path, str(tmp_path / "receipts"))
+    assert column(table.read()) == ["clock 1"]
+    assert column(maintenance.compact_clean_table(spark, table.path), "events") == [1]
+
+
 @pytest.mark.parametrize("stop", [(DatedTable, "replace_dates"), (dated_table, "write_files")])
 def test_a_stopped_erasure_is_finished_with_true_receipts(spark, table, tmp_path, stop):
     events = [event("a"), event("b", DAY), event("later", DAY + 1), event("c", 2 * DAY, user_id=8)]

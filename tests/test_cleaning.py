@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import EXTENDED_TIME, SCHEMA_TIME
@@ -10,8 +11,8 @@ from eventweir.operators.rules import EventContract
 from eventweir.plans.refresh import refresh_clean_table
 from eventweir.schema import RAW_LINES
 from eventweir.sources.dated_table import clean_table
-from eventweir.sources.raw_zone import parse_lines, write_lines
-from tests.builders import DAY, column, day, frame, line, text_line
+from eventweir.sources.raw_zone import parse_lines, read_raw_events, write_lines
+from tests.builders import DAY, column, data_files, day, frame, line, text_line
 
 UUID = "00000000-0000-4000-8000-00000000000A"
 
@@ -85,8 +86,14 @@ def test_any_payload_type_is_serialized(spark, payload):
     assert serialize_properties(events).first().asDict() == {"properties_json": '{"a":1}'}
 
 
-def test_an_empty_zone_counts_zeros(spark):
-    assert tuple(stage_counts(raw(spark, [])).first()) == (0, 0, 0)
+def test_an_empty_zone_counts_zeros(spark, tmp_path):
+    assert tuple(stage_counts(read_raw_events(spark, str(tmp_path))).first()) == (0, 0, 0)
+
+
+def test_a_mistyped_raw_path_fails_before_the_table_is_touched(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        refresh_clean_table(spark, str(tmp_path / "nowhere"), str(tmp_path / "clean"))
+    assert not (tmp_path / "clean").exists()
 
 
 def test_refresh_reports_counts_and_replaces_the_whole_table(spark, tmp_path):
@@ -97,9 +104,9 @@ def test_refresh_reports_counts_and_replaces_the_whole_table(spark, tmp_path):
         return refresh_clean_table(spark, raw_path, table.path)
 
     assert refresh(line("a"), line("a"), line("b", DAY), text_line(" "), *REJECTED[:2]) == (5, 3, 2)
-    assert table.dates() == [day(0), day(1)]
+    assert column(table.read(), "event_date") == [day(0), day(1)]
     assert refresh(line("c", 2 * DAY)) == (1, 1, 1)
-    assert (table.dates(), column(table.read())) == ([day(2)], ["c"])
+    assert [file.parent.name for file in data_files(tmp_path / "clean")] == [f"event_date={day(2)}"]
     assert refresh(*REJECTED) == (len(REJECTED), 0, 0)
     assert refresh(text_line("")) == (0, 0, 0)
     assert column(table.read()) == []

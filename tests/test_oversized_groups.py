@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventweir.operators import attribution, journeys, linking, revenue, timeline, traffic
+from eventweir.operators.sessions import overlapping_sessions
 from eventweir.queries.quality import DOUBLE_FIRED_SQL
 from eventweir.queries.revenue import ATTRIBUTION_SQL, PLAN_HISTORY_SQL
-from eventweir.queries.sessions import FUNNEL_SQL, TOP_PATHS_SQL, TRANSITIONS_SQL
+from eventweir.queries.sessions import FUNNEL_SQL, OVERLAPS_SQL, TOP_PATHS_SQL, TRANSITIONS_SQL
 from eventweir.queries.users import LINKED_USERS_SQL
 from eventweir.schema import CLEAN_EVENTS
 from eventweir.sources.tables import event_history
@@ -21,6 +22,7 @@ from tests.comparing import assert_matches_sql
         (journeys.step_transitions, TRANSITIONS_SQL, 8),
         (journeys.top_session_paths, TOP_PATHS_SQL, 6),
         (traffic.double_fired_events, DOUBLE_FIRED_SQL, 8),
+        (overlapping_sessions, OVERLAPS_SQL, 20),
         (revenue.plan_history, PLAN_HISTORY_SQL, 100),
         (attribution.purchase_attribution, ATTRIBUTION_SQL, 100),
         (linking.link_users_by_session, LINKED_USERS_SQL, 2),

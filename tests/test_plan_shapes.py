@@ -47,13 +47,13 @@ def test_faults_need_no_shuffle(spark, data_dir, plan_of):
 
 def test_the_catalog_is_broadcast_only_while_it_is_small(spark, data_dir, plan_of):
     assert "BroadcastHashJoin" in plan_of(quality.check_feature_actions(spark, data_dir))
-    with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in plan_of(quality.check_feature_actions(spark, data_dir))
 
 
 def test_new_ids_are_broadcast_only_when_counted_and_few(spark, data_dir, plan_of):
     new, known = event_feed(spark, data_dir), event_history(spark, data_dir)
-    with tuned(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(without_known_ids(new, known, 1000))
         assert "Broadcast" not in plan_of(without_known_ids(new, known, MAX_BROADCAST_IDS + 1))
         assert "Broadcast" not in plan_of(without_known_ids(new, known))

@@ -44,7 +44,7 @@ def test_a_replacement_stopped_at_its_worst_moment_is_finished_once(spark, table
 def test_suspect_replacements_are_refused_before_anything_changes(table, tmp_path):
     files = data_files(tmp_path)
     with pytest.raises(RowCountMismatch):
-        table.replace_dates(table.read().where("event_id = 'a'"), [day(0)], {day(0): 2})
+        table.replace_dates(table.read().where("event_id = 'a'"), [day(0)], {str(day(0)): 2})
     with pytest.raises(ValueError, match="outside the dates"):
         table.replace_dates(table.read(), [day(0)])
     table.finish_replacements()

@@ -10,7 +10,19 @@ from eventweir.sources.dated_table import DatedTable, clean_table
 from eventweir.streaming import activity, feed
 from eventweir.streaming.checkouts import CheckoutMonitor
 from eventweir.streaming.runner import read_stream, run
-from tests.builders import DAY, HOUR, MINUTE, column, day, delivery, event, frame, stopped_at, use
+from tests.builders import (
+    DAY,
+    HOUR,
+    MINUTE,
+    at,
+    column,
+    day,
+    delivery,
+    event,
+    frame,
+    stopped_at,
+    use,
+)
 
 MIDNIGHT = 14 * HOUR
 
@@ -95,6 +107,14 @@ def test_a_user_seen_in_two_batches_is_live_once(spark, tmp_path, out):
     assert [tuple(window) for window in windows] == [(3, 2)] * 4
 
 
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, out, caplog):
+    stream = Stream(spark, tmp_path, CLEAN_EVENTS, lambda r: activity.live_users_stream(r, out))
+    stream.deliver(event("a", 9 * DAY))
+    stream.deliver(event("too old"))
+    assert "dropped 1 rows" in caplog.text
+    assert activity.read_live_users(spark, out, since=at(9 * DAY)).count() == 1
+
+
 def test_a_later_row_joins_two_visits_that_were_stored_as_open(spark, tmp_path, out):
     stream = Stream(spark, tmp_path, CLEAN_EVENTS, lambda rows: activity.visits_stream(rows, out))
 
