@@ -14,7 +14,7 @@ from eventweir.operators.timeline import (
     split_by_size,
 )
 from eventweir.schema import EVENT_ORDER, SESSION_KEY
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import written
 
 # A user's own habits count as much as everybody's once they have this many uses.
 PRIOR_USES = 50
@@ -33,9 +33,7 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
     the user favours it. Nothing raises a feature the user never opened, so of all those only
     the context's most common one can win.
     """
-    moves = checkpointed(
-        training.groupBy("context", "feature_name").agg(*named(moves=F.count("*")))
-    )
+    moves = written(training.groupBy("context", "feature_name").agg(*named(moves=F.count("*"))))
     habits = training.groupBy("user_id", "feature_name").agg(*named(own_uses=F.count("*")))
     overall = moves.groupBy("feature_name").agg(*named(moves=F.sum("moves")))
     share = F.col("moves") / moves.agg(F.sum("moves")).scalar()
@@ -70,11 +68,11 @@ def predict_next_feature(
     parts = split_by_size(
         uses, SESSION_KEY, EVENT_ORDER, events.where(is_named("feature_use")), max_group_rows
     )
-    uses = checkpointed(for_each_size(parts, _with_context).drop("session_id", "event_ts"))
+    uses = written(for_each_size(parts, _with_context).drop("session_id", "event_ts"))
 
     asked = uses.where("held_out").withColumnRenamed("feature_name", "actual_feature")
     answers = _recommend(asked.select("user_id", "context").distinct(), uses.where("not held_out"))
-    scored = asked.join(checkpointed(answers), ["user_id", "context"], "left").select(
+    scored = asked.join(written(answers), ["user_id", "context"], "left").select(
         "event_id", "user_id", "actual_feature", "predicted_feature"
     )
     accuracy = scored.selectExpr("avg(int(actual_feature <=> predicted_feature)) as accuracy")

@@ -4,19 +4,21 @@ This is the histogram-based outlier score of Goldstein and Dengel (2012): learn
 each trait, and add up how rare the bins are that a session falls into.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import record
+from eventweir.functions.frames import named, record
 from eventweir.operators.sessions import summarize_sessions
 from eventweir.schema import SESSION_KEY
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import written
 
+# On this logarithmic scale no trait has more than 128 bins.
 BINS_PER_DOUBLING = 2
 
 
-def _trait_bins() -> Column:
-    """A session's bin for each trait. The scale is logarithmic, so there are few bins."""
+def _trait_bins() -> dict[str, Column]:
     events, seconds = F.col("events"), F.col("duration_seconds")
     traits = {
         "events": events,
@@ -26,12 +28,23 @@ def _trait_bins() -> Column:
         "logins_and_logouts": events - F.col("feature_uses") - F.col("purchases"),
         "order": F.col("well_ordered").cast("int"),
     }
-    return F.array(
-        *(
-            record(trait=name, bin=F.floor(F.log2(1 + value) * BINS_PER_DOUBLING))
-            for name, value in traits.items()
-        )
-    )
+    return {name: F.floor(F.log2(1 + value) * BINS_PER_DOUBLING) for name, value in traits.items()}
+
+
+def _learn_rarities(sessions: DataFrame) -> dict[str, Column]:
+    """For each trait, the logarithm of how much rarer a session's bin is than the most common."""
+    bins = _trait_bins()
+    cells = sessions.select(*named(**bins)).unpivot([], None, "trait", "bin")
+    histograms = cells.groupBy("trait", "bin").count().collect()
+
+    def rarity(trait: str) -> Column:
+        counts = {number: count for name, number, count in histograms if name == trait}
+        rarities = [math.log(max(counts.values()) / count) for count in counts.values()]
+        return F.map_from_arrays(
+            F.lit(list(counts)).cast("array<long>"), F.lit(rarities).cast("array<double>")
+        )[bins[trait]]
+
+    return {trait: rarity(trait) for trait in bins}
 
 
 def detect_unusual_sessions(events: DataFrame, unusual_share: float = 0.01) -> DataFrame:
@@ -40,24 +53,10 @@ def detect_unusual_sessions(events: DataFrame, unusual_share: float = 0.01) -> D
     A session in the most common bin of every trait scores 0, and each point means e times rarer.
     At most about `unusual_share` of the sessions are flagged.
     """
-    sessions = checkpointed(summarize_sessions(events)).withColumn("bins", _trait_bins())
-    rarity = F.log(F.max("count").over(Window.partitionBy("bin.trait")) / F.col("count"))
-    histograms = (
-        sessions.select(F.explode("bins").alias("bin"))
-        .groupBy("bin")
-        .count()
-        .select(F.struct("bin", rarity).alias("entry"))
-        .agg(F.map_from_entries(F.collect_list("entry")))
-    )
-    rarities = F.transform(
-        "bins", lambda bin: record(rarity=F.col("histograms")[bin], trait=bin["trait"])
-    )
-    score = F.aggregate("rarities.rarity", F.lit(0.0), lambda so_far, value: so_far + value)
-    scored = (
-        sessions.withColumn("histograms", checkpointed(histograms).scalar())
-        .withColumn("rarities", rarities)
-        .withColumn("score", score)
-    )
+    sessions = written(summarize_sessions(events))
+    rarities = _learn_rarities(sessions)
+    scored = sessions.withColumn("score", sum(rarities.values()))
+    rarest = F.greatest(*(record(rarity=value, trait=name) for name, value in rarities.items()))
     threshold = scored.agg(F.percentile_approx("score", 1 - unusual_share)).scalar()
     return scored.select(
         *SESSION_KEY,
@@ -66,6 +65,6 @@ def detect_unusual_sessions(events: DataFrame, unusual_share: float = 0.01) -> D
         "events",
         "duration_seconds",
         "score",
-        F.when(F.col("score") > 0, F.array_max("rarities")["trait"]).alias("main_reason"),
+        F.when(F.col("score") > 0, rarest["trait"]).alias("main_reason"),
         (F.col("score") > threshold).alias("unusual"),
     )

@@ -22,7 +22,7 @@ from eventweir.operators.timeline import (
     split_by_size,
 )
 from eventweir.schema import EVENT_ORDER, PLATFORMS, SESSION_KEY
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.scratch import written
 
 # Up to this many uses, more suggest interest. Beyond it they suggest a script.
 HUMAN_USES = 12
@@ -79,7 +79,7 @@ def predict_session_purchase(
         *SESSION_KEY, *EVENT_ORDER, "event_date", "event_name", "platform", *keys
     )
     parts = split_by_size(rows, SESSION_KEY, EVENT_ORDER, events, max_group_rows)
-    sessions = checkpointed(for_each_size(parts, describe))
+    sessions = written(for_each_size(parts, describe))
 
     probability = fit_logistic(sessions.where("not held_out"), _features(), "purchased")
     scored = sessions.where("held_out").select(

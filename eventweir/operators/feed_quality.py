@@ -55,7 +55,8 @@ def duplicate_event_report(
             copies=F.sum("copies"),
             versions=F.count("*"),
             conflicting=F.count("*") > 1,
-            event_dates=F.count_distinct("event_date"),
+            # The calendar bounds this set, and a distinct count would cost another shuffle.
+            event_dates=F.size(F.collect_set("event_date")).cast("long"),
             first_received=F.min("first"),
             last_received=F.max("last"),
         )

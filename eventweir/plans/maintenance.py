@@ -73,10 +73,11 @@ def compact_clean_table(
 def erase_user_events(requests: DataFrame, clean_path: str, receipts_path: str) -> None:
     """Remove every event up to its user's latest request, and leave a receipt for each user.
 
-    Only dates that hold such events are rewritten. A run's receipts are written first and count
-    from the moment its deletion can no longer be lost, so a stop neither drops nor doubles them.
+    Only dates that hold such events are rewritten. A run's receipts are written first, but only
+    count once its deletion is complete, so a stop neither drops nor doubles them.
     """
     spark = requests.sparkSession
+    Location(spark, clean_path).require("clean table")
     table = clean_table(spark, clean_path)
     table.finish_replacements()
     cutoffs = (

@@ -18,6 +18,7 @@ from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
 from eventweir.schema import CLEAN_EVENTS, SESSION_KEY
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import DatedTable
+from eventweir.sources.files import Location
 from eventweir.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -101,6 +102,7 @@ class SummaryTable:
         Rows carry the number of the last batch that touched them. A batch that was logged but
         never reached the table is thus not trusted, and the next run simply writes it again.
         """
+        Location(self.table.spark, self.table.path).require("summary table")
         self.table.finish_replacements()
         stored = self.table.read()
         batch_id = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1

@@ -1,7 +1,5 @@
 """Folder listings and marker files on whatever file system Spark is configured for."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,6 +22,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def require(self, what: str) -> None:
+        """Fail if this is missing, where a mistyped path must not pass for empty input."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no {what} at {self.path}")
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
@@ -35,10 +38,6 @@ class Location:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
-    def partition_dates(self, column: str) -> list[date]:
-        """The dates of the `column=YYYY-MM-DD` folders inside this one, oldest first."""
-        return [date.fromisoformat(value) for value in self.partition_values(column)]
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

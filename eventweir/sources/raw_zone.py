@@ -28,7 +28,9 @@ RAW_EVENT_COLUMNS = ("landing_date", *ENVELOPE.names, "properties_json", "corrup
 
 def landing_days(spark: SparkSession, path: str) -> list[date]:
     """The days that have a folder, oldest first."""
-    return Location(spark, path).partition_dates(FOLDER_COLUMN)
+    zone = Location(spark, path)
+    zone.require("raw zone")
+    return [date.fromisoformat(value) for value in zone.partition_values(FOLDER_COLUMN)]
 
 
 def read_lines(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
@@ -53,7 +55,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     # Read as text, a payload that is itself a JSON string would lose its quotes. The few lines
     # that may have one, plainly or behind an escaped key, are read a second time.
-    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | line.contains("\\u00")
+    has_escaped_letter = line.contains("\\u006") | line.contains("\\u007")
+    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | has_escaped_letter
     reread = F.to_json(F.try_variant_get(F.try_parse_json(line), "$.properties", "variant"))
     payload = F.col("fields.properties")
     requoted = F.when(payload.isNotNull() & may_be_quoted, reread)

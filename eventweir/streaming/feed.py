@@ -6,14 +6,13 @@ everybody else's events.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.functions.frames import named
 from eventweir.functions.times import HOUR, period_number, period_start, shifted, utc_date
 from eventweir.operators.cleaning import (
     first_deliveries,
@@ -21,7 +20,7 @@ from eventweir.operators.cleaning import (
     valid_events,
     without_known_ids,
 )
-from eventweir.operators.payloads import extract_properties, is_named
+from eventweir.operators.payloads import extract_properties
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract, reason_list
 from eventweir.schema import (
     BIGINT,
@@ -41,6 +40,9 @@ log = logging.getLogger(__name__)
 
 ALLOWED_DELAY = timedelta(hours=72)
 
+# What it takes to tell a first delivery from a retry.
+_IDENTITY = ("event_id", "delivery_id", "event_date")
+
 
 def late_events(spark: SparkSession, path: str) -> BatchLog:
     """The valid deliveries that `clean_stream` set aside as too late."""
@@ -141,26 +143,36 @@ def quarantine_stream(
     return checked.writeStream.foreachBatch(route)
 
 
-def _restating(
+def _keep_totals(
     events: DataFrame,
     table: DatedTable,
-    totals: Callable[[DataFrame], DataFrame],
+    sums: Mapping[str, Column],
     retry_days: int | None,
+    counted_if: str = "true",
 ) -> DataStreamWriter:
-    """Keep `table` equal to the `totals` of all distinct events so far.
+    """Keep the `sums` of all distinct events so far in `table`, grouped by its other columns.
 
-    Each batch logs the events it saw first, and the dates they touch are computed afresh from
-    that log. Nothing is added to a stored total, so a batch that is replayed changes nothing.
+    Each batch logs the events it saw first and their subtotals. The dates it touches are then
+    added up afresh from all subtotals, so a batch that is replayed changes nothing.
     """
-    columns = events.drop("delivery_id").schema
+    event_columns = events.drop("delivery_id").schema
+    keys = [name for name in table.schema.names if name not in sums]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).cast(table.schema[name].dataType).alias(name) for name in sums)
+        return rows.groupBy(keys).agg(*totals)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        counted = BatchLog(batch.sparkSession, f"{table.path}/_counted", columns)
-        fresh = _unseen(batch, counted.read(before=batch_id), retry_days)
+        seen = BatchLog(table.spark, f"{table.path}/_seen", event_columns)
+        subtotals = BatchLog(table.spark, f"{table.path}/_subtotals", table.schema)
+        fresh = _unseen(batch, seen.read(before=batch_id), retry_days)
         # Files that each hold few dates can be skipped by their statistics later.
-        counted.write(gathered(fresh, "event_date"), batch_id)
-        if touched := table.rows_per_date(totals(counted.read(since=batch_id))):
-            table.overwrite_dates(totals(counted.read().where(table.on_dates(touched))))
+        seen.write(gathered(fresh, "event_date"), batch_id)
+
+        counted = seen.read(since=batch_id).where(counted_if)
+        if subtotals.write(summed(counted.withColumns(sums)), batch_id):
+            touched = subtotals.read(since=batch_id)
+            table.overwrite_dates(summed(subtotals.read().join(touched, "event_date", "left_semi")))
 
     return events.writeStream.foreachBatch(restate)
 
@@ -173,20 +185,17 @@ def hourly_counts_stream(
     contract: EventContract = DEFAULT_CONTRACT,
 ) -> DataStreamWriter:
     """Count distinct valid events per hour, type and platform, and those over an hour late."""
-    keys = ("event_date", "hour_start", "event_name", "platform")
-    events = (
-        valid_events(feed, contract)
-        .where(~_delayed_beyond(allowed_delay))
-        .withColumn("hour_start", period_start(period_number("event_ts", HOUR), HOUR))
-        .select("event_id", "delivery_id", *keys, _delayed_beyond(HOUR).alias("is_late"))
+    in_time = valid_events(feed, contract).where(~_delayed_beyond(allowed_delay))
+    events = in_time.select(
+        *_IDENTITY,
+        "event_name",
+        "platform",
+        period_start(period_number("event_ts", HOUR), HOUR).alias("hour_start"),
+        _delayed_beyond(HOUR).alias("is_late"),
     )
-
-    def totals(counted: DataFrame) -> DataFrame:
-        counts = named(events=F.count("*"), late_events=F.count_if("is_late"))
-        return counted.groupBy(*keys).agg(*counts)
-
+    sums = {"events": F.lit(1), "late_events": F.col("is_late").cast("int")}
     table = hourly_counts_table(feed.sparkSession, table_path)
-    return _restating(events, table, totals, retry_days)
+    return _keep_totals(events, table, sums, retry_days)
 
 
 def revenue_stream(
@@ -197,13 +206,8 @@ def revenue_stream(
 ) -> DataStreamWriter:
     """Keep purchases and revenue per date and currency current, however late purchases come."""
     # Other events are remembered too: a purchase that reuses one of their ids is a retry.
-    events = extract_properties(valid_events(feed, contract), "currency", "amount", only="purchase")
-    events = events.select(
-        "event_id", "delivery_id", "event_date", "event_name", "currency", "amount"
-    )
-
-    def totals(counted: DataFrame) -> DataFrame:
-        purchases = counted.where(is_named("purchase")).groupBy("event_date", "currency")
-        return purchases.agg(*named(purchases=F.count("*"), total_amount=F.sum("amount")))
-
-    return _restating(events, revenue_table(feed.sparkSession, table_path), totals, retry_days)
+    priced = extract_properties(valid_events(feed, contract), "currency", "amount", only="purchase")
+    events = priced.select(*_IDENTITY, "event_name", "currency", "amount")
+    sums = {"purchases": F.lit(1), "total_amount": F.col("amount")}
+    table = revenue_table(feed.sparkSession, table_path)
+    return _keep_totals(events, table, sums, retry_days, counted_if="event_name = 'purchase'")

@@ -85,6 +85,17 @@ def test_a_merge_adds_only_new_ids_and_touches_only_their_dates(spark, table, tm
     assert files_of(tmp_path, 1) == untouched
 
 
+def test_a_mistyped_path_does_not_pass_for_an_empty_table(spark, tmp_path):
+    typo, out = str(tmp_path / "typo"), str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="no clean table"):
+        maintenance.erase_user_events(frame(spark, ERASURE_REQUESTS, []), typo, out)
+    with pytest.raises(FileNotFoundError, match="no raw zone"):
+        loading.load_landing_days(spark, typo, out, out)
+    with pytest.raises(FileNotFoundError, match="no summary table"):
+        profiles = summaries.SummaryTable(spark, typo, summaries.PROFILES)
+        profiles.fold(frame(spark, FEED, []), frame(spark, CLEAN_EVENTS, []))
+
+
 def test_importing_again_writes_nothing(spark, table):
     log = frame(spark, APP_LOG, [activity(1), activity(2, platform="tv"), activity(3, 5)])
     assert loading.import_app_log(log, table.path) == (3, 1, 2)
