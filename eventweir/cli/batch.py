@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from eventweir.cli.arguments import Arguments, Command
-from eventweir.operators import faults, recovery
+from eventweir.operators import faults
 from eventweir.plans import audiences, export, loading, maintenance, refresh, summaries
 from eventweir.schema import ERASURE_REQUESTS
 from eventweir.sources.tables import read_table
@@ -46,14 +46,12 @@ def merge(args: Arguments) -> loading.MergeCounts:
 
 def recover(args: Arguments) -> str:
     """Add the delivered events that were rejected only for how their time is spelled."""
-    events = recovery.recover_rejected_times(args.deliveries())
-    return f"{loading.insert_new_events(events, args.clean)} events added"
+    return f"{loading.add_recovered_events(args.deliveries(), args.clean)} events added"
 
 
 def upgrade(args: Arguments) -> str:
     """Add the delivered events of every schema version that can be converted."""
-    events = recovery.upgrade_schema_versions(args.deliveries())
-    return f"{loading.insert_new_events(events, args.clean)} events added"
+    return f"{loading.add_upgraded_events(args.deliveries(), args.clean)} events added"
 
 
 def import_log(args: Arguments) -> loading.ImportCounts:

@@ -72,6 +72,13 @@ def valid_events(events: DataFrame, contract: EventContract = DEFAULT_CONTRACT)
     return validate_events(standardize(events, contract), contract)
 
 
+def _ranked_row(columns: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    """A row as a struct that sorts by `order_by`, and on a tie puts the fullest row first."""
+    rest = [name for name in columns if name not in (*keys, *order_by)]
+    nulls = sum((F.isnull(name).cast("int") for name in rest), F.lit(0))
+    return F.struct(*order_by, nulls.alias("_nulls"), *rest)
+
+
 def dedupe_events(
     events: DataFrame,
     keys: Sequence[str] = ("event_id",),
@@ -81,8 +88,8 @@ def dedupe_events(
 
     This is an aggregate, so a flood of copies shrinks to one row per task before the shuffle.
     """
-    rest = [name for name in events.columns if name not in (*keys, *order_by)]
-    firsts = events.groupBy(*keys).agg(F.min(F.struct(*order_by, *rest)).alias("_first"))
+    first = F.min(_ranked_row(events.columns, keys, order_by))
+    firsts = events.groupBy(*keys).agg(first.alias("_first"))
     return firsts.select(*(name if name in keys else f"_first.{name}" for name in events.columns))
 
 
@@ -96,18 +103,23 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
     return dedupe_events(valid, order_by=("delivery_id",))
 
 
+def sifted_for(stored: DataFrame, events: DataFrame, max_events: int | None) -> DataFrame:
+    """Shrink `stored` ahead of a join on `event_id` with at most `max_events` events.
+
+    If the events are known to be few, their id hashes sift the stored rows where these are read,
+    so that a small load never shuffles a large table. Otherwise all stored rows stay.
+    """
+    if max_events is None or max_events > MAX_BROADCAST_IDS:
+        return stored
+    wanted = F.broadcast(events.select(F.xxhash64("event_id").alias("id_hash")))
+    return stored.join(wanted, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+
+
 def without_known_ids(
     events: DataFrame, known: DataFrame, max_events: int | None = None
 ) -> DataFrame:
-    """The events whose id is not in `known`.
-
-    A caller that has counted the events passes `max_events`. If they are few, their id hashes
-    sift `known` where it is read, so that a small load never shuffles the ids of a large table.
-    """
-    known_ids = known.select("event_id")
-    if max_events is not None and max_events <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(events.select(F.xxhash64("event_id").alias("id_hash")))
-        known_ids = known_ids.join(wanted, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+    """The events whose id is not in `known`. Pass `max_events` if a bound on them is at hand."""
+    known_ids = sifted_for(known.select("event_id"), events, max_events)
     return events.join(known_ids, "event_id", "left_anti")
 
 
@@ -120,8 +132,8 @@ def tally_copies(raw: DataFrame, contract: EventContract = DEFAULT_CONTRACT) ->
     events = standardize(raw, contract).withColumn(
         "event_id", F.when(contract.is_valid(), F.col("event_id"))
     )
-    rest = [name for name in CLEAN_EVENTS.names if name not in ("event_id", *SURVIVOR_ORDER)]
-    candidate = F.when(F.isnotnull("event_id"), F.struct(*SURVIVOR_ORDER, *rest))
+    row = _ranked_row(CLEAN_EVENTS.names, ["event_id"], SURVIVOR_ORDER)
+    candidate = F.when(F.isnotnull("event_id"), row)
     tallied = events.groupBy("event_id").agg(*named(first=F.min(candidate), copies=F.count("*")))
     return project_clean_columns(tallied.select("event_id", "first.*", "copies"), "copies")
 

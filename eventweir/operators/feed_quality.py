@@ -11,7 +11,7 @@ from eventweir.functions.frames import literal_rows, named, record
 from eventweir.functions.hashing import fingerprint
 from eventweir.functions.text import is_filled
 from eventweir.functions.times import utc_date
-from eventweir.operators.cleaning import first_deliveries, standardize, valid_events
+from eventweir.operators.cleaning import first_deliveries, sifted_for, standardize, valid_events
 from eventweir.operators.periods import latest
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
 from eventweir.schema import BIGINT, ENVELOPE, STRING, layout
@@ -122,7 +122,9 @@ def reconcile_feed_with_history(
             "event_id", "delivery_id", *named(feed_date=F.col("event_date"), sent=content)
         )
     )
-    stored = history.select("event_id", *named(stored_date=F.col("event_date"), stored=content))
+    stored = sifted_for(history, feed, feed.count()).select(
+        "event_id", *named(stored_date=F.col("event_date"), stored=content)
+    )
     status = (
         F.when(F.col("sent") == F.col("stored"), "same")
         .when(F.isnotnull("stored"), "different")

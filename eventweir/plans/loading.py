@@ -6,7 +6,6 @@ rows of its date, and a run that was stopped is completed by running it again.
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.frames import literal_rows
 from eventweir.functions.text import is_filled
+from eventweir.operators import recovery
 from eventweir.operators.cleaning import (
     SURVIVOR_ORDER,
     dedupe_events,
@@ -34,6 +34,7 @@ from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, STRING, layout
 from eventweir.sources import raw_zone
 from eventweir.sources.dated_table import clean_table
 from eventweir.sources.files import read_parquet_or_nothing
+from eventweir.sources.scratch import written
 
 log = logging.getLogger(__name__)
 
@@ -73,33 +74,33 @@ def insert_new_events(events: DataFrame, clean_path: str, max_events: int | None
     return table.append(without_known_ids(events, table.read(), max_events))
 
 
-def _count_days(lines: DataFrame, contract: EventContract) -> tuple[Counter, Counter]:
-    """The raw rows and the valid rows of each landing day."""
-    events = standardize(raw_zone.decode_lines(lines), contract)
-    counts = F.count_if(is_filled("raw_line")), F.count_if(contract.is_valid())
-    days = events.groupBy("landing_date").agg(*counts).collect()
-    return (
-        Counter({day: raw_rows for day, raw_rows, _ in days}),
-        Counter({day: valid_rows for day, _, valid_rows in days}),
-    )
+class _LandingDays:
+    """Raw lines that were parsed once and counted per landing day, ready to be inserted."""
 
+    def __init__(self, lines: DataFrame, contract: EventContract):
+        events = standardize(raw_zone.decode_lines(lines), contract).withColumns(
+            {"is_row": is_filled("raw_line"), "is_valid": contract.is_valid()}
+        )
+        checked = written(project_clean_columns(events, "landing_date", "is_row", "is_valid"))
+        counts = checked.groupBy("landing_date").agg(F.count_if("is_row"), F.count_if("is_valid"))
+        days = counts.collect()
+        self.raw_rows = Counter({day: rows for day, rows, _ in days})
+        self.valid_rows = Counter({day: rows for day, _, rows in days})
+        self._valid = project_clean_columns(checked.where("is_valid"), "landing_date")
 
-def _insert_days(
-    lines: DataFrame, valid_rows: Mapping[date, int], clean_path: str, contract: EventContract
-) -> Counter:
-    """Insert each id from the earliest of the days that has it, and count each day's inserts.
+    def insert(self, days: list[date], clean_path: str) -> Counter:
+        """Insert each id from the earliest of the days that has it, and count each day's inserts.
 
-    Rows keep their landing date and are counted in the table, so the answer is the same whether
-    this run or a stopped one wrote them.
-    """
-    on_days = F.col("landing_date").isin(list(valid_rows))
-    valid = valid_events(raw_zone.parse_lines(lines.where(on_days)), contract)
-    events = dedupe_events(
-        project_clean_columns(valid, "landing_date"), order_by=("landing_date", *SURVIVOR_ORDER)
-    )
-    insert_new_events(events, clean_path, sum(valid_rows.values()))
-    stored = clean_table(lines.sparkSession, clean_path, landing_date=DATE).read()
-    return Counter(dict(stored.where(on_days).groupBy("landing_date").count().collect()))
+        Rows keep their landing date and are counted in the table, so the answer is the same
+        whether this run or a stopped one wrote them.
+        """
+        on_days = F.col("landing_date").isin(days)
+        events = dedupe_events(
+            self._valid.where(on_days), order_by=("landing_date", *SURVIVOR_ORDER)
+        )
+        insert_new_events(events, clean_path, sum(self.valid_rows[day] for day in days))
+        stored = clean_table(events.sparkSession, clean_path, landing_date=DATE).read()
+        return Counter(dict(stored.where(on_days).groupBy("landing_date").count().collect()))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -126,10 +127,9 @@ def load_landing_days(
     if not days:
         return []
 
-    lines = raw_zone.read_lines(spark, raw_path, days)
-    raw_rows, valid_rows = _count_days(lines, contract)
-    inserted_rows = _insert_days(lines, valid_rows, clean_path, contract)
-    entries = [(day, raw_rows[day], valid_rows[day], inserted_rows[day]) for day in days]
+    landed = _LandingDays(raw_zone.read_lines(spark, raw_path, days), contract)
+    inserted = landed.insert(days, clean_path)
+    entries = [(day, landed.raw_rows[day], landed.valid_rows[day], inserted[day]) for day in days]
     # One file per run, so that the run's days enter the ledger together.
     literal_rows(spark, entries, LEDGER).coalesce(1).write.mode("append").parquet(ledger_path)
     log.info("loaded %d landing days, %s to %s", len(days), days[0], days[-1])
@@ -148,13 +148,14 @@ def gate_landing_days(
     Many invalid rows point to a broken producer whose valid-looking rows are suspect too. Such a
     day is copied whole into the quarantine, a raw zone from which it can be loaded after review.
     """
-    raw_rows, valid_rows = _count_days(lines, contract)
-    rejected_rows, limit = raw_rows - valid_rows, Decimal(str(max_rejected_share))
+    landed = _LandingDays(lines, contract)
+    raw_rows, rejected_rows = landed.raw_rows, landed.raw_rows - landed.valid_rows
+    limit = Decimal(str(max_rejected_share))
     held = [day for day in sorted(raw_rows) if rejected_rows[day] > raw_rows[day] * limit]
-    passed = {day: rows for day, rows in valid_rows.items() if day not in held}
+    passed = [day for day in sorted(raw_rows) if day not in held]
 
     raw_zone.write_lines(lines.where(F.col("landing_date").isin(held)), quarantine_path)
-    published_rows = _insert_days(lines, passed, clean_path, contract)
+    published_rows = landed.insert(passed, clean_path)
     log.info("published %d landing days and held %s", len(passed), [*map(str, held)])
 
     status = dict.fromkeys(passed, "published") | dict.fromkeys(held, "held")
@@ -182,6 +183,22 @@ def read_with_origin(spark: SparkSession, clean_path: str) -> DataFrame:
     return clean_table(spark, clean_path, origin=STRING).read().fillna({"origin": "stored"})
 
 
+def add_recovered_events(
+    feed: DataFrame, clean_path: str, contract: EventContract = DEFAULT_CONTRACT
+) -> int:
+    """Add the events that were rejected only for how their time is spelled; return how many."""
+    events = recovery.recover_rejected_times(feed, contract)
+    return insert_new_events(events, clean_path, feed.count())
+
+
+def add_upgraded_events(
+    feed: DataFrame, clean_path: str, contract: EventContract = DEFAULT_CONTRACT
+) -> int:
+    """Add the events of every schema version that can be converted; return how many."""
+    events = recovery.upgrade_schema_versions(feed, contract=contract)
+    return insert_new_events(events, clean_path, feed.count())
+
+
 def import_app_log(
     app_log: DataFrame, clean_path: str, contract: EventContract = DEFAULT_CONTRACT
 ) -> ImportCounts:
@@ -195,8 +212,8 @@ def import_app_log(
     acceptable = contract.is_valid(waived=["require_session_id"])
     read, accepted = rows.agg(F.count("*"), F.count_if(acceptable)).first()
     events = assign_session_ids(rows.where(acceptable), "logged_at")
-    written = insert_new_events(project_clean_columns(events, "log_id"), clean_path, accepted)
+    added = insert_new_events(project_clean_columns(events, "log_id"), clean_path, accepted)
 
-    counts = ImportCounts(read, read - accepted, written)
+    counts = ImportCounts(read, read - accepted, added)
     log.info("imported into %s: %s", clean_path, counts)
     return counts

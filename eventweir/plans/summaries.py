@@ -110,7 +110,7 @@ class SummaryTable:
         folded = self.folded.read(before=batch_id)
         known = history.select("event_id").union(folded.select("event_id"))
         valid = valid_events(feed, contract).select("delivery_id", *self.folded.schema.names)
-        self.folded.write(without_known_ids(first_deliveries(valid), known), batch_id)
+        self.folded.write(without_known_ids(first_deliveries(valid), known, feed.count()), batch_id)
 
         keys = list(self.summary.keys)
         additions = checkpointed(self.summary.of_events(self.folded.read(batch_id), batch_id))

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.operators import recovery
 from eventweir.plans import loading, maintenance, summaries
 from eventweir.queries.cleaning import lay_out_raw_zone
 from eventweir.queries.sql_parts import (
@@ -91,8 +90,7 @@ MERGED_EVENTS_SQL = f"WITH {_MERGED} SELECT * FROM merged"
 def recover_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that were rejected only for how their time is spelled; return them."""
     path = new_workspace(spark, "recovered")
-    recovered = recovery.recover_rejected_times(tables.event_feed(spark, data_dir))
-    loading.insert_new_events(recovered, path)
+    loading.add_recovered_events(tables.event_feed(spark, data_dir), path)
     return clean_table(spark, path, delivery_id=BIGINT).read()
 
 
@@ -110,8 +108,7 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY delivery_id) = 1"""
 def upgrade_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's events of every known schema version as one clean table; return it."""
     path = new_workspace(spark, "upgraded")
-    upgraded = recovery.upgrade_schema_versions(tables.event_feed(spark, data_dir))
-    loading.insert_new_events(upgraded, path)
+    loading.add_upgraded_events(tables.event_feed(spark, data_dir), path)
     return clean_table(spark, path, source_version=BIGINT, delivery_id=BIGINT).read()
 
 

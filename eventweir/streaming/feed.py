@@ -163,8 +163,8 @@ def _keep_totals(
         return rows.groupBy(keys).agg(*totals)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(table.spark, f"{table.path}/_seen", event_columns)
-        subtotals = BatchLog(table.spark, f"{table.path}/_subtotals", table.schema)
+        seen = BatchLog(batch.sparkSession, f"{table.path}/_seen", event_columns)
+        subtotals = BatchLog(batch.sparkSession, f"{table.path}/_subtotals", table.schema)
         fresh = _unseen(batch, seen.read(before=batch_id), retry_days)
         # Files that each hold few dates can be skipped by their statistics later.
         seen.write(gathered(fresh, "event_date"), batch_id)

@@ -16,6 +16,7 @@ from eventweir.sources.scratch import new_workspace
 log = logging.getLogger(__name__)
 
 PROGRESS_CHECK_SECONDS = 30
+ROWS_PER_STATE_PARTITION = 20_000_000
 
 
 def read_stream(
@@ -45,6 +46,16 @@ def run(job: DataStreamWriter, progress_path: str, interval: str | None = None)
                     log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
 
 
+def _replay_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    partitions = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    return {
+        # Every state partition is saved in every batch, and adaptive execution cannot merge them.
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The next installment releases old state anyway, so no batch is run just for that.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def replay(
     rows: DataFrame,
     position: Column,
@@ -58,7 +69,7 @@ def replay(
     from its saved progress, the way a scheduler would run it.
     """
     spark = rows.sparkSession
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    first, last, size = rows.agg(F.min(position), F.max(position), F.count("*")).first()
     first, last = first or 0, last or 0
     share = (position.cast("double") - float(first)) / float(last - first + 1)
     installment = F.least(F.floor(share * installments), F.lit(installments - 1))
@@ -71,7 +82,6 @@ def replay(
         arrival = waiting / f"installment={number}"
         if arrival.exists():
             arrival.move_to(inbox / f"installment={number}")
-            # The next installment releases old state anyway, so no batch is run just for that.
-            with tuned(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            with tuned(spark, _replay_settings(spark, size)):
                 run(job(read_stream(spark, inbox.path, rows.schema)), progress_path)
     folder.remove()

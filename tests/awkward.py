@@ -86,6 +86,7 @@ def raw_lines() -> list[dict]:
         line("copies", 100, landed=1),
         line("copies", 50, landed=2, platform="web"),
         line("copies", 50, landed=2, platform="android"),
+        line("copies", 50, landed=2, platform="android", properties=None),
         line("copies", 0, user_id=None),
     ]
 

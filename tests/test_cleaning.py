@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from eventweir.functions.times import EXTENDED_TIME, SCHEMA_TIME
 from eventweir.operators.audits import audit_contract
 from eventweir.operators.cleaning import clean_events, serialize_properties, stage_counts
+from eventweir.operators.recovery import upgrade_schema_versions
 from eventweir.operators.rules import EventContract
 from eventweir.plans.refresh import refresh_clean_table
-from eventweir.schema import RAW_LINES
+from eventweir.schema import FEED, RAW_LINES
 from eventweir.sources.dated_table import clean_table
 from eventweir.sources.raw_zone import parse_lines, read_raw_events, write_lines
-from tests.builders import DAY, column, data_files, day, frame, line, text_line
+from tests.builders import DAY, column, data_files, day, delivery, frame, line, text_line
 
 UUID = "00000000-0000-4000-8000-00000000000A"
 
@@ -78,6 +79,22 @@ def test_a_contract_can_add_formats_and_rules(spark):
     assert column(findings, "violations") == ["non_uuid_id", "real_user"]
 
 
+def test_later_versions_step_down_through_each_conversion(spark):
+    conversions = {
+        3: lambda: {"event_name": F.replace("event_name", F.lit("enter"), F.lit("sign_in"))},
+        2: lambda: {"event_name": F.replace("event_name", F.lit("sign_in"), F.lit("login"))},
+    }
+    sent = [
+        delivery(1, "third", schema_version=3, event_name="enter"),
+        delivery(2, "second", schema_version=2, event_name="sign_in"),
+        delivery(3, "new name in the old version", event_name="sign_in"),
+        delivery(4, "unknown version", schema_version=4),
+    ]
+    upgraded = upgrade_schema_versions(frame(spark, FEED, sent), conversions)
+    found = upgraded.select("event_id", "event_name", "schema_version", "source_version").collect()
+    assert sorted(map(tuple, found)) == [("second", "login", 1, 2), ("third", "login", 1, 3)]
+
+
 @pytest.mark.parametrize(
     "payload", ["named_struct('a', 1)", "map('a', 1)", "parse_json('{\"a\":1}')"]
 )
