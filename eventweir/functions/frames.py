@@ -33,6 +33,15 @@ def once(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
+def lookup_side(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own keys, to rows that have hot keys.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join, and an
+    aggregate would otherwise be joined right where it was computed.
+    """
+    return totals.hint("rebalance")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few constant rows as a relation whose size the optimizer knows."""
     records = [dict(zip(schema.names, row)) for row in rows]

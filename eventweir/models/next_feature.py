@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import lookup_side, named
 from eventweir.models.learning import Evaluated, holdout_start, reported
 from eventweir.operators.payloads import feature_uses, is_named
 from eventweir.operators.timeline import (
@@ -40,8 +40,8 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
     shares = overall.select("feature_name", share.alias("share"))
 
     most_common = F.min_by("feature_name", F.struct(-F.col("moves"), "feature_name"))
-    usual = moves.groupBy("context").agg(most_common.alias("feature_name")).hint("rebalance")
-    by_context = situations.join(usual, "context", "left").withColumn(
+    usual = moves.groupBy("context").agg(most_common.alias("feature_name"))
+    by_context = situations.join(lookup_side(usual), "context", "left").withColumn(
         "feature_name", F.coalesce("feature_name", overall.agg(most_common).scalar())
     )
     score = (F.zeroifnull("moves") + F.col("share")) * (
@@ -51,7 +51,7 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
         situations.join(habits, "user_id")
         .unionByName(by_context, allowMissingColumns=True)
         .join(moves, ["context", "feature_name"], "left")
-        .join(shares.hint("rebalance"), "feature_name")
+        .join(lookup_side(shares), "feature_name")
         .groupBy("user_id", "context")
         .agg(F.min_by("feature_name", F.struct(-score, "feature_name")).alias("predicted_feature"))
     )

@@ -84,7 +84,7 @@ def segment_users(events: DataFrame, catalog: DataFrame, count: int = 5) -> Segm
 
     The passes start from groups by favourite feature, not from random points. So the result is
     repeatable and never worse than those groups, whereas MLlib's k-means, which cannot be given
-    a start, spends clusters on the outlying mixes of users with a handful of uses.
+    a start, can settle on something worse.
     """
     features = catalog.agg(F.sort_array(F.collect_set("feature_name"))).scalar()
     mixes = checkpointed(_feature_mixes(events, features))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from eventweir.functions.frames import named, record
+from eventweir.functions.frames import lookup_side, named, record
 from eventweir.functions.json_values import NUMBER_KINDS, JsonValue, decode_json, variant_kind
 from eventweir.functions.text import is_filled, is_uuid
 from eventweir.operators.cleaning import standardize
@@ -39,14 +39,14 @@ def audit_contract(lines: DataFrame, contract: EventContract = DEFAULT_CONTRACT)
 def check_feature_actions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The feature uses whose action is missing or not permitted for their feature.
 
-    The join carries no hint: Spark broadcasts the catalog as long as its files are small, and
-    otherwise shuffles and splits the popular features.
+    Spark broadcasts the catalog as long as its files are small. Otherwise it shuffles, and splits
+    the popular features.
     """
     permitted = catalog.groupBy("feature_name").agg(F.collect_set("action_name").alias("actions"))
     uses = events_named(events, "feature_use", "feature_name", "action")
     actions = F.coalesce("actions", F.lit(list(GENERAL_ACTIONS)))
     return (
-        uses.join(permitted.hint("rebalance"), "feature_name", "left")
+        uses.join(lookup_side(permitted), "feature_name", "left")
         .where(~F.array_contains(actions, F.col("action")).eqNullSafe(True))
         .withColumn("listed", F.isnotnull("actions"))
         .select("event_id", "event_date", "user_id", "feature_name", "action", "listed")

@@ -34,7 +34,7 @@ from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, STRING, layout
 from eventweir.sources import raw_zone
 from eventweir.sources.dated_table import clean_table
 from eventweir.sources.files import read_parquet_or_nothing
-from eventweir.sources.scratch import written
+from eventweir.sources.scratch import briefly_written
 
 log = logging.getLogger(__name__)
 
@@ -74,14 +74,18 @@ def insert_new_events(events: DataFrame, clean_path: str, max_events: int | None
     return table.append(without_known_ids(events, table.read(), max_events))
 
 
+def _checked(lines: DataFrame, contract: EventContract) -> DataFrame:
+    """Every line in the clean columns, with its verdict. Jobs write this down to parse once."""
+    events = standardize(raw_zone.decode_lines(lines), contract).withColumns(
+        {"is_row": is_filled("raw_line"), "is_valid": contract.is_valid()}
+    )
+    return project_clean_columns(events, "landing_date", "is_row", "is_valid")
+
+
 class _LandingDays:
-    """Raw lines that were parsed once and counted per landing day, ready to be inserted."""
+    """Checked lines, counted per landing day and ready to be inserted."""
 
-    def __init__(self, lines: DataFrame, contract: EventContract):
-        events = standardize(raw_zone.decode_lines(lines), contract).withColumns(
-            {"is_row": is_filled("raw_line"), "is_valid": contract.is_valid()}
-        )
-        checked = written(project_clean_columns(events, "landing_date", "is_row", "is_valid"))
+    def __init__(self, checked: DataFrame):
         counts = checked.groupBy("landing_date").agg(F.count_if("is_row"), F.count_if("is_valid"))
         days = counts.collect()
         self.raw_rows = Counter({day: rows for day, rows, _ in days})
@@ -127,8 +131,9 @@ def load_landing_days(
     if not days:
         return []
 
-    landed = _LandingDays(raw_zone.read_lines(spark, raw_path, days), contract)
-    inserted = landed.insert(days, clean_path)
+    with briefly_written(_checked(raw_zone.read_lines(spark, raw_path, days), contract)) as checked:
+        landed = _LandingDays(checked)
+        inserted = landed.insert(days, clean_path)
     entries = [(day, landed.raw_rows[day], landed.valid_rows[day], inserted[day]) for day in days]
     # One file per run, so that the run's days enter the ledger together.
     literal_rows(spark, entries, LEDGER).coalesce(1).write.mode("append").parquet(ledger_path)
@@ -148,14 +153,15 @@ def gate_landing_days(
     Many invalid rows point to a broken producer whose valid-looking rows are suspect too. Such a
     day is copied whole into the quarantine, a raw zone from which it can be loaded after review.
     """
-    landed = _LandingDays(lines, contract)
-    raw_rows, rejected_rows = landed.raw_rows, landed.raw_rows - landed.valid_rows
     limit = Decimal(str(max_rejected_share))
-    held = [day for day in sorted(raw_rows) if rejected_rows[day] > raw_rows[day] * limit]
-    passed = [day for day in sorted(raw_rows) if day not in held]
-
-    raw_zone.write_lines(lines.where(F.col("landing_date").isin(held)), quarantine_path)
-    published_rows = landed.insert(passed, clean_path)
+    with briefly_written(_checked(lines, contract)) as checked:
+        landed = _LandingDays(checked)
+        raw_rows, rejected_rows = landed.raw_rows, landed.raw_rows - landed.valid_rows
+        held = [day for day in sorted(raw_rows) if rejected_rows[day] > raw_rows[day] * limit]
+        passed = [day for day in sorted(raw_rows) if day not in held]
+
+        raw_zone.write_lines(lines.where(F.col("landing_date").isin(held)), quarantine_path)
+        published_rows = landed.insert(passed, clean_path)
     log.info("published %d landing days and held %s", len(passed), [*map(str, held)])
 
     status = dict.fromkeys(passed, "published") | dict.fromkeys(held, "held")

@@ -38,11 +38,13 @@ class Summary:
     events_where: str = "true"
 
     def of_events(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The summary of these events alone."""
         values = [f"{value} as {name}" for name, (value, _) in self.measures.items()]
         rows = events.where(self.events_where).withColumn("batch_id", F.lit(batch_id))
         return self.combined(rows.selectExpr(*self.keys, *values, "batch_id"))
 
     def combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key from summary rows that cover different events."""
         totals = [F.expr(total).alias(name) for name, (_, total) in self.measures.items()]
         merged = rows.groupBy(*self.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
         return merged.withColumn("week", week_start(utc_date(self.dated_by)))
@@ -93,6 +95,8 @@ class SummaryTable:
     def build(self, events: DataFrame) -> None:
         """Replace the table, and its log, with the summary of these events."""
         self.table.overwrite(self.summary.of_events(events, batch_id=0))
+        # The log appears last, so that nothing is ever folded into a half-built table.
+        Location(self.table.spark, self.folded.path).make_folder()
 
     def fold(
         self, feed: DataFrame, history: DataFrame, contract: EventContract = DEFAULT_CONTRACT
@@ -102,7 +106,7 @@ class SummaryTable:
         Rows carry the number of the last batch that touched them. A batch that was logged but
         never reached the table is thus not trusted, and the next run simply writes it again.
         """
-        Location(self.table.spark, self.table.path).require("summary table")
+        Location(self.table.spark, self.folded.path).require("summary table log")
         self.table.finish_replacements()
         stored = self.table.read()
         batch_id = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1

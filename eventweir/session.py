@@ -21,6 +21,7 @@ SETTINGS = {
     # Recording the Python call site of every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.sources.files import NewFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may do without the setting."""
@@ -38,6 +42,19 @@ def written(rows: DataFrame) -> DataFrame:
     Later steps read only the columns they need. Spark also learns the true size, so it
     broadcasts the table if that is small, and otherwise can split the skewed keys of a join.
     """
-    path = new_workspace(rows.sparkSession, "step")
+    return _through_files(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def briefly_written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `written`, for a job that is done with the rows when the block ends."""
+    folder = NewFolder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
+    try:
+        yield _through_files(rows, (folder / "rows").path)
+    finally:
+        folder.remove()
+
+
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import lookup_side, named
 from eventweir.functions.times import DAY, micros, period_number, shifted
 from eventweir.operators.payloads import extract_properties, is_named
 from eventweir.schema import BIGINT, SESSION_KEY, STRING, TIMESTAMP, layout
@@ -48,7 +48,7 @@ def unsettled_checkouts(
     settled = (F.col("last_here") >= instant) | (F.col("first_next") <= shifted(instant, patience))
     return (
         checkouts.withColumn("period", period)
-        .join(nearest.hint("rebalance"), [*SESSION_KEY, "period"], "left")
+        .join(lookup_side(nearest), [*SESSION_KEY, "period"], "left")
         .where(~settled.eqNullSafe(True))
         .select(checkouts.columns)
     )

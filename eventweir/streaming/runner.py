@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventweir.session import tuned
@@ -29,13 +29,8 @@ def read_stream(
     return reader.parquet(path).select(schema.names)
 
 
-def run(job: DataStreamWriter, progress_path: str, interval: str | None = None) -> None:
-    """Resume a job and work off what has arrived; with an `interval`, keep doing so.
-
-    Rows that a stateful job drops for lying behind its watermark are reported as a warning.
-    """
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    query = job.option("checkpointLocation", progress_path).trigger(**trigger).start()
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the query to end, and warn of rows it drops for lying behind its watermark."""
     finished, last_checked = False, -1
     while not finished:
         finished = query.awaitTermination(PROGRESS_CHECK_SECONDS)
@@ -46,6 +41,16 @@ def run(job: DataStreamWriter, progress_path: str, interval: str | None = None)
                     log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
 
 
+def run(job: DataStreamWriter, progress_path: str, interval: str | None = None) -> None:
+    """Resume a job and work off what has arrived; with an `interval`, keep doing so."""
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    query = job.option("checkpointLocation", progress_path).trigger(**trigger).start()
+    try:
+        _watch(query)
+    finally:
+        query.stop()
+
+
 def _replay_settings(spark: SparkSession, rows: int) -> dict[str, str]:
     partitions = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
     return {

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from eventweir.operators.audits import check_feature_actions
 from eventweir.operators.cleaning import MAX_BROADCAST_IDS, without_known_ids
+from eventweir.operators.envelope import assign_session_ids
+from eventweir.operators.users import signup_conversion
 from eventweir.queries import cleaning, features, producing, quality, sessions, users
 from eventweir.session import tuned
-from eventweir.sources.tables import event_feed, event_history
+from eventweir.sources.tables import event_feed, event_history, feature_catalog
+from eventweir.streaming.checkouts import unsettled_checkouts
 
 
 @pytest.fixture
@@ -57,3 +61,38 @@ def test_new_ids_are_broadcast_only_when_counted_and_few(spark, data_dir, plan_o
         assert "Broadcast" in plan_of(without_known_ids(new, known, 1000))
         assert "Broadcast" not in plan_of(without_known_ids(new, known, MAX_BROADCAST_IDS + 1))
         assert "Broadcast" not in plan_of(without_known_ids(new, known))
+
+
+# No broadcasts, and limits so low that a few hundred kilobytes count as a skewed partition.
+TINY_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+}
+
+HOT_JOINS = {
+    "feature_actions": check_feature_actions,
+    "session_ids": lambda rows, _: assign_session_ids(rows, "event_ts"),
+    "checkouts": lambda rows, _: unsettled_checkouts(rows, rows.where("id = 0")),
+    "conversion": lambda rows, _: signup_conversion(rows),
+}
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_a_flood_on_one_join_key_is_split(spark, data_dir, plan_of, name):
+    flood = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "id",
+        "string(id) as event_id",
+        "if(id = 0, 'signup', 'feature_use') as event_name",
+        "timestamp_micros(if(id = 1, 1e13, id)::long) as event_ts",
+        "date '1970-01-01' + int(id = 1) as event_date",
+        "bigint(id = 1) as user_id",
+        "' ' as session_id",
+        "'web' as platform",
+        "to_json(struct(if(id = 1, 'notes', 'search') as feature_name)) as properties_json",
+    )
+    with tuned(spark, TINY_SKEW_LIMITS):
+        result = HOT_JOINS[name](flood, feature_catalog(spark, data_dir))
+        result.collect()
+    assert "skew=true" in plan_of(result)

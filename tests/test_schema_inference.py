@@ -1,4 +1,5 @@
 import json
+import random
 
 from eventweir.operators.schema_inference import infer_raw_schema
 from eventweir.queries import cleaning
@@ -50,6 +51,22 @@ def test_types_merge_at_any_depth(spark):
     assert dict(inferred)["deep.a[].b[][].c.d[]"] == "boolean"
 
 
+def test_random_nested_values_match_a_recursive_merge(spark):
+    draw = random.Random(3)
+
+    def value(depth: int):
+        kind = draw.choice(["scalar", "array", "array", "object"] if depth else ["scalar"])
+        if kind == "array":
+            return [value(depth - 1) for _ in range(draw.randrange(3))]
+        if kind == "object":
+            return {key: value(depth - 1) for key in draw.sample("abé", draw.randrange(3))}
+        return draw.choice([None, None, 1, 2.5, 1e30, 2**64, "", True])
+
+    objects = [{f"field_{number // 2}": value(6)} for number in range(1200)]
+    lines = frame(spark, RAW_LINES, [text_line(json.dumps(members)) for members in objects])
+    assert dict(infer_raw_schema(lines).collect()) == members_of(objects)
+
+
 def test_the_whole_zone_matches_a_recursive_merge(spark, data_dir):
     objects = []
     for row in run_sql("SELECT raw_line FROM event_lines", data_dir):
