@@ -20,8 +20,8 @@ def record(**values: object) -> Column:
 
 
 def rows_of(*records: Column) -> Column:
-    """A generator with one row for each record that is not null."""
-    return F.inline(F.array_compact(F.array(*records)))
+    """A generator with one row for each record. A null record gives a row of nulls."""
+    return F.inline(F.array(*records))
 
 
 def once(fields: Column) -> Column:
@@ -30,7 +30,7 @@ def once(fields: Column) -> Column:
     Behind a plain projection, Catalyst would push later filters down and repeat the work for
     every column they mention. It cannot push them through a generator.
     """
-    return F.inline(F.array(fields))
+    return rows_of(fields)
 
 
 def lookup_side(totals: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
 from eventweir.functions.frames import once, record
-from eventweir.schema import BIGINT, STRING, layout
+from eventweir.schema import BIGINT, BINARY, STRING, VARIANT, layout
 
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
@@ -42,7 +42,7 @@ class JsonValue:
 
     def has_type(self, kind: DataType) -> Column:
         """Whether the value is written as that type. A quoted number is no number."""
-        if isinstance(kind, StringType):
+        if kind == STRING:
             return self.typed(kind).isNotNull()
         if isinstance(kind, DecimalType):
             return variant_kind(self.cast("variant")).isin(*NUMBER_KINDS)
@@ -50,7 +50,7 @@ class JsonValue:
 
     def typed(self, kind: DataType) -> Column:
         """The value if it is written as that type and fits it."""
-        if isinstance(kind, StringType):
+        if kind == STRING:
             # Only a JSON string converts to binary, which saves looking up the type.
             return self.cast("binary").cast("string")
         return F.when(self.has_type(kind), self.cast(kind.simpleString()))
@@ -77,6 +77,22 @@ def decode_json(
     return parsed.select(*kept, once(values))
 
 
+def decode_members(rows: DataFrame, text: Column, kinds: Mapping[str, DataType]) -> DataFrame:
+    """Add a column for each top-level key, null unless its value is written as its type.
+
+    The keys are picked in one walk over the object, which beats looking each one up.
+    """
+    picks = layout(**{key: BINARY if kind == STRING else VARIANT for key, kind in kinds.items()})
+    picked = decode_json(rows, text, lambda value: {"_picked": value.cast(picks.simpleString())})
+
+    def typed(key: str, kind: DataType) -> Column:
+        member = F.col("_picked")[key]
+        return member.cast(STRING) if kind == STRING else JsonValue(member, "$").typed(kind)
+
+    columns = {key: typed(key, kind) for key, kind in kinds.items()}
+    return picked.withColumns(columns).drop("_picked")
+
+
 def decode_object(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add `fields`, null unless `text` is one JSON object, and whether any is `mistyped`.
 
@@ -104,3 +120,16 @@ def decode_object(rows: DataFrame, text: Column, schema: StructType) -> DataFram
 def without_white_space(json_text: Column) -> Column:
     """Well-formed JSON text without the white space between its tokens."""
     return F.regexp_replace(json_text, r'("(?:[^"\\]++|\\.)*+")|\s++', "$1")
+
+
+def with_plain_unicode(json_text: Column) -> Column:
+    """Compact JSON text with its escaped non-ASCII characters written out and no other change.
+
+    The whole text is made into one JSON string in which only those escapes still act, and decoded.
+    """
+    # Half of a surrogate pair is no character, so it stays escaped.
+    character = r"(?i:\\ud[89ab]..\\ud[c-f]|\\u(?!00[0-7]|d[89a-f]))"
+    guarded = F.regexp_replace(json_text, rf"({character})|(\\\\?)", "$1$2$2")
+    quoted = F.replace(guarded, F.lit('"'), F.lit('\\"'))
+    decoded = F.try_parse_json(F.concat(F.lit('"'), quoted, F.lit('"'))).cast("string")
+    return F.when(json_text.contains("\\u"), decoded).otherwise(json_text)

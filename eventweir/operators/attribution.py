@@ -91,9 +91,8 @@ def _chain_moves(rows: DataFrame, timeline: Timeline) -> DataFrame:
     entry = record(source=START, target=F.coalesce(state, "next_state", F.lit(LOST)))
     onward = record(source=state, target=F.coalesce("next_state", F.lit(LOST)))
     on_path = (state != BOUGHT) & (F.col("purchases_before") == 0)
-    return linked.select(
-        rows_of(F.when(F.col("events_before") == 0, entry), F.when(on_path, onward))
-    )
+    moves = rows_of(F.when(F.col("events_before") == 0, entry), F.when(on_path, onward))
+    return linked.select(moves).where("source is not null")
 
 
 def transition_shares(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -94,7 +94,7 @@ def _moves(steps: DataFrame, timeline: Timeline) -> DataFrame:
         to_step=F.coalesce("after.step", F.lit("end")),
         gap=(F.unix_micros("after.event_ts") - F.unix_micros("event_ts")) / 1e6,
     )
-    return linked.select("user_id", rows_of(entry, onward))
+    return linked.select("user_id", rows_of(entry, onward)).where("from_step is not null")
 
 
 def step_transitions(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

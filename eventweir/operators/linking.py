@@ -8,7 +8,7 @@ logarithm of a chain's length, and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named, record
+from eventweir.functions.frames import named, record, rows_of
 from eventweir.operators.timeline import (
     MAX_GROUP_ROWS,
     Measure,
@@ -38,8 +38,8 @@ def _per_user(
 
 def _both_ways(links: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
-    ends = F.array(record(user=high, neighbour=low), record(user=low, neighbour=high))
-    return links.select(F.inline(ends))
+    ends = rows_of(record(user=high, neighbour=low), record(user=low, neighbour=high))
+    return links.select(ends)
 
 
 def _large_star(links: DataFrame, salted: bool) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.frames import record
-from eventweir.functions.json_values import decode_json
+from eventweir.functions.json_values import decode_members
 from eventweir.schema import OBJECT_TYPES, PAYLOAD_KEYS, PAYLOAD_TYPES
 
 
@@ -22,13 +22,9 @@ def extract_properties(events: DataFrame, *keys: str, only: str | None = None) -
     all other event types are not even parsed.
     """
     text = F.col("properties_json")
-    return decode_json(
-        events,
-        text if only is None else F.when(is_named(only), text),
-        lambda payload: {
-            key: payload[key].typed(PAYLOAD_TYPES[key]) for key in keys or PAYLOAD_TYPES
-        },
-    )
+    if only is not None:
+        text = F.when(is_named(only), text)
+    return decode_members(events, text, {key: PAYLOAD_TYPES[key] for key in keys or PAYLOAD_TYPES})
 
 
 def events_named(events: DataFrame, event_name: str, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ session's id but are often timed hours away from it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named, record
+from eventweir.functions.frames import named, record, rows_of
 from eventweir.functions.times import utc_date
 from eventweir.operators.payloads import is_named
 from eventweir.operators.periods import fill_gaps
@@ -115,10 +115,10 @@ def overlapping_sessions(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     No pairs are formed. A session overlaps those that start by its end, less those that ended
     before its start, and both are running counts along the user's timeline.
     """
-    bounds = F.array(
+    bounds = rows_of(
         record(at=F.col("start_ts"), is_end=False), record(at=F.col("end_ts"), is_end=True)
     )
-    points = written(session_spans(events)).select(*SESSION_KEY, F.inline(bounds))
+    points = written(session_spans(events)).select(*SESSION_KEY, bounds)
     order = ("at", "is_end", "session_id")
     parts = split_by_size(points, ["user_id"], order, max_group_rows=max_group_rows)
     return for_each_size(parts, _count_overlaps).where("overlapping_sessions > 0")
@@ -138,10 +138,10 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
         return record(hour=hour, offset=offset, opened=opened, net=net)
 
     # A session closes after its last second, but still within the hour of that second.
-    changes = F.array(change(start, 0, opened=1, net=1), change(end, 1, opened=0, net=-1))
+    changes = rows_of(change(start, 0, opened=1, net=1), change(end, 1, opened=0, net=-1))
     seconds = (
         session_spans(events)
-        .select(F.inline(changes))
+        .select(changes)
         .groupBy("hour", "offset")
         .agg(*named(opened=F.sum("opened"), net=F.sum("net")))
         .withColumn("rise", F.sum("net").over(Window.partitionBy("hour").orderBy("offset")))

@@ -13,8 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import literal_rows
-from eventweir.schema import BIGINT, layout
 from eventweir.sources.scratch import written
 
 # The largest group that is sorted, or gathered into an array, in one piece.
@@ -163,21 +161,19 @@ def split_by_size(
     key_hash = F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(key_hash.alias("key")).count()
     oversized_keys = sizes.where(F.col("count") > max_group_rows)
-    buckets = oversized_keys.groupBy(F.pmod("key", F.lit(KEY_BUCKETS))).sum("count").collect()
-    if not buckets:
+    per_bucket = oversized_keys.groupBy(F.pmod("key", F.lit(KEY_BUCKETS))).sum("count")
+    crowded = dict(per_bucket.collect())
+    if not crowded:
         return Groups(rows, Timeline(keys, order)), None
 
-    spark = rows.sparkSession
-    crowded = F.broadcast(literal_rows(spark, buckets, layout(_bucket=BIGINT, _rows=BIGINT)))
-    in_bucket = F.pmod(key_hash, F.lit(KEY_BUCKETS)) == F.col("_bucket")
-    slices = max(
-        sum(size for _, size in buckets) // SLICE_ROWS,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    ranges = rows.join(crowded, in_bucket, "left_semi").repartitionByRange(slices, *keys, *order)
+    # A small group that shares a bucket with an oversized one is sliced too, which does no harm.
+    is_oversized = F.pmod(key_hash, F.lit(KEY_BUCKETS)).isin(list(crowded))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(sum(crowded.values()) // SLICE_ROWS, tasks)
+    ranges = rows.where(is_oversized).repartitionByRange(slices, *keys, *order)
     sliced = written(ranges.withColumn("_slice", F.spark_partition_id()))
     return (
-        Groups(rows.join(crowded, in_bucket, "left_anti"), Timeline(keys, order)),
+        Groups(rows.where(~is_oversized), Timeline(keys, order)),
         Groups(sliced, Timeline(keys, order, slice_by="_slice")),
     )
 

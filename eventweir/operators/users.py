@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named, record
+from eventweir.functions.frames import named, record, rows_of
 from eventweir.functions.hashing import uniform_draw
 from eventweir.functions.times import shifted, utc_date, week_start, weeks_between
 from eventweir.operators.payloads import events_named, is_named
@@ -59,7 +59,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     net = (
         active_days(events)
         .withColumn("next_day", F.lead(day).over(Window.partitionBy("user_id").orderBy(day)))
-        .select(F.inline(F.array(change(day, 1, *ACTIVITY_WINDOWS), *exits)))
+        .select(rows_of(change(day, 1, *ACTIVITY_WINDOWS), *exits))
         .groupBy("activity_date")
         .agg(*(F.sum(name).alias(name) for name in ACTIVITY_WINDOWS))
     )

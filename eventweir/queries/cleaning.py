@@ -139,7 +139,7 @@ def serialize_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERIALIZED_PAYLOADS_SQL = f"""
-SELECT delivery_id, nullif(json({as_json("properties")})::VARCHAR, 'null') AS properties_json
+SELECT delivery_id, nullif(json_normalize({as_json("properties")}), 'null') AS properties_json
 FROM event_feed"""
 
 

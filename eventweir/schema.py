@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 STRING = StringType()
@@ -23,6 +24,7 @@ DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 TIMESTAMP = TimestampType()
+VARIANT = VariantType()
 AMOUNT = DecimalType(12, 2)
 TOTAL_AMOUNT = DecimalType(22, 2)
 

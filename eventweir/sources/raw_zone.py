@@ -7,14 +7,14 @@ it. Readers therefore call that date `landing_date`.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.frames import literal_rows, named
 from eventweir.functions.json_values import (
-    JsonValue,
     decode_json,
     decode_object,
+    with_plain_unicode,
     without_white_space,
 )
 from eventweir.functions.text import is_filled
@@ -64,7 +64,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         *(f"fields.{name}" for name in ENVELOPE.names),
         *named(
-            properties_json=F.coalesce(requoted, payload),
+            properties_json=F.coalesce(requoted, with_plain_unicode(payload)),
             well_formed=F.isnotnull("fields"),
             corrupt_record=F.when(F.isnull("fields") | F.col("mistyped"), line),
         ),
@@ -100,23 +100,18 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def encode_lines(events: DataFrame) -> DataFrame:
     """Turn envelopes with a `properties_json` into compact JSON lines with explicit nulls.
 
-    The payload keeps its key order and number spelling, unless it has escapes to decode.
-    A payload that is not JSON is written as null.
+    The payload keeps its key order and number spelling. One that is not JSON is written as null.
     """
     text = F.col("properties_json")
-
-    def embedded(payload: JsonValue) -> dict[str, Column]:
-        decoded = F.when(text.contains("\\u"), F.to_json(payload.cast("variant")))
-        return {"payload": F.coalesce(decoded, without_white_space(text))}
-
+    compacted = decode_json(events, text, lambda _: {"payload": without_white_space(text)})
     envelope = F.to_json(F.struct(*ENVELOPE.names), {"ignoreNullFields": "false"})
     line = F.concat(
         F.rtrim(envelope, F.lit("}")),
         F.lit(',"properties":'),
-        F.coalesce("payload", F.lit("null")),
+        F.coalesce(with_plain_unicode(F.col("payload")), F.lit("null")),
         F.lit("}"),
     )
-    return decode_json(events, text, embedded).withColumn("raw_line", line).drop("payload")
+    return compacted.withColumn("raw_line", line).drop("payload")
 
 
 def write_raw_jsonl(events: DataFrame, path: str) -> None:

@@ -28,6 +28,7 @@ KEPT = [
     (line("empty payload", properties={}), {"properties_json": "{}"}),
     (line("text payload", properties="x"), {"properties_json": '"x"'}),
     (line("as sent", properties={"z": 1.0, "a": None}), {"properties_json": '{"z":1.0,"a":null}'}),
+    (line("escapes", properties=["🙂ü\\u"]), {"properties_json": '["🙂ü\\\\u"]'}),
     (line("extra field", sdk={"release": "3.0"}), {"schema_version": 1}),
 ]
 REJECTED = [

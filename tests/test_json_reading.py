@@ -18,7 +18,7 @@ SCRAPS = [*'{}[]",:\\ \t\'-.0e', "null", "NaN", "{}", '"x":1', "\\u0041", "é"]
 def texts() -> list[str]:
     """Deliberately corrupted copies of a line, made up for these tests."""
     draw = random.Random(7)
-    payloads = [{"a": [1, {"b": None}], "c": 'd " e'}, "text", None]
+    payloads = [{"a": [1, {"b": None}], "c": 'd " e'}, ["🙂 ü \\u00fc \x01"], "text", None]
     damaged = set()
     while len(damaged) < 5000:
         text = line(properties=draw.choice(payloads), extra=[{"user_id": 1}])["raw_line"]
