@@ -90,7 +90,7 @@ class SummaryTable:
         no_events = literal_rows(spark, [], CLEAN_EVENTS).drop("event_time", "properties_json")
         self.summary = summary
         self.table = DatedTable(spark, path, summary.of_events(no_events, 0).schema, "week")
-        self.folded = BatchLog(spark, f"{path}/_folded", no_events.schema)
+        self.folded = BatchLog(spark, f"{path}/_log/folded", no_events.schema)
 
     def build(self, events: DataFrame) -> None:
         """Replace the table, and its log, with the summary of these events."""
@@ -117,7 +117,7 @@ class SummaryTable:
         self.folded.write(without_known_ids(first_deliveries(valid), known, feed.count()), batch_id)
 
         keys = list(self.summary.keys)
-        additions = checkpointed(self.summary.of_events(self.folded.read(batch_id), batch_id))
+        additions = checkpointed(self.summary.of_events(self.folded.read_batch(batch_id), batch_id))
         touched = stored.join(additions, keys, "left_semi").unionByName(additions)
         weeks = self.table.rows_per_date(touched).keys()
         rows = stored.where(self.table.on_dates(weeks)).unionByName(additions)

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventweir.functions.frames import literal_rows
-from eventweir.sources.files import Location
+from eventweir.schema import BIGINT, layout
+from eventweir.sources.files import read_parquet_or_nothing
 from eventweir.sources.partitions import Replacing, write_counted
+from eventweir.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -20,22 +22,21 @@ class BatchLog:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def batch_ids(self) -> list[int]:
-        """The batches that were written or begun, in order."""
-        return sorted(map(int, Location(self.spark, self.path).partition_values("batch_id")))
-
     def write(self, rows: DataFrame, batch_id: int) -> int:
         """Make these rows the whole batch. Returns their number."""
         folder, columns = self._folder(batch_id), self.schema.names
         return write_counted(rows.select(columns), folder, Replacing.EVERYTHING, *self.partition_by)
 
-    def read(self, since: int = 0, before: float = float("inf")) -> DataFrame:
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from `since` up to, but without, `before`."""
-        folders = [self._folder(batch) for batch in self.batch_ids() if since <= batch < before]
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        rows = read_parquet_or_nothing(self.spark, self.path, layout(self.schema, batch_id=BIGINT))
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        return rows.where(F.col("batch_id") >= since).drop("batch_id")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one written batch, without listing the others."""
+        return read_table(self.spark, self._folder(batch_id), self.schema)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

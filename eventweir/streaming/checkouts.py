@@ -85,14 +85,14 @@ class CheckoutMonitor:
 
     @property
     def _signals(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/_signals", SIGNALS)
+        return BatchLog(self.spark, f"{self.path}/_log/signals", SIGNALS)
 
     def _mark(self, kind: str, batch_id: int, instant: int) -> None:
         """Record up to which microsecond a batch of events or of alerts reaches."""
-        Location(self.spark, f"{self.path}/_marks/{kind}={batch_id}_{instant}").make_folder()
+        Location(self.spark, f"{self.path}/_log/marks/{kind}={batch_id}_{instant}").make_folder()
 
     def _marks(self, kind: str) -> dict[int, int]:
-        marks = Location(self.spark, f"{self.path}/_marks").partition_values(kind)
+        marks = Location(self.spark, f"{self.path}/_log/marks").partition_values(kind)
         return dict(map(int, mark.split("_")) for mark in marks)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:

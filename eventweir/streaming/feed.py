@@ -163,15 +163,15 @@ def _keep_totals(
         return rows.groupBy(keys).agg(*totals)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(batch.sparkSession, f"{table.path}/_seen", event_columns)
-        subtotals = BatchLog(batch.sparkSession, f"{table.path}/_subtotals", table.schema)
+        seen = BatchLog(batch.sparkSession, f"{table.path}/_log/seen", event_columns)
+        subtotals = BatchLog(batch.sparkSession, f"{table.path}/_log/subtotals", table.schema)
         fresh = _unseen(batch, seen.read(before=batch_id), retry_days)
         # Files that each hold few dates can be skipped by their statistics later.
         seen.write(gathered(fresh, "event_date"), batch_id)
 
-        counted = seen.read(since=batch_id).where(counted_if)
+        counted = seen.read_batch(batch_id).where(counted_if)
         if subtotals.write(summed(counted.withColumns(sums)), batch_id):
-            touched = subtotals.read(since=batch_id)
+            touched = subtotals.read_batch(batch_id)
             table.overwrite_dates(summed(subtotals.read().join(touched, "event_date", "left_semi")))
 
     return events.writeStream.foreachBatch(restate)

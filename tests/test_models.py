@@ -14,7 +14,7 @@ from eventweir.models.segments import segment_users
 from eventweir.queries.sql_parts import HISTORY
 from eventweir.schema import CLEAN_EVENTS, SESSION_KEY
 from eventweir.sources import tables
-from tests.builders import event, frame, use
+from tests.builders import DAY, event, frame, use
 from tests.comparing import fetch, run_sql
 
 HOLDOUT_START = "(SELECT max(event_date) - 13 FROM history)"
@@ -72,7 +72,7 @@ def test_purchases_are_ranked_better_than_by_counting_checkouts(history, sample_
 
 
 def test_a_purchase_and_what_follows_it_do_not_change_a_score(spark, sample_dirs):
-    late = 50 * 86400
+    late = 50 * DAY
     before = [event("in", late), use("look", late + 1, "search")]
     after = [event("pay", late + 2, "purchase"), use("receipt", late + 3, "checkout")]
     twins = [
@@ -122,6 +122,26 @@ def test_the_next_feature_is_guessed_better_than_by_habit(history, sample_dir):
     assert hits > (uses.habit == uses.feature_name).mean()
 
 
+def test_a_guess_follows_the_use_before_it_and_ignores_its_own_answer(spark):
+    habit = [("search", "checkout"), ("notes", "export")] * 3
+    tried = [("search", "notes"), ("search", "never seen"), ("notes", "notes")]
+    uses = [
+        use(f"{start}-{n}-{step}", start + step, feature, user_id=start + n, session_id=str(n))
+        for start, sessions in [(0, habit), (30 * DAY, tried)]
+        for n, features in enumerate(sessions)
+        for step, feature in enumerate(features)
+    ]
+    scored = predict_next_feature(frame(spark, CLEAN_EVENTS, uses)).predictions
+    second_uses = scored.where("event_id like '%-1'").orderBy("event_id").collect()
+    assert [row.predicted_feature for row in second_uses] == ["checkout", "checkout", "export"]
+
+
+@pytest.mark.parametrize("model", [predict_next_feature, predict_session_purchase])
+def test_slicing_large_sessions_does_not_change_a_model(spark, data_dir, model):
+    events = tables.event_history(spark, data_dir)
+    assert model(events, max_group_rows=8).metrics == pytest.approx(model(events).metrics)
+
+
 def test_the_forecast_beats_last_week_without_seeing_the_test_week(history):
     predictions, metrics = forecast_hourly_events(history)
     hours = pd.DataFrame(fetch(predictions.orderBy("platform", "hour_start")))

@@ -9,8 +9,12 @@ import pytest
 
 from eventweir.operators import sketches
 from eventweir.plans import audiences
+from eventweir.queries import estimates
+from eventweir.queries.sql_parts import HISTORY
+from eventweir.queries.users import ACTIVE_USERS_SQL
 from eventweir.schema import CLEAN_EVENTS
 from tests.builders import DAY, day, event, frame
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +48,9 @@ def test_active_users_are_within_five_percent(events, rows, tmp_path):
         for platform in (row["platform"], "all"):
             users[row["event_date"], platform].add(row["user_id"])
 
-    estimates = audiences.approx_active_users(events, str(tmp_path)).collect()
-    assert len(estimates) == 30 * 3
-    for date, platform, *windows in estimates:
+    found = audiences.approx_active_users(events, str(tmp_path)).collect()
+    assert len(found) == 30 * 3
+    for date, platform, *windows in found:
         for estimate, days in zip(windows, (1, 7, 28)):
             exact = len(set().union(*(users[date - timedelta(n), platform] for n in range(days))))
             assert close(estimate, exact, 0.05 * exact)
@@ -99,3 +103,27 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(events, rows):
     for kind, value, estimate, total in found:
         assert total == len(rows)
         assert close(estimate, exact[kind, value], 0.0005 * total)
+
+
+def test_on_a_small_table_the_estimates_are_exact(spark, data_dir):
+    active = estimates.approx_active_users(spark, data_dir).where("platform = 'all'")
+    exact = f"SELECT * EXCLUDE stickiness FROM ({ACTIVE_USERS_SQL})"
+    assert_matches_sql(active.drop("platform"), exact, data_dir)
+
+    overlaps = estimates.approx_audience_overlap(spark, data_dir).where("users_both > 0")
+    exact = f"""
+        WITH {HISTORY},
+        members AS (SELECT 'feature:' || feature_name AS audience, user_id FROM uses
+                    UNION SELECT 'platform:' || platform, user_id FROM history)
+        SELECT a.audience AS audience_a, b.audience AS audience_b, count(*) AS users_both
+        FROM members AS a JOIN members AS b USING (user_id)
+        WHERE a.audience < b.audience GROUP BY ALL"""
+    assert_matches_sql(overlaps.select("audience_a", "audience_b", "users_both"), exact, data_dir)
+
+    exact = """
+        SELECT key_kind, key_value, count(*) AS estimated_events, total_events
+        FROM (UNPIVOT (SELECT user_id::VARCHAR AS user_id, session_id,
+                              count(*) OVER () AS total_events FROM event_history)
+              ON user_id, session_id INTO NAME key_kind VALUE key_value)
+        GROUP BY ALL HAVING count(*) >= 0.00075 * total_events"""
+    assert_matches_sql(estimates.approx_heavy_keys(spark, data_dir), exact, data_dir)
