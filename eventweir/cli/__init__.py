@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from eventweir.cli import batch, reports, streams
-from eventweir.cli.arguments import PATH_HELP, Arguments
+from eventweir.cli.arguments import PATH_HELP, Arguments, contract_file
+from eventweir.operators.rules import DEFAULT_CONTRACT
 from eventweir.session import get_session
 
 SHOWN_ROWS = 100
@@ -15,6 +16,13 @@ SHOWN_ROWS = 100
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("eventweir", description="Clean, store and analyse application events.")
+    parser.add_argument(
+        "--contract",
+        type=contract_file,
+        default=DEFAULT_CONTRACT,
+        metavar="FILE",
+        help="a JSON file that changes which events are valid",
+    )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for run, paths, options in (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
         name = run.__name__.replace("_", "-")

@@ -1,12 +1,14 @@
 """What the commands have in common: their options, and readers for the tables these name."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir import schema
+from eventweir.operators.rules import EventContract
 from eventweir.sources import raw_zone
 from eventweir.sources.tables import read_table
 from eventweir.streaming import runner
@@ -28,10 +30,19 @@ PATH_HELP = {
 }
 
 
+def contract_file(path: str) -> EventContract:
+    """Read the file that `--contract` names."""
+    try:
+        return EventContract.from_json(Path(path).read_text())
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(f"{path} holds no usable contract: {error!r}") from error
+
+
 class Arguments(Namespace):
     """The parsed command line, with readers for the tables that it names."""
 
     spark: SparkSession
+    contract: EventContract
 
     def _path(self, name: str) -> str:
         if (path := getattr(self, name)) is None:

@@ -15,48 +15,56 @@ SUMMARIES = {"sessions": summaries.SESSIONS, "profiles": summaries.PROFILES}
 
 def clean(args: Arguments) -> refresh.RefreshCounts:
     """Replace the clean table with the valid, distinct events of the raw zone."""
-    return refresh.refresh_clean_table(args.spark, args.raw, args.clean)
+    return refresh.refresh_clean_table(args.spark, args.raw, args.clean, args.contract)
 
 
 def load(args: Arguments) -> DataFrame:
     """Add the landing days that the ledger does not list yet."""
-    loading.load_landing_days(args.spark, args.raw, args.clean, args.ledger, args.before)
+    loading.load_landing_days(
+        args.spark, args.raw, args.clean, args.ledger, args.before, args.contract
+    )
     return loading.read_ledger(args.spark, args.ledger)
 
 
 def gate(args: Arguments) -> DataFrame:
     """Publish the landing days with few invalid rows, and quarantine the others."""
-    return loading.gate_landing_days(args.lines(), args.clean, args.quarantine, args.max_rejected)
+    return loading.gate_landing_days(
+        args.lines(), args.clean, args.quarantine, args.max_rejected, args.contract
+    )
 
 
 def backfill(args: Arguments) -> DataFrame:
     """Rebuild a range of event dates from the whole raw zone."""
-    return refresh.backfill_event_dates(args.raw_events(), args.clean, args.first, args.last)
+    return refresh.backfill_event_dates(
+        args.raw_events(), args.clean, args.first, args.last, args.contract
+    )
 
 
 def audit(args: Arguments) -> DataFrame:
     """List the raw lines that break the event schema, and quarantine the rejected ones."""
-    return refresh.audit_raw_lines(args.lines(), args.quarantine)
+    return refresh.audit_raw_lines(args.lines(), args.quarantine, args.contract)
 
 
 def merge(args: Arguments) -> loading.MergeCounts:
     """Add the delivered events that the clean table lacks."""
-    return loading.merge_new_events(args.deliveries(), args.clean)
+    return loading.merge_new_events(args.deliveries(), args.clean, args.contract)
 
 
 def recover(args: Arguments) -> str:
     """Add the delivered events that were rejected only for how their time is spelled."""
-    return f"{loading.add_recovered_events(args.deliveries(), args.clean)} events added"
+    added = loading.add_recovered_events(args.deliveries(), args.clean, args.contract)
+    return f"{added} events added"
 
 
 def upgrade(args: Arguments) -> str:
     """Add the delivered events of every schema version that can be converted."""
-    return f"{loading.add_upgraded_events(args.deliveries(), args.clean)} events added"
+    added = loading.add_upgraded_events(args.deliveries(), args.clean, args.contract)
+    return f"{added} events added"
 
 
 def import_log(args: Arguments) -> loading.ImportCounts:
     """Add an application's activity table to the clean table."""
-    return loading.import_app_log(args.activity(), args.clean)
+    return loading.import_app_log(args.activity(), args.clean, args.contract)
 
 
 def export_log(args: Arguments) -> DataFrame:
@@ -90,7 +98,7 @@ def build_summary(args: Arguments) -> None:
 def update_summary(args: Arguments) -> None:
     """Fold delivered events into stored sessions or profiles. Run it before merging them."""
     table = summaries.SummaryTable(args.spark, args.output, SUMMARIES[args.of])
-    table.fold(args.deliveries(), args.events())
+    table.fold(args.deliveries(), args.events(), args.contract)
 
 
 def sketch_users(args: Arguments) -> DataFrame:

@@ -1,11 +1,13 @@
 """The `report` command: run one read-only analysis, and show or store its result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from eventweir.cli.arguments import PATH_HELP, Arguments, Command
 from eventweir.models import churn, forecast, next_feature, outliers, purchase, segments
+from eventweir.models.learning import Evaluated
 from eventweir.operators import (
     attribution,
     audits,
@@ -25,31 +27,43 @@ from eventweir.operators import (
 )
 
 
-def _on_events(*operators: Callable) -> dict[str, Callable]:
-    return {op.__name__: lambda args, op=op: op(args.events()) for op in operators}
+Report = Callable[[Arguments], DataFrame]
 
 
-def _predictions(*models: Callable) -> dict[str, Callable]:
-    return {fit.__name__: lambda args, fit=fit: fit(args.events()).predictions for fit in models}
+def _reading(inputs: Callable[[Arguments], tuple], *operators: Callable) -> dict[str, Report]:
+    """Reports named after operators that all take the same inputs."""
 
+    def run(operator: Callable, args: Arguments) -> DataFrame:
+        result = operator(*inputs(args))
+        return result.predictions if isinstance(result, Evaluated) else result
 
-REPORTS: dict[str, Callable[[Arguments], DataFrame]] = {
-    "infer_raw_schema": lambda args: schema_inference.infer_raw_schema(args.lines()),
-    "daily_row_counts": lambda args: traffic.daily_row_counts(args.lines()),
-    "daily_event_counts": lambda args: traffic.daily_event_counts(args.raw_events()),
-    "stage_counts": lambda args: cleaning.stage_counts(args.raw_events()),
-    "rule_failure_rates": lambda args: feed_quality.rule_failure_rates(args.deliveries()),
-    "duplicate_event_report": lambda args: feed_quality.duplicate_event_report(args.deliveries()),
-    "late_arrival_profile": lambda args: feed_quality.late_arrival_profile(args.deliveries()),
-    "profile_feed_columns": lambda args: feed_quality.profile_feed_columns(args.deliveries()),
-    "reconcile_feed_with_history": lambda args: feed_quality.reconcile_feed_with_history(
-        args.deliveries(), args.events()
+    return {operator.__name__: partial(run, operator) for operator in operators}
+
+
+REPORTS: dict[str, Report] = {
+    "segment_users": lambda args: segments.segment_users(args.events(), args.features()).users,
+    **_reading(
+        lambda args: (args.lines(),), schema_inference.infer_raw_schema, traffic.daily_row_counts
     ),
-    "check_feature_actions": lambda args: audits.check_feature_actions(
-        args.events(), args.features()
+    **_reading(
+        lambda args: (args.raw_events(), args.contract),
+        cleaning.stage_counts,
+        traffic.daily_event_counts,
     ),
-    "segment_users": lambda args: segments.segment_users(args.events(), args.features()).users,
-    **_on_events(
+    **_reading(lambda args: (args.deliveries(),), feed_quality.profile_feed_columns),
+    **_reading(
+        lambda args: (args.deliveries(), args.contract),
+        feed_quality.duplicate_event_report,
+        feed_quality.late_arrival_profile,
+        feed_quality.rule_failure_rates,
+    ),
+    **_reading(
+        lambda args: (args.deliveries(), args.events(), args.contract),
+        feed_quality.reconcile_feed_with_history,
+    ),
+    **_reading(lambda args: (args.events(), args.features()), audits.check_feature_actions),
+    **_reading(
+        lambda args: (args.events(),),
         attribution.markov_attribution,
         attribution.purchase_attribution,
         audits.audit_payloads,
@@ -86,8 +100,6 @@ REPORTS: dict[str, Callable[[Arguments], DataFrame]] = {
         users.signup_cohort_retention,
         users.signup_conversion,
         users.weekly_growth_accounting,
-    ),
-    **_predictions(
         churn.predict_user_churn,
         forecast.forecast_hourly_events,
         next_feature.predict_next_feature,

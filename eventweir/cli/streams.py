@@ -10,29 +10,32 @@ from eventweir.streaming.runner import run
 
 def stream_clean(args: Arguments) -> None:
     """Append each valid delivered event to the clean table once."""
+    deliveries = args.delivery_stream()
     job = feed.clean_stream(
-        args.delivery_stream(), args.clean, args.late, args.allowed_delay, args.retry_days
+        deliveries, args.clean, args.late, args.allowed_delay, args.retry_days, args.contract
     )
     run(job, args.progress, args.every)
 
 
 def stream_quarantine(args: Arguments) -> None:
     """Route invalid deliveries to the quarantine and valid ones to the output."""
-    job = feed.quarantine_stream(args.delivery_stream(), args.quarantine, args.output)
+    job = feed.quarantine_stream(
+        args.delivery_stream(), args.quarantine, args.output, args.contract
+    )
     run(job, args.progress, args.every)
 
 
 def stream_counts(args: Arguments) -> None:
     """Keep hourly counts of valid, distinct events."""
     job = feed.hourly_counts_stream(
-        args.delivery_stream(), args.output, args.allowed_delay, args.retry_days
+        args.delivery_stream(), args.output, args.allowed_delay, args.retry_days, args.contract
     )
     run(job, args.progress, args.every)
 
 
 def stream_revenue(args: Arguments) -> None:
     """Keep the daily revenue table current."""
-    job = feed.revenue_stream(args.delivery_stream(), args.output, args.retry_days)
+    job = feed.revenue_stream(args.delivery_stream(), args.output, args.retry_days, args.contract)
     run(job, args.progress, args.every)
 
 

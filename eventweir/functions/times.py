@@ -31,6 +31,7 @@ SCHEMA_TIME = TimeFormat("yyyy-MM-dd'T'HH:mm:ssX", _DATE_AND_TIME + r"(Z|[+-]\d\
 EXTENDED_TIME = TimeFormat(
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", _DATE_AND_TIME + r"(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
 )
+TIME_FORMATS = {"schema": SCHEMA_TIME, "extended": EXTENDED_TIME}
 
 
 def parse_time(text: Column, formats: Sequence[TimeFormat]) -> Column:

@@ -1,5 +1,6 @@
 """The rules an event must pass to enter the clean table."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import is_filled
-from eventweir.functions.times import SCHEMA_TIME, TimeFormat
+from eventweir.functions.times import SCHEMA_TIME, TIME_FORMATS, TimeFormat
 from eventweir.schema import EVENT_NAMES, PLATFORMS, SCHEMA_VERSION
 
 
@@ -27,6 +28,14 @@ class EventContract:
     time_formats: Sequence[TimeFormat] = (SCHEMA_TIME,)
     extra_rules: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "EventContract":
+        """A contract from a JSON object of the fields that differ, with time formats by name."""
+        fields = json.loads(text)
+        if "time_formats" in fields:
+            fields["time_formats"] = [TIME_FORMATS[name] for name in fields["time_formats"]]
+        return cls(**fields)
+
     def rules(self) -> dict[str, Column]:
         """The condition of each rule, on standardized events. Null counts as a failure."""
         return {

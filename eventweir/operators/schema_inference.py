@@ -1,7 +1,7 @@
 """The combined schema of all raw lines, computed as a table.
 
-Spark's own inference assembles one schema object outside the executors, refuses keys that
-differ only in case, and takes an empty string for null. Producers that drift do all of that.
+Spark's own inference assembles one schema object outside the executors, confuses keys that
+differ only in case, and takes an empty string for null. Each of those can hide a drifting producer.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -81,8 +81,8 @@ def read_raw_events(
 ) -> DataFrame:
     """The zone as rows of the declared event schema, in one scan and without inference.
 
-    The files are read as text because Spark's JSON source does not keep to one row per line:
-    it unpacks arrays, and keeps the leading fields of a line that was cut off.
+    The files are read as text because Spark's JSON source is too forgiving: it unpacks arrays,
+    ignores text after an object, and keeps the leading fields of a line that was cut off.
     """
     return parse_lines(read_lines(spark, path, days))
 

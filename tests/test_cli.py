@@ -3,7 +3,7 @@ import pytest
 from eventweir.cli import build_parser, main
 from eventweir.schema import APP_LOG, FEED
 from eventweir.sources.dated_table import clean_table
-from tests.builders import DAY, HOUR, activity, column, delivery, frame
+from tests.builders import DAY, HOUR, activity, at, column, delivery, frame
 
 
 def test_export_clean_and_report_work_together(spark, tmp_path, capsys):
@@ -26,6 +26,23 @@ def test_a_stream_takes_its_allowed_delay_in_hours(spark, tmp_path):
     assert column(clean_table(spark, str(tmp_path / "clean")).read()) == ["prompt"]
 
 
+def test_a_contract_file_changes_what_is_valid(spark, tmp_path):
+    contract, feed, clean = tmp_path / "rules.json", str(tmp_path / "feed"), str(tmp_path / "clean")
+    contract.write_text('{"platforms": ["tv"], "time_formats": ["extended"]}')
+    rows = [delivery(1, "phone"), delivery(2, "tv", platform="TV", event_time=at(0.5).isoformat())]
+    frame(spark, FEED, rows).write.parquet(feed)
+    main([f"--contract={contract}", "merge", "--feed", feed, "--clean", clean])
+    assert column(clean_table(spark, clean).read()) == ["tv"]
+
+
+def test_a_misspelled_contract_field_is_refused(tmp_path, capsys):
+    contract = tmp_path / "rules.json"
+    contract.write_text('{"platform": ["tv"]}')
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([f"--contract={contract}", "compact", "--clean=c"])
+    assert "no usable contract" in capsys.readouterr().err
+
+
 def test_a_report_names_the_input_it_lacks(spark):
     with pytest.raises(SystemExit, match="needs --feed"):
         main(["report", "--name", "late_arrival_profile"])
