@@ -5,6 +5,7 @@ have arrived. Events come date by date: the first event of a date proves the ear
 complete, and `close_input` declares the same of everything that has arrived.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,6 +20,8 @@ from eventweir.schema import BIGINT, SESSION_KEY, STRING, TIMESTAMP, layout
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 PATIENCE = timedelta(minutes=30)
 
 _EVENT = layout(event_id=STRING, user_id=BIGINT, session_id=STRING, platform=STRING)
@@ -99,10 +102,15 @@ class CheckoutMonitor:
         events = extract_properties(batch, "feature_name", only="feature_use")
         signals = events.where(is_named("purchase") | (F.col("feature_name") == "checkout"))
         self._signals.write(signals, batch_id)
-        newest = batch.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        if newest is not None:
-            self._mark("arrived", batch_id, newest)
-            self._judge_until(newest - newest % micros(DAY))
+        instant = F.unix_micros("event_ts")
+        oldest, newest = batch.agg(F.min(instant), F.max(instant)).first()
+        if newest is None:
+            return
+        is_replay = batch_id in self._marks("arrived")
+        if not is_replay and oldest < max(self._marks("judged").values(), default=oldest):
+            log.warning("batch %d has events from a time that was already judged", batch_id)
+        self._mark("arrived", batch_id, newest)
+        self._judge_until(newest - newest % micros(DAY))
 
     def _judge_until(self, frontier: int) -> None:
         """Raise the alerts whose deadline lies between the last frontier and this one."""

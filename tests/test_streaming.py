@@ -128,7 +128,7 @@ def test_a_later_row_joins_two_visits_that_were_stored_as_open(spark, tmp_path,
     assert visit_sizes() == [1, 3]
 
 
-def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_path, out):
+def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_path, out, caplog):
     monitor = CheckoutMonitor(spark, out)
     stream = Stream(spark, tmp_path, CLEAN_EVENTS, monitor.stream)
     stream.deliver(
@@ -151,3 +151,8 @@ def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_
     assert column(monitor.alerts()) == ["abandoned", "abandoned today"]
     stream.deliver(event("next day", MIDNIGHT + DAY))
     assert column(monitor.alerts()) == ["abandoned", "abandoned today", "undecided"]
+
+    assert "already judged" not in caplog.text
+    stream.deliver(event("straggler", 5 * HOUR + 1, "purchase"))
+    assert "already judged" in caplog.text
+    assert "abandoned" in column(monitor.alerts())
