@@ -49,11 +49,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         stream = self._files.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.sources.files import NewFolder
 
+# Computes rows now and gives them back as a table in the shared folder.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may do without the setting."""
@@ -46,15 +49,22 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def briefly_written(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `written`, for a job that is done with the rows when the block ends."""
-    folder = NewFolder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `written`, whose tables are removed when the block ends."""
+    folder = NewFolder(spark, new_workspace(spark, "steps"))
     try:
-        yield _through_files(rows, (folder / "rows").path)
+        yield lambda rows: _through_files(rows, (folder / uuid.uuid4().hex).path)
     finally:
         folder.remove()
 
 
+@contextmanager
+def briefly_written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `written`, for a job that is done with the rows when the block ends."""
+    with scratch_tables(rows.sparkSession) as store:
+        yield store(rows)
+
+
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

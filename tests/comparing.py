@@ -8,24 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "event_lines",
-    "event_feed",
-    "event_history",
-    "app_log",
-    "erasure_requests",
-    "feature_catalog",
-)
-
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The statement's rows, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
