@@ -1,6 +1,6 @@
 """Small conveniences for building DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,23 @@ def once(fields: Column) -> Column:
     return rows_of(fields)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once.
+
+    Spark shares no work inside the lambdas of array functions: an expression mentioned there is
+    computed again for every element, unless it is a lambda variable itself.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks, ahead of a step that turns each of them into very many.
+
+    Adaptive execution goes by the size of the input, and would leave such rows to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup_side(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined, on its own keys, to rows that have hot keys.
 

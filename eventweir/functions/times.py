@@ -1,7 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.text import matches_whole
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -48,6 +49,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def end_of_day(day_number: int) -> int:
+    """The last microsecond of a UTC day. Both are counted from the epoch."""
+    return (day_number + 1) * micros(DAY) - 1
+
+
 def shifted(instant: Column | str, span: timedelta) -> Column:
     """The instant moved by an exact span. Adding an interval would follow daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

@@ -1,16 +1,16 @@
 """A Parquet table that grows by numbered batches, each of which can safely be written again."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventweir.functions.frames import literal_rows
 from eventweir.schema import BIGINT, layout
-from eventweir.sources.files import read_parquet_or_nothing
+from eventweir.sources.files import Location, read_parquet_or_nothing
 from eventweir.sources.partitions import Replacing, write_counted
-from eventweir.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,22 @@ class BatchLog:
         folder, columns = self._folder(batch_id), self.schema.names
         return write_counted(rows.select(columns), folder, Replacing.EVERYTHING, *self.partition_by)
 
-    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of the batches from `since` up to, but without, `before`."""
-        rows = read_parquet_or_nothing(self.spark, self.path, layout(self.schema, batch_id=BIGINT))
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.where(F.col("batch_id") >= since).drop("batch_id")
+    def has(self, batch_id: int) -> bool:
+        """Whether writing this batch was ever begun."""
+        return Location(self.spark, self._folder(batch_id)).exists()
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one written batch, without listing the others."""
-        return read_table(self.spark, self._folder(batch_id), self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to but without `before`."""
+        rows = read_parquet_or_nothing(self.spark, self.path, layout(self.schema, batch_id=BIGINT))
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of some written batches with their `batch_id`, without listing the others."""
+        columns = layout(self.schema, batch_id=BIGINT)
+        if not batch_ids:
+            return literal_rows(self.spark, [], columns)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batch_ids)).select(columns.names)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -5,8 +5,10 @@ import logging
 import math
 import uuid
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,18 @@ class DatedTable:
         """The declared columns of the files that exist now; no rows if there is no table yet."""
         return read_parquet_or_nothing(self.spark, self.path, self.schema)
 
+    def dates(self) -> list[str]:
+        """The dates that have a folder. That of an emptied date stays."""
+        return [unquote(day) for day in self._root.partition_values(self.date_column)]
+
+    def read_dates(self, dates: Collection[Day]) -> DataFrame:
+        """The declared columns on those of the dates that are stored. No other folder is listed."""
+        folders = self._existing_folders(dates)
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
+
     def read_all_columns(self, dates: Collection[Day]) -> DataFrame:
         """Some stored dates with every column their files hold, so that a rewrite loses none."""
         if not dates:
@@ -108,10 +122,18 @@ class DatedTable:
         self._publish(staging, staged, counts, rows_per_file)
         staging.remove()
 
+    def empty_dates(self, dates: Collection[Day], confirm: str | None = None) -> None:
+        """Leave no rows on these dates. See `replace_dates`."""
+        self.replace_dates(literal_rows(self.spark, [], self.schema), dates, confirm=confirm)
+
+    def leftovers(self) -> list[Location]:
+        """The staging folders of stopped runs. Their `rows` are copies of the dates rewritten."""
+        area = self._root / "_staging"
+        return [area / name for name in area.names()]
+
     def finish_replacements(self) -> None:
         """Complete a `replace_dates` that was stopped after it had staged its rows."""
-        area = Location(self.spark, f"{self.path}/_staging")
-        for staging in (area / name for name in area.names()):
+        for staging in self.leftovers():
             if (staging / "ready").exists():
                 staged = self.spark.read.parquet((staging / "rows").path)
                 self._publish(staging, staged, self.rows_per_date(staged), ROWS_PER_FILE)
@@ -123,10 +145,10 @@ class DatedTable:
         order = json.loads((staging / "ready").read_text())
         files = self._in_files(staged, counts, rows_per_file)
         write_files(files, self.path, Replacing.WRITTEN_PARTITIONS, self.date_column)
-        for emptied in order["dates"] - counts.keys():
-            if Location(self.spark, self._folder(emptied)).exists():
-                no_rows = staged.drop(self.date_column).where(F.lit(False))
-                write_files(no_rows, self._folder(emptied), Replacing.EVERYTHING)
+        no_rows = staged.drop(self.date_column).where(F.lit(False))
+        emptied = self._existing_folders(order["dates"] - counts.keys())
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda day: write_files(no_rows, day, Replacing.EVERYTHING), emptied))
         self._confirm(order["confirm"])
         (staging / "ready").move_to(staging / "done")
 
@@ -154,9 +176,16 @@ class DatedTable:
         by_date = gathered(rows.select(self.schema.names), self.date_column)
         return write_counted(by_date, self.path, replacing, self.date_column)
 
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
     def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
+    def _existing_folders(self, dates: Collection[Day]) -> list[str]:
+        return [path for path in map(self._folder, dates) if Location(self.spark, path).exists()]
+
 
 def clean_table(spark: SparkSession, path: str, **lineage: DataType) -> DatedTable:
     """The clean event table, with any columns in which a job records where rows came from."""

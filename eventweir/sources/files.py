@@ -79,6 +79,9 @@ class NewFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
 
 def read_parquet_or_nothing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a table, or no rows if no job has written it yet."""

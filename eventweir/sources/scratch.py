@@ -31,6 +31,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all the actions in the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from executor loss."""
     spark = rows.sparkSession
@@ -44,8 +53,11 @@ def written(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need. Spark also learns the true size, so it
     broadcasts the table if that is small, and otherwise can split the skewed keys of a join.
+    The table is removed when the application ends.
     """
-    return _through_files(rows, new_workspace(rows.sparkSession, "step"))
+    folder = NewFolder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
+    folder.remove_at_exit()
+    return _through_files(rows, (folder / "rows").path)
 
 
 @contextmanager

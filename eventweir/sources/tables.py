@@ -39,3 +39,13 @@ def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permitted actions of each listed feature."""
     return read_table(spark, f"{data_dir}/feature_catalog.parquet", schema.FEATURE_CATALOG)
+
+
+def versioned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries from producers that run several schema versions at once."""
+    return read_table(spark, f"{data_dir}/versioned_feed.parquet", schema.FEED)
+
+
+def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further clean events, not yet screened for abuse."""
+    return read_table(spark, f"{data_dir}/recent_events.parquet", schema.CLEAN_EVENTS)

@@ -43,6 +43,11 @@ def line(event_id: object = "a", second: int = 0, landed: int = 0, **changes: ob
     return text_line(json.dumps(fields), landed)
 
 
+def payload_line(event_id: str, payload: str) -> dict:
+    """A line whose payload is spelled exactly like this."""
+    return text_line(f'{json.dumps(envelope(event_id))[:-1]}, "properties": {payload}}}')
+
+
 def text_line(text: str, landed: int = 0) -> dict:
     return {"landing_date": day(landed), "raw_line": text}
 

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -31,12 +32,25 @@ def fetch(rows: DataFrame) -> list[dict]:
     ]
 
 
+def exact_json(text: str) -> object:
+    """A JSON value with every number exact, however many digits it has."""
+    return json.loads(text, parse_float=Decimal)
+
+
+def _hashable(value: object) -> object:
+    if isinstance(value, dict):
+        return frozenset((key, _hashable(member)) for key, member in value.items())
+    if isinstance(value, list):
+        return tuple(map(_hashable, value))
+    return (bool, value) if isinstance(value, bool) else value
+
+
 def _comparable(row: dict, respelled: bool) -> tuple:
     def value_of(name: str, value: object) -> object:
         if isinstance(value, float):
             return float(f"{value:.10g}")
         if respelled and name == "properties_json" and value is not None:
-            return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+            return (_hashable(exact_json(value)),)
         return value
 
     return tuple((name, value_of(name, value)) for name, value in row.items())

@@ -1,10 +1,11 @@
 import shutil
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 
 from eventweir.schema import CLEAN_EVENTS
-from eventweir.sources import dated_table
+from eventweir.sources import dated_table, keyed_table
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import RowCountMismatch, clean_table
 from eventweir.sources.files import NewFolder
@@ -59,6 +60,18 @@ def test_a_batch_written_again_replaces_its_first_try(spark, tmp_path):
     assert (column(log.read()), column(log.read(before=1))) == (["a", "b"], ["a"])
 
 
+def test_a_keyed_table_keeps_its_latest_rows_in_bounded_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "VERSIONS_PER_SNAPSHOT", 3)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), CLEAN_EVENTS, ["event_id"], 0)
+    expected = {}
+    for version, key in enumerate(["a", None, None, "b", "a", "c", None, "b", "b"]):
+        table.write_next(frame(spark, CLEAN_EVENTS, [event(key, user_id=version)]))
+        table, expected[key] = replace(table, versions=version + 1), version
+        rows = table.read().select("event_id", "user_id").collect()
+        assert len(rows) == len(expected) and dict(rows) == expected
+    assert len(list(tmp_path.iterdir())) == 6
+
+
 def test_an_existing_folder_can_never_be_taken_for_a_new_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
