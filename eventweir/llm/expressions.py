@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import record
+from eventweir.functions.frames import let, record
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,15 +19,6 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once.
-
-    Spark shares no work inside the lambdas of array functions: an expression mentioned there is
-    computed again for every element, unless it is a lambda variable itself.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of non-negative integers.
 

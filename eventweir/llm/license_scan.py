@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import once, record
-from eventweir.llm.expressions import let, located_matches, running, whole_text, words
+from eventweir.functions.frames import let, once, record
+from eventweir.llm.expressions import located_matches, running, whole_text, words
 from eventweir.llm.license_signatures import SIGNATURES, Signature
 
 # Letters, digits and everything beyond ASCII.

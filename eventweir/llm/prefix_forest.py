@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.llm.workers import ship_package
+from eventweir.sources.shipping import ship_package
 
 # The length of a hash string. The bits above it hold the tree's number.
 HASH_BITS = 32

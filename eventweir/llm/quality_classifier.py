@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named, once, record
-from eventweir.llm.expressions import let, whole_text
+from eventweir.functions.frames import let, named, once, record
+from eventweir.llm.expressions import whole_text
 from eventweir.llm.quality_rules import usable_labels
 from eventweir.llm.text_statistics import MEASURES, measure, text_statistics
 

@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import once, record
+from eventweir.functions.frames import let, once, record
 from eventweir.functions.hashing import uniform_draw
 from eventweir.llm.decision_lists import Condition, Rule, first_match, learn_rules
-from eventweir.llm.expressions import let, whole_text
+from eventweir.llm.expressions import whole_text
 from eventweir.llm.text_statistics import RATIOS, measure, text_statistics
 
 # These hold whatever the labels say, and come before the learned rules.

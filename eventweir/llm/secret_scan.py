@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import lookup_side, named, record
+from eventweir.functions.frames import let, lookup_side, named, record
 from eventweir.functions.hashing import fingerprint
-from eventweir.llm.expressions import let, located_matches, running, whole_text
+from eventweir.llm.expressions import located_matches, running, whole_text
 from eventweir.sources.scratch import written
 
 

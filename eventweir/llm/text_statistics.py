@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import record
-from eventweir.llm.expressions import WORD, let, words
+from eventweir.functions.frames import let, record
+from eventweir.llm.expressions import WORD, words
 
 # Words in a row that count as a repetition when they occur again.
 WINDOW_WORDS = 3

@@ -19,9 +19,10 @@ from eventweir.functions.frames import lookup_side, named
 from eventweir.functions.hashing import fingerprint
 from eventweir.llm.expressions import whole_text
 from eventweir.llm.warc_records import format_record, gzip_member, labelled_digest, read_records
-from eventweir.llm.workers import SLICE_BYTES, map_values, ship_package
+from eventweir.llm.workers import SLICE_BYTES, map_values
 from eventweir.sources.files import Location
 from eventweir.sources.scratch import briefly_written
+from eventweir.sources.shipping import ship_package
 
 SUFFIX = ".warc.gz"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
