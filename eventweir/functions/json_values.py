@@ -11,10 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
-from eventweir.functions.frames import once, record
-from eventweir.schema import BIGINT, BINARY, STRING, VARIANT, layout
+from eventweir.functions.frames import let, once, record
+from eventweir.schema import BINARY, STRING, VARIANT, layout
 
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
+MEMBERS = "map<string, variant>"
+
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A value with a fraction, an exponent or twenty digits, which a parser may round or respell.
+_FRAGILE_NUMBER = (
+    r"(?=-?(?:\d++[.eE]|\d{20}))-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+(?:[,\]}]|\z))"
+)
+# A quick test that every text with such a number or an escaped surrogate passes.
+_MAY_BE_FRAGILE = r"(?:[:,\[]|\A)\s*+-?(?:\d++[.eE]|\d{20})|\\u[dD]"
 
 
 def variant_kind(value: Column | str) -> Column:
@@ -56,9 +66,12 @@ class JsonValue:
         return F.when(self.has_type(kind), self.cast(kind.simpleString()))
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _sealed_variant(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
 
 
 def _is_intact(document: Column, text: Column) -> Column:
@@ -98,10 +111,11 @@ def decode_object(rows: DataFrame, text: Column, schema: StructType) -> DataFram
 
     This is several times faster than `decode_json` where most of an object's members are needed.
     """
-    seal = F.xxhash64(text)
+    seal = _seal(text)
+    # The seal is read as text, so a member of that name in the object itself may have any type.
     parsed = F.from_json(
-        F.concat(F.lit('{"_pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")),
-        layout(_pair=ArrayType(layout(schema, _seal=BIGINT)), _trouble=STRING),
+        F.concat(F.lit('{"_pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}")),
+        layout(_pair=ArrayType(layout(schema, _seal=STRING)), _trouble=STRING),
         {
             "columnNameOfCorruptRecord": "_trouble",
             "allowSingleQuotes": "false",
@@ -119,7 +133,7 @@ def decode_object(rows: DataFrame, text: Column, schema: StructType) -> DataFram
 
 def without_white_space(json_text: Column) -> Column:
     """Well-formed JSON text without the white space between its tokens."""
-    return F.regexp_replace(json_text, r'("(?:[^"\\]++|\\.)*+")|\s++', "$1")
+    return F.regexp_replace(json_text, rf"({JSON_STRING})|\s++", "$1")
 
 
 def with_plain_unicode(json_text: Column) -> Column:
@@ -133,3 +147,53 @@ def with_plain_unicode(json_text: Column) -> Column:
     quoted = F.replace(guarded, F.lit('"'), F.lit('\\"'))
     decoded = F.try_parse_json(F.concat(F.lit('"'), quoted, F.lit('"'))).cast("string")
     return F.when(json_text.contains("\\u"), decoded).otherwise(json_text)
+
+
+def shielded(text: Column) -> Column:
+    """A struct of `text`, with the tokens hidden that a parser would change, and their `mark`.
+
+    Spark's parsers pass numbers through doubles and turn half of a surrogate pair into `?`. Such
+    numbers become strings that start with the mark, and such escapes trade their backslash for it.
+    The mark is the text's own hash, or null if nothing needs hiding. Validity is not affected.
+    """
+
+    def hide(mark: Column) -> Column:
+        plain = rf'(?:{JSON_STRING}|(?!{_FRAGILE_NUMBER})(?:\d++|[^"]))*+'
+        quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+        hidden = F.regexp_replace(text, rf"\G({plain})({_FRAGILE_NUMBER})", quoted)
+        # Once escaped backslashes are respelled, every backslash starts an escape.
+        hidden = F.replace(hidden, F.lit("\\\\"), F.lit("\\u005c"))
+        hidden = F.regexp_replace(hidden, r"\\(?=u[dD][89a-fA-F]\p{XDigit}{2})", mark)
+        return record(text=hidden, mark=mark)
+
+    marked = let(F.concat(F.lit("~"), _seal(text), F.lit("~")), hide)
+    return F.when(text.rlike(_MAY_BE_FRAGILE), marked).otherwise(record(text=text, mark=None))
+
+
+def unshielded(json_text: Column, mark: Column) -> Column:
+    """JSON text made from a `shielded` one, with the hidden tokens back as they were sent."""
+    escaped = F.replace(json_text, F.concat(mark, F.lit("u")), F.lit("\\u"))
+    restored = F.regexp_replace(escaped, F.concat(F.lit('"?'), mark, F.lit('([^"]*+)"?')), "$1")
+    return F.when(mark.isNull(), json_text).otherwise(restored)
+
+
+def rewritten(text: Column, rewrite: Callable[[JsonValue], Column]) -> Column:
+    """What `rewrite` makes of a JSON text, as compact JSON text with all kept values intact.
+
+    It is null unless the text is one JSON value. `rewrite` sees a fraction as an opaque string.
+    """
+
+    def restated(shield: Column) -> Column:
+        def written_out(document: Column) -> Column:
+            value = F.to_json(rewrite(JsonValue(document, "$[0]")))
+            return F.when(_is_intact(document, shield.text), value)
+
+        result = let(_sealed_variant(shield.text), written_out)
+        return let(unshielded(result, shield.mark), with_plain_unicode)
+
+    return let(shielded(text), restated)
+
+
+def canonical_json(text: Column) -> Column:
+    """The same JSON value, compact and with sorted keys. Numbers keep their spelling."""
+    return rewritten(text, lambda value: value.cast("variant"))

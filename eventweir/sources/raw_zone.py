@@ -7,13 +7,16 @@ it. Readers therefore call that date `landing_date`.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import literal_rows, named
+from eventweir.functions.frames import literal_rows, named, once, record
 from eventweir.functions.json_values import (
+    JsonValue,
     decode_json,
     decode_object,
+    shielded,
+    unshielded,
     with_plain_unicode,
     without_white_space,
 )
@@ -44,36 +47,57 @@ def read_lines(spark: SparkSession, path: str, days: Sequence[date] | None = Non
     return lines.select(*named(landing_date=folder_date.cast("date"), raw_line=F.col("value")))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
     """Add the event's fields and `well_formed`, true if `raw_line` is exactly one JSON object.
 
     A text field takes any value as text, and an integer field only a JSON integer. If one holds
-    something else, or the line is not well formed, `corrupt_record` repeats the line.
+    something else, or the line is not well formed, `corrupt_record` repeats the line. Numbers keep
+    every digit they were sent with. Without `with_payload`, payloads are skipped and left null.
     """
-    line = F.col("raw_line")
-    parsed = decode_object(lines, line, layout(ENVELOPE, properties=STRING))
+    line, mark = F.col("_shield.text"), F.col("_shield.mark")
+    guarded = lines.select("*", once(record(_shield=shielded(F.col("raw_line")))))
+    wanted = layout(ENVELOPE, properties=STRING) if with_payload else ENVELOPE
 
-    # Read as text, a payload that is itself a JSON string would lose its quotes. The few lines
-    # that may have one, plainly or behind an escaped key, are read a second time.
-    has_escaped_letter = line.contains("\\u006") | line.contains("\\u007")
-    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | has_escaped_letter
-    reread = F.to_json(F.try_variant_get(F.try_parse_json(line), "$.properties", "variant"))
-    payload = F.col("fields.properties")
-    requoted = F.when(payload.isNotNull() & may_be_quoted, reread)
-    return parsed.select(
+    def field(name: str) -> Column:
+        value = F.col("fields")[name]
+        return _field_text(value, name) if ENVELOPE[name].dataType == STRING else value
+
+    payload = unshielded(_payload_text(line), mark) if with_payload else F.lit(None).cast(STRING)
+    decoded = decode_object(guarded, line, wanted).select(
         *lines.columns,
-        *(f"fields.{name}" for name in ENVELOPE.names),
         *named(
-            properties_json=F.coalesce(requoted, with_plain_unicode(payload)),
+            **{name: field(name) for name in ENVELOPE.names},
+            properties_json=payload,
             well_formed=F.isnotnull("fields"),
-            corrupt_record=F.when(F.isnull("fields") | F.col("mistyped"), line),
+            corrupt_record=F.when(F.isnull("fields") | F.col("mistyped"), F.col("raw_line")),
         ),
     )
+    return decoded.withColumn("properties_json", with_plain_unicode(F.col("properties_json")))
+
+
+def _field_text(value: Column, name: str) -> Column:
+    """A text field. The rare string that was shielded is read again, to decode its escapes."""
+    mark = F.col("_shield.mark")
+    reread = JsonValue(F.try_parse_json("raw_line"), "$")[name].typed(STRING)
+    restored = F.coalesce(reread, unshielded(value, mark))
+    return F.when(value.contains(mark), restored).otherwise(value)
+
+
+def _payload_text(line: Column) -> Column:
+    """Read as text, a payload that is itself a JSON string would lose its quotes.
+
+    The few lines that may have one, plainly or behind an escaped key, are read a second time.
+    """
+    has_escaped_letter = line.contains("\\u006") | line.contains("\\u007")
+    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | has_escaped_letter
+    reread = F.to_json(F.try_variant_get(F.try_parse_json(line), "$.properties", "variant"))
+    payload = F.col("fields.properties")
+    return F.coalesce(F.when(payload.isNotNull() & may_be_quoted, reread), payload)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
     """One typed row for every line that is not blank, malformed ones included."""
-    return decode_lines(lines.where(is_filled("raw_line"))).select(*RAW_EVENT_COLUMNS)
+    return decode_lines(lines.where(is_filled("raw_line")), with_payload).select(*RAW_EVENT_COLUMNS)
 
 
 def read_raw_events(

@@ -3,12 +3,24 @@
 import json
 import random
 from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.builders import DAY, HOUR, MINUTE, activity, at, delivery, event, line, text_line
+from tests.builders import (
+    DAY,
+    HOUR,
+    MINUTE,
+    activity,
+    at,
+    delivery,
+    event,
+    line,
+    payload_line,
+    text_line,
+)
 
 TIMES = [
     "2026-03-08T02:30:00Z",
@@ -57,6 +69,7 @@ PAYLOADS = [
     '{"feature_name":7,"action":null,"duration_ms":"5","success":false}',
     '{"feature_name":"\\u00fcber","action":"VIEW","duration_ms":9223372036854775808}',
     '{"nested":{"feature_name":"notes"},"tags":[1,{"a":null}],"duration_ms":-40}',
+    '{"sent_at":1772445600.125,"duration_ms":1500.0}',
 ]
 
 # Deliberately corrupted JSON.
@@ -75,19 +88,19 @@ def raw_lines() -> list[dict]:
         *(valid + valid, valid + " x", valid + ',"more":1', f"  {valid}  "),
         valid.replace("glued", "\\u0065scaped").replace('"properties"', '"propertie\\u0073"'),
     ]
-    payloads = [json.loads(payload or "null") for payload in PAYLOADS]
     mistyped = [{"user_id": value} for value in ("7", 7.0, 2**63, True, [7], {"id": 7})]
     return [
         *(text_line(text) for text in texts),
         text_line("  ", landed=3),
         *(line(f"field-{n}", **change) for n, change in enumerate([*FIELD_CHANGES, *mistyped])),
-        *(line(f"payload-{n}", properties=payload) for n, payload in enumerate(payloads)),
+        *(payload_line(f"payload-{n}", payload or "null") for n, payload in enumerate(PAYLOADS)),
         *(line(event_id) for event_id in ("a", " a", "A", "", " ", None, 12, ["x"])),
         line("copies", 100, landed=1),
         line("copies", 50, landed=2, platform="web"),
         line("copies", 50, landed=2, platform="android"),
         line("copies", 50, landed=2, platform="android", properties=None),
         line("copies", 0, user_id=None),
+        line("extra members", _seal="x", _pair=1, _trouble=[]),
     ]
 
 
@@ -154,6 +167,14 @@ def tangled_events(count: int = 700, seed: int = 1) -> list[dict]:
     return rows
 
 
+def login_attempts(count: int = 300, seed: int = 2) -> list[tuple[int, str, dict]]:
+    """Mostly failures, in runs that end on either side of every limit."""
+    draw = random.Random(seed)
+    seconds = accumulate(draw.choice(GAPS + GAPS[:6] * 3) for _ in range(count))
+    outcomes = [True, False, False, False, "true"]
+    return [(second, "login", {"success": draw.choice(outcomes)}) for second in seconds]
+
+
 def stored_events() -> list[dict]:
     week = 168 * HOUR
 
@@ -174,6 +195,7 @@ def stored_events() -> list[dict]:
         *of_user(17, (HOUR - 1, "login", None), (2 * HOUR - 1, "logout", None)),
         *of_user(18, *((9, name, None) for name in ("login", "feature_use", "purchase", "logout"))),
         *of_user(19, *((9, name, None) for name in ("login", "purchase", "feature_use", "logout"))),
+        *of_user(20, *login_attempts()),
     ]
 
 

@@ -2,14 +2,17 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import decode_json
-from eventweir.schema import BIGINT, ENVELOPE, RAW_LINES, STRING, layout
+from eventweir.functions.json_values import canonical_json, decode_json
+from eventweir.queries import cleaning, producing
+from eventweir.schema import BIGINT, ENVELOPE, FEED, RAW_LINES, STRING, layout
 from eventweir.sources.raw_zone import decode_lines, encode_lines
-from tests.builders import envelope, frame, line, text_line
+from tests.builders import column, delivery, envelope, frame, line, payload_line, text_line
+from tests.comparing import exact_json
 
 SCRAPS = [*'{}[]",:\\ \t\'-.0e', "null", "NaN", "{}", '"x":1', "\\u0041", "é"]
 
@@ -19,6 +22,7 @@ def texts() -> list[str]:
     """Deliberately corrupted copies of a line, made up for these tests."""
     draw = random.Random(7)
     payloads = [{"a": [1, {"b": None}], "c": 'd " e'}, ["🙂 ü \\u00fc \x01"], "text", None]
+    payloads.append({"n": [1.25, -3e-7, 10**25]})
     damaged = set()
     while len(damaged) < 5000:
         text = line(properties=draw.choice(payloads), extra=[{"user_id": 1}])["raw_line"]
@@ -32,7 +36,7 @@ def texts() -> list[str]:
 
 def strictly_parsed(text: str) -> object:
     try:
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, parse_float=Decimal)
     except ValueError:
         return None
 
@@ -50,7 +54,7 @@ def test_lines_are_read_whole_or_not_at_all(spark, texts):
         fields = fields or {}
         assert row.user_id == as_type(fields.get("user_id"), int), row.raw_line
         assert (row.platform is None) == (fields.get("platform") is None), row.raw_line
-        assert json.loads(row.properties_json or "null") == fields.get("properties"), row.raw_line
+        assert exact_json(row.properties_json or "null") == fields.get("properties"), row.raw_line
 
 
 def test_members_are_taken_only_from_well_formed_text(spark, texts):
@@ -69,4 +73,47 @@ def test_any_payload_is_embedded_as_the_same_value_or_null(spark, texts):
     events = [envelope(properties_json=text) for text in texts]
     lines = encode_lines(frame(spark, layout(ENVELOPE, properties_json=STRING), events))
     for row in lines.collect():
-        assert json.loads(row.raw_line)["properties"] == strictly_parsed(row.properties_json)
+        assert exact_json(row.raw_line)["properties"] == strictly_parsed(row.properties_json)
+
+
+FRAGILE_PAYLOADS = [
+    '{"amount":0.004999999999999999999,"sent_at":1772445600.123456789}',
+    '{"a":[1e400,-1E-400,-0.0],"b":"1.50, 2e3]","duration_ms":1500.0}',
+    f'{{"huge":{"9" * 60}}}',
+    r'{"cut":"half \ud83d","path":"c:\\ud83d","z\udc00":1.10}',
+    r'"\ud83d"',
+    "1.10",
+]
+
+
+def test_values_that_a_parser_would_round_or_replace_stay_as_sent(spark):
+    lines = [payload_line(str(n), payload) for n, payload in enumerate(FRAGILE_PAYLOADS)]
+    decoded = decode_lines(frame(spark, RAW_LINES, lines)).orderBy("event_id")
+    payload = F.col("properties_json")
+    rows = decoded.select(payload, canonical_json(payload), "corrupt_record").collect()
+    assert [tuple(row) for row in rows] == [(text, text, None) for text in FRAGILE_PAYLOADS]
+
+
+def test_such_values_pass_through_every_job_that_rewrites_payloads(spark, tmp_path):
+    """DuckDB rounds these values itself, so no SQL statement can check them."""
+    sent = list(enumerate(FRAGILE_PAYLOADS))
+    lines = frame(spark, RAW_LINES, [payload_line(str(n), text) for n, text in sent])
+    lines.write.parquet(str(tmp_path / "event_lines.parquet"))
+    feed = frame(spark, FEED, [delivery(n, properties=text) for n, text in sent])
+    feed.write.parquet(str(tmp_path / "event_feed.parquet"))
+    readers = cleaning.read_raw_events, cleaning.clean_events
+    for query in (*readers, cleaning.serialize_properties, producing.write_raw_jsonl):
+        assert column(query(spark, str(tmp_path)), "properties_json") == sorted(FRAGILE_PAYLOADS)
+
+
+def test_text_fields_keep_numbers_and_decode_escapes(spark):
+    text = r'{"event_id":1.10,"session_id":"\ud83d\ude42 \\","platform":[2.50],"user_id":7.0}'
+    row = decode_lines(frame(spark, RAW_LINES, [text_line(text)])).first()
+    assert (row.event_id, row.session_id, row.platform) == ("1.10", "🙂 \\", "[2.50]")
+    assert (row.user_id, row.corrupt_record) == (None, text)
+
+
+def test_one_spelling_never_changes_a_value(spark, texts):
+    lines = frame(spark, RAW_LINES, [text_line(text) for text in texts])
+    for text, spelled in lines.select("raw_line", canonical_json(F.col("raw_line"))).collect():
+        assert exact_json(spelled or "null") == strictly_parsed(text), text

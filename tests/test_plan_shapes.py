@@ -30,12 +30,17 @@ def test_cleaning_scans_parses_and_shuffles_once(spark, data_dir, plan_of):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [cleaning.stage_counts, cleaning.daily_event_counts])
+def test_counting_never_decodes_a_payload(spark, data_dir, plan_of, query):
+    assert "StructField(properties" not in plan_of(query(spark, data_dir))
+
+
 def test_a_payload_is_parsed_once_however_many_keys_are_read(spark, data_dir, plan_of):
     typed = features.extract_properties(spark, data_dir).where("amount > 0 or plan = 'pro'")
     assert plan_of(typed).count("parseJson") == 1
 
 
-def test_sessions_are_summarized_without_sorting_or_gathering_one(spark, data_dir, plan_of):
+def test_sessions_are_summarized_in_one_shuffle_without_gathering_one(spark, data_dir, plan_of):
     plan = plan_of(sessions.summarize_sessions(spark, data_dir))
     assert plan.count("Exchange") == 1
     assert not re.search("Window|collect_list|properties_json", plan)
