@@ -1,114 +1,162 @@
-"""The combined schema of all raw lines, computed as a table.
+"""The schema found in raw lines, in all of them together and day by day, computed as tables.
 
 Spark's own inference assembles one schema object outside the executors, confuses keys that
 differ only in case, and takes an empty string for null. Each of those can hide a drifting producer.
+
+A field path joins keys with dots, and adds `[]` for an array's elements. Numbers of different
+kinds merge to double. Any other mix is string and hides the paths below it, and a path that has
+only nulls is string too. A struct or array with no path left below it is left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named, record
-from eventweir.functions.json_values import decode_json, variant_kind
+from eventweir.functions.frames import let, lookup_side, record
+from eventweir.functions.json_values import JSON_STRING, MEMBERS, decode_json, variant_kind
 from eventweir.sources.scratch import checkpointed
 
-# How many levels of nesting one pass unfolds. Only deeper values are left for another pass.
-LEVELS_PER_PASS = 4
-
-
-def _unfold(nodes: DataFrame) -> DataFrame:
-    """Replace each non-empty object or array by its children, adding `.key` or `[]` to `steps`."""
-    members = F.map_entries(F.try_variant_get("value", "$", "map<string, variant>"))
-    elements = F.try_variant_get("value", "$", "array<variant>")
-    by_member = nodes.select("*", F.explode_outer(members).alias("member"))
-    by_element = by_member.select("*", F.posexplode_outer(elements).alias("index", "element"))
-    step = F.when(F.isnotnull("index"), "[]").otherwise(F.concat(F.lit("."), "member.key"))
-    return by_element.select(
-        F.when(step.isNull(), F.col("steps"))
-        .otherwise(F.concat("steps", F.array(step)))
-        .alias("steps"),
-        F.coalesce("member.value", "element", "value").alias("value"),
+# The tokens of a line, with groups around the characters that decide a key or a type.
+_TOKENS = "|".join(
+    (
+        # A key.
+        rf"({JSON_STRING}\s*+:)",
+        # A valid string value.
+        r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")',
+        # Digits that surely fit 64 bits, and those of a fraction.
+        r"([1-9])\d{0,17}+(?!\d)",
+        r"(\.\d)\d*+",
+        # Any other digits, and everything from a broken string on.
+        r'(\d++|"(?s:.*))',
     )
+)
 
+_CONTAINERS = ("struct", "array")
 
-def _examples(lines: DataFrame) -> DataFrame:
-    """One parsed line for each combination of keys and types. Others like it add nothing."""
-    shapes = decode_json(
-        lines,
-        F.col("raw_line"),
-        lambda line: {
-            "shape": F.when(line.is_object(), F.xxhash64(F.schema_of_variant(line.cast("variant"))))
-        },
-    )
-    alike = shapes.where("shape is not null").groupBy("shape")
-    return alike.agg(F.parse_json(F.min("raw_line")).alias("value"))
-
-
-def _leaves(lines: DataFrame) -> DataFrame:
-    """The distinct routes from the top of a line to a scalar or an empty container."""
-    nodes = _examples(lines).select(F.array().cast("array<string>").alias("steps"), "value")
-    leaves = None
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = _unfold(nodes)
-        nested = F.when(F.col("kind").isin("OBJECT", "ARRAY"), F.to_json("value"))
-        found = nodes.withColumn("kind", variant_kind("value")).withColumn("nested", nested)
-        found = checkpointed(found.select("steps", "kind", "nested").distinct())
-        leaves = found if leaves is None else leaves.unionByName(found)
-        deeper = found.where(~F.col("nested").isin("{}", "[]"))
-        if deeper.isEmpty():
-            break
-        nodes = deeper.select("steps", F.parse_json("nested").alias("value"))
-
-    # An empty array counts as holding a null, so that its elements have a path too.
-    return leaves.selectExpr(
-        "if(kind = 'ARRAY', array_append(steps, '[]'), steps) as steps",
-        "if(kind = 'ARRAY', 'VOID', kind) as kind",
+
+def _outline(line: Column) -> Column:
+    """The line with its values cut short. Its keys, its types and its validity stay as they are."""
+    return F.regexp_replace(line, _TOKENS, "$1$2$3$4$5$6")
+
+
+def _type_of(value: Column) -> Column:
+    names = {"OBJECT": "struct", "DECIMAL": "double"}
+    names |= {kind: kind.lower() for kind in ("ARRAY", "BIGINT", "BOOLEAN", "DOUBLE", "STRING")}
+    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[variant_kind(value)]
+
+
+def _children(node: Column) -> Column:
+    """The nodes directly below one. An empty array counts as holding a null."""
+    path = F.try_element_at(node.route, F.lit(-1)).field_path
+
+    def child(field_path: Column, value: Column) -> Column:
+        stop = record(field_path=field_path, seen_as=_type_of(value))
+        return record(route=F.concat(node.route, F.array(stop)), value=value)
+
+    def elements(items: Column) -> Column:
+        items = F.when(F.size(items) == 0, F.array(F.parse_json(F.lit("null")))).otherwise(items)
+        return F.transform(items, lambda item: child(F.concat(path, F.lit("[]")), item))
+
+    members = F.map_entries(F.try_variant_get(node.value, "$", MEMBERS))
+    return F.coalesce(
+        F.transform(members, lambda entry: child(F.concat_ws(".", path, entry.key), entry.value)),
+        let(F.try_variant_get(node.value, "$", "array<variant>"), elements),
+        F.array(),
     )
 
 
-def _path(depth: Column) -> Column:
-    """The first `depth` steps as text, without the leading dot."""
-    return F.substr(F.array_join(F.slice("steps", 1, depth), ""), F.lit(2))
+def _routes(document: Column, max_depth: Column) -> Column:
+    """For each value in a document, the paths and types on the way down to it."""
 
+    def descend(nodes: Column, depth: Column) -> Column:
+        level = F.filter(nodes, lambda node: F.size(node.route) == depth)
+        deeper = F.concat(nodes, F.flatten(F.transform(level, _children)))
+        return F.when(F.size(F.element_at(nodes, -1).route) == depth, deeper).otherwise(nodes)
 
-def infer_raw_schema(lines: DataFrame) -> DataFrame:
-    """A `field_path` and merged `data_type` for everything found in the lines' JSON objects.
-
-    Numbers of different kinds merge to double. Any other mix is string and hides the paths below
-    it. A struct with nothing below it is left out.
-    """
-    kind = F.col("kind")
-    leaf_type = (
-        F.when(kind == "OBJECT", "struct")
-        .when(kind == "DECIMAL", "double")
-        .when(kind != "VOID", F.lower(kind))
+    top = F.array(record(route=F.array(), value=document)).cast(
+        "array<struct<route: array<struct<field_path: string, seen_as: string>>, value: variant>>"
     )
+    return F.aggregate(F.sequence(F.lit(0), max_depth), top, descend)["route"]
+
+
+@dataclass(frozen=True)
+class ObservedSchema:
+    """What one scan of raw lines has found: the distinct routes of each landing day."""
+
+    routes: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "ObservedSchema":
+        """Examine every line now. Those with equal outlines are alike, and are parsed once."""
+        outline = F.col("outline")
+        outlines = lines.groupBy(_outline(F.col("raw_line")).alias("outline"), "landing_date")
+        days = outlines.count().groupBy(outline).agg(F.collect_list("landing_date").alias("days"))
+        containers = F.regexp_count(outline, F.lit(r"[{\[]"))
+        parsed = decode_json(
+            days,
+            outline,
+            lambda line: {"top": F.when(line.is_object(), line.cast("variant"))},
+        )
+        routes = parsed.select(
+            "days", F.explode_outer(_routes(F.col("top"), containers)).alias("route")
+        )
+        dated = routes.select(F.explode_outer("days").alias("landing_date"), "route")
+        return cls(checkpointed(dated.distinct()))
+
+    def _fields(self, *keys: str) -> DataFrame:
+        stops = self.routes.select(*keys, "route", F.inline("route"))
+        seen_as = F.array_sort(F.collect_set("seen_as"))
+        data_type = (
+            F.when(F.size(seen_as) == 1, seen_as[0])
+            .when(seen_as == F.lit(["bigint", "double"]), "double")
+            .otherwise("string")
+        )
+        types = stops.groupBy(*keys, "field_path").agg(data_type.alias("data_type"))
+        # A route counts if it leads through containers to something else.
+        is_last = F.col("field_path") == F.element_at("route", -1).field_path
+        return (
+            stops.join(lookup_side(types), [*keys, "field_path"])
+            .groupBy(*keys, "route")
+            .agg(
+                F.bool_and(F.col("data_type").isin(*_CONTAINERS) != is_last).alias("counts"),
+                F.collect_set(F.struct("field_path", "data_type")).alias("fields"),
+            )
+            .where("counts")
+            .select(*keys, F.inline("fields"))
+            .distinct()
+        )
+
+    def fields(self) -> DataFrame:
+        """Each `field_path` with its `data_type`, merged over all days."""
+        return self._fields()
+
+    def changes(self) -> DataFrame:
+        """Each day's fields beside those of the landing day before it.
 
-    def stop(step: Column, index: Column) -> Column:
-        next_step = F.get("steps", index + 1)
-        seen_as = F.when(next_step.isNull(), leaf_type).when(next_step == "[]", "array")
-        return record(
-            field_path=_path(index + 1),
-            seen_as=seen_as.otherwise("struct"),
-            ancestors=F.transform(F.slice("steps", 1, index), lambda _, above: _path(above + 1)),
+        `change` is `added`, `removed`, `retyped` or `same`. On the first day everything is added.
+        """
+        fields = checkpointed(self._fields("landing_date"))
+        following = F.lead("landing_date").over(Window.orderBy("landing_date"))
+        days = self.routes.select("landing_date").distinct().withColumn("following", following)
+        previous = fields.join(days.dropna(), "landing_date").selectExpr(
+            "following as landing_date", "field_path", "data_type as previous_type"
         )
+        change = (
+            F.when(F.isnull("previous_type"), "added")
+            .when(F.isnull("data_type"), "removed")
+            .when(F.col("data_type") != F.col("previous_type"), "retyped")
+            .otherwise("same")
+        )
+        compared = fields.join(previous, ["landing_date", "field_path"], "full")
+        return compared.withColumn("change", change)
+
+
+def infer_raw_schema(lines: DataFrame) -> DataFrame:
+    """A `field_path` and merged `data_type` for everything found in the lines' JSON objects."""
+    return ObservedSchema.of(lines).fields()
 
-    stops = _leaves(lines).select(F.inline(F.transform("steps", stop)))
-    seen_as = F.array_sort(F.collect_set("seen_as"))
-    data_type = (
-        F.when(F.size(seen_as) == 1, seen_as[0])
-        .when(seen_as == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
-    paths = checkpointed(
-        stops.groupBy("field_path").agg(*named(data_type=data_type, ancestors=F.min("ancestors")))
-    )
 
-    lineage = paths.select("field_path", "data_type", F.explode("ancestors").alias("ancestor"))
-    mixed = paths.where("data_type = 'string'").select(F.col("field_path").alias("ancestor"))
-    hidden = lineage.join(mixed, "ancestor", "left_semi")
-    occupied = lineage.where("data_type != 'struct'").select(F.col("ancestor").alias("field_path"))
-    structs = paths.where("data_type = 'struct'")
-    hollow = structs.join(occupied.distinct(), "field_path", "left_anti")
-    left_out = hidden.select("field_path").union(hollow.select("field_path"))
-    return paths.join(left_out, "field_path", "left_anti").select("field_path", "data_type")
+def raw_schema_changes(lines: DataFrame) -> DataFrame:
+    """Per landing day, the fields that appeared, vanished, changed type or stayed the same."""
+    return ObservedSchema.of(lines).changes()

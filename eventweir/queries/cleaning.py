@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import decode_json
+from eventweir.functions.json_values import canonical_json
 from eventweir.operators import cleaning, rules, schema_inference, traffic
 from eventweir.plans.refresh import refresh_clean_table
 from eventweir.queries.sql_parts import CLEAN_COLUMNS, RAW, RULES, as_json, dates_between
@@ -18,8 +18,8 @@ def lay_out_raw_zone(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_zone.parse_lines(tables.event_lines(spark, data_dir))
+def _raw(spark: SparkSession, data_dir: str, with_payload: bool = True) -> DataFrame:
+    return raw_zone.parse_lines(tables.event_lines(spark, data_dir), with_payload)
 
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_inference.infer_raw_schema(lines)
 
 
+def raw_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing day's fields against the day before, as the cleaning job reports them."""
+    lines = raw_zone.read_lines(spark, lay_out_raw_zone(spark, data_dir))
+    return schema_inference.raw_schema_changes(lines)
+
+
 def daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of every landing day."""
     return traffic.daily_row_counts(tables.event_lines(spark, data_dir))
@@ -81,7 +87,7 @@ CLEAN_EVENTS_SQL = f"WITH {RAW} SELECT {CLEAN_COLUMNS} FROM clean"
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning would read, find valid and keep."""
-    return cleaning.stage_counts(_raw(spark, data_dir))
+    return cleaning.stage_counts(_raw(spark, data_dir, with_payload=False))
 
 
 STAGE_COUNTS_SQL = f"""
@@ -93,7 +99,7 @@ FROM checked"""
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, distinct events per date, type and platform, straight from the raw lines."""
-    return traffic.daily_event_counts(_raw(spark, data_dir))
+    return traffic.daily_event_counts(_raw(spark, data_dir, with_payload=False))
 
 
 DAILY_EVENT_COUNTS_SQL = f"""
@@ -102,7 +108,7 @@ WITH {RAW} SELECT event_date, event_name, platform, count(*) AS events FROM clea
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event name and platform of every raw row, trimmed and in lower case."""
-    events = cleaning.normalize_labels(_raw(spark, data_dir))
+    events = cleaning.normalize_labels(_raw(spark, data_dir, with_payload=False))
     return events.select("landing_date", "event_id", "event_name", "platform")
 
 
@@ -112,7 +118,7 @@ WITH {RAW} SELECT landing_date, event_id, event_name, platform FROM checked"""
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of every raw row as sent, beside its instant or null."""
-    events = cleaning.parse_event_time(_raw(spark, data_dir))
+    events = cleaning.parse_event_time(_raw(spark, data_dir, with_payload=False))
     return events.select("landing_date", "event_id", "event_time", "event_ts")
 
 
@@ -130,12 +136,9 @@ WITH {RAW} SELECT landing_date, event_id, event_time, event_ts, event_date FROM
 
 def serialize_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's payload in one spelling, compact and with sorted keys."""
-    payloads = decode_json(
-        tables.event_feed(spark, data_dir),
-        F.col("properties"),
-        lambda payload: {"properties": payload.cast("variant")},
-    )
-    return cleaning.serialize_properties(payloads).select("delivery_id", "properties_json")
+    payload = F.nullif(canonical_json(F.col("properties")), F.lit("null"))
+    deliveries = tables.event_feed(spark, data_dir).withColumn("properties", payload)
+    return cleaning.serialize_properties(deliveries).select("delivery_id", "properties_json")
 
 
 SERIALIZED_PAYLOADS_SQL = f"""

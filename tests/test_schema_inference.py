@@ -1,10 +1,11 @@
 import json
 import random
+from contextlib import suppress
 
-from eventweir.operators.schema_inference import infer_raw_schema
+from eventweir.operators.schema_inference import infer_raw_schema, raw_schema_changes
 from eventweir.queries import cleaning
 from eventweir.schema import RAW_LINES
-from tests.builders import frame, text_line
+from tests.builders import day, frame, text_line
 from tests.comparing import run_sql
 
 TYPE_NAMES = {bool: "boolean", float: "double", str: "string", list: "array", dict: "struct"}
@@ -31,7 +32,8 @@ def schema_of(values: list, path: str) -> dict[str, str]:
         below = members_of(values, f"{path}.")
         return {path: "struct", **below} if below else {}
     if kinds == {"array"}:
-        return {path: "array", **schema_of(sum(values, []), f"{path}[]")}
+        below = schema_of(sum(values, []), f"{path}[]")
+        return {path: "array", **below} if below else {}
     if kinds == {"bigint", "double"}:
         return {path: "double"}
     return {path: kinds.pop() if len(kinds) == 1 else "string"}
@@ -67,12 +69,51 @@ def test_random_nested_values_match_a_recursive_merge(spark):
     assert dict(infer_raw_schema(lines).collect()) == members_of(objects)
 
 
-def test_the_whole_zone_matches_a_recursive_merge(spark, data_dir):
-    objects = []
-    for row in run_sql("SELECT raw_line FROM event_lines", data_dir):
-        try:
-            objects.append(json.loads(row["raw_line"]))
-        except json.JSONDecodeError:
-            continue
-    expected = members_of([value for value in objects if isinstance(value, dict)])
+def test_no_line_stands_in_for_another_that_differs_in_keys_types_or_validity(spark):
+    texts = [
+        *('{"x":[{"id":2},{"ID":3}]}', '{"x":[{"id":1}]}'),
+        *(f'{{"n":{number}}}' for number in (2**63 - 1, 2**63)),
+        *(f'{{"m":{number}}}' for number in (1, -(2**63))),
+        '{"a.b":1,"a":{"b":1},"k\\":1":"v\\":"}',
+        # These are corrupted on purpose.
+        *('{"bad":"\\q"}', '{"bad":"\t"}', '{"bad":012}', '{"bad":1.}', '{"bad":"open}'),
+    ]
+    lines = frame(spark, RAW_LINES, list(map(text_line, texts)))
+    assert dict(infer_raw_schema(lines).collect()) == {
+        **{"x": "array", "x[]": "struct", "x[].id": "bigint", "x[].ID": "bigint"},
+        **{"n": "double", "m": "bigint", "a": "struct", "a.b": "bigint", 'k":1': "string"},
+    }
+
+
+def test_a_day_is_compared_with_the_last_that_had_any_lines(spark):
+    texts = {0: '{"a":1,"b":1}', 5: '{"a":1.5,"c":null}', 6: "no object", 9: '{"a":1.5}'}
+    lines = frame(spark, RAW_LINES, [text_line(text, landed) for landed, text in texts.items()])
+    assert sorted(map(tuple, raw_schema_changes(lines).collect())) == [
+        (day(0), "a", "bigint", None, "added"),
+        (day(0), "b", "bigint", None, "added"),
+        (day(5), "a", "double", "bigint", "retyped"),
+        (day(5), "b", None, "bigint", "removed"),
+        (day(5), "c", "string", None, "added"),
+        (day(6), "a", None, "double", "removed"),
+        (day(6), "c", None, "string", "removed"),
+        (day(9), "a", "double", None, "added"),
+    ]
+
+
+def test_the_whole_zone_and_each_day_match_a_recursive_merge(spark, data_dir):
+    objects = {}
+    for row in run_sql("SELECT * FROM event_lines ORDER BY landing_date", data_dir):
+        found = objects.setdefault(row["landing_date"], [])
+        with suppress(json.JSONDecodeError):
+            found += [value for value in [json.loads(row["raw_line"])] if isinstance(value, dict)]
+    expected = members_of(sum(objects.values(), []))
     assert dict(cleaning.infer_raw_schema(spark, data_dir).collect()) == expected
+
+    schemas = list(map(members_of, objects.values()))
+    compared = [
+        (date, path, today.get(path), before.get(path))
+        for date, today, before in zip(objects, schemas, [{}, *schemas])
+        for path in today | before
+    ]
+    changes = cleaning.raw_schema_changes(spark, data_dir).drop("change")
+    assert sorted(map(tuple, changes.collect())) == sorted(compared)
