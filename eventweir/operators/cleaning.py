@@ -138,15 +138,15 @@ def tally_copies(raw: DataFrame, contract: EventContract = DEFAULT_CONTRACT) ->
     return project_clean_columns(tallied.select("event_id", "first.*", "copies"), "copies")
 
 
-def stage_measures() -> list[Column]:
+def stage_measures(is_kept: Column) -> list[Column]:
     """The aggregates over `tally_copies` that count rows read, valid and kept."""
     return named(
         raw_rows=F.zeroifnull(F.sum("copies")),
         valid_rows=F.zeroifnull(F.sum(F.when(F.isnotnull("event_id"), F.col("copies")))),
-        output_rows=F.count("event_id"),
+        output_rows=F.count_if(is_kept),
     )
 
 
 def stage_counts(raw: DataFrame, contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
     """One row that tells what cleaning would do: `raw_rows`, `valid_rows`, `output_rows`."""
-    return tally_copies(raw, contract).agg(*stage_measures())
+    return tally_copies(raw, contract).agg(*stage_measures(F.isnotnull("event_id")))

@@ -3,19 +3,20 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named
-from eventweir.schema import BIGINT, CLEAN_EVENTS, TIMESTAMP, layout
+from eventweir.functions.frames import lookup_side, named
+from eventweir.schema import BIGINT, CLEAN_EVENTS, layout
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import ROWS_PER_FILE, clean_table
-from eventweir.sources.files import Location
-from eventweir.sources.scratch import checkpointed, written
+from eventweir.sources.erasures import CUTOFFS, latest_requests, record_erasures
+from eventweir.sources.files import Location, read_parquet_or_nothing
+from eventweir.sources.scratch import briefly_written, checkpointed
 
 log = logging.getLogger(__name__)
 
-RECEIPTS = layout(user_id=BIGINT, requested_at=TIMESTAMP, erased_events=BIGINT)
+RECEIPTS = layout(CUTOFFS, erased_events=BIGINT)
 
 
 def _events_with_file(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -70,54 +71,65 @@ def compact_clean_table(
     )
 
 
+class CopiesRemain(RuntimeError):
+    """Events were erased from a table, but a stopped run's leftovers may still hold them."""
+
+
+def _is_erased() -> Column:
+    return (F.col("event_ts") <= F.col("requested_at")).eqNullSafe(True)
+
+
+def _may_hold_erased(leftover: Location, cutoffs: DataFrame) -> bool:
+    """A copy that was never completed cannot be searched, so it is always suspect."""
+    rows = leftover / "rows"
+    if not (leftover / "done").exists():
+        return rows.exists()
+    copies = read_parquet_or_nothing(leftover.spark, rows.path, CLEAN_EVENTS)
+    return not copies.join(lookup_side(cutoffs), "user_id").where(_is_erased()).isEmpty()
+
+
 def erase_user_events(requests: DataFrame, clean_path: str, receipts_path: str) -> None:
     """Remove every event up to its user's latest request, and leave a receipt for each user.
 
-    Only dates that hold such events are rewritten. A run's receipts are written first, but only
-    count once its deletion is complete, so a stop neither drops nor doubles them.
+    Only dates that hold such events are rewritten, and later loads keep such events out. A run's
+    receipts are written first, but are only issued once no file under the table can hold an erased
+    event. If a stopped run has left such a copy, `CopiesRemain` names it after the deletion. The
+    first run after it is gone issues the receipts, so a stop neither drops nor doubles them.
     """
     spark = requests.sparkSession
     Location(spark, clean_path).require("clean table")
     table = clean_table(spark, clean_path)
     table.finish_replacements()
-    cutoffs = (
-        requests.where("user_id is not null")
-        .groupBy("user_id")
-        .agg(F.max("requested_at").alias("requested_at"))
-    )
+    record_erasures(requests, clean_path)
+    cutoffs = latest_requests(requests)
+    run = len(Location(spark, f"{receipts_path}/_finished").partition_values("run"))
+    receipt_log = BatchLog(spark, receipts_path, RECEIPTS)
+
     # Events meet their cutoff by user and date, so no task gets all of a busy user's events.
     user_day = ["user_id", "event_date"]
-    affected = written(
-        table.read()
-        .groupBy(user_day)
-        .agg(F.min("event_ts").alias("first_ts"))
-        .join(cutoffs, "user_id")
-        .where("first_ts <= requested_at")
-        .drop("first_ts")
-    )
-    dates = table.rows_per_date(affected).keys()
-    events = table.read_all_columns(dates).join(affected, user_day, "left")
-    is_erased = (F.col("event_ts") <= F.col("requested_at")).eqNullSafe(True)
-
-    totals = events.where(is_erased).groupBy("user_id").agg(F.count("*").alias("erased_events"))
-    receipts = cutoffs.join(totals, "user_id", "left").fillna({"erased_events": 0})
-    run = _finished_runs(spark, receipts_path)
-    BatchLog(spark, receipts_path, RECEIPTS).write(receipts, run)
-
-    remaining = events.where(~is_erased).drop("requested_at")
-    table.replace_dates(remaining, dates, confirm=f"{receipts_path}/_finished/run={run}")
+    days = table.read().groupBy(user_day).agg(F.min("event_ts").alias("event_ts"))
+    with briefly_written(days.join(cutoffs, "user_id").where(_is_erased())) as affected:
+        dates = table.rows_per_date(affected).keys()
+        events = table.read_all_columns(dates).join(affected.drop("event_ts"), user_day, "left")
+        totals = events.where(_is_erased()).groupBy("user_id").count()
+        receipts = cutoffs.join(totals, "user_id", "left")
+        receipt_log.write(receipts.withColumn("erased_events", F.zeroifnull("count")), run)
+        remaining = events.where(~_is_erased()).drop("requested_at")
+        table.replace_dates(remaining, dates, confirm=f"{receipts_path}/_finished/run={run}")
     log.info("erased events on %d dates of %s", len(dates), clean_path)
 
-
-def _finished_runs(spark: SparkSession, receipts_path: str) -> int:
-    return len(Location(spark, f"{receipts_path}/_finished").partition_values("run"))
+    promised = latest_requests(receipt_log.read())
+    if suspects := [left.path for left in table.leftovers() if _may_hold_erased(left, promised)]:
+        raise CopiesRemain(f"receipts are withheld until you delete {suspects} and run this again")
+    Location(spark, f"{receipts_path}/_issued/run={run}").make_folder()
 
 
 def read_receipts(spark: SparkSession, receipts_path: str) -> DataFrame:
     """For each user who asked: their latest request and the events erased over all runs."""
-    runs = BatchLog(spark, receipts_path, RECEIPTS)
+    issued = Location(spark, f"{receipts_path}/_issued").partition_values("run")
     return (
-        runs.read(before=_finished_runs(spark, receipts_path))
+        BatchLog(spark, receipts_path, RECEIPTS)
+        .read(before=max(map(int, issued), default=-1) + 1)
         .groupBy("user_id")
         .agg(*named(requested_at=F.max("requested_at"), erased_events=F.sum("erased_events")))
     )

@@ -17,10 +17,12 @@ from eventweir.operators.cleaning import (
     without_known_ids,
 )
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
+from eventweir.operators.schema_inference import ObservedSchema
 from eventweir.schema import RAW_LINES, STRING, layout
 from eventweir.sources.dated_table import DatedTable, clean_table
+from eventweir.sources.erasures import flag_erased, without_erased
 from eventweir.sources.partitions import Replacing, gathered, write_files
-from eventweir.sources.raw_zone import read_raw_events
+from eventweir.sources.raw_zone import parse_lines, read_lines
 from eventweir.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -36,25 +38,37 @@ class RefreshCounts(NamedTuple):
     output_rows: int
 
 
+class RefreshReport(NamedTuple):
+    """A refresh's counts, and the schema it found: see its `fields()` and `changes()`."""
+
+    counts: RefreshCounts
+    raw_schema: ObservedSchema
+
+
 def refresh_clean_table(
     spark: SparkSession, raw_path: str, clean_path: str, contract: EventContract = DEFAULT_CONTRACT
-) -> RefreshCounts:
+) -> RefreshReport:
     """Replace the clean table with the valid, distinct events of the raw zone.
 
-    The zone is scanned once. The counts are observed in the stage that writes, the only one
-    whose tasks are never counted twice when lost work is repeated.
+    One light scan observes the schema of all lines, and one cleans them. The counts are observed
+    in the stage that writes, the only one whose tasks are never counted twice when lost work is
+    repeated. Events that were erased from the table stay out of it.
     """
-    raw = read_raw_events(spark, raw_path)
-    log.info("raw schema:\n%s", raw.schema.treeString())
+    lines = read_lines(spark, raw_path)
+    raw_schema = ObservedSchema.of(lines)
 
+    tallied = flag_erased(tally_copies(parse_lines(lines), contract), clean_path)
+    is_kept = F.isnotnull("event_id") & ~F.col("is_erased")
     observed = Observation()
-    tallied = gathered(tally_copies(raw, contract), "event_date")
-    events = tallied.observe(observed, *stage_measures()).where("event_id is not null")
-    write_files(project_clean_columns(events), clean_path, Replacing.EVERYTHING, "event_date")
+    events = gathered(tallied, "event_date").observe(observed, *stage_measures(is_kept))
+    kept = project_clean_columns(events.where(is_kept))
+    write_files(kept, clean_path, Replacing.EVERYTHING, "event_date")
 
     counts = RefreshCounts(**observed.get)
     log.info("refreshed %s: %s", clean_path, counts)
-    return counts
+    for field_path, data_type in raw_schema.fields().toLocalIterator():
+        log.info("raw field %s: %s", field_path, data_type)
+    return RefreshReport(counts, raw_schema)
 
 
 def backfill_event_dates(
@@ -79,7 +93,7 @@ def backfill_event_dates(
     in_range = F.col("event_date").between(first, last)
     rebuilt = dedupe_events(project_clean_columns(valid_events(raw, contract).where(in_range)))
     table.replace_dates(
-        without_known_ids(rebuilt, stored.where(~in_range)),
+        without_known_ids(without_erased(rebuilt, clean_path), stored.where(~in_range)),
         [first + timedelta(days=day) for day in range((last - first).days + 1)],
     )
 
@@ -90,9 +104,16 @@ def backfill_event_dates(
 def audit_raw_lines(
     lines: DataFrame, quarantine_path: str, contract: EventContract = DEFAULT_CONTRACT
 ) -> DataFrame:
-    """Return all violations, and store the rejected lines with their reasons by landing day."""
+    """Return all violations, and store the rejected lines with their reasons by landing day.
+
+    Every audited day is replaced, also if it has no rejected lines any more.
+    """
     findings = checkpointed(audit_contract(lines, contract))
     quarantine = DatedTable(lines.sparkSession, quarantine_path, QUARANTINED_LINES, "landing_date")
-    rejected = quarantine.overwrite_dates(findings.where("rejected"))
+    earlier, rejects = quarantine.dates(), findings.where("rejected")
+    rejected = quarantine.overwrite_dates(rejects)
+    if earlier:
+        audited = quarantine.rows_per_date(lines.where(quarantine.on_dates(earlier)))
+        quarantine.empty_dates(audited.keys() - quarantine.rows_per_date(rejects).keys())
     log.info("quarantined %d lines in %s", rejected, quarantine_path)
     return findings

@@ -119,7 +119,7 @@ def test_refresh_reports_counts_and_replaces_the_whole_table(spark, tmp_path):
 
     def refresh(*lines):
         write_lines(frame(spark, RAW_LINES, list(lines)), raw_path)
-        return refresh_clean_table(spark, raw_path, table.path)
+        return refresh_clean_table(spark, raw_path, table.path).counts
 
     assert refresh(line("a"), line("a"), line("b", DAY), text_line(" "), *REJECTED[:2]) == (5, 3, 2)
     assert column(table.read(), "event_date") == [day(0), day(1)]
@@ -128,3 +128,12 @@ def test_refresh_reports_counts_and_replaces_the_whole_table(spark, tmp_path):
     assert refresh(*REJECTED) == (len(REJECTED), 0, 0)
     assert refresh(text_line("")) == (0, 0, 0)
     assert column(table.read()) == []
+
+
+def test_refresh_reports_a_field_that_only_one_line_has(spark, tmp_path):
+    lines = [line("a"), line("b", landed=1), line("c", landed=1, sdk={"release": 3})]
+    write_lines(frame(spark, RAW_LINES, lines), str(tmp_path / "raw"))
+    observed = refresh_clean_table(spark, str(tmp_path / "raw"), str(tmp_path / "clean")).raw_schema
+    assert dict(observed.fields().collect())["sdk.release"] == "bigint"
+    news = observed.changes().where(F.col("landing_date") == day(1)).where("change != 'same'")
+    assert column(news, "field_path") == ["sdk", "sdk.release"]
