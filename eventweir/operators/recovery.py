@@ -1,33 +1,23 @@
 """Win back deliveries that cleaning rejects although nothing is wrong with their content."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import EXTENDED_TIME, parse_time
 from eventweir.operators.cleaning import (
     dedupe_events,
+    normalize_labels,
     project_clean_columns,
     serialize_properties,
     valid_events,
 )
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
+from eventweir.operators.versions import CONVERSIONS, Conversion
 from eventweir.schema import SCHEMA_VERSION
 
-# Gives the new value of each field that differs between a schema version and the one below it.
-Conversion = Callable[[], Mapping[str, Column]]
-
-
-def no_changes() -> Mapping[str, Column]:
-    """The conversion for a version that only added fields."""
-    return {}
-
-
-# Version 2 producers send every field of version 1 with the same meaning.
-CONVERSIONS: Mapping[int, Conversion] = {2: no_changes}
-
 
 def recover_rejected_times(
     feed: DataFrame, contract: EventContract = DEFAULT_CONTRACT
@@ -58,7 +48,7 @@ def upgrade_schema_versions(
     If an id was sent in several versions, the copy that needed the fewest steps is kept.
     """
     version = F.col("schema_version")
-    events = serialize_properties(feed).withColumn("source_version", version)
+    events = serialize_properties(normalize_labels(feed)).withColumn("source_version", version)
     for source in sorted((v for v in conversions if v > SCHEMA_VERSION), reverse=True):
         changes = {**conversions[source](), "schema_version": version - 1}
         events = events.withColumns(

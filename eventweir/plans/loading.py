@@ -30,9 +30,11 @@ from eventweir.operators.cleaning import (
 )
 from eventweir.operators.envelope import app_log_envelopes, app_log_payloads, assign_session_ids
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
+from eventweir.operators.versions import CONVERSIONS
 from eventweir.schema import BIGINT, CLEAN_EVENTS, DATE, STRING, layout
 from eventweir.sources import raw_zone
 from eventweir.sources.dated_table import clean_table
+from eventweir.sources.erasures import without_erased
 from eventweir.sources.files import read_parquet_or_nothing
 from eventweir.sources.scratch import briefly_written
 
@@ -47,7 +49,7 @@ GATE_DECISIONS = layout(
 
 
 class MergeCounts(NamedTuple):
-    """What became of a feed's rows. The four counts add up to the feed."""
+    """What became of a feed's rows. The counts add up, with erased events as already stored."""
 
     inserted: int
     already_stored: int
@@ -63,15 +65,25 @@ class ImportCounts(NamedTuple):
     written: int
 
 
+class UpgradeCounts(NamedTuple):
+    """A feed's rows, those left out for a version without a conversion, and those written."""
+
+    read: int
+    unknown_version: int
+    written: int
+
+
 def insert_new_events(events: DataFrame, clean_path: str, max_events: int | None = None) -> int:
     """Append those of the distinct clean events that the table lacks. Returns their number.
 
     Columns beyond the clean ten are stored too, as a record of where the rows came from.
+    Events that fall under one of the table's erasures stay out.
     """
     lineage = {f.name: f.dataType for f in events.schema if f.name not in CLEAN_EVENTS.names}
     table = clean_table(events.sparkSession, clean_path, **lineage)
     table.finish_replacements()
-    return table.append(without_known_ids(events, table.read(), max_events))
+    unknown = without_known_ids(events, table.read(), max_events)
+    return table.append(without_erased(unknown, clean_path))
 
 
 def _checked(lines: DataFrame, contract: EventContract) -> DataFrame:
@@ -199,10 +211,14 @@ def add_recovered_events(
 
 def add_upgraded_events(
     feed: DataFrame, clean_path: str, contract: EventContract = DEFAULT_CONTRACT
-) -> int:
-    """Add the events of every schema version that can be converted; return how many."""
+) -> UpgradeCounts:
+    """Add the events of every schema version that can be converted."""
+    is_known = F.col("schema_version").isin(*contract.versions, *CONVERSIONS)
+    read, known = feed.agg(F.count("*"), F.count_if(is_known)).first()
     events = recovery.upgrade_schema_versions(feed, contract=contract)
-    return insert_new_events(events, clean_path, feed.count())
+    counts = UpgradeCounts(read, read - known, insert_new_events(events, clean_path, known))
+    log.info("upgraded into %s: %s", clean_path, counts)
+    return counts
 
 
 def import_app_log(
