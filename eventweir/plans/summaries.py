@@ -6,20 +6,20 @@ the table and updating it are then the same aggregate, and an update never rerea
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventweir.functions.frames import literal_rows
-from eventweir.functions.times import utc_date, week_start
 from eventweir.operators.cleaning import first_deliveries, valid_events, without_known_ids
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
-from eventweir.schema import CLEAN_EVENTS, SESSION_KEY
+from eventweir.schema import CLEAN_EVENTS, SESSION_KEY, STRING, layout
 from eventweir.sources.batch_log import BatchLog
-from eventweir.sources.dated_table import DatedTable
 from eventweir.sources.files import Location
-from eventweir.sources.scratch import checkpointed
+from eventweir.sources.keyed_table import KeyedTable
+from eventweir.sources.scratch import briefly_written
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +29,30 @@ class Summary:
     """What a summary table holds.
 
     `measures` maps each column to its SQL value for a single event and the SQL aggregate that
-    combines such values. The table is partitioned by the week of the measure `dated_by`.
+    combines such values. The value may use `folded`, true for events added after the build.
+    `derived_keys` has the SQL of any key that is not a column of the events.
     """
 
     keys: Sequence[str]
     measures: Mapping[str, tuple[str, str]]
-    dated_by: str
     events_where: str = "true"
+    derived_keys: Mapping[str, str] = field(default_factory=dict)
 
-    def of_events(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def of_events(self, events: DataFrame, folded: bool = False) -> DataFrame:
         """The summary of these events alone."""
         values = [f"{value} as {name}" for name, (value, _) in self.measures.items()]
-        rows = events.where(self.events_where).withColumn("batch_id", F.lit(batch_id))
-        return self.combined(rows.selectExpr(*self.keys, *values, "batch_id"))
+        rows = events.where(self.events_where).withColumn("folded", F.lit(folded))
+        keys = [f"{self.derived_keys.get(key, key)} as {key}" for key in self.keys]
+        return self.combined(rows.selectExpr(*keys, *values))
+
+    def schema(self, spark: SparkSession) -> StructType:
+        """The columns of the summary."""
+        return self.of_events(literal_rows(spark, [], CLEAN_EVENTS)).schema
 
     def combined(self, rows: DataFrame) -> DataFrame:
         """One row per key from summary rows that cover different events."""
         totals = [F.expr(total).alias(name) for name, (_, total) in self.measures.items()]
-        merged = rows.groupBy(*self.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
-        return merged.withColumn("week", week_start(utc_date(self.dated_by)))
+        return rows.groupBy(*self.keys).agg(*totals)
 
 
 SESSIONS = Summary(
@@ -60,11 +65,10 @@ SESSIONS = Summary(
         "purchases": ("int(event_name = 'purchase')", "sum(purchases)"),
         # Relative to the table as it was first built.
         "status": (
-            "if(batch_id = 0, 'unchanged', 'inserted')",
+            "if(folded, 'inserted', 'unchanged')",
             "if(min(status) = max(status), min(status), 'updated')",
         ),
     },
-    dated_by="start_ts",
     events_where="event_name != 'signup'",
 )
 
@@ -79,60 +83,73 @@ PROFILES = Summary(
         # Counts of days cannot be added up, so the days are kept; the calendar bounds them.
         "dates": ("array(event_date)", "array_distinct(flatten(collect_set(dates)))"),
     },
-    dated_by="first_seen",
 )
 
 
 class SummaryTable:
-    """A stored summary, with a log of the events that were folded into it after it was built."""
+    """A stored summary, with a log of the ids of all events that it covers.
+
+    That log alone decides which events are new, so it does not matter whether a feed is folded in
+    before or after it is merged into the clean table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, summary: Summary):
-        no_events = literal_rows(spark, [], CLEAN_EVENTS).drop("event_time", "properties_json")
-        self.summary = summary
-        self.table = DatedTable(spark, path, summary.of_events(no_events, 0).schema, "week")
-        self.folded = BatchLog(spark, f"{path}/_log/folded", no_events.schema)
+        self._spark, self._path, self._summary = spark, path, summary
+        self._covered = BatchLog(spark, f"{path}/_log/covered", layout(event_id=STRING))
+        self._marks = Location(spark, f"{path}/_log/marks")
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._rows(self._batches()).read()
 
     def build(self, events: DataFrame) -> None:
-        """Replace the table, and its log, with the summary of these events."""
-        self.table.overwrite(self.summary.of_events(events, batch_id=0))
-        # The log appears last, so that nothing is ever folded into a half-built table.
-        Location(self.table.spark, self.folded.path).make_folder()
-
-    def fold(
-        self, feed: DataFrame, history: DataFrame, contract: EventContract = DEFAULT_CONTRACT
-    ) -> None:
-        """Add the feed's events that are neither in `history` nor folded in already.
-
-        Rows carry the number of the last batch that touched them. A batch that was logged but
-        never reached the table is thus not trusted, and the next run simply writes it again.
-        """
-        Location(self.table.spark, self.folded.path).require("summary table log")
-        self.table.finish_replacements()
-        stored = self.table.read()
-        batch_id = (stored.agg(F.max("batch_id")).first()[0] or 0) + 1
-
-        folded = self.folded.read(before=batch_id)
-        known = history.select("event_id").union(folded.select("event_id"))
-        valid = valid_events(feed, contract).select("delivery_id", *self.folded.schema.names)
-        self.folded.write(without_known_ids(first_deliveries(valid), known, feed.count()), batch_id)
-
-        keys = list(self.summary.keys)
-        additions = checkpointed(self.summary.of_events(self.folded.read_batch(batch_id), batch_id))
-        touched = stored.join(additions, keys, "left_semi").unionByName(additions)
-        weeks = self.table.rows_per_date(touched).keys()
-        rows = stored.where(self.table.on_dates(weeks)).unionByName(additions)
-        self.table.replace_dates(self.summary.combined(rows), weeks)
-        log.info("batch %d changed %d weeks of %s", batch_id, len(weeks), self.table.path)
+        """Start the table afresh as the summary of these events."""
+        batch_id = max(self._marked("finished"), default=-1) + 1
+        (self._marks / f"built={batch_id}").make_folder()
+        self._store(range(batch_id, batch_id), events, self._summary.of_events(events))
+
+    def fold(self, feed: DataFrame, contract: EventContract = DEFAULT_CONTRACT) -> None:
+        """Add the feed's events that are not covered yet. Only changed rows are written."""
+        batches, summary = self._batches(), self._summary
+        valid = valid_events(feed, contract).drop("event_time", "properties_json", "received_at")
+        covered = self._covered.read_batches(batches)
+        unknown = without_known_ids(first_deliveries(valid), covered, feed.count())
+        with briefly_written(unknown) as events:
+            touched = self._rows(batches).rows_for(events.where(summary.events_where))
+            additions = summary.of_events(events, folded=True)
+            self._store(batches, events, summary.combined(touched.unionByName(additions)))
+
+    def _marked(self, kind: str) -> list[int]:
+        return [int(batch_id) for batch_id in self._marks.partition_values(kind)]
+
+    def _batches(self) -> range:
+        """The last build and the finished folds after it."""
+        first = max(self._marked("built"), default=0)
+        batches = range(first, max(self._marked("finished"), default=-1) + 1)
+        if not batches:
+            raise FileNotFoundError(f"there is no summary table at {self._path}")
+        return batches
+
+    def _rows(self, batches: range) -> KeyedTable:
+        schema = self._summary.schema(self._spark)
+        return KeyedTable(self._spark, self._path, schema, self._summary.keys, len(batches))
+
+    def _store(self, batches: range, events: DataFrame, changed: DataFrame) -> None:
+        """The mark comes last, so a stopped batch counts for nothing and is written again."""
+        added = self._covered.write(events, batches.stop)
+        self._rows(batches).write_next(changed)
+        (self._marks / f"finished={batches.stop}").make_folder()
+        log.info("batch %d added %d events to %s", batches.stop, added, self._path)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The stored session table."""
-    return SummaryTable(spark, path, SESSIONS).table.read().drop("batch_id", "week")
+    return SummaryTable(spark, path, SESSIONS).read()
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The stored user profiles."""
-    profiles = SummaryTable(spark, path, PROFILES).table.read()
+    profiles = SummaryTable(spark, path, PROFILES).read()
     return profiles.selectExpr(
         "user_id",
         "first_seen",

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.plans import loading, maintenance, summaries
+from eventweir.plans import loading, maintenance, retention, summaries
 from eventweir.queries.cleaning import lay_out_raw_zone
 from eventweir.queries.sql_parts import (
     CLEAN_COLUMNS,
@@ -112,14 +112,22 @@ def upgrade_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(spark, path, source_version=BIGINT, delivery_id=BIGINT).read()
 
 
+# In this feed, later versions still send their payloads in the shape of version 1.
 UPGRADED_EVENTS_SQL = f"""
 WITH {FEED}
 SELECT {CLEAN_COLUMNS}, source_version, delivery_id
 FROM (SELECT * REPLACE (1::BIGINT AS schema_version), schema_version AS source_version FROM checked)
-WHERE source_version IN (1, 2) AND {passes_rules()}
+WHERE source_version IN (1, 2, 3) AND {passes_rules()}
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY source_version, delivery_id) = 1"""
 
 
+def upgrade_versioned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a feed whose payloads differ by version in the shape of version 1; return the table."""
+    path = new_workspace(spark, "upgraded")
+    loading.add_upgraded_events(tables.versioned_feed(spark, data_dir), path)
+    return clean_table(spark, path, source_version=BIGINT, delivery_id=BIGINT).read()
+
+
 def erase_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the erasure requests on a copy of the history, and return what remains."""
     path, requests = _working_copy(spark, data_dir), tables.erasure_requests(spark, data_dir)
@@ -138,7 +146,7 @@ def _summary_with_feed(spark: SparkSession, data_dir: str, summary: summaries.Su
     path, history = new_workspace(spark, "summary"), tables.event_history(spark, data_dir)
     table = summaries.SummaryTable(spark, path, summary)
     table.build(history)
-    table.fold(tables.event_feed(spark, data_dir), history)
+    table.fold(tables.event_feed(spark, data_dir))
     return path
 
 
@@ -170,3 +178,25 @@ SELECT user_id, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
        count(DISTINCT event_date) AS active_days,
        last(platform ORDER BY event_ts, event_id) AS last_platform
 FROM merged GROUP BY user_id"""
+
+
+EXPIRY_CUTOFFS = (date(2026, 3, 9), date(2026, 3, 23))
+
+
+def expire_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire a copy of the history in two runs, and return each user's months over all time."""
+    clean_path, summary_path = _working_copy(spark, data_dir), new_workspace(spark, "months")
+    for cutoff in EXPIRY_CUTOFFS:
+        retention.expire_old_events(spark, clean_path, summary_path, cutoff)
+    return retention.monthly_activity(spark, clean_path, summary_path)
+
+
+MONTHLY_ACTIVITY_SQL = f"""
+WITH {HISTORY}
+SELECT user_id, date_trunc('month', event_date)::DATE AS month_start,
+       count(*) FILTER (event_date < '{EXPIRY_CUTOFFS[-1]}') AS expired_events,
+       count(*) - expired_events AS live_events,
+       count(*) FILTER (event_name = 'purchase') AS purchases,
+       count(DISTINCT event_date)::INT AS active_days, count(DISTINCT platform)::INT AS platforms,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM history GROUP BY user_id, month_start"""

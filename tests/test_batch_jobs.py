@@ -1,12 +1,15 @@
 """What the batch jobs leave on disk, also when they are stopped and run again."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.plans import loading, maintenance, refresh, summaries
+from eventweir.plans import loading, maintenance, refresh, retention, summaries
 from eventweir.schema import APP_LOG, CLEAN_EVENTS, ERASURE_REQUESTS, FEED, RAW_LINES
 from eventweir.sources import dated_table, raw_zone
 from eventweir.sources.dated_table import DatedTable, clean_table
+from eventweir.sources.keyed_table import KeyedTable
 from tests.builders import (
     DAY,
     activity,
@@ -93,7 +96,7 @@ def test_a_mistyped_path_does_not_pass_for_an_empty_table(spark, tmp_path):
         loading.load_landing_days(spark, typo, out, out)
     with pytest.raises(FileNotFoundError, match="no summary table"):
         profiles = summaries.SummaryTable(spark, typo, summaries.PROFILES)
-        profiles.fold(frame(spark, FEED, []), frame(spark, CLEAN_EVENTS, []))
+        profiles.fold(frame(spark, FEED, []))
 
 
 def test_importing_again_writes_nothing(spark, table):
@@ -135,6 +138,12 @@ def test_the_audit_quarantines_rejected_lines_but_not_warned_ones(spark, tmp_pat
     assert tuples(quarantined) == [(day(1), "require_event_id,bad_payload")]
 
 
+def test_a_day_audited_again_loses_its_old_rejects(spark, tmp_path):
+    refresh.audit_raw_lines(frame(spark, RAW_LINES, [line(""), line("", landed=1)]), str(tmp_path))
+    refresh.audit_raw_lines(frame(spark, RAW_LINES, [line("mended")]), str(tmp_path))
+    assert column(spark.read.parquet(str(tmp_path)), "landing_date") == [day(1)]
+
+
 def test_compaction_keeps_every_row_and_column_in_few_files(spark, table, tmp_path):
     table.append(frame(spark, CLEAN_EVENTS, [event("first"), event("tidy", DAY)]))
     for load in range(4):
@@ -184,23 +193,90 @@ def test_a_stopped_erasure_is_finished_with_true_receipts(spark, table, tmp_path
     assert tuples(erased) == [(7, 2), (9, 0)]
 
 
-@pytest.mark.parametrize("stop", [(DatedTable, "replace_dates"), (dated_table, "write_files")])
-def test_a_stopped_fold_and_overlapping_feeds_count_each_event_once(spark, tmp_path, stop):
+def test_no_receipt_is_issued_while_a_leftover_holds_an_erased_event(spark, table, tmp_path):
+    for event_id in "ab":
+        table.append(frame(spark, CLEAN_EVENTS, [event(event_id)]))
+    with stopped_at(dated_table, "write_files"):
+        maintenance.compact_clean_table(spark, table.path)
+    requests = frame(spark, ERASURE_REQUESTS, [{"user_id": 7, "requested_at": at(0)}])
+    receipts = str(tmp_path / "receipts")
+
+    with pytest.raises(maintenance.CopiesRemain, match="_staging"):
+        maintenance.erase_user_events(requests, table.path, receipts)
+    assert table.read().isEmpty() and maintenance.read_receipts(spark, receipts).isEmpty()
+    shutil.rmtree(tmp_path / "clean" / "_staging")
+    maintenance.erase_user_events(requests, table.path, receipts)
+    assert column(maintenance.read_receipts(spark, receipts), "erased_events") == [2]
+
+
+def test_no_load_brings_an_erased_event_back(spark, table, tmp_path):
+    raw = str(tmp_path / "raw")
+    raw_zone.write_lines(frame(spark, RAW_LINES, [line("erased"), line("later", 1)]), raw)
+    refresh.refresh_clean_table(spark, raw, table.path)
+    requests = frame(spark, ERASURE_REQUESTS, [{"user_id": 7, "requested_at": at(0)}])
+    maintenance.erase_user_events(requests, table.path, str(tmp_path / "receipts"))
+
+    assert refresh.refresh_clean_table(spark, raw, table.path).counts == (2, 2, 1)
+    refresh.backfill_event_dates(raw_zone.read_raw_events(spark, raw), table.path, day(0), day(0))
+    loading.merge_new_events(frame(spark, FEED, [delivery(1, "erased")]), table.path)
+    loading.load_landing_days(spark, raw, table.path, str(tmp_path / "ledger"))
+    assert column(table.read()) == ["later"]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_fold_and_overlapping_feeds_count_each_event_once(spark, tmp_path, after):
     history = frame(spark, CLEAN_EVENTS, [event("a"), event("b", session_id="quiet")])
-    sessions = summaries.SummaryTable(spark, str(tmp_path), summaries.SESSIONS)
-    sessions.build(history)
-    # The second delivery moves its session's start into an earlier week's partition.
     first = [delivery(1, "a"), delivery(2, "c", -8 * DAY)]
     second = [*first, delivery(3, "d", 9 * DAY), delivery(4, "e", session_id="fresh")]
-
-    with stopped_at(*stop):
-        sessions.fold(frame(spark, FEED, first), history)
-    sessions.fold(frame(spark, FEED, second), history)
-    sessions.fold(frame(spark, FEED, second), history)
-
-    stored = summaries.read_sessions(spark, str(tmp_path)).select("session_id", "events", "status")
-    assert tuples(stored) == [
+    paths = str(tmp_path / "sessions"), str(tmp_path / "profiles")
+    for path, summary in zip(paths, (summaries.SESSIONS, summaries.PROFILES)):
+        stored = summaries.SummaryTable(spark, path, summary)
+        stored.build(history)
+        with stopped_at(KeyedTable, "write_next", after):
+            stored.fold(frame(spark, FEED, first))
+        stored.fold(frame(spark, FEED, second))
+        stored.fold(frame(spark, FEED, second))
+
+    sessions = summaries.read_sessions(spark, paths[0]).select("session_id", "events", "status")
+    assert tuples(sessions) == [
         ("fresh", 1, "inserted"),
         ("quiet", 1, "unchanged"),
         ("s1", 3, "updated"),
     ]
+    profiles = summaries.read_profiles(spark, paths[1])
+    assert tuples(profiles.select("events", "active_days")) == [(5, 3)]
+
+
+def test_a_fold_after_a_merge_counts_and_writes_only_its_own_rows(spark, table, tmp_path):
+    table.overwrite(frame(spark, CLEAN_EVENTS, [event(str(n), user_id=n) for n in range(50)]))
+    profiles = summaries.SummaryTable(spark, str(tmp_path / "profiles"), summaries.PROFILES)
+    profiles.build(table.read())
+    sent = frame(spark, FEED, [delivery(1, "new")])
+    loading.merge_new_events(sent, table.path)
+    profiles.fold(sent)
+    assert sum(column(profiles.read(), "events")) == 51
+    assert spark.read.parquet(str(tmp_path / "profiles" / "batch_id=1")).count() == 1
+
+    profiles.build(table.read().where("user_id = 7"))
+    profiles.fold(sent)
+    assert column(profiles.read(), "events") == [2]
+
+
+@pytest.mark.parametrize(
+    "stop", [(DatedTable, "replace_dates"), (dated_table, "write_files", True)]
+)
+def test_a_stopped_expiry_and_late_events_keep_the_totals_true(spark, table, tmp_path, stop):
+    events = [event("a"), event("b", DAY, platform="web"), event("c", 2 * DAY)]
+    table.overwrite(frame(spark, CLEAN_EVENTS, events))
+    untouched, summary = files_of(tmp_path, 2), str(tmp_path / "months")
+    with stopped_at(*stop):
+        retention.expire_old_events(spark, table.path, summary, day(2))
+    retention.expire_old_events(spark, table.path, summary, day(2))
+    table.append(frame(spark, CLEAN_EVENTS, [event("late")]))
+    assert retention.expire_old_events(spark, table.path, summary, day(2)) == 1
+    assert retention.expire_old_events(spark, table.path, summary, day(2)) == 0
+
+    assert column(table.read()) == ["c"] and files_of(tmp_path, 2) == untouched
+    months = retention.monthly_activity(spark, table.path, summary)
+    totals = months.select("expired_events", "live_events", "active_days", "platforms")
+    assert tuples(totals) == [(3, 1, 3, 2)]
