@@ -1,63 +1,74 @@
 """The commands that run streaming jobs."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.cli.arguments import Arguments, Command
-from eventweir.streaming import activity, feed
+from eventweir.functions.times import EPOCH, end_of_day
+from eventweir.streaming import activity, feed, runner
 from eventweir.streaming.checkouts import CheckoutMonitor
-from eventweir.streaming.runner import run
+from eventweir.streaming.logins import LoginMonitor
+from eventweir.streaming.monitor import Monitor
+
+
+def _run(args: Arguments, job: DataStreamWriter) -> None:
+    runner.run(args.spark, job, args.progress, args.every)
 
 
 def stream_clean(args: Arguments) -> None:
     """Append each valid delivered event to the clean table once."""
-    deliveries = args.delivery_stream()
-    job = feed.clean_stream(
-        deliveries, args.clean, args.late, args.allowed_delay, args.retry_days, args.contract
-    )
-    run(job, args.progress, args.every)
+    paths = args.clean, args.late
+    _run(args, feed.clean_stream(args.delivery_stream(), *paths, args.allowed_delay, args.contract))
 
 
 def stream_quarantine(args: Arguments) -> None:
     """Route invalid deliveries to the quarantine and valid ones to the output."""
-    job = feed.quarantine_stream(
-        args.delivery_stream(), args.quarantine, args.output, args.contract
-    )
-    run(job, args.progress, args.every)
+    paths = args.quarantine, args.output
+    _run(args, feed.quarantine_stream(args.delivery_stream(), *paths, args.contract))
 
 
 def stream_counts(args: Arguments) -> None:
     """Keep hourly counts of valid, distinct events."""
-    job = feed.hourly_counts_stream(
-        args.delivery_stream(), args.output, args.allowed_delay, args.retry_days, args.contract
-    )
-    run(job, args.progress, args.every)
+    deliveries = args.delivery_stream()
+    job = feed.hourly_counts_stream(deliveries, args.output, args.allowed_delay, args.contract)
+    _run(args, job)
 
 
 def stream_revenue(args: Arguments) -> None:
     """Keep the daily revenue table current."""
-    job = feed.revenue_stream(args.delivery_stream(), args.output, args.retry_days, args.contract)
-    run(job, args.progress, args.every)
+    _run(args, feed.revenue_stream(args.delivery_stream(), args.output, args.contract))
 
 
-def stream_live_users(args: Arguments) -> None:
+def stream_live_users(args: Arguments) -> DataFrame:
     """Count the distinct users of the past hour, every quarter hour."""
-    job = activity.live_users_stream(args.event_stream(), args.output, args.disorder)
-    run(job, args.progress, args.every)
+    _run(args, activity.live_users_stream(args.event_stream(), args.output))
+    return activity.read_live_users(args.spark, args.output)
 
 
 def stream_visits(args: Arguments) -> None:
     """Group events into visits by inactivity."""
-    job = activity.visits_stream(args.event_stream(), args.output, disorder=args.disorder)
-    run(job, args.progress, args.every)
-    activity.store_open_visits(args.spark, args.output, args.progress)
+    _run(args, activity.visits_stream(args.event_stream(), args.output))
 
 
-def stream_checkouts(args: Arguments) -> None:
+def _alert(args: Arguments, monitor: Monitor) -> DataFrame:
+    if args.complete_through is None and args.complete_after is None:
+        raise SystemExit("alerts need --complete-through or --complete-after")
+    _run(args, monitor.stream(args.event_stream(), args.complete_after))
+    if args.complete_through is not None:
+        monitor.judge_through(end_of_day((args.complete_through - EPOCH.date()).days))
+    return monitor.alerts()
+
+
+def stream_checkouts(args: Arguments) -> DataFrame:
     """Raise an alert for each checkout that no purchase follows."""
-    monitor = CheckoutMonitor(args.spark, args.output)
-    run(monitor.stream(args.event_stream()), args.progress, args.every)
-    if args.complete:
-        monitor.close_input()
+    return _alert(args, CheckoutMonitor(args.spark, args.output))
+
+
+def stream_logins(args: Arguments) -> DataFrame:
+    """Raise an alert for each login that succeeds after repeated failures."""
+    return _alert(args, LoginMonitor(args.spark, args.output))
 
 
 def hours(text: str) -> timedelta:
@@ -66,17 +77,19 @@ def hours(text: str) -> timedelta:
 
 _RUN = {"every": {"help": "keep running, such as '5 minutes'; by default, stop when caught up"}}
 _FEED = _RUN | {"max_files": {"type": int, "help": "the most input files in one batch"}}
-_RETRIES = {"retry_days": {"type": int, "help": "look for an id only this near its own date"}}
 _DELAY = {"allowed_delay": {"type": hours, "default": feed.ALLOWED_DELAY, "metavar": "HOURS"}}
-_DISORDER = {"disorder": {"type": hours, "default": activity.DISORDER, "metavar": "HOURS"}}
-_COMPLETE = {"complete": {"action": "store_true", "help": "the newest date has fully arrived"}}
+_COMPLETE = {
+    "complete_through": {"type": date.fromisoformat, "help": "the last date that is complete"},
+    "complete_after": {"type": hours, "metavar": "HOURS", "help": "how soon all events arrive"},
+}
 
 COMMANDS = [
-    Command(stream_clean, ["feed", "clean", "late", "progress"], _FEED | _RETRIES | _DELAY),
+    Command(stream_clean, ["feed", "clean", "late", "progress"], _FEED | _DELAY),
     Command(stream_quarantine, ["feed", "quarantine", "output", "progress"], _FEED),
-    Command(stream_counts, ["feed", "output", "progress"], _FEED | _RETRIES | _DELAY),
-    Command(stream_revenue, ["feed", "output", "progress"], _FEED | _RETRIES),
-    Command(stream_live_users, ["arrivals", "output", "progress"], _RUN | _DISORDER),
-    Command(stream_visits, ["arrivals", "output", "progress"], _RUN | _DISORDER),
+    Command(stream_counts, ["feed", "output", "progress"], _FEED | _DELAY),
+    Command(stream_revenue, ["feed", "output", "progress"], _FEED),
+    Command(stream_live_users, ["arrivals", "output", "progress"], _RUN),
+    Command(stream_visits, ["arrivals", "output", "progress"], _RUN),
     Command(stream_checkouts, ["arrivals", "output", "progress"], _RUN | _COMPLETE),
+    Command(stream_logins, ["arrivals", "output", "progress"], _RUN | _COMPLETE),
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventweir.functions.times import end_of_day
 from eventweir.queries.sql_parts import (
     CLEAN_COLUMNS,
     FAILED_RULES,
@@ -21,6 +22,8 @@ from eventweir.sources.dated_table import clean_table
 from eventweir.sources.scratch import new_workspace
 from eventweir.streaming import activity, feed
 from eventweir.streaming.checkouts import CheckoutMonitor
+from eventweir.streaming.logins import LoginMonitor
+from eventweir.streaming.monitor import Monitor
 from eventweir.streaming.runner import replay
 
 # Builds a streaming job from its input and the folder for its tables.
@@ -140,7 +143,6 @@ def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         "event_name",
     )
-    activity.store_open_visits(spark, f"{folder}/visits", f"{folder}/progress")
     return activity.read_visits(spark, f"{folder}/visits")
 
 
@@ -156,19 +158,26 @@ FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
 GROUP BY user_id, visit"""
 
 
-def stream_abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checkouts of the history that no purchase followed within half an hour."""
-    folder = _replay_history(
-        spark,
-        data_dir,
-        lambda rows, out: CheckoutMonitor(spark, f"{out}/alerts").stream(rows),
-        *("event_id", "event_name", "user_id", "session_id", "platform", "properties_json"),
+def _alerts_on_history(spark: SparkSession, data_dir: str, kind: type[Monitor]) -> DataFrame:
+    """The history is replayed by whole dates, so these are declared complete as they arrive."""
+    folder = new_workspace(spark, "stream")
+    monitor = kind(spark, f"{folder}/alerts")
+    replay(
+        tables.event_history(spark, data_dir).drop("event_time", "schema_version"),
+        F.unix_date("event_date"),
+        monitor.stream,
+        f"{folder}/progress",
+        arrived=lambda day_number: monitor.judge_through(end_of_day(day_number)),
     )
-    monitor = CheckoutMonitor(spark, f"{folder}/alerts")
     monitor.close_input()
     return monitor.alerts()
 
 
+def stream_abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkouts of the history that no purchase followed within half an hour."""
+    return _alerts_on_history(spark, data_dir, CheckoutMonitor)
+
+
 ABANDONED_CHECKOUTS_SQL = f"""
 WITH {HISTORY}
 SELECT event_id, user_id, session_id, platform, event_ts AS checkout_ts
@@ -179,3 +188,21 @@ WHERE feature_name = 'checkout'
       SELECT 1 FROM history AS p
       WHERE p.event_name = 'purchase' AND p.user_id = c.user_id AND p.session_id = c.session_id
         AND p.event_ts BETWEEN c.event_ts AND c.event_ts + INTERVAL 30 MINUTE)"""
+
+
+def stream_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins of the history that succeeded after three failures within half an hour."""
+    return _alerts_on_history(spark, data_dir, LoginMonitor)
+
+
+LOGIN_ALERTS_SQL = f"""
+WITH {HISTORY},
+attempts AS (
+    SELECT *, count(*) FILTER (success) OVER (PARTITION BY user_id ORDER BY event_ts, event_id
+                                              ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS run
+    FROM typed WHERE event_name = 'login' AND success IS NOT NULL)
+SELECT won.event_id, user_id, won.session_id, won.platform, won.event_ts AS login_ts,
+       count(*) AS failures, min(lost.event_ts) AS first_failure_ts
+FROM attempts AS won JOIN attempts AS lost USING (user_id, run)
+WHERE won.success AND NOT lost.success AND lost.event_ts >= won.event_ts - INTERVAL 30 MINUTE
+GROUP BY ALL HAVING failures >= 3"""

@@ -1,25 +1,25 @@
-"""Stateful jobs on clean events that arrive date by date, in any order within a date.
+"""Live users and visits from a stream of clean events, however late or early these are dated.
 
-Their source must only ever gain files. A date that is rewritten would arrive a second time.
+Each batch is reduced to partial results that merge with those stored, so there is no watermark and
+no row is ever dropped. The source must only gain files: a rewritten date would arrive again.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.frames import named
-from eventweir.functions.times import micros
+from eventweir.functions.times import period_number, period_start, shifted, utc_date
 from eventweir.operators.envelope import SESSION_GAP
 from eventweir.operators.payloads import is_named
 from eventweir.operators.sessions import session_events
-from eventweir.schema import BIGINT, STRING, TIMESTAMP, layout
+from eventweir.schema import BIGINT, DATE, STRING, TIMESTAMP, layout
 from eventweir.sources.batch_log import BatchLog
-from eventweir.sources.files import Location
-
-# How far an event may lie behind the newest one. State older than this is released.
-DISORDER = timedelta(days=1)
+from eventweir.sources.dated_table import DatedTable
+from eventweir.streaming.upserts import upsert_batch
 
 LIVE_STEP = timedelta(minutes=15)
 
@@ -32,99 +32,104 @@ PRESENCE = layout(
 )
 
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
-
-
-def live_users_stream(
-    events: DataFrame, path: str, disorder: timedelta = DISORDER
-) -> DataStreamWriter:
+def live_users_stream(events: DataFrame, path: str) -> DataStreamWriter:
     """Record exactly who is active on each platform in each quarter hour.
 
-    Users are bits in blocks of 64 ids, so every row of state has a fixed size and a busy user's
-    events are merged before the shuffle. Each batch stores the blocks it changed.
+    Users are bits in blocks of 64 ids, so every stored row has a fixed size and a busy user's
+    events are merged before the shuffle.
     """
-    step = F.window("event_ts", _interval(LIVE_STEP))
-    blocks = (
-        events.withWatermark("event_ts", _interval(disorder))
-        .groupBy(step, "platform", F.shiftright("user_id", 6).alias("id_block"))
-        .agg(*named(events=F.count("*"), seen=F.expr("bit_or(shiftleft(1L, int(user_id & 63)))")))
-        .withColumn("step_start", F.col("window.start"))
-    )
-    updates = BatchLog(events.sparkSession, path, PRESENCE)
-    return blocks.writeStream.outputMode("update").foreachBatch(updates.write)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        step_start = period_start(period_number("event_ts", LIVE_STEP), LIVE_STEP)
+        block = named(step_start=step_start, id_block=F.shiftright("user_id", 6))
+        seen = F.expr("bit_or(shiftleft(1L, int(user_id & 63)))")
+        blocks = batch.groupBy("platform", *block).agg(*named(events=F.count("*"), seen=seen))
+        BatchLog(batch.sparkSession, path, PRESENCE).write(blocks, batch_id)
+
+    return events.writeStream.foreachBatch(store)
 
 
 def read_live_users(
     spark: SparkSession, path: str, steps: int = 4, since: datetime | None = None
 ) -> DataFrame:
-    """Events and distinct users in windows of `steps` quarter hours, starting at `since` or later.
-
-    A block's count only grows from batch to batch, so its greatest is its current one.
-    """
-    updates = BatchLog(spark, path, PRESENCE).read()
-    window = F.window("step_start", _interval(steps * LIVE_STEP), _interval(LIVE_STEP))
+    """Events and distinct users in windows of `steps` quarter hours that start `since` then."""
 
     def is_recent(start: str) -> Column:
         return F.lit(True) if since is None else F.col(start) >= since
 
+    starts = F.array(*(shifted("step_start", -back * LIVE_STEP) for back in range(steps)))
+    window_end = shifted("window_start", steps * LIVE_STEP).alias("window_end")
     return (
-        updates.where(is_recent("step_start"))
-        .groupBy("step_start", "platform", "id_block")
-        .agg(*named(events=F.max("events"), seen=F.bit_or("seen")))
-        .withColumn("window", window)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        BatchLog(spark, path, PRESENCE)
+        .read()
+        .where(is_recent("step_start"))
+        .withColumn("window_start", F.explode(starts))
         .where(is_recent("window_start"))
-        .groupBy("window_start", "window_end", "platform", "id_block")
+        .groupBy("window_start", "platform", "id_block")
         .agg(*named(events=F.sum("events"), seen=F.bit_or("seen")))
-        .groupBy("window_start", "window_end", "platform")
+        .groupBy("window_start", window_end, "platform")
         .agg(*named(events=F.sum("events"), users=F.sum(F.bit_count("seen"))))
     )
 
 
-def visits_stream(
-    events: DataFrame, path: str, gap: timedelta = SESSION_GAP, disorder: timedelta = DISORDER
-) -> DataStreamWriter:
-    """Group each user's events into visits that end after a pause longer than `gap`.
+def _visits_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, layout(VISITS, end_date=DATE), "end_date")
 
-    A visit is stored once no event can reach it any more. See `store_open_visits` for the rest.
-    """
-    # Merge visits in the tasks that read, so a busy user's events are not all sent to one task.
-    events.sparkSession.conf.set(
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
-    )
-    visits = (
-        session_events(events)
-        .withWatermark("event_ts", _interval(disorder))
-        .groupBy("user_id", F.session_window("event_ts", _interval(gap)))
-        .agg(
-            *named(
-                start_ts=F.min("event_ts"),
-                end_ts=F.max("event_ts"),
-                events=F.count("*"),
-                purchases=F.sum(is_named("purchase").cast("long")),
-            )
-        )
+
+def _spanning(pieces: DataFrame, group: Column) -> DataFrame:
+    """One piece for each user and group, from its first start to its last end."""
+    totals = named(
+        start_ts=F.min("start_ts"),
+        end_ts=F.max("end_ts"),
+        events=F.sum("events"),
+        purchases=F.sum("purchases"),
+        end_date=utc_date(F.max("end_ts")),
     )
-    closed = BatchLog(events.sparkSession, path, VISITS)
-    return visits.writeStream.outputMode("append").foreachBatch(closed.write)
+    return pieces.withColumn("group", group).groupBy("user_id", "group").agg(*totals).drop("group")
+
+
+def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge the pieces of a user that overlap, or lie no more than `gap` apart."""
+    in_order = Window.partitionBy("user_id").orderBy("start_ts", "end_ts")
+    reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("opens", F.col("start_ts") > shifted(reach, gap))
+    return _spanning(marked, F.count_if("opens").over(in_order))
 
 
-def store_open_visits(spark: SparkSession, path: str, progress_path: str) -> None:
-    """Copy the visits that are still open out of the saved state of a stopped `visits_stream`.
+def _dates_touched(table: DatedTable, gap: timedelta, pieces: DataFrame) -> set[str]:
+    """The dates within `gap` of a piece, and the end dates of stored visits that span those."""
+    first, last = utc_date(shifted("start_ts", -gap)), utc_date(shifted("end_ts", gap))
+    near = table.rows_per_date(pieces.select(F.explode(F.sequence(first, last)).alias("end_date")))
+    dates = F.lit(list(near)).cast("array<date>")
+    spans_one = F.exists(dates, lambda day: day.between(utc_date("start_ts"), F.col("end_date")))
+    others = table.read_dates(set(table.dates()) - near.keys())
+    later = others.where(F.col("end_date") > F.array_min(dates))
+    return near.keys() | table.rows_per_date(later.where(spans_one)).keys()
 
-    They are stored as the batch the job will run next, which replaces them when it resumes.
+
+def visits_stream(events: DataFrame, path: str, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
+    """Keep a table of each user's visits, which end after a pause longer than `gap`.
+
+    The events within one period as long as the gap surely belong together. So a user has at most
+    one piece per period, however busy, and only those are put in order.
     """
-    names = Location(spark, f"{progress_path}/commits").names()
-    commits = [int(name) for name in names if name.isdigit()]
-    if not commits:
-        return
-    state = spark.read.format("statestore").option("batchId", max(commits)).load(progress_path)
-    # The state names each aggregate after its function.
-    visits = state.select("value.*").select("user_id", "min", "max", "count", "sum")
-    BatchLog(spark, path, VISITS).write(visits.toDF(*VISITS.names), max(commits) + 1)
+    table = _visits_table(events.sparkSession, path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        instant, purchases = F.col("event_ts"), is_named("purchase").cast("int")
+        single = named(start_ts=instant, end_ts=instant, events=1, purchases=purchases)
+        pieces = session_events(batch).select("user_id", *single)
+        upsert_batch(
+            table,
+            batch_id,
+            _spanning(pieces, period_number("start_ts", gap)),
+            partial(_joined_up, gap=gap),
+            partial(_dates_touched, table, gap),
+        )
+
+    return events.writeStream.foreachBatch(store)
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
-    """The stored visits."""
-    return BatchLog(spark, path, VISITS).read()
+    """The stored visits, those that may still grow included."""
+    return _visits_table(spark, path).read().drop("end_date")

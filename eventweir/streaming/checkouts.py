@@ -1,36 +1,19 @@
-"""Alerts for checkouts that no purchase follows in time.
+"""Alerts for checkouts that no purchase follows in time."""
 
-An alert is never taken back, so a checkout is judged only once all events up to its deadline
-have arrived. Events come date by date: the first event of a date proves the earlier dates
-complete, and `close_input` declares the same of everything that has arrived.
-"""
-
-import logging
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.frames import lookup_side, named
-from eventweir.functions.times import DAY, micros, period_number, shifted
+from eventweir.functions.times import micros, period_number, shifted
 from eventweir.operators.payloads import extract_properties, is_named
-from eventweir.schema import BIGINT, SESSION_KEY, STRING, TIMESTAMP, layout
-from eventweir.sources.batch_log import BatchLog
-from eventweir.sources.files import Location
-
-log = logging.getLogger(__name__)
-
-PATIENCE = timedelta(minutes=30)
-
-_EVENT = layout(event_id=STRING, user_id=BIGINT, session_id=STRING, platform=STRING)
-SIGNALS = layout(_EVENT, event_name=STRING, event_ts=TIMESTAMP)
-ALERTS = layout(_EVENT, checkout_ts=TIMESTAMP)
+from eventweir.schema import SESSION_KEY, STRING, TIMESTAMP, layout
+from eventweir.streaming.monitor import SUBJECT, Monitor
 
 
 def unsettled_checkouts(
-    checkouts: DataFrame, purchases: DataFrame, patience: timedelta = PATIENCE
+    checkouts: DataFrame, purchases: DataFrame, patience: timedelta = Monitor.reach
 ) -> DataFrame:
     """The checkouts with no purchase in their session between their time and their deadline.
 
@@ -57,80 +40,20 @@ def unsettled_checkouts(
     )
 
 
-@dataclass(frozen=True)
-class CheckoutMonitor:
-    """An append-only table of alerts, with the checkouts and purchases that they rest on.
-
-    Time is judged in consecutive spans. Each span's alerts are one batch of the table, and a
-    marker that is created after them records where the span ended.
-    """
-
-    spark: SparkSession
-    path: str
-    patience: timedelta = PATIENCE
-
-    def stream(self, events: DataFrame) -> DataStreamWriter:
-        """The job that watches a stream of clean events."""
-        return events.writeStream.foreachBatch(self._take)
-
-    def close_input(self) -> None:
-        """Judge all checkouts whose deadline lies before the newest event that has arrived."""
-        if newest := self._marks("arrived"):
-            self._judge_until(max(newest.values()))
-
-    def alerts(self) -> DataFrame:
-        """The abandoned checkouts found so far."""
-        return self._alerts.read(before=len(self._marks("judged")))
-
-    @property
-    def _alerts(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, ALERTS)
+class CheckoutMonitor(Monitor):
+    """Alerts on each checkout that no purchase in its session follows within `reach`."""
 
-    @property
-    def _signals(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/_log/signals", SIGNALS)
+    signal_columns = layout(SUBJECT, event_name=STRING, event_ts=TIMESTAMP)
+    alert_columns = layout(SUBJECT, checkout_ts=TIMESTAMP)
 
-    def _mark(self, kind: str, batch_id: int, instant: int) -> None:
-        """Record up to which microsecond a batch of events or of alerts reaches."""
-        Location(self.spark, f"{self.path}/_log/marks/{kind}={batch_id}_{instant}").make_folder()
+    def signals_of(self, events: DataFrame) -> DataFrame:
+        events = extract_properties(events, "feature_name", only="feature_use")
+        return events.where(is_named("purchase") | (F.col("feature_name") == "checkout"))
 
-    def _marks(self, kind: str) -> dict[int, int]:
-        marks = Location(self.spark, f"{self.path}/_log/marks").partition_values(kind)
-        return dict(map(int, mark.split("_")) for mark in marks)
-
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        events = extract_properties(batch, "feature_name", only="feature_use")
-        signals = events.where(is_named("purchase") | (F.col("feature_name") == "checkout"))
-        self._signals.write(signals, batch_id)
-        instant = F.unix_micros("event_ts")
-        oldest, newest = batch.agg(F.min(instant), F.max(instant)).first()
-        if newest is None:
-            return
-        is_replay = batch_id in self._marks("arrived")
-        if not is_replay and oldest < max(self._marks("judged").values(), default=oldest):
-            log.warning("batch %d has events from a time that was already judged", batch_id)
-        self._mark("arrived", batch_id, newest)
-        self._judge_until(newest - newest % micros(DAY))
-
-    def _judge_until(self, frontier: int) -> None:
-        """Raise the alerts whose deadline lies between the last frontier and this one."""
-        judged, patience = self._marks("judged"), micros(self.patience)
-        if not judged:
-            signals = self._signals.read()
-        elif frontier > max(judged.values()):
-            signals = self._signals_since(max(judged.values()) - patience)
-        else:
-            return
-        is_due = F.unix_micros("event_ts") < frontier - patience
-        abandoned = unsettled_checkouts(
-            signals.where(is_named("feature_use") & is_due),
-            signals.where(is_named("purchase")),
-            self.patience,
-        )
-        self._alerts.write(abandoned.withColumnRenamed("event_ts", "checkout_ts"), len(judged))
-        self._mark("judged", len(judged), frontier)
+    def is_decided(self, frontier: int) -> Column:
+        return F.unix_micros("event_ts") < frontier - micros(self.reach)
 
-    def _signals_since(self, instant: int) -> DataFrame:
-        """Batches that ended earlier are not opened, so judging does not slow down with age."""
-        first = min(batch for batch, newest in self._marks("arrived").items() if newest >= instant)
-        return self._signals.read(since=first).where(F.unix_micros("event_ts") >= instant)
+    def alerts_of(self, signals: DataFrame) -> DataFrame:
+        checkouts = signals.where(is_named("feature_use") & F.col("is_due"))
+        abandoned = unsettled_checkouts(checkouts, signals.where(is_named("purchase")), self.reach)
+        return abandoned.withColumnRenamed("event_ts", "checkout_ts")

@@ -1,9 +1,4 @@
-"""Streaming jobs on a producer's unchecked deliveries, which arrive in `delivery_id` order.
-
-Retries are recognised against what earlier batches stored, not with a watermark. A watermark
-would forget ids after its delay, and one client with a clock set ahead would push it past
-everybody else's events.
-"""
+"""Streaming jobs on a producer's unchecked deliveries, which arrive in `delivery_id` order."""
 
 import logging
 from collections.abc import Mapping
@@ -14,12 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.times import HOUR, period_number, period_start, shifted, utc_date
-from eventweir.operators.cleaning import (
-    first_deliveries,
-    standardize,
-    valid_events,
-    without_known_ids,
-)
+from eventweir.operators.cleaning import standardize, valid_events, without_known_ids
 from eventweir.operators.payloads import extract_properties
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract, reason_list
 from eventweir.schema import (
@@ -34,7 +24,12 @@ from eventweir.schema import (
 )
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import DatedTable, clean_table
+from eventweir.sources.erasures import without_erased
+from eventweir.sources.files import Location
 from eventweir.sources.partitions import gathered
+from eventweir.sources.scratch import cached
+from eventweir.streaming.retries import counting_copies, first_arrivals
+from eventweir.streaming.upserts import upsert_batch
 
 log = logging.getLogger(__name__)
 
@@ -83,20 +78,11 @@ def _delayed_beyond(delay: timedelta) -> Column:
     return F.col("received_at") > shifted("event_ts", delay)
 
 
-def _unseen(batch: DataFrame, seen: DataFrame, retry_days: int | None) -> DataFrame:
-    """The first delivery of each id in the batch that is not among the `seen` events.
-
-    With `retry_days`, only events dated within that many days of one in the batch are looked
-    at. The cost of a batch then stops growing with the table, and exact retries, which share
-    their date, are still all caught.
-    """
-    rows_per_day = dict(batch.groupBy(F.unix_date("event_date")).count().collect())
-    if retry_days is not None:
-        offsets = range(-retry_days, retry_days + 1)
-        nearby = {day + offset for day in rows_per_day for offset in offsets}
-        dates = [F.date_from_unix_date(F.lit(day)) for day in nearby]
-        seen = seen.where(F.col("event_date").isin(dates))
-    return without_known_ids(first_deliveries(batch), seen, sum(rows_per_day.values()))
+def _stored_ids(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The ids in the clean table as a stream, so that each of its files is only ever read once."""
+    Location(spark, clean_path).make_folder()
+    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.schema(layout(event_id=STRING)).parquet(clean_path)
 
 
 def clean_stream(
@@ -104,20 +90,30 @@ def clean_stream(
     clean_path: str,
     late_path: str,
     allowed_delay: timedelta = ALLOWED_DELAY,
-    retry_days: int | None = None,
     contract: EventContract = DEFAULT_CONTRACT,
 ) -> DataStreamWriter:
-    """Append each valid event to the clean table once, and set aside those that come too late."""
+    """Append each valid event to the clean table once, and set aside those that come too late.
+
+    Events that other jobs have stored in the table, or erased from it, are not added.
+    """
+    too_late = _delayed_beyond(allowed_delay).eqNullSafe(True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark, too_late = batch.sparkSession, _delayed_beyond(allowed_delay)
-        set_aside = late_events(spark, late_path).write(batch.where(too_late), batch_id)
-        table = clean_table(spark, clean_path)
-        table.finish_replacements()
-        added = table.append(_unseen(batch.where(~too_late), table.read(), retry_days))
+        table = clean_table(batch.sparkSession, clean_path)
+        late = late_events(batch.sparkSession, late_path)
+        with cached(batch):
+            fresh = without_erased(first_arrivals(batch.where(~too_late)), clean_path)
+            if late.has(batch_id):
+                # An earlier try of this batch may have appended some of the same rows.
+                fresh = without_known_ids(fresh, table.read_dates(table.rows_per_date(fresh)))
+            set_aside = late.write(batch.where(too_late), batch_id)
+            added = table.append(fresh)
         log.info("batch %d: %d events added, %d too late", batch_id, added, set_aside)
 
-    return valid_events(feed, contract).writeStream.foreachBatch(store)
+    spark, valid = feed.sparkSession, valid_events(feed, contract)
+    clean_table(spark, clean_path).finish_replacements()
+    ids = valid.where(~too_late).select("event_id").union(_stored_ids(spark, clean_path))
+    return counting_copies(valid, ids, store)
 
 
 def quarantine_stream(
@@ -144,18 +140,9 @@ def quarantine_stream(
 
 
 def _keep_totals(
-    events: DataFrame,
-    table: DatedTable,
-    sums: Mapping[str, Column],
-    retry_days: int | None,
-    counted_if: str = "true",
+    events: DataFrame, table: DatedTable, sums: Mapping[str, Column], counted_if: str = "true"
 ) -> DataStreamWriter:
-    """Keep the `sums` of all distinct events so far in `table`, grouped by its other columns.
-
-    Each batch logs the events it saw first and their subtotals. The dates it touches are then
-    added up afresh from all subtotals, so a batch that is replayed changes nothing.
-    """
-    event_columns = events.drop("delivery_id").schema
+    """Keep the `sums` of all distinct events so far in `table`, grouped by its other columns."""
     keys = [name for name in table.schema.names if name not in sums]
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -163,25 +150,16 @@ def _keep_totals(
         return rows.groupBy(keys).agg(*totals)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(batch.sparkSession, f"{table.path}/_log/seen", event_columns)
-        subtotals = BatchLog(batch.sparkSession, f"{table.path}/_log/subtotals", table.schema)
-        fresh = _unseen(batch, seen.read(before=batch_id), retry_days)
-        # Files that each hold few dates can be skipped by their statistics later.
-        seen.write(gathered(fresh, "event_date"), batch_id)
-
-        counted = seen.read_batch(batch_id).where(counted_if)
-        if subtotals.write(summed(counted.withColumns(sums)), batch_id):
-            touched = subtotals.read_batch(batch_id)
-            table.overwrite_dates(summed(subtotals.read().join(touched, "event_date", "left_semi")))
+        subtotals = summed(first_arrivals(batch).where(counted_if).withColumns(sums))
+        upsert_batch(table, batch_id, subtotals, summed)
 
-    return events.writeStream.foreachBatch(restate)
+    return counting_copies(events, events, restate)
 
 
 def hourly_counts_stream(
     feed: DataFrame,
     table_path: str,
     allowed_delay: timedelta = ALLOWED_DELAY,
-    retry_days: int | None = None,
     contract: EventContract = DEFAULT_CONTRACT,
 ) -> DataStreamWriter:
     """Count distinct valid events per hour, type and platform, and those over an hour late."""
@@ -195,14 +173,11 @@ def hourly_counts_stream(
     )
     sums = {"events": F.lit(1), "late_events": F.col("is_late").cast("int")}
     table = hourly_counts_table(feed.sparkSession, table_path)
-    return _keep_totals(events, table, sums, retry_days)
+    return _keep_totals(events, table, sums)
 
 
 def revenue_stream(
-    feed: DataFrame,
-    table_path: str,
-    retry_days: int | None = None,
-    contract: EventContract = DEFAULT_CONTRACT,
+    feed: DataFrame, table_path: str, contract: EventContract = DEFAULT_CONTRACT
 ) -> DataStreamWriter:
     """Keep purchases and revenue per date and currency current, however late purchases come."""
     # Other events are remembered too: a purchase that reuses one of their ids is a retry.
@@ -210,4 +185,4 @@ def revenue_stream(
     events = priced.select(*_IDENTITY, "event_name", "currency", "amount")
     sums = {"purchases": F.lit(1), "total_amount": F.col("amount")}
     table = revenue_table(feed.sparkSession, table_path)
-    return _keep_totals(events, table, sums, retry_days, counted_if="event_name = 'purchase'")
+    return _keep_totals(events, table, sums, counted_if="event_name = 'purchase'")

@@ -1,11 +1,10 @@
 """Read a folder as a stream, run a streaming job, or replay a stored table through one."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from eventweir.session import tuned
@@ -13,9 +12,15 @@ from eventweir.sources.files import NewFolder
 from eventweir.sources.partitions import Replacing, write_files
 from eventweir.sources.scratch import new_workspace
 
-log = logging.getLogger(__name__)
+# State is kept on disk and looked up by key, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-PROGRESS_CHECK_SECONDS = 30
 ROWS_PER_STATE_PARTITION = 20_000_000
 
 
@@ -29,36 +34,21 @@ def read_stream(
     return reader.parquet(path).select(schema.names)
 
 
-def _watch(query: StreamingQuery) -> None:
-    """Wait for the query to end, and warn of rows it drops for lying behind its watermark."""
-    finished, last_checked = False, -1
-    while not finished:
-        finished = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-        for batch in query.recentProgress:
-            if batch.batchId > last_checked and batch.numInputRows:
-                last_checked = batch.batchId
-                if dropped := sum(s.numRowsDroppedByWatermark for s in batch.stateOperators):
-                    log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
+def run(
+    spark: SparkSession, job: DataStreamWriter, progress_path: str, interval: str | None = None
+) -> list[dict]:
+    """Resume a job and work off what has arrived; with an `interval`, keep doing so.
 
-
-def run(job: DataStreamWriter, progress_path: str, interval: str | None = None) -> None:
-    """Resume a job and work off what has arrived; with an `interval`, keep doing so."""
+    Returns Spark's reports on the latest batches.
+    """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    query = job.option("checkpointLocation", progress_path).trigger(**trigger).start()
-    try:
-        _watch(query)
-    finally:
-        query.stop()
-
-
-def _replay_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    partitions = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
-    return {
-        # Every state partition is saved in every batch, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(partitions),
-        # The next installment releases old state anyway, so no batch is run just for that.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    with tuned(spark, STATE_SETTINGS):
+        query = job.option("checkpointLocation", progress_path).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+    return query.recentProgress
 
 
 def replay(
@@ -67,26 +57,30 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     progress_path: str,
     installments: int = 3,
+    arrived: Callable[[int], None] = lambda position: None,
 ) -> None:
     """Feed a stored table to a new streaming job, in order of the number `position`.
 
-    The rows arrive in consecutive installments. The job is stopped after each and started anew
-    from its saved progress, the way a scheduler would run it.
+    The rows arrive in installments of about equal size. The job is stopped after each and started
+    anew from its saved progress, the way a scheduler would run it. Between two installments,
+    `arrived` is told the position up to which the input is complete.
     """
     spark = rows.sparkSession
-    first, last, size = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    first, last = first or 0, last or 0
-    share = (position.cast("double") - float(first)) / float(last - first + 1)
-    installment = F.least(F.floor(share * installments), F.lit(installments - 1))
+    shares = [number / installments for number in range(1, installments + 1)]
+    quantiles, size = rows.agg(F.percentile_approx(position, shares), F.count("*")).first()
+    cuts = (quantiles or [])[:-1]
+    installment = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+    # Every state partition is saved in every batch, and adaptive execution cannot merge them.
+    partitions = max(spark.sparkContext.defaultParallelism, size // ROWS_PER_STATE_PARTITION)
 
     folder = NewFolder(spark, new_workspace(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
     parts = rows.withColumn("installment", installment)
     write_files(parts, waiting.path, Replacing.NOTHING, "installment")
-    for number in range(installments):
-        arrival = waiting / f"installment={number}"
-        if arrival.exists():
-            arrival.move_to(inbox / f"installment={number}")
-            with tuned(spark, _replay_settings(spark, size)):
-                run(job(read_stream(spark, inbox.path, rows.schema)), progress_path)
+    for number in sorted(map(int, waiting.partition_values("installment"))):
+        if number:
+            arrived(cuts[number - 1])
+        (waiting / f"installment={number}").move_to(inbox / f"installment={number}")
+        with tuned(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            run(spark, job(read_stream(spark, inbox.path, rows.schema)), progress_path)
     folder.remove()

@@ -1,15 +1,20 @@
 """The streaming jobs across batch boundaries, restarts, and batches that are run twice."""
 
+from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventweir.functions.times import EPOCH, micros
 from eventweir.schema import CLEAN_EVENTS, FEED
+from eventweir.sources import dated_table
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import DatedTable, clean_table
 from eventweir.streaming import activity, feed
 from eventweir.streaming.checkouts import CheckoutMonitor
-from eventweir.streaming.runner import read_stream, run
+from eventweir.streaming.logins import LoginMonitor
+from eventweir.streaming.runner import read_stream, replay, run
 from tests.builders import (
     DAY,
     HOUR,
@@ -25,6 +30,7 @@ from tests.builders import (
 )
 
 MIDNIGHT = 14 * HOUR
+BEFORE_1970 = int((EPOCH - at(0)).total_seconds()) - 2 * HOUR
 
 
 class Stream:
@@ -37,10 +43,11 @@ class Stream:
     def deliver(self, *rows):
         """Let the rows arrive, and run the job until it has caught up."""
         frame(self.spark, self.schema, list(rows)).write.mode("append").parquet(self.inbox)
-        self.resume()
+        return self.resume()
 
     def resume(self):
-        run(self.job(read_stream(self.spark, self.inbox, self.schema)), self.progress)
+        job = self.job(read_stream(self.spark, self.inbox, self.schema))
+        return run(self.spark, job, self.progress)
 
 
 @pytest.fixture
@@ -63,13 +70,39 @@ def test_clean_stream_stores_each_event_once_and_sets_late_ones_aside(spark, tmp
     assert column(feed.late_events(spark, late).read()) == ["late"]
 
 
-def test_retry_days_bound_how_far_an_id_is_looked_for(spark, tmp_path, out):
-    table = clean_table(spark, out)
-    table.overwrite(frame(spark, CLEAN_EVENTS, [event("near", 9 * DAY), event("far")]))
-    late = str(tmp_path / "late")
-    stream = Stream(spark, tmp_path, FEED, lambda r: feed.clean_stream(r, out, late, retry_days=1))
-    stream.deliver(delivery(1, "near", 10 * DAY), delivery(2, "far", 10 * DAY))
-    assert column(table.read()) == ["far", "far", "near"]
+def test_ids_stored_by_other_jobs_are_known_but_read_only_once(spark, tmp_path, out):
+    table, late = clean_table(spark, out), str(tmp_path / "late")
+    table.overwrite(frame(spark, CLEAN_EVENTS, [event(f"old-{n}") for n in range(500)]))
+    stream = Stream(spark, tmp_path, FEED, lambda rows: feed.clean_stream(rows, out, late))
+    stream.deliver(delivery(1, "old-1", 99 * DAY), delivery(2, "new"))
+    table.append(frame(spark, CLEAN_EVENTS, [event("merged")]))
+    batches = stream.deliver(delivery(3, "old-2", 99 * DAY), delivery(4, "merged"))
+
+    assert sum(batch.numInputRows for batch in batches) < 10
+    assert table.read().count() == len(set(column(table.read()))) == 502
+
+
+@pytest.mark.parametrize(
+    "stop", [(DatedTable, "replace_dates", True), (dated_table, "write_files", True)]
+)
+def test_hourly_counts_survive_a_replayed_batch(spark, tmp_path, out, stop):
+    stream = Stream(spark, tmp_path, FEED, lambda rows: feed.hourly_counts_stream(rows, out))
+    with stopped_at(*stop):
+        stream.deliver(delivery(2, "a", HOUR), delivery(1, "a"), delivery(3, "b", delay=2 * HOUR))
+    stream.deliver(delivery(1, "a"), delivery(4, "b", DAY), delivery(5, "c"))
+    counts = feed.hourly_counts_table(spark, out).read().select("events", "late_events")
+    assert [tuple(row) for row in counts.collect()] == [(3, 1)]
+
+
+def test_a_replay_stays_balanced_despite_one_very_old_row(spark, tmp_path):
+    rows = [event("reset", BEFORE_1970), *(event(str(n), n * DAY // 10) for n in range(300))]
+    sizes = []
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+
+    replay(frame(spark, CLEAN_EVENTS, rows), F.unix_date("event_date"), job, str(tmp_path))
+    assert sum(sizes) == 301 and all(90 <= size <= 110 for size in sizes)
 
 
 def test_each_delivery_ends_in_exactly_one_output(spark, tmp_path, out):
@@ -91,7 +124,7 @@ def test_revenue_restates_old_dates_and_survives_a_replayed_batch(spark, tmp_pat
         return delivery(next(numbers), event_id, second, event_name="purchase", properties=payload)
 
     stream = Stream(spark, tmp_path, FEED, lambda rows: feed.revenue_stream(rows, out))
-    with stopped_at(DatedTable, "overwrite_dates", after=True):
+    with stopped_at(DatedTable, "replace_dates", after=True):
         stream.deliver(purchase("a", 0, 1), purchase("b", DAY, 10))
     stream.deliver(purchase("a", DAY, 100), purchase("late", 0, 1000))
 
@@ -107,28 +140,38 @@ def test_a_user_seen_in_two_batches_is_live_once(spark, tmp_path, out):
     assert [tuple(window) for window in windows] == [(3, 2)] * 4
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path, out, caplog):
+def test_live_users_count_rows_however_old_or_late(spark, tmp_path, out):
     stream = Stream(spark, tmp_path, CLEAN_EVENTS, lambda r: activity.live_users_stream(r, out))
-    stream.deliver(event("a", 9 * DAY))
-    stream.deliver(event("too old"))
-    assert "dropped 1 rows" in caplog.text
+    stream.deliver(event("a", 9 * DAY), event("reset clock", BEFORE_1970))
+    stream.deliver(event("straggler"))
+    assert column(activity.read_live_users(spark, out), "events") == [1] * 12
     assert activity.read_live_users(spark, out, since=at(9 * DAY)).count() == 1
 
 
-def test_a_later_row_joins_two_visits_that_were_stored_as_open(spark, tmp_path, out):
+def test_later_rows_join_and_extend_stored_visits_of_any_age(spark, tmp_path, out):
     stream = Stream(spark, tmp_path, CLEAN_EVENTS, lambda rows: activity.visits_stream(rows, out))
+    days_long = [event(str(n), n * 30 * MINUTE, user_id=8) for n in range(200)]
+    stream.deliver(event("a", MIDNIGHT - 5), event("b", MIDNIGHT - 5 + HOUR), *days_long)
+    stream.deliver(event("weeks later", 20 * DAY))
+    assert column(activity.read_visits(spark, out), "events") == [1, 1, 1, 200]
+    untouched = set((tmp_path / "out" / f"end_date={day(20)}").iterdir())
+
+    with stopped_at(DatedTable, "replace_dates", after=True):
+        stream.deliver(
+            event("between", MIDNIGHT - 5 + 30 * MINUTE),
+            event("inside", 1, user_id=8),
+            event("reset clock", BEFORE_1970),
+        )
+    stream.resume()
+    assert column(activity.read_visits(spark, out), "events") == [1, 1, 3, 201]
+    assert set((tmp_path / "out" / f"end_date={day(20)}").iterdir()) == untouched
 
-    def visit_sizes():
-        activity.store_open_visits(spark, out, stream.progress)
-        return column(activity.read_visits(spark, out), "events")
 
-    stream.deliver(event("a"), event("b", HOUR))
-    assert visit_sizes() == [1, 1]
-    stream.deliver(event("between", 30 * MINUTE), event("days later", 5 * DAY))
-    assert visit_sizes() == [1, 3]
+def instant(second: int) -> int:
+    return micros(at(second) - EPOCH)
 
 
-def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_path, out, caplog):
+def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_path, out):
     monitor = CheckoutMonitor(spark, out)
     stream = Stream(spark, tmp_path, CLEAN_EVENTS, monitor.stream)
     stream.deliver(
@@ -138,21 +181,56 @@ def test_checkouts_are_judged_only_when_no_purchase_can_still_arrive(spark, tmp_
     )
     assert column(monitor.alerts()) == []
 
-    with stopped_at(CheckoutMonitor, "_judge_until", after=True):
-        stream.deliver(
-            event("p1", 10, "purchase"),
-            event("p2", MIDNIGHT + 5, "purchase"),
-            use("abandoned today", MIDNIGHT + HOUR, "checkout"),
-            use("undecided", MIDNIGHT + 2 * HOUR, "checkout"),
-        )
-    stream.resume()
+    stream.deliver(
+        event("p1", 10, "purchase"),
+        event("p2", MIDNIGHT + 5, "purchase"),
+        use("abandoned today", MIDNIGHT + HOUR, "checkout"),
+        use("undecided", MIDNIGHT + 2 * HOUR, "checkout"),
+    )
+    with stopped_at(BatchLog, "write", after=True):
+        monitor.judge_through(instant(MIDNIGHT))
+    monitor.judge_through(instant(MIDNIGHT))
     assert column(monitor.alerts()) == ["abandoned"]
     monitor.close_input()
     assert column(monitor.alerts()) == ["abandoned", "abandoned today"]
     stream.deliver(event("next day", MIDNIGHT + DAY))
+    monitor.judge_through(instant(MIDNIGHT + DAY))
     assert column(monitor.alerts()) == ["abandoned", "abandoned today", "undecided"]
 
+
+def test_a_clock_set_ahead_neither_raises_nor_hides_an_alert(spark, tmp_path, out):
+    monitor = CheckoutMonitor(spark, out)
+    stream = Stream(spark, tmp_path, CLEAN_EVENTS, monitor.stream)
+    stream.deliver(use("paid", 0, "checkout"), event("clock ahead", 2 * DAY))
+    monitor.judge_through(instant(MIDNIGHT - DAY))
+    stream.deliver(event("purchase", 10, "purchase"), use("abandoned", HOUR, "checkout"))
+    monitor.judge_through(instant(MIDNIGHT))
+    assert column(monitor.alerts()) == ["abandoned"]
+
+
+def test_stragglers_are_judged_against_the_stored_signals(spark, tmp_path, out, caplog):
+    monitor = CheckoutMonitor(spark, out)
+    # A negative delay declares all of the test's dates complete, whenever it runs.
+    stream = Stream(spark, tmp_path, CLEAN_EVENTS, lambda r: monitor.stream(r, -timedelta(9999)))
+    stream.deliver(event("purchase", 10, "purchase"), use("on time", HOUR, "checkout"))
+    stream.deliver(event("much later", 9 * DAY))
     assert "already judged" not in caplog.text
-    stream.deliver(event("straggler", 5 * HOUR + 1, "purchase"))
+    stream.deliver(use("paid", 0, "checkout"), use("late", 11, "checkout"))
     assert "already judged" in caplog.text
-    assert "abandoned" in column(monitor.alerts())
+    assert column(monitor.alerts()) == ["late", "on time"]
+
+
+def test_failures_count_across_midnight_and_for_one_alert_only(spark, tmp_path, out):
+    def attempts(success: bool, *seconds: int) -> list[dict]:
+        return [event(str(s), MIDNIGHT + s, "login", {"success": success}) for s in seconds]
+
+    monitor = LoginMonitor(spark, out)
+    stream = Stream(spark, tmp_path, CLEAN_EVENTS, monitor.stream)
+    stream.deliver(*attempts(False, -1800, -1799, -9, -8))
+    monitor.judge_through(instant(MIDNIGHT) - 1)
+    with stopped_at(BatchLog, "write", after=True):
+        stream.deliver(*attempts(True, 1, 2))
+    stream.resume()
+    for _ in range(2):
+        monitor.close_input()
+    assert monitor.alerts().select("event_id", "failures").collect() == [("1", 3)]
