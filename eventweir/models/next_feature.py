@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import lookup_side, named
+from eventweir.functions.frames import lookup_side, named, spread
 from eventweir.models.learning import Evaluated, holdout_start, reported
 from eventweir.operators.payloads import feature_uses, is_named
 from eventweir.operators.timeline import (
@@ -19,6 +19,9 @@ from eventweir.sources.scratch import written
 # A user's own habits count as much as everybody's once they have this many uses.
 PRIOR_USES = 50
 
+# About how many of one user's contexts a task weighs against that user's habits.
+CONTEXTS_PER_TASK = 64
+
 
 def _with_context(uses: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the `context` of each use: the feature used before it in the session, if any."""
@@ -26,6 +29,20 @@ def _with_context(uses: DataFrame, timeline: Timeline) -> DataFrame:
     return timeline.annotate(uses, context=previous(after)).fillna({"context": "opening"})
 
 
+def _with_habits(situations: DataFrame, habits: DataFrame) -> DataFrame:
+    """Each situation with each habit of its user. A user with many contexts is salted by them."""
+    needed = F.ceil(F.count("*") / CONTEXTS_PER_TASK)
+    salts = situations.groupBy("user_id").agg(needed.alias("salts"))
+    salted = situations.join(salts, "user_id").withColumn(
+        "salt", F.pmod(F.xxhash64("context"), "salts")
+    )
+    copies = habits.join(salts, "user_id").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    )
+    key = ["user_id", "salt"]
+    return spread(salted, *key).join(spread(copies, *key), key).drop("salt", "salts")
+
+
 def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
     """The best `predicted_feature` for each `user_id` and `context`.
 
@@ -48,7 +65,7 @@ def _recommend(situations: DataFrame, training: DataFrame) -> DataFrame:
         1 + F.zeroifnull("own_uses") / (PRIOR_USES * F.col("share"))
     )
     return (
-        situations.join(habits, "user_id")
+        _with_habits(situations, habits)
         .unionByName(by_context, allowMissingColumns=True)
         .join(moves, ["context", "feature_name"], "left")
         .join(lookup_side(shares), "feature_name")

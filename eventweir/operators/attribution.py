@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import literal_rows, named, record, rows_of
+from eventweir.functions.frames import named, record, rows_of
 from eventweir.functions.times import shifted
+from eventweir.operators.chains import BLOCK_STATES, expected_visits
 from eventweir.operators.payloads import extract_properties, is_named
 from eventweir.operators.sessions import session_events
 from eventweir.operators.timeline import (
@@ -19,17 +19,11 @@ from eventweir.operators.timeline import (
     previous,
     split_by_size,
 )
-from eventweir.schema import DOUBLE, EVENT_ORDER, SESSION_KEY, STRING, layout
-from eventweir.sources.scratch import checkpointed
+from eventweir.schema import EVENT_ORDER, SESSION_KEY
 
 START, BOUGHT, LOST = "start", "bought", "lost"
 FEATURE_PREFIX = "feature:"
 
-# A chain with more states than this is solved with joins instead of as one matrix.
-MAX_DENSE_STATES = 500
-# Walks whose chance is below this no longer change a result in double precision.
-NEGLIGIBLE_CHANCE = 1e-18
-
 
 def _touches(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Read a purchase's touches off the two markers that enclose its lookback period."""
@@ -110,49 +104,8 @@ def transition_shares(events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -
     return counts.select("source", "target", chance.alias("chance"))
 
 
-def _visits_by_inversion(chain: DataFrame) -> DataFrame:
-    moves = chain.collect()
-    states = sorted({state for source, target, _ in moves for state in (source, target)})
-    index = {state: number for number, state in enumerate(states)}
-    step = np.zeros((len(states), len(states)))
-    for source, target, chance in moves:
-        step[index[source], index[target]] = chance
-    visits = np.linalg.solve(np.eye(len(states)) - step, step)
-    return literal_rows(
-        chain.sparkSession,
-        [(states[i], states[j], float(visits[i, j])) for i, j in zip(*visits.nonzero())],
-        layout(source=STRING, target=STRING, chance=DOUBLE),
-    )
-
-
-def _visits_by_doubling(chain: DataFrame) -> DataFrame:
-    def chained(first: DataFrame, second: DataFrame) -> DataFrame:
-        legs = first.toDF("source", "via", "there").join(second.toDF("via", "target", "on"), "via")
-        return legs.selectExpr("source", "target", "there * `on` as chance")
-
-    def summed(walks: DataFrame) -> DataFrame:
-        return checkpointed(walks.groupBy("source", "target").agg(*named(chance=F.sum("chance"))))
-
-    # `visits` covers all walks of up to n steps and `longest` those of exactly n; n doubles.
-    visits = longest = chain
-    while not longest.where(F.col("chance") > NEGLIGIBLE_CHANCE).isEmpty():
-        visits = summed(visits.unionByName(chained(longest, visits)))
-        longest = summed(chained(longest, longest))
-    return visits
-
-
-def expected_visits(chain: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """How often a walk from `source` goes on to enter `target`, on average, as `visits`."""
-    chain = checkpointed(chain)
-    is_small = chain.select("source").distinct().count() <= max_dense_states
-    solve = _visits_by_inversion if is_small else _visits_by_doubling
-    return solve(chain).withColumnRenamed("chance", "visits")
-
-
 def markov_attribution(
-    events: DataFrame,
-    max_group_rows: int = MAX_GROUP_ROWS,
-    max_dense_states: int = MAX_DENSE_STATES,
+    events: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """By how much the chance of a purchase would fall if entering a feature ended the session.
 
@@ -160,28 +113,14 @@ def markov_attribution(
     the feature, which is its visits from the start over its visits once there, times the chance
     of buying from it.
     """
-    visits = expected_visits(transition_shares(events, max_group_rows), max_dense_states)
-    source, target = F.col("source"), F.col("target")
-    base_chance = visits.where((source == START) & (target == BOUGHT)).agg(F.sum("visits")).scalar()
-
-    def total(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("visits"))))
-
-    features = (
-        visits.withColumn("state", F.when(source == START, target).otherwise(source))
-        .where(F.col("state").startswith(FEATURE_PREFIX))
-        .groupBy("state")
-        .agg(
-            *named(
-                reach=total(source == START) / (1 + total(source == target)),
-                chance_from=total(target == BOUGHT),
-            )
-        )
-        .withColumn("base_chance", F.zeroifnull(base_chance))
-    )
-    return features.selectExpr(
-        f"substr(state, {len(FEATURE_PREFIX) + 1}) as feature_name",
+    visits = expected_visits(transition_shares(events, max_group_rows), START, BOUGHT, block_states)
+    state = F.col("state")
+    base_chance = visits.where(state == START).agg(F.max("to_goal")).scalar()
+    lost = F.col("from_start") / (1 + F.col("returns")) * F.col("to_goal")
+    features = visits.where(state.startswith(FEATURE_PREFIX)).withColumn("base_chance", base_chance)
+    return features.select(
+        F.substr(state, F.lit(len(FEATURE_PREFIX) + 1)).alias("feature_name"),
         "base_chance",
-        "chance_from",
-        "greatest(base_chance - reach * chance_from, 0) as chance_without",
+        F.col("to_goal").alias("chance_from"),
+        F.greatest(F.col("base_chance") - lost, F.lit(0)).alias("chance_without"),
     ).withColumn("removal_effect", 1 - F.try_divide("chance_without", "base_chance"))

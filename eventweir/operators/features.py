@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import named, spread
 from eventweir.functions.times import week_start
 from eventweir.operators.payloads import events_named, feature_uses
 from eventweir.operators.periods import fill_gaps, latest
@@ -12,17 +12,22 @@ from eventweir.sources.scratch import checkpointed
 
 CHANGING_ACTIONS = ("create", "update", "delete")
 
+# How many of a basket's features one task pairs with the others.
+FEATURES_PER_TASK = 64
+
 
 def feature_usage(events: DataFrame) -> DataFrame:
     """Events, users, objects and durations per feature and action, permitted or not."""
     uses = events_named(events, "feature_use", "feature_name", "action", "object_id", "duration_ms")
+    # A wide sum cannot overflow on the way, so the total does not depend on the order of rows.
+    total = F.sum(F.col("duration_ms").cast("decimal(38, 0)"))
     return uses.groupBy("feature_name", "action").agg(
         *named(
             events=F.count("*"),
             users=F.count_distinct("user_id"),
             objects=F.count_distinct("object_id"),
-            total_duration_ms=F.try_sum("duration_ms"),
-            mean_duration_ms=F.avg("duration_ms"),
+            total_duration_ms=total.try_cast("long"),
+            mean_duration_ms=total.cast("double") / F.count("duration_ms"),
         )
     )
 
@@ -60,6 +65,7 @@ def feature_affinity(events: DataFrame) -> DataFrame:
 
     Sessions with the same set of features are merged first. Pairs are then formed once per
     distinct set, so their number depends on the product's features and not on its traffic.
+    A large set is cut up first, so that many tasks form its pairs.
     """
     baskets = checkpointed(
         feature_uses(events)
@@ -71,8 +77,12 @@ def feature_affinity(events: DataFrame) -> DataFrame:
     members = baskets.withColumn("feature_a", F.explode("features"))
     with_a = members.groupBy("feature_a").agg(F.sum("count").alias("with_a"))
     with_b = with_a.toDF("feature_b", "with_b")
+    starts = F.sequence(F.lit(1), F.size("features"), F.lit(FEATURES_PER_TASK))
     pairs = (
-        members.withColumn("feature_b", F.explode(F.array_remove("features", F.col("feature_a"))))
+        spread(baskets.withColumn("start", F.explode(starts)))
+        .withColumn("feature_a", F.explode(F.slice("features", "start", FEATURES_PER_TASK)))
+        .withColumn("feature_b", F.explode("features"))
+        .where("feature_a != feature_b")
         .groupBy("feature_a", "feature_b")
         .agg(F.sum("count").alias("sessions"))
     )

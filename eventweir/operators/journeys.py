@@ -119,10 +119,17 @@ def _without_repeats(steps: DataFrame, timeline: Timeline) -> DataFrame:
     return linked.where("step is distinct from before").drop("before")
 
 
-def _paths(steps: DataFrame) -> DataFrame:
+def _paths(steps: DataFrame, *within: str) -> DataFrame:
+    """Each session's `path`, or that of each part of it, with where it starts."""
     in_order = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "step")))
-    path = F.array_join(in_order["step"], ">")
-    return steps.groupBy(*SESSION_KEY).agg(*named(platform=_first_platform(), path=path))
+    path, start = F.array_join(in_order["step"], ">"), F.min(F.struct(*EVENT_ORDER, "platform"))
+    joined = steps.groupBy(*SESSION_KEY, *within).agg(*named(path=path, start=start))
+    return joined.select(*SESSION_KEY, "path", "start.*")
+
+
+def _long_paths(steps: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each slice becomes text by itself, so that only text is gathered for a whole session."""
+    return _paths(_paths(steps, timeline.slice_by).withColumnRenamed("path", "step"))
 
 
 def _leading_paths(paths: DataFrame, top: int) -> DataFrame:
@@ -174,7 +181,8 @@ def _with_oversized_paths(
     )
     contenders = steps.join(long_sessions.where("contends"), list(SESSION_KEY), "left_semi")
     others = long_sessions.where("not contends").select(*SESSION_KEY, "platform")
-    return short_paths.unionByName(_paths(contenders)).unionByName(others, allowMissingColumns=True)
+    long_paths = _long_paths(contenders, oversized.timeline)
+    return short_paths.unionByName(long_paths).unionByName(others, allowMissingColumns=True)
 
 
 def top_session_paths(

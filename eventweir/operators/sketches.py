@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import named
+from eventweir.functions.frames import named, spread
 from eventweir.operators.payloads import extract_properties, feature_uses
 from eventweir.operators.periods import fill_gaps, latest
 from eventweir.operators.users import ACTIVITY_WINDOWS
@@ -14,8 +14,9 @@ from eventweir.operators.users import ACTIVITY_WINDOWS
 HLL_PRECISION = 14
 # 2^15 theta sketch entries: at most 512 KB, with a standard error of 0.55%.
 THETA_PRECISION = 15
-# Quantiles are off by at most 1/2,000 in rank.
-QUANTILE_ACCURACY = 2_000
+# About 100 KB of values, whose quantiles are off by about 1/2,000 in rank at most.
+QUANTILE_SKETCH_SIZE = 4096
+SKETCHES_PER_BLOCK = 32
 # With few groups, the sketches of all input tasks are first merged in this many separate piles.
 MERGE_PILES = 256
 
@@ -73,18 +74,23 @@ def audience_sketches(events: DataFrame) -> DataFrame:
 def overlaps_from_sketches(sketches: DataFrame) -> DataFrame:
     """The estimated sizes, union and intersection of every two audiences.
 
-    The report is the list of pairs, so it is built from the names alone, and each pair then
-    fetches its two sketches.
+    The audiences are packed into blocks, and tasks take two blocks each. A sketch is thus shuffled
+    once per block and not once per pair.
     """
-    names = sketches.select("audience", F.row_number().over(Window.orderBy("audience")).alias("n"))
-    earlier = names.where("n > 1").selectExpr(
-        "audience as audience_b", "explode(sequence(1, n - 1)) as n"
+    count = max(1, math.ceil(sketches.count() / SKETCHES_PER_BLOCK))
+    blocks = sketches.groupBy(F.pmod(F.xxhash64("audience"), F.lit(count)).alias("block")).agg(
+        F.collect_list(F.struct("audience", "users")).alias("members")
     )
+    meetings = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    tiles = meetings.withColumn("tile", F.sort_array(F.array("block", "partner")))
+    sides = spread(tiles, "tile").groupBy("tile").agg(F.collect_list("members").alias("sides"))
     pairs = (
-        earlier.join(names.toDF("audience_a", "n"), "n")
-        .hint("rebalance")
-        .join(sketches.toDF("audience_a", "a"), "audience_a")
-        .join(sketches.toDF("audience_b", "b"), "audience_b")
+        sides.withColumn("one", F.explode(F.element_at("sides", 1)))
+        .withColumn("other", F.explode(F.element_at("sides", -1)))
+        .where("one.audience < other.audience or tile[0] != tile[1]")
+        .selectExpr("least(one, other) as a", "greatest(one, other) as b")
+        .select("a.*", "b.*")
+        .toDF("audience_a", "a", "audience_b", "b")
     )
     return pairs.select(
         "audience_a",
@@ -102,12 +108,12 @@ def approx_duration_quantiles(events: DataFrame) -> DataFrame:
     """Per feature and platform: the exact extremes of durations, and their median and tail."""
     uses = feature_uses(events, "duration_ms").where("duration_ms is not null")
     shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-    estimates = F.percentile_approx("duration_ms", list(shares.values()), QUANTILE_ACCURACY)
+    # This sketch holds the integers themselves, so every estimate is a duration that occurs.
+    sketch = F.kll_sketch_agg_bigint("duration_ms", QUANTILE_SKETCH_SIZE)
     least, most = F.min("duration_ms"), F.max("duration_ms")
-    # The summary holds doubles, which can move a value beyond 2^53 outside the extremes.
     quantiles = {
-        name: F.greatest(least, F.least(most, estimates[place]))
-        for place, name in enumerate(shares)
+        name: F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+        for name, share in shares.items()
     }
     return uses.groupBy("feature_name", "platform").agg(
         *named(events=F.count("*"), min_ms=least, **quantiles, max_ms=most)

@@ -76,7 +76,7 @@ def chances_of_buying(moves: dict[object, Counter], removed: str | None = None)
     return chance
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_group_rows": 8, "max_dense_states": 1}], ids=str)
+@pytest.mark.parametrize("limits", [{}, {"max_group_rows": 8, "block_states": 4}], ids=str)
 def test_removal_effects_match_solving_each_chain_apart(spark, data_dir, sessions, limits):
     moves = defaultdict(Counter)
     for steps in sessions:

@@ -3,14 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.operators import attribution, journeys, linking, revenue, timeline, traffic
+from eventweir.models.next_feature import predict_next_feature
+from eventweir.operators import attribution, journeys, linking, revenue, sketches, timeline, traffic
+from eventweir.operators.features import feature_affinity
 from eventweir.operators.sessions import overlapping_sessions
 from eventweir.queries.quality import DOUBLE_FIRED_SQL
 from eventweir.queries.revenue import ATTRIBUTION_SQL, PLAN_HISTORY_SQL
 from eventweir.queries.sessions import FUNNEL_SQL, OVERLAPS_SQL, TOP_PATHS_SQL, TRANSITIONS_SQL
+from eventweir.queries.streams import LOGIN_ALERTS_SQL
 from eventweir.queries.users import LINKED_USERS_SQL
 from eventweir.schema import CLEAN_EVENTS
+from eventweir.sources.scratch import written
 from eventweir.sources.tables import event_history
+from eventweir.streaming.logins import LoginMonitor, failures_before_logins
 from tests.builders import event, frame, use
 from tests.comparing import assert_matches_sql
 
@@ -78,3 +83,51 @@ def test_a_long_chain_of_links_forms_one_group(spark):
     apart = [event(f"apart-{n}", user_id=n, session_id="undefined") for n in (0, 99)]
     groups = linking.link_users_by_session(frame(spark, CLEAN_EVENTS, visits + apart))
     assert sorted(map(tuple, groups.collect())) == [*((n, 0, 41) for n in range(41)), (99, 99, 1)]
+
+
+def test_sliced_login_attempts_match_sql(spark, data_dir):
+    attempts = LoginMonitor(spark, "unused").signals_of(event_history(spark, data_dir))
+    logins = failures_before_logins(attempts, max_group_rows=20)
+    assert_matches_sql(logins.where("failures >= 3"), LOGIN_ALERTS_SQL, data_dir)
+
+
+FEATURES, LAPS = 2000, 30
+
+
+@pytest.fixture(scope="module")
+def endless_session(spark):
+    """Made-up traffic: one session that goes round all of very many features, a lap a day."""
+    return spark.range(FEATURES * LAPS + 1).selectExpr(
+        "string(id) as event_id",
+        f"if(id < {FEATURES * LAPS}, 'feature_use', 'purchase') as event_name",
+        "timestamp_seconds(id) as event_ts",
+        f"date '2026-03-02' + int(id div {FEATURES}) as event_date",
+        "1L as user_id",
+        "'endless' as session_id",
+        "'web' as platform",
+        f"to_json(struct(concat('f', id % {FEATURES}) as feature_name)) as properties_json",
+    )
+
+
+def test_a_chain_of_many_features_with_a_long_loop_is_solved_exactly(endless_session):
+    rows = attribution.markov_attribution(endless_session).collect()
+    assert len(rows) == FEATURES
+    assert all(row[1:] == pytest.approx((1, 1, 0, 1), abs=1e-9) for row in rows)
+
+
+def test_a_very_long_path_is_reported_whole(endless_session):
+    steps = [f"feature:f{number}" for number in range(FEATURES)] * LAPS
+    (ranked,) = journeys.top_session_paths(endless_session).collect()
+    assert ranked.path.split(">") == [*steps, "purchase"]
+
+
+def test_all_pairs_of_many_features_are_formed_once(endless_session):
+    assert feature_affinity(endless_session).count() == FEATURES * (FEATURES - 1)
+    overlaps = sketches.overlaps_from_sketches(written(sketches.audience_sketches(endless_session)))
+    per_task = overlaps.where("audience_a < audience_b").groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in per_task.collect()]
+    assert sum(pairs) == FEATURES * (FEATURES + 1) // 2 > 5 * max(pairs)
+
+
+def test_one_user_with_many_features_gets_the_right_guesses(endless_session):
+    assert predict_next_feature(endless_session).metrics["accuracy"] == 1

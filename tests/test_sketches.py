@@ -3,11 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from eventweir.operators import sketches
+from eventweir.operators.features import feature_usage
 from eventweir.plans import audiences
 from eventweir.queries import estimates
 from eventweir.queries.sql_parts import HISTORY
@@ -96,6 +97,18 @@ def test_quantiles_are_real_values_near_their_rank(events, rows):
             assert estimate in values[max(first - 1, 0) : last]
 
 
+def test_durations_beyond_a_double_are_kept_exact(spark):
+    def timed(*durations: int):
+        payloads = ({"feature_name": "notes", "duration_ms": value} for value in durations)
+        rows = [event(str(n), n, "feature_use", payload) for n, payload in enumerate(payloads)]
+        return frame(spark, CLEAN_EVENTS, rows).coalesce(1)
+
+    quantiles = sketches.approx_duration_quantiles(timed(1, 2**53 + 1, 2**60))
+    assert quantiles.first().p50_ms == 2**53 + 1
+    for durations in permutations([2**63 - 1, 5, -10]):
+        assert feature_usage(timed(*durations)).first().total_duration_ms == 2**63 - 6
+
+
 def test_heavy_keys_are_all_found_and_light_ones_are_not(events, rows):
     exact = Counter((kind, str(row[kind])) for row in rows for kind in ("user_id", "session_id"))
     found = sketches.approx_heavy_keys(events).collect()
