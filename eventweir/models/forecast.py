@@ -12,6 +12,8 @@ WEEK_HOURS = 168
 # The trend is a line through this many recent weeks, provided there are enough for a line.
 TREND_WEEKS = 8
 MIN_TREND_WEEKS = 3
+# A week with less than this share of the busiest recent week's volume teaches nothing.
+MIN_WEEK_SHARE = 0.05
 
 
 def forecast_hourly_events(events: DataFrame) -> Evaluated:
@@ -19,38 +21,44 @@ def forecast_hourly_events(events: DataFrame) -> Evaluated:
 
     An hour's forecast is the platform's expected weekly level times that hour's usual part in a
     week. The part is a median over all earlier weeks, so one outage or surge is not repeated.
+    Weeks that hold only stray events, such as those of reset clocks, have no say.
     """
     first_hour = F.unix_date(holdout_start(events, 7)).cast("long") * 24
-    hour = F.col("hour")
+    hour, week, level, mean = map(F.col, ("hour", "week", "level", "mean"))
     # Hours are counted from the start of the test week, so the history is negative.
     timed = events.withColumn("hour", period_number("event_ts", HOUR) - first_hour)
     counts = checkpointed(timed.groupBy("platform", "hour").count())
     series = (
         counts.groupBy("platform")
-        .agg(F.min(hour).alias("oldest"))
+        .agg(*named(oldest=F.min(hour), weeks=F.collect_set(F.floor(hour / WEEK_HOURS))))
         .where("oldest < 0")
-        .withColumn("hour", F.explode(F.sequence("oldest", F.lit(WEEK_HOURS - 1))))
+        .withColumn("week", F.explode(F.array_union("weeks", F.lit([-1, 0]))))
+        .drop("weeks")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+        .withColumn("hour", week * WEEK_HOURS + F.col("slot"))
+        .where("hour >= oldest")
         .join(counts, ["platform", "hour"], "left")
         .fillna({"count": 0})
-        .withColumns({"week": F.floor(hour / WEEK_HOURS), "slot": F.pmod(hour, F.lit(WEEK_HOURS))})
     )
 
     platform = Window.partitionBy("platform")
     same_week = Window.partitionBy("platform", "week")
     same_slot = Window.partitionBy("platform", "slot")
-    week, level = F.col("week"), F.col("level")
     # A first week that lacks over a day would distort the level, unless there is no other.
     is_whole = (F.count("*").over(same_week) > WEEK_HOURS - 24) | (week == -1)
-    recent_level = F.when(week >= -TREND_WEEKS, level)
+    is_recent = week >= -TREND_WEEKS
+    is_busy = mean >= MIN_WEEK_SHARE * F.max(F.when(is_recent, mean)).over(platform)
+    recent_level = F.when(is_recent, level)
     next_level = F.when(
-        F.col("oldest") <= -MIN_TREND_WEEKS * WEEK_HOURS,
+        F.count(recent_level).over(platform) > (MIN_TREND_WEEKS - 1) * WEEK_HOURS,
         F.regr_intercept(recent_level, week).over(platform),
     ).otherwise(F.avg(recent_level).over(platform))
     usual_part = F.median(F.try_divide("count", level)).over(same_slot)
 
     test_week = checkpointed(
         series.repartition("platform")
-        .withColumn("level", F.when((week < 0) & is_whole, F.avg("count").over(same_week)))
+        .withColumn("mean", F.when((week < 0) & is_whole, F.avg("count").over(same_week)))
+        .withColumn("level", F.when(is_busy | (week == -1), mean))
         .select(
             "platform",
             "hour",

@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 
 # No prediction is more certain than this far from 0 or 1.
 MIN_PROBABILITY = 1e-6
-# Probabilities are ranked in this many steps when ROC AUC is measured.
-SCORE_STEPS = 10_000
+# Only a guard against an endless fit, which normally reaches its tolerance within twenty passes.
+MAX_PASSES = 1000
 
 
 class Evaluated(NamedTuple):
@@ -56,25 +56,30 @@ def fit_logistic(examples: DataFrame, features: list[Column], label: str) -> Col
 
     # The penalty acts as a fixed prior: firm on a handful of examples, and fading with more.
     learner = LogisticRegression(
-        weightCol="count", regParam=10 / sum(outcomes.values()), maxIter=30, tol=1e-4
+        weightCol="count", regParam=10 / sum(outcomes.values()), maxIter=MAX_PASSES, tol=1e-4
     )
     model = learner.fit(merged.withColumn("features", array_to_vector("x")))
+    if model.summary.totalIterations >= MAX_PASSES:
+        log.warning("the model of %s did not converge in %d passes", label, MAX_PASSES)
     terms = (x.cast("double") * float(weight) for x, weight in zip(features, model.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return F.least(F.greatest(probability, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY))
 
 
 def binary_measures(predictions: DataFrame, label: str) -> DataFrame:
-    """One row with the `roc_auc` and `log_loss` of `probability`; null where undefined."""
+    """One row with the `roc_auc` and `log_loss` of `probability`; null where undefined.
+
+    Both are exact. The features are coarse counts, so there are few distinct probabilities to rank.
+    """
     outcome, probability = F.col(label), F.col("probability")
-    steps = predictions.groupBy(F.floor(probability * SCORE_STEPS).alias("step")).agg(
+    steps = predictions.groupBy(probability).agg(
         *named(
             hits=F.count_if(outcome),
             misses=F.count_if(~outcome).cast("double"),
             loss=-F.sum(F.log(F.when(outcome, probability).otherwise(1 - probability))),
         )
     )
-    outranked = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
+    outranked = F.sum("misses").over(Window.orderBy(probability)) - F.col("misses") / 2
     return steps.withColumn("outranked", outranked).selectExpr(
         "try_divide(sum(hits * outranked), sum(hits) * sum(misses)) as roc_auc",
         "try_divide(sum(loss), sum(hits + misses)) as log_loss",

@@ -1,7 +1,7 @@
 """Sessions that look unlike the others, found without rules.
 
 This is the histogram-based outlier score of Goldstein and Dengel (2012): learn a histogram of
-each trait, and add up how rare the bins are that a session falls into.
+each trait, and combine how rare the bins are that a session falls into.
 """
 
 import math
@@ -10,12 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.frames import named, record
-from eventweir.operators.sessions import summarize_sessions
-from eventweir.schema import SESSION_KEY
+from eventweir.operators.payloads import extract_properties, is_named
+from eventweir.operators.sessions import session_events, summarize_sessions
+from eventweir.schema import PLATFORMS, SESSION_KEY
 from eventweir.sources.scratch import written
 
 # On this logarithmic scale no trait has more than 128 bins.
 BINS_PER_DOUBLING = 2
+# In this norm one very rare trait outweighs several mildly odd ones, which often go together.
+SCORE_NORM = 4
+
+
+def _described_sessions(events: DataFrame) -> DataFrame:
+    """Each session's summary, with what only its payloads and platforms reveal."""
+    typed = extract_properties(session_events(events), "success", "object_id")
+    details = typed.groupBy(*SESSION_KEY).agg(
+        *named(
+            failed_logins=F.count_if(is_named("login") & ~F.col("success")),
+            object_uses=F.count_if(is_named("feature_use") & F.isnotnull("object_id")),
+            platforms=sum(F.max((F.col("platform") == name).cast("int")) for name in PLATFORMS),
+            backwards=F.max(F.when(is_named("logout"), F.col("event_ts")))
+            < F.min(F.when(is_named("login"), F.col("event_ts"))),
+        )
+    )
+    return summarize_sessions(events).join(details, list(SESSION_KEY))
 
 
 def _trait_bins() -> dict[str, Column]:
@@ -27,6 +45,8 @@ def _trait_bins() -> dict[str, Column]:
         "purchases": F.col("purchases"),
         "logins_and_logouts": events - F.col("feature_uses") - F.col("purchases"),
         "order": F.col("well_ordered").cast("int"),
+        "backwards": F.col("backwards").eqNullSafe(True).cast("int"),
+        **{name: F.col(name) for name in ("failed_logins", "object_uses", "platforms")},
     }
     return {name: F.floor(F.log2(1 + value) * BINS_PER_DOUBLING) for name, value in traits.items()}
 
@@ -53,9 +73,10 @@ def detect_unusual_sessions(events: DataFrame, unusual_share: float = 0.01) -> D
     A session in the most common bin of every trait scores 0, and each point means e times rarer.
     At most about `unusual_share` of the sessions are flagged.
     """
-    sessions = written(summarize_sessions(events))
+    sessions = written(_described_sessions(events))
     rarities = _learn_rarities(sessions)
-    scored = sessions.withColumn("score", sum(rarities.values()))
+    score = sum(rarity**SCORE_NORM for rarity in rarities.values()) ** (1 / SCORE_NORM)
+    scored = sessions.withColumn("score", score)
     rarest = F.greatest(*(record(rarity=value, trait=name) for name, value in rarities.items()))
     threshold = scored.agg(F.percentile_approx("score", 1 - unusual_share)).scalar()
     return scored.select(

@@ -16,7 +16,6 @@ from eventweir.sources.scratch import checkpointed
 
 # Refinement ends once a pass lowers the squared distances by less than this share.
 MIN_GAIN = 0.005
-MAX_PASSES = 20
 
 Centres = Sequence[Sequence[float]]
 
@@ -91,10 +90,7 @@ def segment_users(events: DataFrame, catalog: DataFrame, count: int = 5) -> Segm
 
     segment, spread_before = _by_favourite(mixes, count), math.inf
     segments = _describe(mixes, segment).collect()
-    for _ in range(MAX_PASSES):
-        spread = sum(row.spread for row in segments)
-        if not 0 < spread < spread_before * (1 - MIN_GAIN):
-            break
+    while 0 < (spread := sum(row.spread for row in segments)) < spread_before * (1 - MIN_GAIN):
         segment, spread_before = _by_nearest([row.centre for row in sorted(segments)]), spread
         segments = _describe(mixes, segment).collect()
 

@@ -65,7 +65,7 @@ def test_purchases_are_ranked_better_than_by_counting_checkouts(history, sample_
     assert len(scored) == scored.held_out.sum() == sessions.held_out.sum()
     assert scored.purchased.equals(scored.bought)
     assert scored.probability.between(0, 1, inclusive="neither").all()
-    assert metrics["roc_auc"] == pytest.approx(roc_auc(scored.bought, scored.probability), abs=2e-3)
+    assert metrics["roc_auc"] == pytest.approx(roc_auc(scored.bought, scored.probability))
     assert metrics["log_loss"] == pytest.approx(log_loss(scored.bought, scored.probability))
     assert metrics["roc_auc"] > roc_auc(scored.bought, scored.checkouts)
     assert metrics["log_loss"] < log_loss(scored.bought, sessions[~sessions.held_out].bought.mean())
@@ -97,7 +97,7 @@ def test_churn_beats_idle_days_without_seeing_the_outcome(history, held_out, sam
     predictions, metrics = predict_user_churn(history)
     scored = pd.DataFrame(fetch(predictions.orderBy("user_id")))
     assert scored[users.columns].equals(users)
-    assert metrics["roc_auc"] == pytest.approx(roc_auc(users.churned, scored.probability), abs=2e-3)
+    assert metrics["roc_auc"] == pytest.approx(roc_auc(users.churned, scored.probability))
     assert metrics["roc_auc"] > roc_auc(users.churned, users.idle_days)
 
     other_outcomes = history.where(~held_out | (F.col("platform") == "web"))
@@ -157,6 +157,12 @@ def test_the_forecast_beats_last_week_without_seeing_the_test_week(history):
     assert again == pytest.approx(list(hours.forecast_events))
 
 
+def test_a_few_very_old_events_do_not_spoil_the_forecast(spark, history):
+    strays = [event(f"stray-{week}", (7 * week - 14 * 365) * DAY) for week in range(12)]
+    metrics = forecast_hourly_events(history.union(frame(spark, CLEAN_EVENTS, strays))).metrics
+    assert metrics == pytest.approx(forecast_hourly_events(history).metrics, rel=0.01)
+
+
 def test_segments_are_tighter_than_favourite_features(spark, history, sample_dir):
     counts = facts(
         sample_dir,
@@ -190,6 +196,20 @@ def test_a_scripted_session_gets_the_highest_score(spark, history):
     assert 0 < sessions.unusual.mean() <= 0.011
 
 
+def test_abusive_sessions_rank_high_among_unscreened_events(spark, sample_dir):
+    planted = run_sql(
+        """SELECT user_id, session_id FROM recent_events WHERE session_id <> 'undefined'
+           GROUP BY ALL
+           HAVING count(*) FILTER (event_name = 'login' AND properties_json LIKE '%false%') > 9
+               OR count(*) FILTER (event_name = 'purchase') > 4 OR count(DISTINCT platform) = 3
+               OR count(*) FILTER (properties_json LIKE '%note_%') > 30""",
+        sample_dir,
+    )
+    scored = pd.DataFrame(fetch(detect_unusual_sessions(tables.recent_events(spark, sample_dir))))
+    ranked = scored.assign(rank=scored.score.rank(pct=True)).merge(pd.DataFrame(planted))
+    assert len(ranked) > 10 and ranked["rank"].min() > 0.95 and ranked["rank"].median() > 0.98
+
+
 def test_models_cope_with_nothing_to_learn_from(spark, sample_dir):
     events = frame(spark, CLEAN_EVENTS, [use("only", 0, "search")])
     assert predict_session_purchase(events).predictions.first().probability == 0.5
