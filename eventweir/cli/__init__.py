@@ -23,6 +23,11 @@ def build_parser() -> ArgumentParser:
         metavar="FILE",
         help="a JSON file that changes which events are valid",
     )
+    parser.add_argument(
+        "--result",
+        metavar="PATH",
+        help="store the command's whole result as Parquet in a new folder, instead of showing it",
+    )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for run, paths, options in (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
         name = run.__name__.replace("_", "-")
@@ -41,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.spark = get_session(f"eventweir {args.command}")
 
     result = args.run(args)
-    if isinstance(result, DataFrame):
+    if isinstance(result, DataFrame) and args.result is not None:
+        result.write.parquet(args.result)
+    elif isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=80)
+        print("This is a preview. To store the whole result, put --result PATH before the command.")
     elif result is not None:
         print(result)

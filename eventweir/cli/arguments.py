@@ -21,7 +21,7 @@ PATH_HELP = {
     "app_log": "Parquet files of an application's activity table",
     "catalog": "Parquet files of permitted feature actions",
     "requests": "Parquet files of erasure requests",
-    "ledger": "the ledger of loaded landing days",
+    "ledger": "where the job accounts for its input",
     "quarantine": "where rejected input is kept",
     "receipts": "where erasure receipts are kept",
     "late": "where events that come too late are kept",
@@ -55,6 +55,10 @@ class Arguments(Namespace):
     def raw_events(self) -> DataFrame:
         return raw_zone.parse_lines(self.lines())
 
+    def raw_envelopes(self) -> DataFrame:
+        """The raw events without payloads, unless an extra rule might look at them."""
+        return raw_zone.parse_lines(self.lines(), with_payload=bool(self.contract.extra_rules))
+
     def events(self) -> DataFrame:
         return read_table(self.spark, self._path("clean"), schema.CLEAN_EVENTS)
 
@@ -67,6 +71,9 @@ class Arguments(Namespace):
     def features(self) -> DataFrame:
         return read_table(self.spark, self._path("catalog"), schema.FEATURE_CATALOG)
 
+    def erasure_requests(self) -> DataFrame:
+        return read_table(self.spark, self.requests, schema.ERASURE_REQUESTS)
+
     def event_stream(self) -> DataFrame:
         return runner.read_stream(self.spark, self.arrivals, schema.CLEAN_EVENTS)
 

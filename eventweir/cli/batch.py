@@ -1,21 +1,34 @@
 """The commands that run batch jobs."""
 
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.cli.arguments import Arguments, Command
 from eventweir.operators import faults
-from eventweir.plans import audiences, export, loading, maintenance, refresh, summaries
-from eventweir.schema import ERASURE_REQUESTS
-from eventweir.sources.tables import read_table
+from eventweir.plans import (
+    audiences,
+    consolidation,
+    export,
+    loading,
+    maintenance,
+    refresh,
+    retention,
+    summaries,
+)
+from eventweir.plans.warehouse import EventWarehouse
 
 SUMMARIES = {"sessions": summaries.SESSIONS, "profiles": summaries.PROFILES}
 
 
-def clean(args: Arguments) -> refresh.RefreshCounts:
-    """Replace the clean table with the valid, distinct events of the raw zone."""
-    return refresh.refresh_clean_table(args.spark, args.raw, args.clean, args.contract)
+def clean(args: Arguments) -> DataFrame:
+    """Replace the clean table from the raw zone; report its counts, its schema and any changes."""
+    report = refresh.refresh_clean_table(args.spark, args.raw, args.clean, args.contract)
+    print(report.counts)
+    news_first = (F.col("change") == "same", F.desc("landing_date"), "field_path")
+    return report.raw_schema.changes().orderBy(*news_first)
 
 
 def load(args: Arguments) -> DataFrame:
@@ -56,10 +69,9 @@ def recover(args: Arguments) -> str:
     return f"{added} events added"
 
 
-def upgrade(args: Arguments) -> str:
+def upgrade(args: Arguments) -> loading.UpgradeCounts:
     """Add the delivered events of every schema version that can be converted."""
-    added = loading.add_upgraded_events(args.deliveries(), args.clean, args.contract)
-    return f"{added} events added"
+    return loading.add_upgraded_events(args.deliveries(), args.clean, args.contract)
 
 
 def import_log(args: Arguments) -> loading.ImportCounts:
@@ -85,20 +97,49 @@ def compact(args: Arguments) -> DataFrame:
 
 def erase(args: Arguments) -> DataFrame:
     """Delete the events of the users who asked for it."""
-    requests = read_table(args.spark, args.requests, ERASURE_REQUESTS)
-    maintenance.erase_user_events(requests, args.clean, args.receipts)
+    maintenance.erase_user_events(args.erasure_requests(), args.clean, args.receipts)
     return maintenance.read_receipts(args.spark, args.receipts)
 
 
+def expire(args: Arguments) -> DataFrame:
+    """Fold old events into monthly totals per user, and delete them."""
+    retention.expire_old_events(args.spark, args.clean, args.output, args.before)
+    return retention.monthly_activity(args.spark, args.clean, args.output)
+
+
+def consolidate(args: Arguments) -> DataFrame:
+    """Publish one table from stored, raw and delivered events, accounting for every row."""
+    inputs = args.events(), args.raw_events(), args.deliveries(), args.erasure_requests()
+    consolidation.consolidate_event_sources(*inputs, args.output, args.ledger, args.contract)
+    return consolidation.read_source_ledger(args.spark, args.ledger)
+
+
+def warehouse(args: Arguments) -> str:
+    """Load new event dates into a star schema of facts, users, sessions and features."""
+    target = EventWarehouse(args.spark, args.output)
+    return f"{len(target.load(args.events(), args.features(), args.before))} dates loaded"
+
+
+def pseudonymize(args: Arguments) -> None:
+    """Export the clean table with tokens for users and sessions, and only known payload keys."""
+    secret = args.secret_file.read_bytes().rstrip(b"\r\n")
+    export.export_pseudonymous_events(args.events(), args.output, secret)
+
+
+def snapshot_users(args: Arguments) -> None:
+    """Store how each recently active user stood at the end of every date."""
+    audiences.store_user_snapshots(args.events(), args.output)
+
+
 def build_summary(args: Arguments) -> None:
     """Replace a stored table of sessions or profiles with that of the clean table."""
     summaries.SummaryTable(args.spark, args.output, SUMMARIES[args.of]).build(args.events())
 
 
 def update_summary(args: Arguments) -> None:
-    """Fold delivered events into stored sessions or profiles. Run it before merging them."""
+    """Fold delivered events into stored sessions or profiles."""
     table = summaries.SummaryTable(args.spark, args.output, SUMMARIES[args.of])
-    table.fold(args.deliveries(), args.events(), args.contract)
+    table.fold(args.deliveries(), args.contract)
 
 
 def sketch_users(args: Arguments) -> DataFrame:
@@ -150,8 +191,17 @@ COMMANDS = [
     Command(archive, ["feed", "raw"]),
     Command(compact, ["clean"]),
     Command(erase, ["requests", "clean", "receipts"]),
+    Command(expire, ["clean", "output"], {"before": _DATE | {"required": True}}),
+    Command(consolidate, ["clean", "raw", "feed", "requests", "output", "ledger"]),
+    Command(
+        warehouse,
+        ["clean", "catalog", "output"],
+        {"before": _DATE | {"help": "the first date that is not complete"}},
+    ),
+    Command(pseudonymize, ["clean", "output"], {"secret_file": {"required": True, "type": Path}}),
+    Command(snapshot_users, ["clean", "output"]),
     Command(build_summary, ["clean", "output"], _SUMMARY),
-    Command(update_summary, ["feed", "clean", "output"], _SUMMARY),
+    Command(update_summary, ["feed", "output"], _SUMMARY),
     Command(
         sketch_users,
         ["clean", "output"],

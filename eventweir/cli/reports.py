@@ -12,6 +12,7 @@ from eventweir.operators import (
     attribution,
     audits,
     cleaning,
+    engagement,
     features,
     feed_quality,
     journeys,
@@ -43,10 +44,13 @@ def _reading(inputs: Callable[[Arguments], tuple], *operators: Callable) -> dict
 REPORTS: dict[str, Report] = {
     "segment_users": lambda args: segments.segment_users(args.events(), args.features()).users,
     **_reading(
-        lambda args: (args.lines(),), schema_inference.infer_raw_schema, traffic.daily_row_counts
+        lambda args: (args.lines(),),
+        schema_inference.infer_raw_schema,
+        schema_inference.raw_schema_changes,
+        traffic.daily_row_counts,
     ),
     **_reading(
-        lambda args: (args.raw_events(), args.contract),
+        lambda args: (args.raw_envelopes(), args.contract),
         cleaning.stage_counts,
         traffic.daily_event_counts,
     ),
@@ -68,6 +72,7 @@ REPORTS: dict[str, Report] = {
         attribution.purchase_attribution,
         audits.audit_payloads,
         audits.payload_schema_drift,
+        engagement.feature_retention_drivers,
         features.feature_adoption,
         features.feature_affinity,
         features.feature_usage,

@@ -50,25 +50,41 @@ def inject_faults(
     )
 
 
+def _with_draws(events: DataFrame, key: str, seed: int) -> DataFrame:
+    draw = uniform_draw(seed, "retry", key)
+    return events.withColumns({"_draw": draw, "_band": F.floor(draw * DRAW_BANDS)})
+
+
+def count_draws(events: DataFrame, key: str, day: str, seed: int, *totals: Column) -> DataFrame:
+    """The `count` of each day's retry draws per band, and any other `totals` of the same rows."""
+    bands = _with_draws(events, key, seed).groupBy(day, "_band")
+    return bands.agg(F.count("*").alias("count"), *totals)
+
+
 def draw_retries(
-    events: DataFrame, key: str, day: str, rate: float = DEFAULT_RATE, seed: int = DEFAULT_SEED
+    events: DataFrame,
+    key: str,
+    day: str,
+    rate: float = DEFAULT_RATE,
+    seed: int = DEFAULT_SEED,
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly `floor(n * rate)` of each day's `n` rows, all equally likely. `key` is unique.
 
     These are the rows with the day's lowest draws. Instead of sorting the day, the draws are
     counted per band, which shows in which band the quota runs out and how much is left by then.
+    A caller that has the result of `count_draws` at hand passes it as `bands`.
     """
     _check_rate(rate)
-    draw = uniform_draw(seed, "retry", key)
-    drawn = events.withColumns({"_draw": draw, "_band": F.floor(draw * DRAW_BANDS)})
+    drawn = _with_draws(events, key, seed)
+    if bands is None:
+        bands = count_draws(events, key, day, seed)
 
     whole_day = Window.partitionBy(day)
     quota = F.floor(F.sum("count").over(whole_day) * F.lit(Decimal(str(rate))))
     in_lower_bands = F.sum("count").over(whole_day.orderBy("_band")) - F.col("count")
     last_bands = (
-        drawn.groupBy(day, "_band")
-        .count()
-        .select(day, "count", *named(_last_band=F.col("_band"), _left=quota - in_lower_bands))
+        bands.select(day, "count", *named(_last_band=F.col("_band"), _left=quota - in_lower_bands))
         .where(F.col("_left").between(1, F.col("count")))
         .drop("count")
     )

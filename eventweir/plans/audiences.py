@@ -1,8 +1,8 @@
-"""Jobs that store sketches of users and answer from them, without rereading events."""
+"""Jobs that store sketches and snapshots of users, to answer without rereading events."""
 
 from pyspark.sql import DataFrame
 
-from eventweir.operators import sketches
+from eventweir.operators import engagement, sketches
 from eventweir.schema import BINARY, DATE, STRING, layout
 from eventweir.sources.dated_table import DatedTable
 from eventweir.sources.tables import read_table
@@ -23,3 +23,11 @@ def approx_audience_overlap(events: DataFrame, path: str) -> DataFrame:
     sketches.audience_sketches(events).write.mode("overwrite").parquet(path)
     stored = read_table(events.sparkSession, path, AUDIENCE_SKETCHES)
     return sketches.overlaps_from_sketches(stored)
+
+
+def store_user_snapshots(events: DataFrame, path: str) -> DataFrame:
+    """Replace the table of daily user snapshots, partitioned by their date, and return it."""
+    snapshots = engagement.daily_user_snapshots(events)
+    stored = DatedTable(events.sparkSession, path, snapshots.schema, "snapshot_date")
+    stored.overwrite(snapshots)
+    return stored.read()

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.operators import linking, users
+from eventweir.operators import engagement, linking, users
+from eventweir.plans import audiences
 from eventweir.queries.sql_parts import HISTORY, dates_between, monday
+from eventweir.sources.scratch import new_workspace
 from eventweir.sources.tables import event_history
 
 _SIGNUPS = f"""
@@ -145,3 +147,57 @@ reach AS (
     UNION
     SELECT user_id, neighbour FROM reach JOIN links USING (reached))
 SELECT user_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY user_id"""
+
+
+def daily_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how each recently active user stood on every date, and return that table."""
+    path = new_workspace(spark, "snapshots")
+    return audiences.store_user_snapshots(event_history(spark, data_dir), path)
+
+
+USER_SNAPSHOTS_SQL = f"""
+WITH {HISTORY},
+wanted AS (
+    SELECT DISTINCT user_id, event_date + unnest(range(28))::INT AS snapshot_date
+    FROM (SELECT DISTINCT user_id, event_date FROM history)),
+past AS (
+    SELECT *, snapshot_date - event_date AS age FROM wanted JOIN typed USING (user_id)
+    WHERE age >= 0 AND snapshot_date <= (SELECT max(event_date) FROM history))
+SELECT user_id, snapshot_date, count(*) FILTER (age < 7) AS events_7d,
+       count(*) FILTER (age < 28) AS events_28d,
+       (count(DISTINCT age) FILTER (age < 28))::INT AS active_days_28d,
+       count(DISTINCT session_id) FILTER (age < 28 AND event_name <> 'signup') AS sessions_28d,
+       count(DISTINCT feature_name) FILTER (age < 28 AND event_name = 'feature_use')
+           AS features_28d,
+       count(*) FILTER (event_name = 'purchase') AS purchases_to_date,
+       max(age)::INT AS tenure_days, min(age)::INT AS idle_days
+FROM past GROUP BY ALL"""
+
+
+def feature_retention_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trying each feature in the first week goes with staying, among equally active users."""
+    return engagement.feature_retention_drivers(event_history(spark, data_dir))
+
+
+RETENTION_DRIVERS_SQL = f"""
+WITH {_SIGNUPS},
+aged AS (
+    SELECT typed.*, event_date - signup_ts::DATE AS age FROM typed JOIN signed_up USING (user_id)
+    WHERE signup_ts::DATE + 27 <= (SELECT max(event_date) FROM history)),
+counted AS (
+    SELECT user_id, count(DISTINCT age) FILTER (age BETWEEN 0 AND 6) AS stratum,
+           bool_or(age BETWEEN 14 AND 27 AND event_name <> 'signup') AS stays,
+           coalesce(list(feature_name) FILTER (age BETWEEN 0 AND 6 AND event_name = 'feature_use'
+                                               AND feature_name IS NOT NULL), []) AS tried
+    FROM aged GROUP BY user_id),
+cells AS (
+    SELECT feature_name, count(*) AS n,
+           count(*) FILTER (adopts AND stays) AS a, count(*) FILTER (adopts AND NOT stays) AS b,
+           count(*) FILTER (NOT adopts AND stays) AS c, n - a - b - c AS d
+    FROM (SELECT *, list_contains(tried, feature_name) AS adopts
+          FROM counted, (SELECT DISTINCT unnest(tried) AS feature_name FROM counted))
+    GROUP BY feature_name, stratum)
+SELECT feature_name, sum(a + b)::BIGINT AS adopters, sum(a)::BIGINT AS retained_adopters,
+       sum(c + d)::BIGINT AS others, sum(c)::BIGINT AS retained_others,
+       sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio
+FROM cells GROUP BY ALL"""

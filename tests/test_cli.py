@@ -1,9 +1,17 @@
 import pytest
 
 from eventweir.cli import build_parser, main
-from eventweir.schema import APP_LOG, FEED
+from eventweir.schema import (
+    APP_LOG,
+    CLEAN_EVENTS,
+    ERASURE_REQUESTS,
+    FEATURE_CATALOG,
+    FEED,
+    RAW_LINES,
+)
 from eventweir.sources.dated_table import clean_table
-from tests.builders import DAY, HOUR, activity, at, column, delivery, frame
+from eventweir.sources.raw_zone import write_lines
+from tests.builders import DAY, HOUR, activity, at, column, day, delivery, frame, line, use
 
 
 def test_export_clean_and_report_work_together(spark, tmp_path, capsys):
@@ -18,6 +26,44 @@ def test_export_clean_and_report_work_together(spark, tmp_path, capsys):
     assert column(spark.read.parquet(report), "events") == [3]
 
 
+def test_any_result_can_be_stored_whole(spark, tmp_path):
+    lines = [line(f"{number}-{'x' * 200}") for number in range(150)]
+    write_lines(frame(spark, RAW_LINES, lines), str(tmp_path / "raw"))
+    paths = [f"--{name}={tmp_path / name}" for name in ("raw", "quarantine")]
+    main([f"--result={tmp_path / 'all'}", "audit", *paths])
+    stored = spark.read.parquet(str(tmp_path / "all"))
+    assert column(stored, "raw_line") == sorted(row["raw_line"] for row in lines)
+
+
+def test_the_publishing_commands_work_in_turn(spark, tmp_path):
+    def given(*names: str, **renamed: str) -> list[str]:
+        paths = dict(zip(names, names)) | renamed
+        return [f"--{option}={tmp_path / name}" for option, name in paths.items()]
+
+    inputs = {
+        "clean": (CLEAN_EVENTS, [use("a", 0, "checkout")]),
+        "feed": (FEED, [delivery(1, "b", DAY)]),
+        "requests": (ERASURE_REQUESTS, []),
+        "catalog": (FEATURE_CATALOG, []),
+    }
+    for name, rows in inputs.items():
+        frame(spark, *rows).write.parquet(str(tmp_path / name))
+    write_lines(frame(spark, RAW_LINES, [line("c", 2 * DAY)]), str(tmp_path / "raw"))
+    # This secret is made up for the test.
+    (tmp_path / "secret-file").write_text("not a real secret at all\n")
+
+    main(["consolidate", *given("clean", "raw", "feed", "requests", "ledger", output="all")])
+    main(["warehouse", *given("catalog", clean="all", output="star")])
+    main(["pseudonymize", *given("secret-file", clean="all", output="export")])
+    main(["snapshot-users", *given(clean="all", output="snapshots")])
+    watched = given("progress", arrivals="all", output="alerts")
+    main(["stream-checkouts", *watched, f"--complete-through={day(0)}"])
+    main(["expire", *given(clean="all", output="months"), f"--before={day(2)}"])
+    outputs = ("star/facts", "export", "snapshots", "alerts", "months", "all")
+    sizes = [spark.read.parquet(str(tmp_path / name)).count() for name in outputs]
+    assert sizes == [3, 3, 3, 1, 1, 1]
+
+
 def test_a_stream_takes_its_allowed_delay_in_hours(spark, tmp_path):
     rows = [delivery(1, "prompt"), delivery(2, "late", delay=2 * HOUR)]
     frame(spark, FEED, rows).write.parquet(str(tmp_path / "feed"))
