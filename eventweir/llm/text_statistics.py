@@ -65,6 +65,7 @@ def text_statistics(text: Column) -> Column:
         found = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
+            "n_distinct_words": F.size(F.array_distinct(tokens)),
             "n_short_words": F.size(F.filter(tokens, lambda w: F.length(w) <= SHORT_WORD_CHARS)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
@@ -87,14 +88,16 @@ RATIOS = {
     "punctuation_share": ("n_punctuation", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "mean_word_length": ("word_chars", "n_words"),
-    "words_per_line": ("n_words", "n_lines"),
 }
-MEASURES = (*RATIOS, "n_words")
+# These also change with a text's length, so they only mean something together with it.
+_SIZED_RATIOS = {"distinct_word_share": ("n_distinct_words", "n_words")}
+MEASURES = (*RATIOS, *_SIZED_RATIOS, "n_words")
 
 
 def measure(statistics: Column, name: str) -> Column:
     """One of the ratios or counts as a double. A ratio of nothing is 0."""
-    if name not in RATIOS:
+    ratios = RATIOS | _SIZED_RATIOS
+    if name not in ratios:
         return statistics[name].cast("double")
-    part, whole = RATIOS[name]
+    part, whole = ratios[name]
     return statistics[part] / F.greatest(statistics[whole], F.lit(1))
