@@ -1,6 +1,7 @@
 """Sending the library to the executors, for the few steps that run Python there."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = NewFolder(spark, new_workspace(spark, "package"))
     folder.remove_at_exit()
-    target = folder / f"{package.name}-shipped.zip"
+    target = folder / f"{package.name}-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.path)
     _supplied_contexts.add(spark.sparkContext)
