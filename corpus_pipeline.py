@@ -3,8 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All
 but the last return the columns they were given, whatever those are called. An empty table stays
 empty. Each operator's docstring says what becomes of null, repeated and very long rows.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.llm import tables
@@ -15,6 +19,7 @@ from eventweir.llm.quality_rules import drop_rejected, learn_quality_rules
 from eventweir.llm.queries import BPE_RANKS_FILE
 from eventweir.llm.secret_scan import redact_secrets
 from eventweir.llm.vocabularies import read_ranks, tokenizer_file
+from eventweir.session import get_session
 from eventweir.sources.scratch import scratch_tables, written
 
 
@@ -65,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = store(stage(spark, docs, sf_dir))
         return written(final(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into token ids.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
