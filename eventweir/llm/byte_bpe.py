@@ -4,7 +4,8 @@ A pre-token is a linked list of parts. Every pair of neighbours that could merge
 bucket of its merge rank, and a hierarchical bitmap finds the lowest rank that has a bucket.
 """
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 
 import numpy as np
@@ -21,42 +22,38 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class RankQueue:
     """Positions by merge rank: the lowest rank first, and within it the leftmost position.
 
-    The bottom level has a bit per rank, and each level above it a bit per 64-bit word below.
+    Each rank has a bit in a word of 256, and each word has a bit in the summary above them.
     """
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self._levels: list[list[int]] = []
-        while ranks > 1 or not self._levels:
-            ranks = (ranks + 63) >> 6
-            self._levels.append([0] * ranks)
+        self._buckets: dict[int, list[int]] = {}
+        self._words = [0] * ((ranks + 255) >> 8)
+        self._summary = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        bit = rank
-        for level in self._levels:
-            level[bit >> 6] |= 1 << (bit & 63)
-            bit >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        rank = 0
-        for level in reversed(self._levels):
-            word = level[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bit = rank
-            for level in self._levels:
-                level[bit >> 6] ^= 1 << (bit & 63)
-                bit >>= 6
-                if level[bit]:
-                    break
-        return rank, position
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
+        else:
+            self._buckets[rank] = [position]
+            self._words[rank >> 8] |= 1 << (rank & 255)
+            self._summary |= 1 << (rank >> 8)
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Take out every rank and position in order, those pushed meanwhile included."""
+        buckets, words = self._buckets, self._words
+        while summary := self._summary:
+            place = (summary & -summary).bit_length() - 1
+            word = words[place]
+            lowest = word & -word
+            rank = (place << 8) + lowest.bit_length() - 1
+            bucket = buckets[rank]
+            position = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[place] = word ^ lowest
+                if word == lowest:
+                    self._summary = summary & (summary - 1)
+            yield rank, position
 
 
 class ByteBpe:
@@ -67,62 +64,59 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
         self._splitter = regex.compile(split_pattern)
-        self._tokens = {rank: token for token, rank in ranks.items()}
-        self._rank_count = max(self._tokens) + 1
+        self._tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
         self._packed_ids = Memo(self._pack)
 
     def _pack(self, pre_token: str) -> bytes:
-        ids = self.merge(pre_token.encode(errors="surrogateescape"))
-        return np.array(ids, np.int32).tobytes()
+        return array("i", self.merge(pre_token.encode(errors="surrogateescape"))).tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
-        ranks, size = self._ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        queue = RankQueue(self._rank_count)
-        # A part is known by the offset of its first byte.
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        offered: list[int | None] = [None] * size
-
-        def offer(left: int) -> None:
-            right = following[left]
-            rank = ranks.get(piece[left : following[right]]) if right < size else None
-            offered[left] = rank
+        rank_of, size = self._ranks.get, len(piece)
+        if piece in self._ranks:
+            return [rank_of(piece)]
+        # A part is known by the offset of its first byte, and a pair by its left part.
+        following, preceding = [*range(1, size + 1)], [*range(-1, size)]
+        pair_ranks = [*[rank_of(piece[left : left + 2]) for left in range(size - 1)], None]
+        queue = RankQueue(len(self._tokens))
+        for left, rank in enumerate(pair_ranks):
             if rank is not None:
                 queue.push(rank, left)
 
-        for left in range(size - 1):
-            offer(left)
-        while queue.buckets:
-            rank, left = queue.pop()
-            if offered[left] != rank:
+        for rank, left in queue.drain():
+            if pair_ranks[left] != rank:
                 # Stale: one of the two parts has merged with another since.
                 continue
             right = following[left]
-            offered[right] = None
-            following[left] = following[right]
-            preceding[following[right]] = left
-            offer(left)
-            if left:
-                offer(preceding[left])
+            end = following[left] = following[right]
+            preceding[end] = left
+            pair_ranks[left] = pair_ranks[right] = None
+            for start in (preceding[left], left):
+                if start >= 0 and (middle := following[start]) < size:
+                    rank = pair_ranks[start] = rank_of(piece[start : following[middle]])
+                    if rank is not None:
+                        queue.push(rank, start)
 
         ids, start = [], 0
         while start < size:
-            ids.append(ranks[piece[start : following[start]]])
+            ids.append(rank_of(piece[start : following[start]]))
             start = following[start]
         return ids
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text. Malformed bytes count as punctuation and are not lost."""
-        pre_tokens = self._splitter.findall(text.decode(errors="surrogateescape"))
+        # Handing over the interpreter lock at every match would double the time this takes.
+        pre_tokens = self._splitter.findall(text.decode(errors="surrogateescape"), concurrent=False)
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pre_tokens)), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes | None:
         """The bytes that the ids stand for, or None if one of them is not in the vocabulary."""
+        tokens = self._tokens
         try:
-            return b"".join(map(self._tokens.__getitem__, ids))
-        except KeyError:
+            return b"".join([tokens[rank] if rank >= 0 else None for rank in ids])
+        except (IndexError, TypeError):
             return None
 
 

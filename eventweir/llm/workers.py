@@ -1,41 +1,18 @@
 """Running Python on the executors in bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sized
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import eventweir
 from eventweir.llm.expressions import whole_text
-from eventweir.sources.files import Location
-from eventweir.sources.scratch import new_workspace
+from eventweir.sources.shipping import ship_package
 
 # About how much input is turned into Python objects at a time.
 SLICE_BYTES = 1 << 20
 
-_supplied_contexts: WeakSet = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
-    package = Path(eventweir.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{new_workspace(spark, package.name)}.zip")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def map_values(
     rows: DataFrame,
@@ -68,9 +45,12 @@ def text_bytes() -> Column:
 
 
 class Memo(dict):
-    """Results of a function of short strings, forgotten together when there are too many."""
+    """Results of a function of short strings, in about 200 MB at most.
+
+    When it is full the newer half is forgotten, since frequent strings tend to be met first.
+    """
 
-    MAX_ENTRIES = 400_000
+    MAX_ENTRIES = 1_200_000
     MAX_KEY_LENGTH = 40
 
     def __init__(self, compute: Callable):
@@ -85,6 +65,7 @@ class Memo(dict):
         value = self._compute(key)
         if len(key) <= self.MAX_KEY_LENGTH:
             if len(self) >= self.MAX_ENTRIES:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[key] = value
         return value

@@ -31,17 +31,18 @@ def encoders():
     return both_encoders(read_ranks(tokenizer_file(queries.BPE_RANKS_FILE)))
 
 
-@pytest.mark.parametrize("ranks", [1, 64, 65, 4097, 300_000])
+@pytest.mark.parametrize("ranks", [1, 256, 257, 4097, 300_000])
 def test_the_queue_orders_like_a_heap(ranks):
     draw, queue, heap = random.Random(ranks), RankQueue(ranks), []
+    drained = queue.drain()
     for _ in range(5000):
         if heap and draw.random() < 0.48:
-            assert queue.pop() == heapq.heappop(heap)
+            assert next(drained) == heapq.heappop(heap)
         else:
             entry = draw.choice([0, ranks - 1, draw.randrange(ranks)]), draw.randrange(99)
             queue.push(*entry)
             heapq.heappush(heap, entry)
-    assert [queue.pop() for _ in heap] == sorted(heap) and not queue.buckets
+    assert list(drained) == sorted(heap)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)

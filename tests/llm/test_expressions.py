@@ -36,4 +36,4 @@ def test_a_memo_stays_bounded(monkeypatch):
     memo = Memo(len)
     keys = [str(number) for number in range(95)] + ["x" * 1000]
     assert [memo[key] for key in keys] == list(map(len, keys))
-    assert len(memo) == 5
+    assert list(memo) == keys[:5] + keys[90:95]
