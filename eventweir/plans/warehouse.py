@@ -71,6 +71,7 @@ FEATURES = Dimension(
     layout(feature_name=STRING, action=STRING, in_catalog=BOOLEAN),
     {"in_catalog": "bool_or"},
 )
+DIMENSIONS = (USERS, SESSIONS, FEATURES)
 
 
 def _numbered(rows: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
@@ -116,11 +117,19 @@ class EventWarehouse:
         """The rows of a dimension."""
         return self._lookup(dimension, len(self._loads()))
 
+    def facts(self) -> DataFrame:
+        """The facts of all finished loads."""
+        return self._facts.read().where(self._facts.on_dates(sum(self._loads(), [])))
+
+    def create_views(self) -> None:
+        """Offer the four tables, as they stand now, to SQL in this session."""
+        self.facts().createOrReplaceTempView("facts")
+        for dimension in DIMENSIONS:
+            self.dimension(dimension).createOrReplaceTempView(f"{dimension.name}s")
+
     def read(self) -> DataFrame:
         """Every fact, joined to its dimensions."""
-        loads = self._loads()
-        facts = self._facts.read().where(self._facts.on_dates(sum(loads, [])))
-        return self._joined(facts, len(loads)).select(
+        return self._joined(self.facts(), len(self._loads())).select(
             *("event_id", "event_name", "event_ts"),
             *(USERS.key, *USERS.columns.names),
             *(SESSIONS.key, "session_id", "session_events"),
@@ -181,7 +190,7 @@ class EventWarehouse:
         )
 
     def _check(self, expected: Mapping[str, int], loads: int) -> None:
-        for dimension in (USERS, SESSIONS, FEATURES):
+        for dimension in DIMENSIONS:
             uses = self._lookup(dimension, loads).groupBy(dimension.key).count()
             if not uses.where("count > 1").isEmpty():
                 raise BrokenWarehouse(f"a {dimension.key} of {self._path} is not unique")

@@ -8,7 +8,6 @@ from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ class DatedTable:
 
     def dates(self) -> list[str]:
         """The dates that have a folder. That of an emptied date stays."""
-        return [unquote(day) for day in self._root.partition_values(self.date_column)]
+        return self._root.partition_values(self.date_column)
 
     def read_dates(self, dates: Collection[Day]) -> DataFrame:
         """The declared columns on those of the dates that are stored. No other folder is listed."""

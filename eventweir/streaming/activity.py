@@ -100,11 +100,12 @@ def _dates_touched(table: DatedTable, gap: timedelta, pieces: DataFrame) -> set[
     """The dates within `gap` of a piece, and the end dates of stored visits that span those."""
     first, last = utc_date(shifted("start_ts", -gap)), utc_date(shifted("end_ts", gap))
     near = table.rows_per_date(pieces.select(F.explode(F.sequence(first, last)).alias("end_date")))
+    # As text, dates sort in order of time, but for those with a sign before their year.
+    later = {day for day in table.dates() if day > min(near, default=day) or day.startswith("+")}
     dates = F.lit(list(near)).cast("array<date>")
     spans_one = F.exists(dates, lambda day: day.between(utc_date("start_ts"), F.col("end_date")))
-    others = table.read_dates(set(table.dates()) - near.keys())
-    later = others.where(F.col("end_date") > F.array_min(dates))
-    return near.keys() | table.rows_per_date(later.where(spans_one)).keys()
+    spanning = table.read_dates(later - near.keys()).where(spans_one)
+    return near.keys() | table.rows_per_date(spanning).keys()
 
 
 def visits_stream(events: DataFrame, path: str, gap: timedelta = SESSION_GAP) -> DataStreamWriter:

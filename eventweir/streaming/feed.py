@@ -131,9 +131,11 @@ def quarantine_stream(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         spark, is_valid = batch.sparkSession, F.col("failed_rules") == ""
-        invalid = gathered(batch.where(~is_valid), "received_date")
-        rejected = quarantined_deliveries(spark, quarantine_path).write(invalid, batch_id)
-        accepted = accepted_deliveries(spark, accepted_path).write(batch.where(is_valid), batch_id)
+        with cached(batch):
+            valid = batch.where(is_valid)
+            invalid = gathered(batch.where(~is_valid), "received_date")
+            rejected = quarantined_deliveries(spark, quarantine_path).write(invalid, batch_id)
+            accepted = accepted_deliveries(spark, accepted_path).write(valid, batch_id)
         log.info("batch %d: %d accepted, %d quarantined", batch_id, accepted, rejected)
 
     return checked.writeStream.foreachBatch(route)

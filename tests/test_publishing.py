@@ -75,7 +75,9 @@ def test_a_stopped_load_changes_no_key_and_counts_nothing_twice(spark, tmp_path)
     assert target.load(events, catalog) == []
     a, b, c = sorted(target.read().collect())
     assert all(before[0][key] == a[key] == b[key] != c[key] for key in KEYS)
-    assert column(target.dimension(warehouse.SESSIONS), "session_events") == [1, 2]
+    target.create_views()
+    joined = spark.sql("select session_events from facts join sessions using (session_key)")
+    assert column(joined, "session_events") == [1, 2, 2]
 
 
 def test_the_export_keeps_known_scalars_exactly_and_nothing_else(spark, data_dir):
