@@ -17,14 +17,12 @@ from eventweir.schema import BINARY, STRING, VARIANT, layout
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 MEMBERS = "map<string, variant>"
 
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 
 # A value with a fraction, an exponent or twenty digits, which a parser may round or respell.
 _FRAGILE_NUMBER = (
     r"(?=-?(?:\d++[.eE]|\d{20}))-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+(?:[,\]}]|\z))"
 )
-# A quick test that every text with such a number or an escaped surrogate passes.
-_MAY_BE_FRAGILE = r"(?:[:,\[]|\A)\s*+-?(?:\d++[.eE]|\d{20})|\\u[dD]"
 
 
 def variant_kind(value: Column | str) -> Column:
@@ -149,6 +147,12 @@ def with_plain_unicode(json_text: Column) -> Column:
     return F.when(json_text.contains("\\u"), decoded).otherwise(json_text)
 
 
+def _may_be_fragile(text: Column) -> Column:
+    """A quick test that every text with a fragile number or an escaped surrogate passes."""
+    has_number = text.rlike(r"[:,\[]\s*+-?\d++(?:[.eE]|(?<=\d{20}))")
+    return ~text.startswith("{") | text.contains("\\ud") | text.contains("\\uD") | has_number
+
+
 def shielded(text: Column) -> Column:
     """A struct of `text`, with the tokens hidden that a parser would change, and their `mark`.
 
@@ -156,18 +160,15 @@ def shielded(text: Column) -> Column:
     numbers become strings that start with the mark, and such escapes trade their backslash for it.
     The mark is the text's own hash, or null if nothing needs hiding. Validity is not affected.
     """
-
-    def hide(mark: Column) -> Column:
-        plain = rf'(?:{JSON_STRING}|(?!{_FRAGILE_NUMBER})(?:\d++|[^"]))*+'
-        quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
-        hidden = F.regexp_replace(text, rf"\G({plain})({_FRAGILE_NUMBER})", quoted)
-        # Once escaped backslashes are respelled, every backslash starts an escape.
-        hidden = F.replace(hidden, F.lit("\\\\"), F.lit("\\u005c"))
-        hidden = F.regexp_replace(hidden, r"\\(?=u[dD][89a-fA-F]\p{XDigit}{2})", mark)
-        return record(text=hidden, mark=mark)
-
-    marked = let(F.concat(F.lit("~"), _seal(text), F.lit("~")), hide)
-    return F.when(text.rlike(_MAY_BE_FRAGILE), marked).otherwise(record(text=text, mark=None))
+    mark = F.concat(F.lit("~"), _seal(text), F.lit("~"))
+    plain = rf'(?:{JSON_STRING}|(?!{_FRAGILE_NUMBER})(?:\d++|[^"]))*+'
+    quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    hidden = F.regexp_replace(text, rf"\G({plain})({_FRAGILE_NUMBER})", quoted)
+    # Once escaped backslashes are respelled, every backslash starts an escape.
+    hidden = F.replace(hidden, F.lit("\\\\"), F.lit("\\u005c"))
+    hidden = F.regexp_replace(hidden, r"\\(?=u[dD][89a-fA-F]\p{XDigit}{2})", mark)
+    untouched = record(text=text, mark=None)
+    return F.when(_may_be_fragile(text), record(text=hidden, mark=mark)).otherwise(untouched)
 
 
 def unshielded(json_text: Column, mark: Column) -> Column:

@@ -17,13 +17,16 @@ from eventweir.functions.frames import let, lookup_side, record
 from eventweir.functions.json_values import JSON_STRING, MEMBERS, decode_json, variant_kind
 from eventweir.sources.scratch import checkpointed
 
+_PLAIN = r'(?>[^"\\\x00-\x1f]*)'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+
 # The tokens of a line, with groups around the characters that decide a key or a type.
 _TOKENS = "|".join(
     (
         # A key.
         rf"({JSON_STRING}\s*+:)",
         # A valid string value.
-        r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")',
+        rf'("){_PLAIN}(?:{_ESCAPE}{_PLAIN})*+(")',
         # Digits that surely fit 64 bits, and those of a fraction.
         r"([1-9])\d{0,17}+(?!\d)",
         r"(\.\d)\d*+",

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import literal_rows, named, once, record
+from eventweir.functions.frames import let, literal_rows, named, once, record
 from eventweir.functions.json_values import (
     JsonValue,
     decode_json,
@@ -54,45 +54,47 @@ def decode_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
     something else, or the line is not well formed, `corrupt_record` repeats the line. Numbers keep
     every digit they were sent with. Without `with_payload`, payloads are skipped and left null.
     """
-    line, mark = F.col("_shield.text"), F.col("_shield.mark")
-    guarded = lines.select("*", once(record(_shield=shielded(F.col("raw_line")))))
+    line, fields = F.col("raw_line"), F.col("fields")
     wanted = layout(ENVELOPE, properties=STRING) if with_payload else ENVELOPE
+    as_read = {name: fields[name] for name in wanted.names}
+    texts = {field.name: as_read[field.name] for field in wanted if field.dataType == STRING}
 
-    def field(name: str) -> Column:
-        value = F.col("fields")[name]
-        return _field_text(value, name) if ENVELOPE[name].dataType == STRING else value
+    def reread(shield: Column) -> Column:
+        return record(**as_read | {name: _exact_text(name, texts[name], shield) for name in texts})
 
-    payload = unshielded(_payload_text(line), mark) if with_payload else F.lit(None).cast(STRING)
-    decoded = decode_object(guarded, line, wanted).select(
+    is_suspect = fields.isNotNull() & _may_have_changed(line, F.concat_ws("", *texts.values()))
+    decoded = decode_object(lines, line, wanted).select(
         *lines.columns,
         *named(
-            **{name: field(name) for name in ENVELOPE.names},
-            properties_json=payload,
-            well_formed=F.isnotnull("fields"),
-            corrupt_record=F.when(F.isnull("fields") | F.col("mistyped"), F.col("raw_line")),
+            event=F.when(is_suspect, let(shielded(line), reread)).otherwise(record(**as_read)),
+            well_formed=fields.isNotNull(),
+            corrupt_record=F.when(fields.isNull() | F.col("mistyped"), line),
         ),
     )
-    return decoded.withColumn("properties_json", with_plain_unicode(F.col("properties_json")))
+    events = decoded.select(*lines.columns, once(F.col("event")), "well_formed", "corrupt_record")
+    payload = with_plain_unicode(F.col("properties")) if with_payload else F.lit(None).cast(STRING)
+    return events.withColumn("properties_json", payload).drop("properties")
 
 
-def _field_text(value: Column, name: str) -> Column:
-    """A text field. The rare string that was shielded is read again, to decode its escapes."""
-    mark = F.col("_shield.mark")
-    reread = JsonValue(F.try_parse_json("raw_line"), "$")[name].typed(STRING)
-    restored = F.coalesce(reread, unshielded(value, mark))
-    return F.when(value.contains(mark), restored).otherwise(value)
+def _may_have_changed(line: Column, texts: Column) -> Column:
+    """Whether reading a line's fields as these texts may have lost something.
 
-
-def _payload_text(line: Column) -> Column:
-    """Read as text, a payload that is itself a JSON string would lose its quotes.
-
-    The few lines that may have one, plainly or behind an escaped key, are read a second time.
+    A number that went through a double comes out with a point or as infinity. A payload that is a
+    JSON string loses its quotes. Escapes can hide that payload's key, or half a surrogate pair.
     """
-    has_escaped_letter = line.contains("\\u006") | line.contains("\\u007")
-    may_be_quoted = line.rlike(r'"properties"\s*:\s*"') | has_escaped_letter
-    reread = F.to_json(F.try_variant_get(F.try_parse_json(line), "$.properties", "variant"))
-    payload = F.col("fields.properties")
-    return F.coalesce(F.when(payload.isNotNull() & may_be_quoted, reread), payload)
+    has_number = texts.contains(".") | texts.contains("Infinity")
+    return has_number | line.contains("\\u") | line.rlike(r'"properties"\s*:\s*"')
+
+
+def _exact_text(name: str, as_read: Column, shield: Column) -> Column:
+    member = JsonValue(F.try_parse_json(shield.text), "$")[name]
+    text = F.get_json_object(shield.text, member.path)
+    if name == "properties":
+        quoted = F.when(member.has_type(STRING), F.to_json(member.cast("variant")))
+        return unshielded(F.coalesce(quoted, text), shield.mark)
+    was_string = JsonValue(F.try_parse_json("raw_line"), member.path).has_type(STRING)
+    changed = as_read.rlike(r"\.|Infinity") & ~was_string
+    return F.when(changed, unshielded(text, shield.mark)).otherwise(as_read)
 
 
 def parse_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
