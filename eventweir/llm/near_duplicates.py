@@ -9,7 +9,8 @@ candidates is lost, yet the pairs of a bucket are never all formed:
 3. Documents that still share a bucket with another group go through an exact prefix filter (Xiao
    et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). It clears those that
    only share a common passage. The others are compared with their most promising partners.
-4. The few pairs that the filter allows and that still lie in different groups are all compared.
+4. All pairs that the filter allows and that still lie in different groups are compared. Where they
+   are many, this goes in widening passes, since each link found makes more pairs needless.
 
 Hot keys are pre-aggregated, and joined back in the form that adaptive execution splits.
 """
@@ -27,7 +28,10 @@ from eventweir.sources.scratch import Store, scratch_tables, written
 DEFAULT_SCHEME = TensoredMinHash()
 
 # About how many holders of one part a task matches with that part's outsiders.
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 64
+FIRST_EFFORT = 128
+
+_HOLDER = ("doc_id", "group", "n_shingles", "reach")
 
 
 def _text_hash() -> Column:
@@ -123,7 +127,7 @@ def _rarest_parts(members: DataFrame, texts: DataFrame, scheme: TensoredMinHash)
         .count()
         .withColumn("reach", F.sum("count").over(commonest_first))
         .where(100 * F.col("reach") >= scheme.min_percent * F.col("n_shingles"))
-        .select("part", "doc_id", "group", "n_shingles", "reach")
+        .select("part", *_HOLDER)
     )
 
 
@@ -137,9 +141,7 @@ def _possible(meetings: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     return (
         meetings.where(F.col("group") != F.col("partner.group"))
         .where(_suffices(F.least("reach", "partner.reach"), "partner.n_shingles", scheme))
-        .selectExpr(
-            "greatest(doc_id, partner.doc_id) as doc_id", "least(doc_id, partner.doc_id) as other"
-        )
+        .selectExpr("doc_id", "partner.doc_id as other")
         .distinct()
     )
 
@@ -147,36 +149,48 @@ def _possible(meetings: DataFrame, scheme: TensoredMinHash) -> DataFrame:
 def _best_pairs(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     """Each holder of a part with the holder whose reach covers the most of its set."""
     cover = (F.col("reach") / F.col("n_shingles")).alias("cover")
-    hubs = parts.groupBy("part").agg(F.max(F.struct(cover, *parts.columns)).alias("partner"))
+    hubs = parts.groupBy("part").agg(F.max(F.struct(cover, *_HOLDER)).alias("partner"))
     return _possible(parts.join(lookup_side(hubs), "part"), scheme)
 
 
-def _remaining_pairs(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """Every possible pair. Each has an outsider: a holder that is not in a part's largest group."""
+def _open_parts(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
+    """The rows that could still link two groups, with their part's `outsiders` and `blocks`.
+
+    An outsider is a holder that is not in the part's largest group. Every possible pair has one.
+    """
     groups = parts.groupBy("part", "group").agg(
         *named(members=F.count("*"), smallest=F.min("n_shingles"))
     )
     summaries = groups.groupBy("part").agg(
         *named(
-            contested=F.count("*") > 1,
             largest_group=F.max(F.struct("members", "group"))["group"],
+            outsiders=F.sum("members") - F.max("members"),
             smallest=F.min("smallest"),
             blocks=F.ceil(F.sum("members") / BLOCK_MEMBERS),
         )
     )
-    hopeful = parts.join(lookup_side(summaries.where("contested")), "part").where(
-        _suffices(F.col("reach"), "smallest", scheme)
+    contested = parts.join(lookup_side(summaries.where("outsiders > 0")), "part")
+    return contested.where(_suffices(F.col("reach"), "smallest", scheme))
+
+
+def _outsider_pairs(open_parts: DataFrame, effort: int, scheme: TensoredMinHash) -> DataFrame:
+    """About `effort` pairs per holder, which are all of a part's if it has no more outsiders."""
+    blocks = F.col("blocks")
+    tried = F.least(blocks, F.ceil(blocks * effort / F.col("outsiders")))
+    outsiders = open_parts.where(F.col("group") != F.col("largest_group")).select(
+        "part",
+        F.explode(F.sequence(F.lit(0), tried - 1)).alias("block"),
+        F.struct(*_HOLDER).alias("partner"),
     )
-    outsiders = hopeful.where(F.col("group") != F.col("largest_group")).select(
-        *parts.columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    )
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    partners = hopeful.select("part", *named(block=block, partner=F.struct(parts.columns)))
-    return _possible(outsiders.join(partners, ["part", "block"]), scheme)
+    holders = open_parts.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    return _possible(holders.join(outsiders, ["part", "block"]), scheme)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """The pairs `(doc_id, other)` whose full sets are alike."""
+    """The pairs `(doc_id, other)` whose full sets are alike.
+
+    `other` may be hot. It is joined last, when the pairs already carry a text and are split by it.
+    """
     others = texts.selectExpr("doc_id as other", "text as other_text")
     compared = map_values(
         pairs.join(texts, "doc_id").join(others, "other"),
@@ -205,8 +219,14 @@ def _trees(
     unsettled = store(_contested(follow(members, "group", forest)))
     parts = store(_rarest_parts(unsettled, texts, scheme))
     forest = joined(forest, _confirmed(_best_pairs(parts, scheme), texts, scheme), store)
-    parts = store(follow(parts, "group", forest))
-    return joined(forest, _confirmed(_remaining_pairs(parts, scheme), texts, scheme), store)
+    effort = FIRST_EFFORT
+    while True:
+        parts = store(_open_parts(follow(parts.select("part", *_HOLDER), "group", forest), scheme))
+        pairs = _outsider_pairs(parts, effort, scheme)
+        forest = joined(forest, _confirmed(pairs, texts, scheme), store)
+        if parts.where(f"blocks > 1 and outsiders > {effort}").isEmpty():
+            return forest
+        effort *= 8
 
 
 def _components(docs: DataFrame, scheme: TensoredMinHash) -> DataFrame:
@@ -250,6 +270,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: TensoredMinHash = DEFAULT_SCHE
     key = ["doc_id", "text_hash"]
     kept = _components(docs, scheme).where("doc_id = component_id")
     rows = docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json("row"))))
-    survivors = rows.join(kept, key, "left_semi").withColumn("copy", first).where("copy = 1")
+    # Spark cuts a repeated row down to one in each task, before the shuffle that the join reuses.
+    copies = Window.partitionBy(*key).orderBy(F.to_json(F.col("row").dropFields("text")))
+    firsts = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    survivors = firsts.join(kept, key, "left_semi")
     return survivors.select("row.*").union(docs.where(F.col("doc_id").isNull()))

@@ -70,14 +70,29 @@ def test_groups_match_brute_force(spark):
     assert_matches_brute_force(spark, texts)
 
 
-def test_comparisons_stay_linear_in_large_groups_and_common_passages(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Fills with the number of pairs that each pass compares."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_copies_without_their_original_lose_no_link_over_several_passes(
+    spark, compared, monkeypatch
+):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "FIRST_EFFORT", 8)
+    assert_matches_brute_force(spark, [edited(prose(1, 150), i, 3) for i in range(400)])
+    assert len(compared) > 3
+
+
+def test_comparisons_stay_linear_in_large_groups_and_common_passages(spark, compared):
     texts = [
         *(edited(prose(1, 150), i, i % 4) for i in range(1500)),
         *[prose(2)] * 1500,
