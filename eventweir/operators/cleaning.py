@@ -103,16 +103,21 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
     return dedupe_events(valid, order_by=("delivery_id",))
 
 
-def sifted_for(stored: DataFrame, events: DataFrame, max_events: int | None) -> DataFrame:
-    """Shrink `stored` ahead of a join on `event_id` with at most `max_events` events.
+def sifted_for(
+    stored: DataFrame,
+    events: DataFrame,
+    max_events: int | None,
+    keys: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """Shrink `stored` ahead of a join on `keys` with at most `max_events` events.
 
-    If the events are known to be few, their id hashes sift the stored rows where these are read,
+    If the events are known to be few, their key hashes sift the stored rows where these are read,
     so that a small load never shuffles a large table. Otherwise all stored rows stay.
     """
     if max_events is None or max_events > MAX_BROADCAST_IDS:
         return stored
-    wanted = F.broadcast(events.select(F.xxhash64("event_id").alias("id_hash")))
-    return stored.join(wanted, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+    wanted = F.broadcast(events.select(F.xxhash64(*keys).alias("key_hash")))
+    return stored.join(wanted, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
 def without_known_ids(

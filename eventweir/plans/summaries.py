@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.functions.frames import literal_rows
-from eventweir.operators.cleaning import first_deliveries, valid_events, without_known_ids
+from eventweir.operators.cleaning import (
+    first_deliveries,
+    sifted_for,
+    valid_events,
+    without_known_ids,
+)
 from eventweir.operators.rules import DEFAULT_CONTRACT, EventContract
 from eventweir.schema import CLEAN_EVENTS, SESSION_KEY, STRING, layout
 from eventweir.sources.batch_log import BatchLog
@@ -112,10 +117,12 @@ class SummaryTable:
         """Add the feed's events that are not covered yet. Only changed rows are written."""
         batches, summary = self._batches(), self._summary
         valid = valid_events(feed, contract).drop("event_time", "properties_json", "received_at")
-        covered = self._covered.read_batches(batches)
-        unknown = without_known_ids(first_deliveries(valid), covered, feed.count())
+        covered, delivered = self._covered.read_batches(batches), feed.count()
+        unknown = without_known_ids(first_deliveries(valid), covered, delivered)
         with briefly_written(unknown) as events:
-            touched = self._rows(batches).rows_for(events.where(summary.events_where))
+            counted, keys = events.where(summary.events_where), list(summary.keys)
+            stored = sifted_for(self._rows(batches).read(), counted, delivered, keys)
+            touched = stored.join(counted.select(keys).distinct(), keys, "left_semi")
             additions = summary.of_events(events, folded=True)
             self._store(batches, events, summary.combined(touched.unionByName(additions)))
 
