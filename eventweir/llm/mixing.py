@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.frames import named, once, record
 from eventweir.llm.expressions import WORD, whole_text
-from eventweir.sources.scratch import scratch_tables, written
+from eventweir.sources.scratch import Store, scratch_tables, written
 
 # One pass over the sources serves this many steps of bisection, by trying all their midpoints.
 STEPS_PER_PASS = 7
@@ -45,15 +45,17 @@ class MixTarget:
 DEFAULT_TARGET = MixTarget()
 
 
-def _weighed(docs: DataFrame, target: MixTarget, *carried: Column) -> DataFrame:
-    """The rows that have tokens. The struct `origin` lets a null source join like any other."""
+def _identity(target: MixTarget) -> list[Column]:
+    """A row's random `draw`, and its source in a struct, so that null joins like any other."""
+    draw = F.xxhash64(F.lit(target.seed), "doc_id", target.tokens or "text")
+    return named(origin=record(source=F.col(target.source)), draw=F.shiftrightunsigned(draw, 1))
+
+
+def _weighed(docs: DataFrame, target: MixTarget) -> DataFrame:
+    """The rows that have tokens, without their texts."""
     count = F.col(target.tokens) if target.tokens else F.regexp_count(whole_text(), F.lit(WORD))
-    fields = record(
-        origin=record(source=F.col(target.source)),
-        n_tokens=count.cast("long"),
-        draw=F.xxhash64(F.lit(target.seed), "doc_id", target.tokens or "text"),
-    )
-    return docs.select(*carried, once(fields)).where("n_tokens > 0")
+    counted = once(record(n_tokens=count.cast("long")))
+    return docs.select("doc_id", *_identity(target), counted).where("n_tokens > 0")
 
 
 def _mixes(sources: DataFrame, exponents: list[float]) -> list[Row]:
@@ -117,40 +119,34 @@ def _in_blocks(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return rows.join(weights, "origin").withColumn("block", block)
 
 
-def _tokens_before(tokens: str, *order: Column | str, within: tuple[str, ...]) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(tokens).over(earlier) - F.col(tokens)
+def _turn(seed: int) -> Column:
+    """Where a block comes in its source's permutation for an epoch."""
+    return record(order=F.xxhash64(F.lit(seed), "origin", "epoch", "block"), block=F.col("block"))
 
 
-def _block_visits(rows: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
+def _block_visits(rows: DataFrame, seed: int) -> DataFrame:
     """Each block in each epoch that reaches it, with the tokens its source has given by then."""
-    blocks = (
-        _in_blocks(rows, weights)
-        .groupBy("origin", "tokens", "quota", "block")
-        .agg(F.sum("n_tokens").alias("block_tokens"))
-    )
+    size = F.sum("n_tokens").alias("size")
+    blocks = rows.groupBy("origin", "tokens", "quota", "block").agg(size)
     epochs = F.sequence(F.lit(0), F.expr("greatest(quota - 1, 0) div tokens"))
-    order = F.xxhash64(F.lit(seed), "origin", "epoch", "block")
-    before = _tokens_before("block_tokens", order, "block", within=("origin", "epoch"))
+    so_far = F.sum("size").over(Window.partitionBy("origin", "epoch").orderBy(_turn(seed)))
     return (
         blocks.withColumn("epoch", F.explode(epochs))
-        .withColumn("block_start", F.col("epoch") * F.col("tokens") + before)
+        .withColumn("block_start", F.col("epoch") * F.col("tokens") + so_far - F.col("size"))
         .where("block_start < quota")
         .select("origin", "block", "epoch", "block_start")
     )
 
 
-def _draws(docs: DataFrame, target: MixTarget, carried: Column) -> DataFrame:
-    with scratch_tables(docs.sparkSession) as store:
-        sizes = store(_weighed(docs, target))
-        weights = written(_weights(store(_source_sizes(sizes)), target))
-        visits = written(_block_visits(sizes, weights, target.seed))
-    rows = _in_blocks(_weighed(docs, target, carried), weights)
-    inside = _tokens_before("n_tokens", "draw", within=("origin", "block"))
+def _draws(docs: DataFrame, target: MixTarget, store: Store) -> DataFrame:
+    sizes = store(_weighed(docs, target))
+    rows = _in_blocks(sizes, _weights(store(_source_sizes(sizes)), target))
+    earlier = Window.partitionBy("origin", "block").orderBy("draw")
+    inside = F.sum("n_tokens").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     middle = F.col("block_start") + F.col("inside") + F.col("n_tokens") / 2
     return (
-        rows.withColumn("inside", inside)
-        .join(visits, ["origin", "block"])
+        rows.withColumn("inside", F.zeroifnull(inside))
+        .join(_block_visits(rows, target.seed), ["origin", "block"])
         .where(middle < F.col("quota"))
         .withColumn("position", middle / F.col("quota"))
     )
@@ -164,14 +160,27 @@ def mix_schedule(docs: DataFrame, target: MixTarget = DEFAULT_TARGET) -> DataFra
     middle falls within the quota. So a source misses its quota by half a document at most, and
     none of its documents comes again before all have come once. The draws are reproducible.
 
-    Null is a source like any other. Rows without tokens are never drawn. Rows with null or
-    repeated ids are documents of their own. A budget beyond `max_epochs` raises `ValueError`.
+    Null is a source like any other. Rows without tokens are never drawn. Ids may be null or
+    repeated, but rows with the same id and text are drawn together, which can overshoot the quota.
+    A budget beyond `max_epochs` raises `ValueError`.
     """
-    drawn = _draws(docs, target, F.col("doc_id"))
     columns = ("n_tokens", "epoch", "block", "position", "weight", "quota", "exponent")
-    return drawn.select("doc_id", "origin.source", *columns)
+    return _draws(docs, target, written).select("doc_id", "origin.source", *columns)
 
 
 def mix_sources(docs: DataFrame, target: MixTarget = DEFAULT_TARGET) -> DataFrame:
-    """The unchanged rows, each as often as `mix_schedule` draws it."""
-    return _draws(docs, target, F.struct("*").alias("row")).select("row.*")
+    """The unchanged rows, each as often as `mix_schedule` draws it.
+
+    That follows from the last draw of a row's source. So the texts are only shuffled if there are
+    too many sources for Spark to broadcast.
+    """
+    place = record(epoch=F.col("epoch"), turn=_turn(target.seed), draw=F.col("draw"))
+    with scratch_tables(docs.sparkSession) as store:
+        sources = _draws(docs, target, store).groupBy("origin", "documents")
+        ends = written(sources.agg(F.max(place).alias("last")))
+
+    has_tokens = F.col(target.tokens) >= 1 if target.tokens else F.col("text").rlike(WORD)
+    rows = docs.where(has_tokens).select(*_identity(target), F.struct("*").alias("row"))
+    copies = F.col("epoch").cast("int") + (place <= F.col("last")).cast("int")
+    placed = _in_blocks(rows, ends).withColumn("epoch", F.col("last.epoch"))
+    return placed.select(F.inline(F.array_repeat("row", copies)))

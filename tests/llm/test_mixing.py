@@ -74,10 +74,18 @@ def test_draws_depend_on_the_seed_but_not_on_the_partitioning(docs):
 def test_mixed_rows_are_unchanged_and_follow_the_schedule(docs):
     mixed = mix_sources(cluttered(docs))
     assert mixed.columns == cluttered(docs).columns
+    assert "hashpartitioning" not in plan_of(mixed)
     assert set(in_order(mixed)) <= set(in_order(cluttered(docs)))
     assert in_order(mixed.select("doc_id")) == in_order(mix_schedule(docs).select("doc_id"))
 
 
+def test_repeated_rows_are_drawn_together(docs):
+    tripled = docs.union(docs).union(docs)
+    drawn = Counter(in_order(mix_sources(tripled).select("doc_id")))
+    assert all(count % 3 == 0 for count in drawn.values())
+    assert drawn == Counter(in_order(mix_schedule(tripled).select("doc_id")))
+
+
 def test_given_token_counts_replace_words(docs):
     counted = docs.select("doc_id", "source", F.lit(2).alias("pieces"))
     weights = source_weights(counted, MixTarget(tokens="pieces"))
