@@ -146,31 +146,34 @@ def _possible(meetings: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     )
 
 
-def _best_pairs(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """Each holder of a part with the holder whose reach covers the most of its set."""
+def _with_best_partner(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
+    """Give each holder of a part, as `partner`, the holder whose reach covers most of its set.
+
+    A holder is dropped if its reach would not even do for the part's smallest holder.
+    """
     cover = (F.col("reach") / F.col("n_shingles")).alias("cover")
-    hubs = parts.groupBy("part").agg(F.max(F.struct(cover, *_HOLDER)).alias("partner"))
-    return _possible(parts.join(lookup_side(hubs), "part"), scheme)
+    hubs = parts.groupBy("part").agg(
+        *named(partner=F.max(F.struct(cover, *_HOLDER)), smallest=F.min("n_shingles"))
+    )
+    hopeful = _suffices(F.col("reach"), "smallest", scheme)
+    return parts.join(lookup_side(hubs), "part").where(hopeful)
 
 
-def _open_parts(parts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """The rows that could still link two groups, with their part's `outsiders` and `blocks`.
+def _open_parts(parts: DataFrame, forest: DataFrame) -> DataFrame:
+    """The holders of the parts that several groups still share, with `outsiders` and `blocks`.
 
     An outsider is a holder that is not in the part's largest group. Every possible pair has one.
     """
-    groups = parts.groupBy("part", "group").agg(
-        *named(members=F.count("*"), smallest=F.min("n_shingles"))
-    )
+    parts = follow(parts.select("part", *_HOLDER), "group", forest)
+    groups = parts.groupBy("part", "group").count()
     summaries = groups.groupBy("part").agg(
         *named(
-            largest_group=F.max(F.struct("members", "group"))["group"],
-            outsiders=F.sum("members") - F.max("members"),
-            smallest=F.min("smallest"),
-            blocks=F.ceil(F.sum("members") / BLOCK_MEMBERS),
+            largest_group=F.max(F.struct("count", "group"))["group"],
+            outsiders=F.sum("count") - F.max("count"),
+            blocks=F.ceil(F.sum("count") / BLOCK_MEMBERS),
         )
     )
-    contested = parts.join(lookup_side(summaries.where("outsiders > 0")), "part")
-    return contested.where(_suffices(F.col("reach"), "smallest", scheme))
+    return parts.join(lookup_side(summaries.where("outsiders > 0")), "part")
 
 
 def _outsider_pairs(open_parts: DataFrame, effort: int, scheme: TensoredMinHash) -> DataFrame:
@@ -217,11 +220,12 @@ def _trees(
     forest = flattened(stars.withColumnRenamed("other", "parent"), store)
 
     unsettled = store(_contested(follow(members, "group", forest)))
-    parts = store(_rarest_parts(unsettled, texts, scheme))
-    forest = joined(forest, _confirmed(_best_pairs(parts, scheme), texts, scheme), store)
+    parts = store(_with_best_partner(store(_rarest_parts(unsettled, texts, scheme)), scheme))
+    forest = joined(forest, _confirmed(_possible(parts, scheme), texts, scheme), store)
+
     effort = FIRST_EFFORT
     while True:
-        parts = store(_open_parts(follow(parts.select("part", *_HOLDER), "group", forest), scheme))
+        parts = store(_open_parts(parts, forest))
         pairs = _outsider_pairs(parts, effort, scheme)
         forest = joined(forest, _confirmed(pairs, texts, scheme), store)
         if parts.where(f"blocks > 1 and outsiders > {effort}").isEmpty():
