@@ -210,9 +210,10 @@ def _trees(
 ) -> DataFrame:
     """A flat forest `(doc_id, parent)` with one tree for each group of several originals."""
     members = store(_contested(originals.withColumn("group", F.col("doc_id"))))
+    # The members grow with the corpus, so they are never broadcast; hashing spares sorting texts.
     texts = store(
         docs.select("doc_id", _text_hash(), text_bytes().alias("text"))
-        .join(members, ["doc_id", "text_hash"], "left_semi")
+        .join(members.hint("shuffle_hash"), ["doc_id", "text_hash"], "left_semi")
         .dropDuplicates(["doc_id", "text_hash"])
         .drop("text_hash")
     )
@@ -221,6 +222,7 @@ def _trees(
 
     unsettled = store(_contested(follow(members, "group", forest)))
     parts = store(_with_best_partner(store(_rarest_parts(unsettled, texts, scheme)), scheme))
+    texts = store(texts.join(parts.select("doc_id").distinct(), "doc_id", "left_semi"))
     forest = joined(forest, _confirmed(_possible(parts, scheme), texts, scheme), store)
 
     effort = FIRST_EFFORT
