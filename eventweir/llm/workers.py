@@ -45,17 +45,18 @@ def text_bytes() -> Column:
 
 
 class Memo(dict):
-    """Results of a function of short strings, in about 200 MB at most.
+    """Results of a function of short strings, in bounded memory.
 
     When it is full the newer half is forgotten, since frequent strings tend to be met first.
     """
 
-    MAX_ENTRIES = 1_200_000
+    MAX_BYTES = 180 << 20
     MAX_KEY_LENGTH = 40
 
     def __init__(self, compute: Callable):
         super().__init__()
         self._compute = compute
+        self._bytes = 0
 
     def __reduce__(self):
         """A copy sent to an executor starts empty."""
@@ -64,8 +65,14 @@ class Memo(dict):
     def __missing__(self, key: Sized):
         value = self._compute(key)
         if len(key) <= self.MAX_KEY_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
-                for _ in range(len(self) // 2):
-                    self.popitem()
+            if self._bytes >= self.MAX_BYTES:
+                while self._bytes > self.MAX_BYTES // 2:
+                    self._bytes -= _entry_bytes(*self.popitem())
             self[key] = value
+            self._bytes += _entry_bytes(key, value)
         return value
+
+
+def _entry_bytes(key: object, value: object) -> int:
+    """Both objects, and about what their slot in a dictionary takes."""
+    return key.__sizeof__() + value.__sizeof__() + 48

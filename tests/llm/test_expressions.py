@@ -31,9 +31,9 @@ def test_matches_are_located_in_code_points(spark):
     ]
 
 
-def test_a_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(Memo, "MAX_ENTRIES", 10)
-    memo = Memo(len)
-    keys = [str(number) for number in range(95)] + ["x" * 1000]
-    assert [memo[key] for key in keys] == list(map(len, keys))
-    assert list(memo) == keys[:5] + keys[90:95]
+def test_a_memo_stays_bounded_and_keeps_its_oldest_entries(monkeypatch):
+    monkeypatch.setattr(Memo, "MAX_BYTES", 10_000)
+    memo = Memo(lambda key: key * 500)
+    keys = [str(number) for number in range(10, 99)] + ["x" * 1000]
+    assert [memo[key] for key in keys] == [key * 500 for key in keys]
+    assert len(memo) <= 10 and list(memo)[:4] == keys[:4] and list(memo)[-1] == "98"
