@@ -18,12 +18,17 @@ from eventweir.sources.scratch import written
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of candidate: `group` of each match, if it has at least `min_length` characters."""
+    """A kind of candidate: `group` of each match, if it has at least `min_length` characters.
+
+    Its span is that of this value. With `whole_match` it is that of the match, such as a key with
+    its value; the pattern may then not look outside its match.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Matches of these are reported whoever else has them.
@@ -33,6 +38,7 @@ BASE_DETECTORS = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", r"[0-9a-f]{24,}"),
@@ -91,6 +97,18 @@ def _looks_live(value: Column) -> Column:
     return varied & ~value.rlike(PLACEHOLDER) & ~value.rlike(r"\A[a-z_.-]+\z|\A[$<{%]")
 
 
+def _matches(text: Column, detector: Detector) -> Column:
+    """The detector's spans as `(start, end, value)`. A value ends where its span does."""
+    if not detector.whole_match:
+        return located_matches(text, F.lit(detector.pattern), detector.group)
+
+    def with_value(match: Column) -> Column:
+        value = F.regexp_extract(match.value, detector.pattern, detector.group)
+        return record(start=match.start, end=match.end, value=value)
+
+    return F.transform(located_matches(text, F.lit(detector.pattern)), with_value)
+
+
 def _candidates(text: Column, order: int, detector: Detector) -> Column:
     def described(match: Column) -> Column:
         return record(
@@ -100,17 +118,19 @@ def _candidates(text: Column, order: int, detector: Detector) -> Column:
             kind=detector.kind,
             secret_hash=fingerprint(match.value),
             looks_live=_looks_live(match.value),
+            value_start=match.end - F.length(match.value),
         )
 
-    matches = located_matches(text, F.lit(detector.pattern), detector.group)
-    long_enough = F.filter(matches, lambda match: match.end - match.start >= detector.min_length)
+    matches = _matches(text, detector)
+    long_enough = F.filter(matches, lambda match: F.length(match.value) >= detector.min_length)
     return F.transform(long_enough, described)
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership = DEFAULT_OWNERSHIP) -> DataFrame:
     """A row for each candidate, with its span, its spread over the corpus and a verdict.
 
-    `start` and `end` count code points from 0, end exclusive. `verdict` is `example` for a widely
+    `start` and `end` count code points from 0, end exclusive. An assignment's span starts at its
+    key, and `value_start` is where the secret itself does. `verdict` is `example` for a widely
     copied value, and otherwise `live` or `placeholder` by its looks. `reported` is true for the
     live ones and for all matches of the base detectors.
     """
@@ -183,12 +203,13 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 def redact_secrets(
     docs: DataFrame, ownership: Ownership = DEFAULT_OWNERSHIP, mask: str = MASK
 ) -> DataFrame:
-    """All rows and columns, with the spans of `scan_secrets` replaced by a mask in `text`.
+    """All rows and columns, with the secrets of `scan_secrets` replaced by a mask in `text`.
 
-    Texts without spans are unchanged, and a null text stays null. Where a text changes, so does
-    `n_chars`, if there is such a column.
+    An assignment keeps its key. Texts without spans are unchanged, and a null text stays null.
+    Where a text changes, so does `n_chars`, if there is such a column.
     """
-    spans = written(_spans_by_row(find_secrets(docs, ownership)))
+    values = find_secrets(docs, ownership).withColumn("start", F.col("value_start"))
+    spans = written(_spans_by_row(values))
     rows = docs.select(_row_key(), F.struct("*").alias("row")).join(spans, "row_key", "left")
     masked = F.when(F.col("spans").isNotNull(), _masked(F.col("row.text"), F.col("spans"), mask))
     changes = {"text": F.col("masked"), "n_chars": F.length("masked")}
