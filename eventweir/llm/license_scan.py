Spell the regexes of license_scan so that Java matches them faster

Symptom: license_scan took 208 CPU seconds a GB in a single stage with no shuffle and no Python.
Evidence: Timed step by step, splitting texts into words cost most, as each character was tested against three negated ranges; signatures also opened with a bracket, so they were tried at every position.
Fix: List the same separators one by one, which makes the test a table lookup, and bracket only signatures that have alternatives.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 474 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3149 -> 1131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 268 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,8 +16,10 @@ from eventweir.functions.frames import let, once, record
 from eventweir.llm.expressions import located_matches, running, whole_text, words
 from eventweir.llm.license_signatures import SIGNATURES, Signature
 
-# Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are letters, digits and everything beyond ASCII. The separators are listed one by one, since
+# Java looks listed characters up in one table, but tests every range in a call of its own.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # The only characters beyond ASCII that have ASCII in their lower case: a dotted I and Kelvin's K.
 _FALSE_CAPITALS = ("\u0130", "\u212a")
@@ -35,6 +37,15 @@ def _lower_words(text: Column) -> Column:
     return words(F.lower(text), WORD)
 
 
+def _as_whole_words(regex: str) -> str:
+    """The regex between two spaces. Only one with alternatives is put in brackets.
+
+    Java skips through a text for a regex that opens with plain text, but tries every position for
+    one that opens with a bracket.
+    """
+    return f" (?:{regex})(?= )" if "|" in regex else f" {regex}(?= )"
+
+
 def _by_keyword(signatures: Sequence[Signature]) -> Column:
     index = defaultdict(list)
     for rule, signature in enumerate(signatures):
@@ -44,7 +55,7 @@ def _by_keyword(signatures: Sequence[Signature]) -> Column:
                 "label": signature.label,
                 "priority": signature.priority,
                 "base": signature.base,
-                "regex": f" (?:{signature.regex})(?= )",
+                "regex": _as_whole_words(signature.regex),
             }
         )
     return F.from_json(F.lit(json.dumps(index)), _INDEX_TYPE)

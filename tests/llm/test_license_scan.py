@@ -99,6 +99,29 @@ def test_base_phrases_match_sql_on_odd_texts(spark, tmp_path):
         assert set(row.base_labels.split(",")) <= set(row.labels.split(","))
 
 
+def test_only_ascii_that_is_no_letter_or_digit_separates_words(spark):
+    characters = [*map(chr, range(0x180)), "\u212a", "\u2003", "語", "😀"]
+    texts = [f"MIT{character}license" for character in characters]
+    rows = by_id(scan_licenses(corpus(spark, [*texts, None, "", "--"])))
+    expected = [(2, ["mit"]) if c.isascii() and not c.isalnum() else (1, []) for c in characters]
+    found = [(rows[i].n_words, rows[i].labels) for i in range(len(rows))]
+    assert found == [*expected, (0, []), (0, []), (0, [])]
+
+
+def test_every_alternative_of_a_signature_matches_whole_words_only(spark):
+    signatures = [Signature("either", 1, "KEY one|two key"), Signature("plain", 1, "KEY six")]
+    texts = ["key one", "a two key", "key ones", "atwo key", "é😀 key six", "akey six key sixty"]
+    rows = by_id(scan_licenses(corpus(spark, texts), signatures))
+    spans = [[(d.start, d.end) for d in rows[i].detections] for i in range(len(texts))]
+    assert spans == [[(0, 2)], [(1, 3)], [], [], [(1, 3)], []]
+
+
+def test_the_plan_spells_its_regexes_in_the_forms_that_java_matches_fastest(spark, corpus_dir):
+    plan = plan_of(queries.license_labels(spark, corpus_dir))
+    assert not re.search(r"\\x\w\w-\\x\w\w", plan)
+    assert " under the mit license(?= )" in plan
+
+
 def test_very_many_matches_odd_ids_extra_columns_and_no_rows(spark):
     texts = ["licensed under the MIT license " * 20_000, None, "CC0", "CC0"]
     scanned = scan_licenses(cluttered(corpus(spark, texts, ids=[1, None, 2, 2])))
