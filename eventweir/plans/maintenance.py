@@ -6,13 +6,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.frames import lookup_side, named
-from eventweir.schema import BIGINT, CLEAN_EVENTS, layout
+from eventweir.functions.frames import literal_rows, lookup_side, named
+from eventweir.schema import BIGINT, CLEAN_EVENTS, STRING, layout
 from eventweir.sources.batch_log import BatchLog
 from eventweir.sources.dated_table import ROWS_PER_FILE, clean_table
 from eventweir.sources.erasures import CUTOFFS, latest_requests, record_erasures
 from eventweir.sources.files import Location, read_parquet_or_nothing
-from eventweir.sources.scratch import briefly_written, checkpointed
+from eventweir.sources.scratch import briefly_written
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +33,9 @@ def compact_clean_table(
     """
     table = clean_table(spark, clean_path)
     table.finish_replacements()
-    before = checkpointed(
-        _events_with_file(spark, clean_path)
-        .groupBy("event_date")
-        .agg(*named(rows=F.count("*"), files_before=F.count_distinct("file")))
-    )
-    day_text = F.col("event_date").cast("string")
+    sizes = table.sizes()
     scattered = {
-        day: rows
-        for day, rows, files in before.withColumn("event_date", day_text).collect()
-        if files > math.ceil(rows / rows_per_file)
+        day: rows for day, (rows, files) in sizes.items() if files > math.ceil(rows / rows_per_file)
     }
     table.replace_dates(
         table.read_all_columns(scattered),
@@ -52,6 +45,11 @@ def compact_clean_table(
     )
     log.info("compacted %d dates of %s", len(scattered), clean_path)
 
+    before = literal_rows(
+        spark,
+        [(day, files) for day, (_, files) in sizes.items()],
+        layout(day=STRING, files_before=BIGINT),
+    ).select(F.col("day").cast("date").alias("event_date"), "files_before")
     after = (
         _events_with_file(spark, clean_path)
         .groupBy("event_date")

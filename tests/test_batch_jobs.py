@@ -1,8 +1,10 @@
 """What the batch jobs leave on disk, also when they are stopped and run again."""
 
 import shutil
+from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventweir.plans import loading, maintenance, refresh, retention, summaries
@@ -21,6 +23,7 @@ from tests.builders import (
     event,
     frame,
     line,
+    rows_read,
     stopped_at,
     text_line,
 )
@@ -162,6 +165,35 @@ def test_compaction_keeps_every_row_and_column_in_few_files(spark, table, tmp_pa
     assert data_files(tmp_path / "clean") == compacted
 
 
+def test_compaction_reads_a_tidy_table_once_and_only_to_describe_it(spark, table):
+    table.append(frame(spark, CLEAN_EVENTS, [event(str(n), n % 2 * DAY) for n in range(100)]))
+    compact = partial(maintenance.compact_clean_table, spark, table.path)
+    assert rows_read(spark, compact) == len(table.dates()) == 2
+    assert rows_read(spark, compact().collect) == 100
+
+
+def test_compaction_counts_odd_rows_but_no_empty_files(spark, table, tmp_path):
+    table.append(frame(spark, CLEAN_EVENTS, [event("gone", DAY), event("gone too", 2 * DAY)]))
+    table.empty_dates([day(1), day(2)])
+    lone = [event("refill", DAY, payload={}), event("undated", event_date=None)]
+    twins = [event("a"), event("", payload={}), event(None, user_id=None, event_ts=None)]
+    for rows in (lone, twins, twins):
+        table.append(frame(spark, CLEAN_EVENTS, rows))
+    before, refilled = fetch(table.read()), files_of(tmp_path, 1)
+
+    report = maintenance.compact_clean_table(spark, table.path).drop("first_ts", "last_ts")
+    assert tuples(report) == [(day(0), 6, 1, 4, 2, 1), (day(1), 1, 1, 0, 1, 1)]
+    assert files_of(tmp_path, 1) == refilled
+    assert_same_rows(fetch(table.read()), before)
+
+
+def test_compaction_accepts_an_empty_table_but_no_missing_one(spark, table):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        maintenance.compact_clean_table(spark, table.path)
+    table.overwrite(frame(spark, CLEAN_EVENTS, []))
+    assert maintenance.compact_clean_table(spark, table.path).isEmpty()
+
+
 def test_dates_from_absurd_clocks_can_be_erased_like_any_other(spark, table, tmp_path):
     times = ["0001-01-01T00:00:00+0200", "9999-12-31T23:59:59-05"]
     sent = [delivery(n, f"clock {n}", event_time=time) for n, time in enumerate(times)]
